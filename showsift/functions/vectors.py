@@ -1,0 +1,29 @@
+"""Arithmetic on short ``array<double>`` columns, spelled out term by term so that Spark compiles it."""
+
+from __future__ import annotations
+
+import math
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def double_sql(value: float) -> str:
+    """A SQL literal that holds exactly this finite double."""
+    return f"{float(value)!r}D"
+
+
+def vector_of(terms: Iterable[str]) -> Column:
+    """Assemble numeric SQL expressions into a vector."""
+    return F.expr(f"array({', '.join(f'double({term})' for term in terms)})")
+
+
+def cosine_to(column: str, target: Sequence[float]) -> Column:
+    """The cosine similarity of a vector column to a fixed vector; 0 if either has no length."""
+    dot = " + ".join(f"{column}[{axis}] * {double_sql(value)}" for axis, value in enumerate(target))
+    squares = " + ".join(f"{column}[{axis}] * {column}[{axis}]" for axis in range(len(target)))
+    target_length = math.sqrt(reduce(operator.add, (value * value for value in target)))
+    return F.expr(f"coalesce(try_divide({dot}, sqrt({squares}) * {double_sql(target_length)}), 0D)")

@@ -1,0 +1,31 @@
+"""Picking the rows of a few keys out of huge tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from showsift.sources.scratch import materialize
+
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+class KeySet:
+    """The distinct values of a one-column table of ids.
+
+    They are counted first. Up to ``MAX_BROADCAST_KEYS`` are broadcast, so that a table is only
+    scanned for them; more are joined by a shuffle.
+    """
+
+    def __init__(self, ids: DataFrame):
+        (self.column,) = ids.columns
+        self.keys = materialize(ids.distinct())
+        self._partner = F.broadcast(self.keys) if self.keys.count() <= MAX_BROADCAST_KEYS else self.keys
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return rows.join(self._partner, self.column, "left_semi").select(*rows.columns)
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return rows.join(self._partner, self.column, "left_anti").select(*rows.columns)

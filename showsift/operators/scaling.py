@@ -1,0 +1,60 @@
+"""Standardizing vectors to mean 0 and sample deviation 1."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from showsift.functions.vectors import double_sql, vector_of
+
+
+@dataclass(frozen=True)
+class Scaler:
+    """The mean and sample deviation of each vector element over ``count`` rows."""
+
+    count: int
+    means: tuple[float, ...]
+    deviations: tuple[float, ...]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, terms: Sequence[str], weight: str = "1") -> Scaler:
+        """Measure the SQL expressions ``terms``, each row counting ``weight`` times.
+
+        Sums of whole numbers are exact in any order, so whole-numbered features get the very same
+        figures on every cluster. Running means would differ in their last bits, and that is enough
+        to tip a show that lies midway between two centres.
+        """
+        sums = (
+            rows.select(F.expr(weight).alias("w"), F.posexplode(vector_of(terms)).alias("axis", "x"))
+            .groupBy("axis")
+            .agg(
+                F.expr("sum(w) AS size"),
+                F.expr("sum(w * x) AS total"),
+                F.expr("sum(w * x * x) AS squares"),
+                F.expr("min(x) = max(x) AS constant"),
+            )
+            .collect()
+        )
+        if not sums:
+            return cls(0, (0.0,) * len(terms), (0.0,) * len(terms))
+        sums.sort(key=lambda axis: axis.axis)
+        return cls(sums[0].size, tuple(axis.total / axis.size for axis in sums), tuple(map(_deviation, sums)))
+
+    def scale(self, terms: Sequence[str]) -> Column:
+        """The standardized vector. An element that didn't vary when fitting is always 0."""
+        return vector_of(
+            f"({term} - {double_sql(mean)}) / {double_sql(deviation)}" if deviation else "0"
+            for term, mean, deviation in zip(terms, self.means, self.deviations, strict=True)
+        )
+
+
+def _deviation(sums: Row) -> float:
+    if sums.constant:
+        return 0.0
+    scatter = Fraction(sums.squares) - Fraction(sums.total) ** 2 / sums.size
+    return math.sqrt(max(scatter, 0) / (sums.size - 1))
