@@ -44,7 +44,7 @@ def track_top_lists(
             lists = leaders.update(changed, entries(changed.select(shows), changed.select(votes)))
         if lists is None:
             lists = leaders.rebuild(entries(shows, votes))
-        warehouse[TOP_LISTS].supersede(lists.select("genre", "rank", *_COLUMNS))
+        warehouse[TOP_LISTS].supersede(lists.select("genre", "rank", *search.ANSWER_COLUMNS))
 
     return start(sources.stream("vote_updates", pace.files_per_batch), handle_batch, warehouse, "top_lists", pace)
 
