@@ -31,8 +31,8 @@ def genres_within(text: Column, genres: Sequence[str]) -> Column:
 
 def genre_flags(names: Column | str, vocabulary: Sequence[str]) -> Column:
     """One digit per vocabulary genre: 1 if ``names`` has it, else 0."""
-    digits = [F.when(F.array_contains(names, genre), "1").otherwise("0") for genre in vocabulary]
-    return F.concat_ws("", *digits)
+    digits = F.array(*[F.array_contains(names, genre) for genre in vocabulary]).cast("array<int>")
+    return F.array_join(digits.cast("array<string>"), "", null_replacement="0")
 
 
 def flag_sql(position: int) -> str:

@@ -76,7 +76,7 @@ def cluster(warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT
 
     def report() -> Reports:
         reports = {
-            "model_features": cluster_reports.scaling_stats(shows, model.scaler),
+            "model_features": cluster_reports.scaling_stats(training),
             "cluster_quality": cluster_reports.quality(warehouse.spark, training.score([model])[0]),
         }
         return publish(warehouse, reports)

@@ -1,4 +1,4 @@
-"""Moving vectors between Spark's Arrow batches and NumPy."""
+"""Small NumPy helpers for work inside tasks, and a way to add up what the tasks find."""
 
 from __future__ import annotations
 
@@ -6,26 +6,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long vectors as a matrix with one row each."""
-    values = np.asarray(pc.list_flatten(vectors))
-    return values.reshape(len(vectors), values.size // max(len(vectors), 1))
-
-
 def sum_by_label(labels: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Add up the rows of ``values`` per label from 0 to ``size - 1``."""
     return np.column_stack([np.bincount(labels, column, size) for column in values.T])
 
 
+def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value with the positions that hold it."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
 def total_over(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-    """Add up a matrix of the given ``shape`` over all batches of ``rows``, in one pass.
+    """Add up a matrix of the given ``shape`` over all batches of ``rows``, in one pass without a shuffle.
 
-    Each task hands back one matrix. They are added in partition order, so the same partitions always
-    give the same bits.
+    Each task hands back one matrix, however many rows it reads.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
+from showsift.operators.batches import rows_by_value
 from showsift.operators.boxtree import BoxTree
+from showsift.operators.space import VectorSpace
 
 _LEAF_ROWS = 512
 _QUERY_BLOCK = 512
@@ -44,6 +46,30 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
+def search_tile(
+    asked: pa.Table, held: pa.Table, space: VectorSpace, ranking: Ranking, cells: BoxTree | None, home: int
+) -> dict[str, pa.Array]:
+    """For each query asked: its ``neighbours`` among the candidates held, the ``floor`` that a better one
+    must reach, and the ``further`` leaves of ``cells``, other than ``home``, that might hold one.
+    """
+    held = held.sort_by("show_id")
+    vectors, floors = space.matrix(asked), asked["floor"].to_numpy().copy()
+    ids, names = held["show_id"].combine_chunks(), held["name"].combine_chunks()
+    query, match, similarity = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    if len(asked) and len(held):
+        titles = names.dictionary_encode().indices.to_numpy()
+        query, match, similarity = best_matches(vectors, floors, space.matrix(held), titles, ranking)
+    matches = pa.StructArray.from_arrays([ids.take(match), names.take(match), similarity], ["show_id", "name", "similarity"])
+    starts = np.searchsorted(query, np.arange(len(asked) + 1))
+    complete = np.diff(starts) == ranking.n
+    floors[complete] = similarity[starts[1:][complete] - 1]
+    return {
+        "neighbours": pa.ListArray.from_arrays(starts, matches),
+        "floor": pa.array(floors),
+        "further": _further_cells(cells, home, unit_vectors(vectors), ranking.squared_radii(floors)),
+    }
+
+
 def best_matches(
     queries: np.ndarray, floors: np.ndarray, candidates: np.ndarray, titles: np.ndarray, ranking: Ranking
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,13 +90,6 @@ def best_matches(
     return query[order], candidate[order], similarity[order]
 
 
-def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct value with the positions that hold it."""
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
-
-
 def _shortlist(
     queries: np.ndarray, floors: np.ndarray, candidates: np.ndarray, titles: np.ndarray, ranking: Ranking
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +129,14 @@ def _shortlist(
     return query[keep], candidate[keep]
 
 
+def _further_cells(cells: BoxTree | None, home: int, points: np.ndarray, squared_radii: np.ndarray) -> pa.Array:
+    visitors = (dict(cells.leaves_near(points, squared_radii)) if cells else {}) | {home: np.zeros(0, int)}
+    rows = np.concatenate(list(visitors.values()))
+    visited = np.repeat(list(visitors), [len(some) for some in visitors.values()]).astype(np.int32)
+    order = np.argsort(rows)
+    return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(len(points) + 1)), visited[order])
+
+
 def _cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """Cosines added up axis by axis. A matrix product may round equal vectors differently; this cannot."""
     left, right = np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)

@@ -1,4 +1,4 @@
-"""K-means on weighted points: tables with a ``vector`` and the ``weight`` of rows that it stands for."""
+"""K-means on weighted points: rows of a ``VectorSpace``, each with the ``weight`` of rows that it stands for."""
 
 from __future__ import annotations
 
@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from showsift.concurrency import run_together
-from showsift.operators.batches import as_matrix, sum_by_label, total_over
+from showsift.operators.batches import sum_by_label, total_over
+from showsift.operators.space import VectorSpace
+from showsift.sources.scratch import materialize
 
 MAX_ITERATIONS = 20
 
@@ -24,9 +25,9 @@ TOLERANCE = 1e-9
 _ASSIGNMENT = StructType().add("cluster_id", IntegerType()).add("squared_distance", DoubleType())
 
 
-def fit_seeded(points: DataFrame, trials: Sequence[tuple[int, int]]) -> list[np.ndarray]:
-    """The centres that MLlib finds from a random start, for each ``(k, seed)``. The fits share the cluster."""
-    instances = points.select(array_to_vector("vector").alias("features"), "weight")
+def fit_seeded(points: DataFrame, space: VectorSpace, trials: Sequence[tuple[int, int]]) -> list[np.ndarray]:
+    """The centres that MLlib finds from a random start, for each ``(k, seed)``. The fits run side by side."""
+    instances = materialize(points.select(array_to_vector(space.vector()).alias("features"), "weight"))
 
     def fit(k: int, seed: int) -> np.ndarray:
         model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight").fit(instances)
@@ -35,23 +36,27 @@ def fit_seeded(points: DataFrame, trials: Sequence[tuple[int, int]]) -> list[np.
     return run_together(points.sparkSession, [partial(fit, k, seed) for k, seed in trials])
 
 
-def fit_from(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+def fit_from(points: DataFrame, space: VectorSpace, centres: np.ndarray) -> np.ndarray:
     """Run Lloyd's algorithm from given centres, which MLlib's DataFrame API cannot do.
 
     Each iteration is one pass without a shuffle, and the centres keep their numbers.
     """
     for _ in range(MAX_ITERATIONS):
-        moved = move_centres(centres, *cluster_sums(points, centres))
+        moved = move_centres(centres, *cluster_sums(points, space, centres))
         if np.array_equal(moved, centres):
             break
         centres = moved
     return centres
 
 
-def cluster_sums(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cluster_sums(points: DataFrame, space: VectorSpace, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each centre, the total weight and the weighted sum of the points nearest to it."""
-    k, width = centres.shape
-    totals = total_over(points, partial(_weighted_sums, centres), (k, width + 1))
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        vectors, weights = space.matrix(batch), batch["weight"].to_numpy()[:, None]
+        return sum_by_label(nearest(vectors, centres)[0], np.hstack([weights, weights * vectors]), len(centres))
+
+    totals = total_over(points, measure, (len(centres), space.width + 1))
     return totals[:, 0], totals[:, 1:]
 
 
@@ -60,29 +65,25 @@ def move_centres(centres: np.ndarray, weights: np.ndarray, sums: np.ndarray) ->
     return np.divide(sums, weights[:, None], out=centres.copy(), where=weights[:, None] > 0)
 
 
-def nearest_centre(vector: Column | str, centres: np.ndarray) -> Column:
-    """A struct of the nearest centre's ``cluster_id``, the lowest on a tie, and the ``squared_distance``."""
+def nearest_centre(space: VectorSpace, centres: np.ndarray) -> Column:
+    """A struct of each row's ``cluster_id`` and its ``squared_distance`` to that centre."""
 
-    def assign(vectors: pa.Array) -> pa.Array:
-        labels, distances = _nearest(as_matrix(vectors), centres)
+    def assign(vectors: np.ndarray) -> pa.Array:
+        labels, distances = nearest(vectors, centres)
         columns = [pa.array(labels, pa.int32()), pa.array(np.where(distances < TOLERANCE, 0.0, distances))]
         return pa.StructArray.from_arrays(columns, _ASSIGNMENT.names)
 
-    return F.arrow_udf(assign, _ASSIGNMENT)(vector)
-
-
-def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per vector and one column per centre. Differences are taken first, to keep small ones exact."""
-    gaps = (vectors - centre for centre in centres)
-    return np.column_stack([np.einsum("ij,ij->i", gap, gap) for gap in gaps])
+    return space.apply(assign, _ASSIGNMENT)
 
 
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each vector's nearest centre, the lowest on a tie, and the squared distance to it."""
     distances = squared_distances(vectors, centres)
     labels = (distances <= distances.min(axis=1, keepdims=True) + TOLERANCE).argmax(axis=1)
     return labels, distances[np.arange(len(labels)), labels]
 
 
-def _weighted_sums(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    vectors, weights = as_matrix(batch["vector"]), np.asarray(batch["weight"])[:, None]
-    return sum_by_label(_nearest(vectors, centres)[0], np.hstack([weights, weights * vectors]), len(centres))
+def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per vector and one column per centre. Differences are taken first, to keep small ones exact."""
+    gaps = (vectors - centre for centre in centres)
+    return np.column_stack([np.einsum("ij,ij->i", gap, gap) for gap in gaps])

@@ -6,12 +6,13 @@
 4. Only queries whose limit reaches into the bounding box of other cells visit those too.
 
 The sample only shapes the cells; the boxes are measured on all candidates, so no neighbour is missed.
-No task holds more than a fixed number of queries and candidates, however large a group or cell is.
+A busy cell is cut further into tiles, so no task holds more than a fixed number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,160 +22,114 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showsift.functions.lists import first_titles
-from showsift.operators.batches import as_matrix
-from showsift.operators.boxtree import BoxTree
-from showsift.operators.cell_search import Ranking, best_matches, rows_by_value, unit_vectors
+from showsift.operators import cells
+from showsift.operators.cell_search import Ranking, search_tile
 from showsift.operators.ranking import top_titles
+from showsift.operators.space import VectorSpace
+from showsift.sources.records import table_of
 from showsift.sources.scratch import materialize
 
-Forest = Mapping[int, BoxTree]
-
-MAX_GROUPS = 100_000
-_SAMPLE_PER_CELL = 32
-_FINDINGS = "neighbours array<struct<show_id: bigint, name: string, similarity: double>>, floor double, further array<int>"
+_MAX_TASKS = 100_000
+_TILE = ["group", "cell", "slice", "shard"]
+_FINDINGS = """neighbours array<struct<show_id: bigint, name: string, similarity: double>>,
+    floor double, further array<int>, settled boolean"""
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """How the work is cut up. These sizes affect speed and memory, never the result."""
+    """How the work is cut up. These sizes affect speed and memory, never an exact result."""
 
     cell_candidates: int = 50_000
-    task_candidates: int = 500_000
-    task_queries: int = 20_000
+    tile_candidates: int = 500_000
+    tile_queries: int = 10_000
     max_sample: int = 500_000
 
 
-def nearest_titles(queries: DataFrame, candidates: DataFrame, ranking: Ranking, tiling: Tiling = Tiling()) -> DataFrame:
-    """Give each query the list of its ``neighbours`` among the candidates of its group, best first.
-
-    Both tables have an integer ``group`` and a ``vector``; candidates also have ``show_id`` and
-    ``name``. Queries are read more than once, and must differ in some column other than ``vector``.
-    The result has those columns, and each neighbour a ``show_id``, ``name`` and ``similarity``.
-    """
-    identity = [column for column in queries.columns if column != "vector"]
-    twins = [F.xxhash64("vector"), "group", "vector"]
-    candidates = candidates.select("group", "vector", "show_id", "name")
-    candidates = materialize(top_titles(candidates, twins, ["show_id"], ranking.n).drop("rank"))
-    forest = _grow_forest(candidates, tiling)
-    queries = queries.withColumn("floor", F.lit(-np.inf))
-    if not forest:
-        queries, candidates = (rows.withColumn("cell", F.lit(0)) for rows in (queries, candidates))
-        return _search_cells(queries, candidates, identity, ranking, tiling, {}).select(*identity, "neighbours")
-
-    queries, candidates = (materialize(rows.withColumn("cell", _home_cell(forest))) for rows in (queries, candidates))
-    at_home = materialize(_search_cells(queries, candidates, identity, ranking, tiling, _fit_boxes(forest, candidates)))
-    visits = at_home.select(*identity, "vector", "floor", F.explode("further").alias("cell"))
-    abroad = _search_cells(visits, candidates, identity, ranking, tiling, {}).where("size(neighbours) > 0")
-    return _merge(at_home.unionByName(abroad), identity, ranking.n)
-
-
-def _grow_forest(candidates: DataFrame, tiling: Tiling) -> Forest:
-    """A tree for each group that is too large for one cell."""
-    limit = min(tiling.cell_candidates, tiling.task_candidates)
-    large = candidates.groupBy("group").count().where(F.col("count") > limit).take(MAX_GROUPS)
-    if not large:
-        return {}
-    fraction = min(1.0, _SAMPLE_PER_CELL / limit, tiling.max_sample / sum(row["count"] for row in large))
-    crowded = candidates.where(F.col("group").isin([row.group for row in large]))
-    sample = crowded.sample(fraction, seed=0).select("group", "vector").toArrow()
-    points = unit_vectors(as_matrix(sample["vector"]))
-    groups = rows_by_value(np.asarray(sample["group"]))
-    return {group: BoxTree.grow(points[rows], _SAMPLE_PER_CELL) for group, rows in groups}
-
-
-def _home_cell(forest: Forest) -> Column:
-    def locate(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-        points, cells = unit_vectors(as_matrix(vectors)), np.zeros(len(groups), np.int32)
-        for group, rows in rows_by_value(np.asarray(groups)):
-            if group in forest:
-                cells[rows] = forest[group].home_leaves(points[rows])
-        return pa.array(cells)
-
-    return F.arrow_udf(locate, "int")("group", "vector")
-
-
-def _fit_boxes(forest: Forest, candidates: DataFrame) -> Forest:
-    """Widen the boxes from the sample to all candidates. One row per cell is collected."""
-    axes = [f"vector[{axis}]" for axis in range(next(iter(forest.values())).low.shape[1])]
-    length = f"coalesce(nullif(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 0), 1) AS length"
-    corners = [f"array({', '.join(f'{end}({axis} / length)' for axis in axes)}) AS {end}" for end in ("min", "max")]
-    crowded = candidates.where(F.col("group").isin(list(forest))).selectExpr("*", length)
-    boxes = crowded.groupBy("group", "cell").agg(*map(F.expr, corners)).toArrow()
-    cells, low, high = np.asarray(boxes["cell"]), as_matrix(boxes["min"]), as_matrix(boxes["max"])
-    groups = rows_by_value(np.asarray(boxes["group"]))
-    return {group: forest[group].with_leaf_boxes(cells[rows], low[rows], high[rows]) for group, rows in groups}
-
-
-def _search_cells(
-    visits: DataFrame, candidates: DataFrame, identity: list[str], ranking: Ranking, tiling: Tiling, forest: Forest
-) -> DataFrame:
-    """Search the cell of each visit. With a ``forest``, also list the ``further`` cells worth a visit."""
-    carried = [*identity, "vector"]
-
-    def search(tile: tuple[pa.Scalar, ...], asked: pa.Table, held: pa.Table) -> pa.Table:
-        group, cell, _, shard = (part.as_py() for part in tile)
-        # Every shard of a cell sees the same queries, so only the first sends them on.
-        findings = _search_tile(asked, held, ranking, forest.get(group) if shard == 0 else None, cell)
-        return pa.table({column: asked[column] for column in carried} | findings)
-
-    tiles = _tile_counts(visits, candidates, tiling)
-    key = ["group", "cell", "slice", "shard"]
-    asked = _deal(visits, tiles, F.xxhash64(*identity), "slice", "shard").groupBy(*key)
-    held = _deal(candidates, tiles, F.xxhash64("show_id"), "shard", "slice").groupBy(*key)
-    schema = StructType([*visits.select(*carried).schema, *StructType.fromDDL(_FINDINGS)])
-    return asked.cogroup(held).applyInArrow(search, schema)
-
-
-def _tile_counts(visits: DataFrame, candidates: DataFrame, tiling: Tiling) -> DataFrame:
-    """Into how many ``slices`` each visited cell's queries are cut, and into how many ``shards`` its candidates."""
-    rows = visits.selectExpr("`group`", "cell", "true AS asks").union(candidates.selectExpr("`group`", "cell", "false"))
-    counts = rows.groupBy("group", "cell").agg(
-        F.expr(f"int(ceil(count_if(asks) / {tiling.task_queries})) AS slices"),
-        F.expr(f"int(greatest(ceil(count_if(NOT asks) / {tiling.task_candidates}), 1)) AS shards"),
-    )
-    tiles = counts.where("slices > 0").toArrow()
-    return F.broadcast(visits.sparkSession.createDataFrame(tiles, counts.schema))
-
-
-def _deal(rows: DataFrame, tiles: DataFrame, row_hash: Column, one_of: str, all_of: str) -> DataFrame:
+@dataclass(frozen=True)
+class NeighbourJoin:
+    """Finds for each query the most similar titles among the candidates of its group."""
+
+    space: VectorSpace
+    ranking: Ranking
+    tiling: Tiling = Tiling()
+
+    def run(self, queries: DataFrame, identity: Sequence[str], candidates: DataFrame) -> DataFrame:
+        """One row per query: its ``identity`` columns, which must be unique, and its ``neighbours``, best first.
+
+        Both tables have the columns of the space and a ``group``, a small integer such as a cluster
+        number. Candidates also have ``show_id`` and ``name``; a neighbour has those and ``similarity``.
+        Queries are read more than once.
+        """
+        vector = ["group", *self.space.columns]
+        candidates = top_titles(candidates.select(*vector, "show_id", "name"), vector[::-1], ["show_id"], self.ranking.n)
+        candidates = materialize(candidates.drop("rank").withColumn("cell", F.lit(0)))
+        queries = queries.selectExpr(*dict.fromkeys([*identity, *vector]), "0 AS cell", "double('-inf') AS floor")
+        loads = cells.measure_loads(queries, candidates)
+        cell_size = min(self.tiling.cell_candidates, self.tiling.tile_candidates)
+        large = {load.group: load.candidates for load in loads if load.candidates > cell_size}
+        if not large:
+            return self._search(queries, identity, candidates, loads).select(*identity, "neighbours")
+
+        forest = cells.grow_forest(candidates, self.space, large, cell_size, self.tiling.max_sample)
+        home = cells.home_cell(self.space, forest)
+        queries, candidates = (materialize(rows.withColumn("cell", home)) for rows in (queries, candidates))
+        forest = cells.fit_boxes(forest, self.space, candidates)
+        at_home = materialize(self._search(queries, identity, candidates, cells.measure_loads(queries, candidates), forest))
+        visits = at_home.withColumn("cell", F.explode("further")).select(*queries.columns)
+        abroad = self._search(visits, identity, candidates, cells.measure_loads(visits, candidates))
+        unsettled = at_home.where("NOT settled").unionByName(abroad.where("size(neighbours) > 0"))
+        return at_home.where("settled").select(*identity, "neighbours").union(self._merge(unsettled, identity))
+
+    def _search(
+        self,
+        visits: DataFrame,
+        identity: Sequence[str],
+        candidates: DataFrame,
+        loads: Sequence[cells.Load],
+        forest: Mapping | None = None,
+    ) -> DataFrame:
+        """Search the cell of each visit. With a ``forest``, also list the ``further`` cells worth a visit.
+
+        A cell's visits are cut into slices and its candidates into shards; each pair of them is a tile.
+        """
+        space, ranking, trees = self.space, self.ranking, forest or {}
+        carried = StructType([field for field in visits.schema if field.name not in ("cell", "floor")])
+
+        def search(tile: tuple[pa.Scalar, ...], asked: pa.Table, held: pa.Table) -> pa.Table:
+            group, cell, _, shard = (part.as_py() for part in tile)
+            # Every shard of a cell sees the same queries, so only the first sends them on.
+            findings = search_tile(asked, held, space, ranking, trees.get(group) if shard == 0 else None, cell)
+            settled = (asked["shards"].to_numpy() == 1) & (np.diff(findings["further"].offsets) == 0)
+            return pa.table({name: asked[name] for name in carried.names} | findings | {"settled": settled})
+
+        tiles = [(load.group, load.cell, *self._tile_counts(load)) for load in loads]
+        grid = F.broadcast(table_of(visits.sparkSession, tiles, "`group` int, cell int, slices int, shards int"))
+        # Searching costs far more per byte than adaptive execution assumes, so the tasks are counted here.
+        tasks = max(math.ceil(2 * sum(load.queries + load.candidates for load in loads) / self.tiling.tile_queries), 1)
+        tasks = min(tasks, 2 * sum(slices * shards for *_, slices, shards in tiles) or 1, _MAX_TASKS)
+        asked = _deal(visits, grid, F.xxhash64(*identity), "slice", "shard").repartition(tasks, *_TILE)
+        held = _deal(candidates, grid, F.xxhash64("show_id"), "shard", "slice").repartition(tasks, *_TILE)
+        schema = StructType([*carried, *StructType.fromDDL(_FINDINGS)])
+        return asked.groupBy(*_TILE).cogroup(held.groupBy(*_TILE)).applyInArrow(search, schema)
+
+    def _tile_counts(self, load: cells.Load) -> tuple[int, int]:
+        """A cell's slices and shards. Each slice needs its own copy of a shard, so it is never the smaller one."""
+        shards = max(math.ceil(load.candidates / self.tiling.tile_candidates), 1)
+        return math.ceil(load.queries / max(self.tiling.tile_queries, load.candidates / shards)), shards
+
+    def _merge(self, findings: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Combine a query's short lists, of which there is one per tile that it visited."""
+        pooled = findings.groupBy(*identity).agg(F.expr("flatten(collect_list(neighbours)) AS found"))
+        ranked = "sort_array(transform(found, other -> struct(-other.similarity AS distance, other))).other AS found"
+        return pooled.selectExpr(*identity, ranked).select(*identity, first_titles("found", self.ranking.n))
+
+
+def _deal(rows: DataFrame, grid: DataFrame, row_hash: Column, one_of: str, all_of: str) -> DataFrame:
     """Send each row to one line of its cell's grid of tiles, and to every tile in that line."""
-    dealt = rows.join(tiles, ["group", "cell"]).select(
-        *rows.columns,
+    dealt = rows.join(grid, ["group", "cell"]).select(
+        "*",
         F.pmod(row_hash, f"{one_of}s").cast("int").alias(one_of),
         F.expr(f"explode(sequence(0, {all_of}s - 1)) AS {all_of}"),
     )
+    # Fresh column ids keep the two sides of the cogroup apart, although both descend from the grid.
     return dealt.toDF(*dealt.columns)
-
-
-def _search_tile(asked: pa.Table, held: pa.Table, ranking: Ranking, tree: BoxTree | None, cell: int) -> dict:
-    held = held.sort_by("show_id").combine_chunks()
-    vectors, floors = as_matrix(asked["vector"]), asked["floor"].to_numpy().copy()
-    query, match, similarity = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    if len(asked) and len(held):
-        titles = np.asarray(held["name"].chunk(0).dictionary_encode().indices)
-        query, match, similarity = best_matches(vectors, floors, as_matrix(held["vector"]), titles, ranking)
-    starts = np.searchsorted(query, np.arange(len(asked) + 1))
-    matches = held.select(["show_id", "name"]).take(match).append_column("similarity", pa.array(similarity))
-    fields = [column.combine_chunks() for column in matches.columns]
-    full = np.diff(starts) == ranking.n
-    floors[full] = similarity[starts[1:][full] - 1]
-    return {
-        "neighbours": pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(fields, matches.column_names)),
-        "floor": pa.array(floors),
-        "further": _further_cells(tree, cell, unit_vectors(vectors), ranking.squared_radii(floors)),
-    }
-
-
-def _further_cells(tree: BoxTree | None, home: int, points: np.ndarray, squared_radii: np.ndarray) -> pa.Array:
-    near = dict(tree.leaves_near(points, squared_radii)) if tree and len(points) else {}
-    near[home] = np.zeros(0, int)
-    rows = np.concatenate(list(near.values()))
-    cells = np.repeat(list(near), [len(visitors) for visitors in near.values()])[np.argsort(rows)]
-    return pa.ListArray.from_arrays(np.searchsorted(np.sort(rows), np.arange(len(points) + 1)), pa.array(cells, pa.int32()))
-
-
-def _merge(findings: DataFrame, identity: list[str], n: int) -> DataFrame:
-    """Combine a query's lists, of which there is one per tile that it visited."""
-    pooled = findings.groupBy(*identity).agg(F.expr("flatten(collect_list(neighbours)) AS found"))
-    ranked = "sort_array(transform(found, match -> struct(-match.similarity AS distance, match))).match AS found"
-    return pooled.select(*identity, F.expr(ranked)).select(*identity, first_titles("found", n).alias("neighbours"))

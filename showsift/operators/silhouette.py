@@ -7,15 +7,38 @@ identity, but gives no figures per group and doesn't treat a weight as that many
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from showsift.operators.batches import as_matrix, sum_by_label, total_over
-from showsift.operators.kmeans import TOLERANCE, squared_distances
+from showsift.operators.batches import sum_by_label, total_over
+from showsift.operators.kmeans import TOLERANCE, nearest, squared_distances
+from showsift.operators.space import VectorSpace
+
+
+class Grouping(NamedTuple):
+    """``label`` takes a batch of points and their vectors, and gives each a number below ``count``."""
+
+    count: int
+    label: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+
+
+def by_centres(centres: np.ndarray) -> Grouping:
+    return Grouping(len(centres), lambda _, vectors: nearest(vectors, centres)[0])
+
+
+def by_column(column: str, values: Sequence) -> Grouping:
+    """Group by a column, given all its ``values``; None may be one of them."""
+
+    def label(batch: pa.RecordBatch, _: np.ndarray) -> np.ndarray:
+        return pc.index_in(batch[column], pa.array(values, batch[column].type)).to_numpy()
+
+    return Grouping(len(values), label)
 
 
 @dataclass(frozen=True)
@@ -43,33 +66,27 @@ class GroupingScore:
         return max((group.size for group in self.groups.values()), default=None)
 
 
-def score_groupings(points: DataFrame, label_counts: Mapping[str, int]) -> dict[str, GroupingScore]:
-    """Score several groupings in the same three passes.
+def score_groupings(points: DataFrame, space: VectorSpace, groupings: Sequence[Grouping]) -> list[GroupingScore]:
+    """Score any number of groupings in the same three passes: for the means, the costs and the silhouettes."""
+    ends = np.cumsum([grouping.count for grouping in groupings])
 
-    ``label_counts`` names the label columns of ``points``; each holds numbers from 0 up to its count.
-    """
-
-    def totals(measure: Callable[[str, np.ndarray, np.ndarray], np.ndarray], width: int = 1) -> dict[str, np.ndarray]:
+    def totals(measure: Callable[[int, np.ndarray, np.ndarray], np.ndarray], width: int = 1) -> list[np.ndarray]:
         def per_batch(batch: pa.RecordBatch) -> np.ndarray:
-            vectors, weights = as_matrix(batch["vector"]), np.asarray(batch["weight"])[:, None]
+            vectors, weights = space.matrix(batch), batch["weight"].to_numpy()[:, None]
             parts = []
-            for name, count in label_counts.items():
-                labels = np.asarray(batch[name])
-                parts.append(sum_by_label(labels, weights * measure(name, vectors, labels).reshape(-1, width), count))
+            for i, grouping in enumerate(groupings):
+                labels = grouping.label(batch, vectors)
+                parts.append(sum_by_label(labels, weights * measure(i, vectors, labels).reshape(-1, width), grouping.count))
             return np.vstack(parts)
 
-        ends = np.cumsum(list(label_counts.values()))
-        return dict(zip(label_counts, np.split(total_over(points, per_batch, (ends[-1], width)), ends[:-1])))
-
-    first = points.select("vector").first()
-    if first is None:
-        return {name: GroupingScore({}, GroupScore(0, 0.0, None)) for name in label_counts}
-    sums = totals(lambda _, vectors, labels: np.column_stack([np.ones(len(labels)), vectors]), len(first.vector) + 1)
-    sizes = {name: total[:, :1] for name, total in sums.items()}
-    means = {name: total[:, 1:] / np.maximum(sizes[name], 1) for name, total in sums.items()}
-    costs = totals(lambda name, vectors, labels: np.square(vectors - means[name][labels]).sum(axis=1))
-    scores = totals(lambda name, *batch: _silhouettes(*batch, sizes[name][:, 0], means[name], costs[name][:, 0]))
-    return {name: _summarize(np.hstack([sizes[name], costs[name], scores[name]])) for name in label_counts}
+        return np.split(total_over(points, per_batch, (ends[-1], width)), ends[:-1])
+
+    sums = totals(lambda _, vectors, labels: np.column_stack([np.ones(len(labels)), vectors]), space.width + 1)
+    sizes = [total[:, :1] for total in sums]
+    means = [total[:, 1:] / np.maximum(total[:, :1], 1) for total in sums]
+    costs = totals(lambda i, vectors, labels: np.square(vectors - means[i][labels]).sum(axis=1))
+    scores = totals(lambda i, vectors, labels: _silhouettes(vectors, labels, sizes[i][:, 0], means[i], costs[i][:, 0]))
+    return [_summarize(np.hstack(figures)) for figures in zip(sizes, costs, scores)]
 
 
 def _silhouettes(

@@ -9,36 +9,36 @@ from pyspark.sql import DataFrame
 from showsift.operators.skew import spread_width
 
 
-def skyband(rows: DataFrame, keys: Sequence[str], measures: tuple[str, str], standing: str, n: int) -> DataFrame:
-    """Drop rows that cannot be among the top ``n`` titles of their key, whatever minimums are asked for.
+def skyband(rows: DataFrame, keys: Sequence[str], order: str, measure: str, n: int) -> DataFrame:
+    """Drop most rows that are beaten by ``n`` different names of their key, or by their own ``name``.
 
-    ``measures`` are two non-null SQL expressions on which a minimum may be set, and ``standing`` is one
-    that is unique per row and greater for better rows. A row beats another if it stands higher and is
-    no lower in either measure, because then it passes every filter that the other passes. A row is
-    dropped only when its own ``name`` or ``n`` different names are seen to beat it.
-
-    Keys are thinned in many separate parts first, so the task that finishes one gets few rows.
+    A row beats another if it comes earlier in ``order`` and also has the greater ``measure``; keys, order
+    and measure are SQL. Rows that aren't beaten so often always stay, and with them a few that are.
+    Each key is thinned in many separate parts first, so the task that finishes it gets few rows.
     """
-    parts = rows.selectExpr("*", f"pmod(hash({standing}), {spread_width(rows.sparkSession)}) AS _part")
-    return _thin(_thin(parts, [*keys, "_part"], measures, standing, n).drop("_part"), keys, measures, standing, n)
+    part = f"pmod(hash({measure}), {spread_width(rows.sparkSession)})"
+    return _thin(_thin(rows, [*keys, part], order, measure, n), keys, order, measure, n)
 
 
-def _thin(rows: DataFrame, keys: Sequence[str], measures: tuple[str, str], standing: str, n: int) -> DataFrame:
-    """Sweep down the first measure, remembering for each bucket of names the leader in the second.
+def _thin(rows: DataFrame, keys: Sequence[str], order: str, measure: str, n: int) -> DataFrame:
+    """Sweep through the order, remembering the greatest measure so far for each bucket of names.
 
-    Leaders of different buckets have different names. A few spare buckets make it likely that ``n``
-    better names are noticed as such.
+    Different buckets hold different names. A few spare buckets make it likely that ``n`` names are
+    noticed as such. The row just before is looked at too, which collapses runs of one name.
     """
-    buckets = range(n + n // 2 + 1)
-    sweep = f"PARTITION BY {', '.join(keys)} ORDER BY {measures[0]} DESC, _row DESC ROWS UNBOUNDED PRECEDING"
+    buckets = n + n // 2 + 1
+    names = [f"_key_{i}" for i in range(len(keys))]
     marked = rows.selectExpr(
         "*",
-        f"struct({measures[1]} AS measure, {standing} AS standing, name) AS _row",
-        f"pmod(hash(name), {len(buckets)}) AS _bucket",
+        *[f"{key} AS {name}" for key, name in zip(keys, names)],
+        f"{measure} AS _measure",
+        f"pmod(hash(name), {buckets}) AS _bucket",
     )
-    swept = marked.selectExpr("*", *[f"max(if(_bucket = {b}, _row, NULL)) OVER ({sweep}) AS _{b}" for b in buckets])
-    defeats = " + ".join(
-        f"if(_{b}.measure >= _row.measure AND _{b}.standing > _row.standing, if(_{b}.name = name, {n}, 1), 0)"
-        for b in buckets
+    sweep = f"PARTITION BY {', '.join(names)} ORDER BY {order}"
+    by_buckets = " + ".join(
+        f"if(max(if(_bucket = {bucket}, _measure, NULL)) OVER ({sweep} ROWS UNBOUNDED PRECEDING) > _measure, 1, 0)"
+        for bucket in range(buckets)
     )
-    return swept.where(f"{defeats} < {n}").select(*rows.columns)
+    by_namesake = f"lag(name) OVER ({sweep}) = name AND lag(_measure) OVER ({sweep}) > _measure"
+    judged = marked.selectExpr("*", f"{by_buckets} >= {n:d} OR ({by_namesake}) IS TRUE AS _beaten")
+    return judged.where("NOT _beaten").select(*rows.columns)

@@ -9,33 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showsift.errors import SourceError
-from showsift.operators.scaling import Scaler
-from showsift.operators.silhouette import GroupingScore, score_groupings
-from showsift.plans.features import MODEL_NUMBERS, Features
+from showsift.operators.silhouette import GroupingScore, by_column, score_groupings
+from showsift.plans.clustering import ClusterModel, TrainingSet
+from showsift.plans.features import MODEL_NUMBERS, Features, feature_names
 from showsift.sources.records import table_of
-from showsift.sources.scratch import materialize
 
 # The ``cluster_id`` of the row that covers all clusters.
 ALL_CLUSTERS = -1
 
-MAX_LABELS = 1_000
+MAX_LABEL_MIXES = 100_000
 
 
-def scaling_stats(features: Features, scaler: Scaler | None = None) -> DataFrame:
-    """The mean and sample deviation of every model feature, measured unless a fitted scaler is given."""
-    scaler = scaler or Scaler.fit(features.rows, features.terms(MODEL_NUMBERS))
-    figures = zip(features.names(MODEL_NUMBERS), scaler.means, scaler.deviations) if scaler.count else []
-    records = [(feature, scaler.count, mean, deviation) for feature, mean, deviation in figures]
-    return table_of(features.rows.sparkSession, records, "feature string, show_count bigint, mean double, stddev double")
+def scaling_stats(training: TrainingSet) -> DataFrame:
+    """The mean and sample deviation of every model feature."""
+    space = training.space
+    figures = zip(feature_names(space.numbers, training.vocabulary), space.means, space.deviations)
+    records = [(feature, training.show_count, mean, spread) for feature, mean, spread in figures if training.show_count]
+    return table_of(training.points.sparkSession, records, "feature string, show_count bigint, mean double, stddev double")
 
 
 def scaled_values(features: Features) -> DataFrame:
     """Each show's model vector before and after standardizing, one row per feature."""
-    terms = features.terms(MODEL_NUMBERS)
-    elements = F.arrays_zip(
-        F.lit(features.names(MODEL_NUMBERS)), features.vector(MODEL_NUMBERS), Scaler.fit(features.rows, terms).scale(terms)
+    space = TrainingSet.of(features).space
+    return features.rows.select("show_id", F.posexplode(space.raw_vector()).alias("axis", "raw_value")).select(
+        "show_id",
+        F.get(F.lit(features.names(MODEL_NUMBERS)), "axis").alias("feature"),
+        "raw_value",
+        space.scale(F.col("raw_value"), F.col("axis")).alias("scaled_value"),
     )
-    return features.rows.select("show_id", F.inline(elements).alias("feature", "raw_value", "scaled_value"))
 
 
 def quality(spark: SparkSession, score: GroupingScore) -> DataFrame:
@@ -46,32 +47,27 @@ def quality(spark: SparkSession, score: GroupingScore) -> DataFrame:
 
 def label_silhouettes(features: Features, labels: Sequence[str]) -> DataFrame:
     """Score the groupings by some columns of the features as if they were clusterings; null is a group."""
-    terms = features.terms(MODEL_NUMBERS)
-    distinct = materialize(features.rows.groupBy(*dict.fromkeys([*MODEL_NUMBERS, "genre_flags", *labels])).count())
-    values = _label_values(distinct, labels)
-    codes = [
-        F.coalesce(F.array_position(F.lit(known).cast("array<string>"), F.col(label).cast("string")), F.lit(0)).alias(label)
-        for label, known in values.items()
-    ]
-    vector = Scaler.fit(distinct, terms, "count").scale(terms)
-    points = distinct.select(vector.alias("vector"), F.col("count").alias("weight"), *codes)
-    scores = score_groupings(points, {label: len(known) + 1 for label, known in values.items()})
+    training = TrainingSet.of(features, labels=labels)
+    mixes = training.points.select(*labels).distinct().take(MAX_LABEL_MIXES + 1)
+    if len(mixes) > MAX_LABEL_MIXES:
+        raise SourceError(f"{list(labels)} have too many values to be labels")
+    groupings = [by_column(label, list({mix[label] for mix in mixes})) for label in labels]
     records = [
         (label, len(score.groups), score.min_size, score.max_size, score.overall.cost, score.overall.silhouette)
-        for label, score in scores.items()
+        for label, score in zip(labels, score_groupings(training.points, training.space, groupings))
     ]
     columns = "grouped_by string, group_count int, min_size bigint, max_size bigint, cost double, silhouette double"
-    return table_of(points.sparkSession, records, columns)
+    return table_of(features.rows.sparkSession, records, columns)
 
 
-def profiles(clustered: Features) -> DataFrame:
+def profiles(training: TrainingSet, model: ClusterModel) -> DataFrame:
     """Each cluster's mean of every unscaled feature, and its ``lift`` over the mean of all shows."""
-    totals = F.expr(f"array({', '.join(f'sum({term})' for term in clustered.terms(MODEL_NUMBERS))})")
-    features = F.arrays_zip(F.lit(clustered.names(MODEL_NUMBERS)), "totals")
+    points = model.assign(Features(training.points, training.vocabulary)).rows
+    values = F.arrays_zip(F.lit(model.feature_names), model.space.raw_vector())
     return (
-        clustered.rows.groupBy("cluster_id")
-        .agg(F.count("*").alias("show_count"), totals.alias("totals"))
-        .select("cluster_id", "show_count", F.inline(features).alias("feature", "total"))
+        points.select("cluster_id", "weight", F.inline(values).alias("feature", "value"))
+        .groupBy("cluster_id", "feature")
+        .agg(F.expr("sum(weight) AS show_count"), F.expr("sum(weight * value) AS total"))
         .selectExpr(
             "cluster_id",
             "feature",
@@ -81,11 +77,3 @@ def profiles(clustered: Features) -> DataFrame:
         )
         .withColumn("lift", F.try_divide("cluster_mean", "overall_mean"))
     )
-
-
-def _label_values(rows: DataFrame, labels: Sequence[str]) -> dict[str, list[str]]:
-    as_text = rows.select(*[F.col(label).cast("string") for label in labels])
-    found = as_text.unpivot([], None, "label", "value").dropna().distinct().take(MAX_LABELS + 1)
-    if len(found) > MAX_LABELS:
-        raise SourceError(f"{list(labels)} have more than {MAX_LABELS} values, too many to be labels")
-    return {label: sorted(row.value for row in found if row.label == label) for label in labels}

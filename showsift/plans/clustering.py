@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showsift.operators import kmeans
-from showsift.operators.scaling import Scaler
-from showsift.operators.silhouette import GroupingScore, score_groupings
+from showsift.operators.silhouette import GroupingScore, by_centres, score_groupings
+from showsift.operators.space import VectorSpace
+from showsift.plans.catalog import MIN_VOTES
 from showsift.plans.features import MODEL_NUMBERS, Features, feature_names
 from showsift.sources.records import table_of
 from showsift.sources.scratch import materialize
@@ -36,26 +37,22 @@ class ClusterModel:
     """All that is needed to place a show: how its vector is built and scaled, and the centres."""
 
     vocabulary: tuple[str, ...]
-    numbers: tuple[str, ...]
-    scaler: Scaler
+    space: VectorSpace
+    show_count: int
     centres: np.ndarray
 
     @property
     def feature_names(self) -> list[str]:
-        return feature_names(self.numbers, self.vocabulary)
-
-    def vector(self, features: Features) -> Column:
-        """A show's standardized vector."""
-        if features.vocabulary != self.vocabulary:
-            raise ValueError("the features must be encoded with the model's vocabulary")
-        return self.scaler.scale(features.terms(self.numbers))
+        return feature_names(self.space.numbers, self.vocabulary)
 
     def nearest(self, features: Features) -> Column:
         """A struct of a show's ``cluster_id`` and its ``squared_distance`` to that centre."""
-        return kmeans.nearest_centre(self.vector(features), self.centres)
+        if features.vocabulary != self.vocabulary:
+            raise ValueError("the features must be encoded with the model's vocabulary")
+        return kmeans.nearest_centre(self.space, self.centres)
 
     def assign(self, features: Features) -> Features:
-        """Add ``cluster_id`` to the features. This needs no shuffle, and works on streams too."""
+        """Add ``cluster_id`` to the features. This needs no shuffle."""
         return features.with_rows(features.rows.withColumn("cluster_id", self.nearest(features)["cluster_id"]))
 
     def place(self, features: Features, *keep: str) -> DataFrame:
@@ -64,75 +61,76 @@ class ClusterModel:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row, to be stored like any table."""
-        scaler = self.scaler
-        row = (self.vocabulary, self.numbers, scaler.count, scaler.means, scaler.deviations, self.centres.tolist())
+        space = self.space
+        row = (self.vocabulary, space.numbers, self.show_count, space.means, space.deviations, self.centres.tolist())
         return table_of(spark, [row], _MODEL_COLUMNS)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> ClusterModel:
         row = table.first()
-        scaler = Scaler(row.show_count, tuple(row.means), tuple(row.deviations))
-        return cls(tuple(row.vocabulary), tuple(row.numbers), scaler, np.array(row.centres).reshape(-1, len(row.means)))
+        space = VectorSpace(tuple(row.numbers), len(row.vocabulary), tuple(row.means), tuple(row.deviations))
+        return cls(tuple(row.vocabulary), space, row.show_count, np.array(row.centres).reshape(-1, space.width))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The distinct standardized vectors of some features, each with its ``weight`` and ``first_show``."""
+    """The distinct vectors of some features, and their scaling.
+
+    Each of the ``points`` has the ``weight`` of its shows, the number of ``candidates`` for
+    recommendations among them, and the id of its ``first_show``.
+    """
 
-    features: Features
-    numbers: tuple[str, ...]
-    scaler: Scaler
+    vocabulary: tuple[str, ...]
     points: DataFrame
+    space: VectorSpace
     point_count: int
+    show_count: int
 
     @classmethod
-    def of(cls, features: Features, numbers: tuple[str, ...] = MODEL_NUMBERS, scaler: Scaler | None = None) -> TrainingSet:
-        """Collapse and standardize the features, with a scaler fitted on them unless one is given.
+    def of(cls, features: Features, numbers: Sequence[str] = MODEL_NUMBERS, labels: Sequence[str] = ()) -> TrainingSet:
+        """Collapse the features and fit their scaling. Shows that differ in ``labels`` stay apart."""
+        points = _collapse(features, numbers, labels)
+        return cls(features.vocabulary, points, *features.space(numbers).standardized(points))
+
+    def fit_seeded(self, trials: Sequence[tuple[int, int]]) -> list[ClusterModel]:
+        """One model for each ``(k, seed)``. With at most k distinct vectors, each is its own centre.
 
         A seeded fit depends on which rows lie in which partition. Here the data alone decides that, so
         the same seed gives the same clusters on any number of executors.
         """
-        terms = features.terms(numbers)
-        groups = features.rows.groupBy(*numbers, "genre_flags")
-        distinct = materialize(groups.agg(F.count("*").alias("weight"), F.min("show_id").alias("first_show")))
-        count = distinct.count()
-        scaler = scaler or Scaler.fit(distinct, terms, "weight")
-        partitions = min(max(math.ceil(count / _POINTS_PER_PARTITION), 1), _MAX_PARTITIONS)
-        laid_out = distinct.repartition(partitions, "first_show").sortWithinPartitions("first_show")
-        points = materialize(laid_out.select(scaler.scale(terms).alias("vector"), "weight", "first_show"))
-        return cls(features, numbers, scaler, points, count)
-
-    def fit_seeded(self, trials: Sequence[tuple[int, int]]) -> list[ClusterModel]:
-        """One model for each ``(k, seed)``. With at most k distinct vectors, each is its own centre."""
+        partitions = min(max(math.ceil(self.point_count / _POINTS_PER_PARTITION), 1), _MAX_PARTITIONS)
+        laid_out = self.points.repartition(partitions, "first_show").sortWithinPartitions("first_show")
         needed = [(k, seed) for k, seed in trials if k < self.point_count]
-        fitted = dict(zip(needed, kmeans.fit_seeded(self.points, needed)))
+        fitted = dict(zip(needed, kmeans.fit_seeded(laid_out, self.space, needed)))
         return [self._model(fitted[k, seed] if (k, seed) in fitted else self._commonest(k)) for k, seed in trials]
 
     def fit_repeatable(self, k: int = DEFAULT_K) -> ClusterModel:
         """A model without any randomness: it starts from the k vectors that the most shows have."""
-        return self._model(kmeans.fit_from(self.points, self._commonest(k)))
+        return self._model(kmeans.fit_from(self.points, self.space, self._commonest(k)))
 
     def score(self, models: Sequence[ClusterModel]) -> list[GroupingScore]:
-        """Sizes, cost and silhouette of each model's clusters; all models share the same few passes."""
-        labels = {f"fit_{i}": kmeans.nearest_centre("vector", model.centres)["cluster_id"] for i, model in enumerate(models)}
-        counts = {name: len(model.centres) for name, model in zip(labels, models)}
-        return list(score_groupings(materialize(self.points.withColumns(labels)), counts).values())
+        """Sizes, cost and silhouette of each model's clusters."""
+        return score_groupings(self.points, self.space, [by_centres(model.centres) for model in models])
 
     def _commonest(self, k: int) -> np.ndarray:
-        rows = self.points.orderBy(F.desc("weight"), "first_show").take(k)
-        return np.array([row.vector for row in rows]).reshape(-1, len(self.scaler.means))
+        return self.space.matrix(self.points.orderBy(F.desc("weight"), "first_show").limit(k).toArrow())
 
     def _model(self, centres: np.ndarray) -> ClusterModel:
-        return ClusterModel(self.features.vocabulary, self.numbers, self.scaler, centres)
+        return ClusterModel(self.vocabulary, self.space, self.show_count, centres)
 
 
 def refit(model: ClusterModel, features: Features) -> ClusterModel:
     """Move a model's centres to suit new features. Its scaling and its cluster numbers stay."""
-    points = TrainingSet.of(features, model.numbers, model.scaler).points
-    return replace(model, centres=kmeans.fit_from(points, model.centres))
+    return replace(model, centres=kmeans.fit_from(_collapse(features, model.space.numbers), model.space, model.centres))
 
 
 def moves(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two assignments of shows to clusters. A show that only one of them has didn't move."""
     both = old.selectExpr("show_id", "cluster_id AS old_cluster_id").join(new.select("show_id", "cluster_id"), "show_id", "full")
     return both.withColumn("moved", F.expr("coalesce(old_cluster_id != cluster_id, false)"))
+
+
+def _collapse(features: Features, numbers: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
+    groups = features.rows.groupBy(*dict.fromkeys([*features.space(numbers).columns, *labels]))
+    figures = ["count(*) AS weight", f"count_if(vote_count >= {MIN_VOTES}) AS candidates", "min(show_id) AS first_show"]
+    return materialize(groups.agg(*map(F.expr, figures)))

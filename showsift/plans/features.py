@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from showsift.errors import SourceError
 from showsift.functions import attributes
 from showsift.functions.genres import flag_sql, genre_flags
-from showsift.functions.vectors import vector_of
+from showsift.operators.space import VectorSpace
 from showsift.sources.scratch import materialize
 
 # Run times from this many minutes on are taken for errors or for films.
@@ -41,13 +41,9 @@ class Features:
     def names(self, numbers: Sequence[str]) -> list[str]:
         return feature_names(numbers, self.vocabulary)
 
-    def terms(self, numbers: Sequence[str]) -> list[str]:
-        """SQL for the elements of a vector."""
-        return [*numbers, *map(flag_sql, range(len(self.vocabulary)))]
-
-    def vector(self, numbers: Sequence[str]) -> Column:
-        """The unscaled ``numbers`` and genre flags as one array."""
-        return vector_of(self.terms(numbers))
+    def space(self, numbers: Sequence[str]) -> VectorSpace:
+        """The unscaled vectors made of ``numbers`` and the genre flags."""
+        return VectorSpace(tuple(numbers), len(self.vocabulary))
 
     def with_rows(self, rows: DataFrame) -> Features:
         return replace(self, rows=rows)
@@ -107,7 +103,7 @@ def encode(summaries: DataFrame, vocabulary: tuple[str, ...], *keep: str) -> Fea
         "serie_length": attributes.length_class(seasons),
         "popularity_cat": attributes.popularity_class(F.col("popularity")),
         "content_density": attributes.episodes_per_season(F.col("number_of_episodes"), seasons),
-        "genre_flags": genre_flags("genre_names", vocabulary),
+        "genre_flags": genre_flags(F.col("genre_names"), vocabulary),
     }
     rows = eligible(summaries).fillna(0, _INPUT_NUMBERS).withColumns(derived)
     return Features(rows.select(*FEATURE_COLUMNS, *keep), vocabulary)

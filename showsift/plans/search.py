@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from showsift.functions.genres import genre_pieces, genres_within
 from showsift.functions.lists import first_titles
 from showsift.operators.ranking import number_all, top_titles
+from showsift.operators.skew import spread_width
 from showsift.operators.skyband import skyband
 from showsift.operators.substrings import substring_join
 from showsift.plans.catalog import ANSWER_SIZE, MIN_VOTES
@@ -113,7 +114,7 @@ def contenders(catalog: DataFrame, n: int = ANSWER_SIZE) -> DataFrame:
     escape being beaten on both by ``n`` other titles, so this table hardly grows with the catalog.
     """
     kind = ["genres", "decade", "number_of_seasons"]
-    return skyband(catalog.select(*kind, *ANSWER_COLUMNS), kind, ("vote_count", _RATING), _STANDING, n)
+    return _unbeaten(catalog.select(*kind, *ANSWER_COLUMNS), kind, n)
 
 
 def answer_requests(requests: DataFrame, shows: DataFrame, n: int = ANSWER_SIZE) -> DataFrame:
@@ -122,7 +123,8 @@ def answer_requests(requests: DataFrame, shows: DataFrame, n: int = ANSWER_SIZE)
     Equal searches are answered once. A request without matches gets one row of rank 0.
     """
     asked = materialize(_searches(requests))
-    searches = asked.drop("request_id").distinct()
+    # A search is a few bytes but a lot of work, so adaptive execution must not merge their partitions.
+    searches = asked.drop("request_id").distinct().repartition(spread_width(requests.sparkSession), *_FILTERS)
     passing = f"""filter(page.show, show ->
         coalesce(show.vote_average, {_LOWEST}) >= lowest_rating AND show.vote_count >= fewest_votes) AS passing"""
     found = (
@@ -160,12 +162,22 @@ def _shortlists(shows: DataFrame, scopes: DataFrame, n: int) -> DataFrame:
     )
     place = f"row_number() OVER (PARTITION BY {', '.join(_SCOPE)} ORDER BY {_STANDING} DESC) AS place"
     return (
-        skyband(in_scope, _SCOPE, ("vote_count", _RATING), _STANDING, n)
+        _unbeaten(in_scope, _SCOPE, n)
         .selectExpr(*_SCOPE, place, f"struct({', '.join(ANSWER_COLUMNS)}) AS show")
         .groupBy(*_SCOPE, F.expr(f"place DIV {_PAGE_ROWS}"))
         .agg(F.expr("sort_array(collect_list(struct(place, show))) AS page"))
     )
 
 
+def _unbeaten(shows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """A show with no lower rating and no fewer votes passes every minimum that another passes, and outranks it.
+
+    More votes make a negative rating worse, so such a show only competes with those of the same figures.
+    """
+    apart = "if(vote_average < 0, struct(vote_average, vote_count), NULL)"
+    order = "vote_average DESC, vote_quality DESC, show_id"
+    return skyband(shows, [*keys, apart], order, "struct(vote_count, ~show_id)", n)
+
+
 def _named(expressions: dict[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]

@@ -15,7 +15,6 @@ from showsift.concurrency import run_together
 from showsift.operators.ranking import number_few
 from showsift.operators.reshape import stack
 from showsift.operators.silhouette import GroupingScore
-from showsift.plans.catalog import MIN_VOTES
 from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED, ClusterModel, TrainingSet
 from showsift.plans.features import MODEL_NUMBERS, SWEEP_NUMBERS, WIDE_NUMBERS, Features
 from showsift.sources.records import table_of
@@ -142,7 +141,7 @@ def choose_cluster_count(features: Features, ks: Sequence[int] | None = None, se
     """
     training = TrainingSet.of(features)
     if ks is None:
-        ks = [k for k in CANDIDATE_KS if k <= max(DEFAULT_K, training.scaler.count // MIN_MEAN_CLUSTER_SIZE)]
+        ks = [k for k in CANDIDATE_KS if k <= max(DEFAULT_K, training.show_count // MIN_MEAN_CLUSTER_SIZE)]
     runs = sweep(training, ks, [seed])
     records = [(run.k, run.score.overall.cost, run.score.overall.silhouette) for run in runs]
     fits = table_of(features.rows.sparkSession, records, "k int, cost double, silhouette double")
@@ -150,16 +149,16 @@ def choose_cluster_count(features: Features, ks: Sequence[int] | None = None, se
         f"coalesce(try_divide({merit} - min({merit}) OVER (), max({merit}) OVER () - min({merit}) OVER ()), 0)"
         for merit in ("-cost", "silhouette", "balance", "-pair_share")
     )
-    scored = fits.join(_cluster_shapes(features, runs), "k", "left").withColumn("score", F.expr(f"({merits}) / 4"))
+    scored = fits.join(_cluster_shapes(features.with_rows(training.points), runs), "k", "left").withColumn("score", F.expr(f"({merits}) / 4"))
     return number_few(scored, [F.desc("score"), "k"], "place").selectExpr(*scored.columns, "place = 1 AS is_chosen")
 
 
-def _cluster_shapes(features: Features, runs: Sequence[Run]) -> DataFrame:
-    labels = [F.struct(F.lit(run.k).alias("k"), run.model.nearest(features)["cluster_id"].alias("cluster")) for run in runs]
+def _cluster_shapes(points: Features, runs: Sequence[Run]) -> DataFrame:
+    labels = [F.struct(F.lit(run.k).alias("k"), run.model.nearest(points)["cluster_id"].alias("cluster")) for run in runs]
     clusters = (
-        features.rows.select("vote_count", F.inline(F.array(*labels)))
+        points.rows.select("weight", "candidates", F.inline(F.array(*labels)))
         .groupBy("k", "cluster")
-        .agg(F.expr("count(*) AS shows"), F.expr(f"double(count_if(vote_count >= {MIN_VOTES})) AS candidates"))
+        .agg(F.expr("sum(weight) AS shows"), F.expr("double(sum(candidates)) AS candidates"))
     )
     return clusters.groupBy("k").agg(
         F.expr("min(shows) AS min_cluster_size"),

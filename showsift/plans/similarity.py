@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from showsift.functions.genres import share_a_genre
-from showsift.functions.vectors import cosine_to
 from showsift.operators.cell_search import Ranking
-from showsift.operators.neighbours import nearest_titles
+from showsift.operators.neighbours import NeighbourJoin
 from showsift.operators.ranking import first_rows, top_titles
 from showsift.plans.catalog import ANSWER_SIZE, MIN_VOTES
 from showsift.plans.clustering import ClusterModel
@@ -64,10 +63,11 @@ def neighbour_lists(
 
     Candidates come from the seed's cluster, which is then its group, or else from the whole catalog.
     """
-    space = [F.expr("cluster_id" if within_cluster else "0").alias("group"), features.vector(SIMILARITY_NUMBERS).alias("vector")]
-    queries = seeds.select(F.col("name").alias("title"), F.col("show_id").alias("seed_show_id"), *space)
-    candidates = _candidates(features.rows).select("show_id", "name", *space)
-    return _without_own_title(nearest_titles(queries, candidates, Ranking(n + 1, slack=slack)), n)
+    group = f"{'cluster_id' if within_cluster else 0} AS `group`"
+    join = NeighbourJoin(features.space(SIMILARITY_NUMBERS), Ranking(n + 1, slack=slack))
+    queries = seeds.selectExpr("*", "name AS title", "show_id AS seed_show_id", group)
+    lists = join.run(queries, ["title", "seed_show_id", "group"], _candidates(features.rows).selectExpr("*", group))
+    return _without_own_title(lists, n)
 
 
 def scaled_neighbour_lists(features: Features, model: ClusterModel, n: int = ANSWER_SIZE) -> DataFrame:
@@ -75,11 +75,11 @@ def scaled_neighbour_lists(features: Features, model: ClusterModel, n: int = ANS
 
     Titles with equal vectors share one search, so the work follows the few distinct vectors.
     """
-    kind = [*model.numbers, "genre_flags"]
-    space = [model.nearest(features)["cluster_id"].alias("group"), model.vector(features).alias("vector")]
-    queries = materialize(features.rows.select(*kind).distinct().select(*kind, *space))
-    candidates = top_titles(_candidates(features.rows), kind, ["show_id"], n + 1).select("show_id", "name", *space)
-    lists = nearest_titles(queries, candidates, Ranking(n + 1, SCALED_DECIMALS))
+    kind = model.space.columns
+    group = model.nearest(features)["cluster_id"]
+    queries = materialize(features.rows.select(*kind).distinct().withColumn("group", group))
+    join = NeighbourJoin(model.space, Ranking(n + 1, SCALED_DECIMALS))
+    lists = join.run(queries, kind, _candidates(features.rows).withColumn("group", group))
     titles = first_rows(features.rows, ["name"], ["show_id"]).selectExpr("name AS title", *kind)
     return _without_own_title(titles.join(lists, kind), n)
 
@@ -147,11 +147,11 @@ def _title_requests(requests: DataFrame) -> DataFrame:
 
 def _scored(features: Features, is_seed: Column) -> tuple[Row | None, DataFrame]:
     """The first show that ``is_seed``, and all shows with their similarity to it as a plain expression."""
-    shows = features.rows.withColumn("vector", features.vector(SIMILARITY_NUMBERS))
+    shows, space = features.rows, features.space(SIMILARITY_NUMBERS)
     seed = shows.where(is_seed).orderBy("show_id").first()
     if seed is None:
         return None, shows.where("false").selectExpr("*", "bigint(NULL) AS seed_show_id", "double(NULL) AS similarity")
-    scores = {"seed_show_id": F.lit(seed.show_id).cast("bigint"), "similarity": cosine_to("vector", seed.vector)}
+    scores = {"seed_show_id": F.lit(seed.show_id).cast("bigint"), "similarity": space.cosine_to(seed.asDict())}
     return seed, shows.withColumns(scores)
 
 

@@ -19,7 +19,7 @@ def show_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of every model feature."""
-    return cluster_reports.scaling_stats(features_of(Sources(spark, data_dir)))
+    return cluster_reports.scaling_stats(TrainingSet.of(features_of(Sources(spark, data_dir))))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeatable cluster's average features, compared with the whole catalog."""
-    model, shows = repeatable_model(Sources(spark, data_dir))
-    return cluster_reports.profiles(model.assign(shows))
+    training = TrainingSet.of(features_of(Sources(spark, data_dir)))
+    return cluster_reports.profiles(training, training.fit_repeatable())
 
 
 def label_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def follow_records(
     the model was fitted on. Each batch logs all centres, so a replay starts from the batch before it.
     """
     model = stored_model(warehouse)
-    half_life = half_life or max(model.scaler.count, 1)
+    half_life = half_life or max(model.show_count, 1)
     log = warehouse.log(CENTRES)
 
     def state_before(batch_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,8 +58,8 @@ def follow_records(
 
     def handle_batch(shows: Features, batch_id: int) -> None:
         centres, weights, counts = state_before(batch_id)
-        points = shows.rows.select(model.vector(shows).alias("vector")).selectExpr("vector", "1 AS weight")
-        arrived, sums = kmeans.cluster_sums(points, centres)
+        points = shows.rows.selectExpr(*model.space.columns, "1 AS weight")
+        arrived, sums = kmeans.cluster_sums(points, model.space, centres)
         weights = weights * 0.5 ** (arrived.sum() / half_life)
         centres = kmeans.move_centres(centres, weights + arrived, centres * weights[:, None] + sums)
         drifts = np.linalg.norm(centres - model.centres, axis=1)
