@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showsift.concurrency import run_together
-from showsift.operators.reshape import stack
 from showsift.operators.statistics import null_counts
 from showsift.plans import catalog, cleaning, cluster_reports, features, profiling, summaries
 from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED, ClusterModel, TrainingSet
@@ -25,22 +24,16 @@ CLEAN, CLUSTERED, CATALOG, MODEL = "shows_clean", "shows_clustered", "search_cat
 Reports = dict[str, DataFrame]
 
 
-def rebuild_all(sources: Sources, warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT_SEED) -> DataFrame:
-    """Run all three stages, and measure the tables that they stored."""
+def rebuild_all(sources: Sources, warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT_SEED) -> None:
+    """Run all three stages."""
     clean(sources, warehouse)
     run_together(warehouse.spark, [partial(cluster, warehouse, k, seed), partial(build_catalog, warehouse)])
+
+
+def table_sizes(warehouse: Warehouse) -> DataFrame:
+    """Count the rows, shows, titles and votes in each of the three stored tables."""
     tables = {name: warehouse[name].read().select("show_id", "name", "vote_count") for name in (CLEAN, CLUSTERED, CATALOG)}
-    shows = stack(tables, "table_name").groupBy("table_name", "show_id", "name")
-    return (
-        shows.agg(F.expr("count(*) AS row_count"), F.expr("sum(vote_count) AS votes"))
-        .groupBy("table_name")
-        .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("count(*) AS show_count"),
-            F.expr("count(DISTINCT name) AS title_count"),
-            F.expr("coalesce(sum(votes), 0) AS vote_total"),
-        )
-    )
+    return profiling.table_sizes(tables)
 
 
 def clean(sources: Sources, warehouse: Warehouse) -> DataFrame:
@@ -70,12 +63,14 @@ def cluster(warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT
 
     Without a seed, the fit starts from the commonest vectors and involves no randomness.
     """
-    shows = stored_features(warehouse)
+    summarized = features.inputs(summaries.from_clean(warehouse[CLEAN].read()))
+    shows = features.build(summarized)
     training = TrainingSet.of(shows)
     model = training.fit_repeatable(k) if seed is None else training.fit_seeded([(k, seed)])[0]
 
     def report() -> Reports:
         reports = {
+            "eligibility": profiling.eligibility_counts(summarized),
             "model_features": cluster_reports.scaling_stats(training),
             "cluster_quality": cluster_reports.quality(warehouse.spark, training.score([model])[0]),
         }
@@ -99,7 +94,7 @@ def cluster_tables(model: ClusterModel, shows: Features) -> dict[str, DataFrame]
 
 
 def stored_features(warehouse: Warehouse) -> Features:
-    return features.build(summaries.from_clean(warehouse[CLEAN].read()))
+    return features.build(features.inputs(summaries.from_clean(warehouse[CLEAN].read())))
 
 
 def stored_clusters(warehouse: Warehouse) -> Features:

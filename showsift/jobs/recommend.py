@@ -30,7 +30,7 @@ def find_shows(warehouse: Warehouse, filters: search.Filters = search.Filters(),
 
 def store_recommendations(clustered: Features, warehouse: Warehouse, n: int = ANSWER_SIZE) -> DataFrame:
     """Store the ``n`` recommendations of every show. One without candidates gets a row of rank 0."""
-    lists = similarity.neighbour_lists(clustered, clustered.rows, n).withColumnRenamed("group", "cluster_id")
+    lists = similarity.neighbour_lists(clustered, clustered.rows, n)
     rows = similarity.ranked(lists, "seed_show_id", "cluster_id", keep_unanswered=True)
     return warehouse.store(RECOMMENDATIONS, rows.select("seed_show_id", "rank", "cluster_id", "show_id", "name", "similarity"))
 

@@ -41,7 +41,7 @@ def upsert_shows(sources: Sources, warehouse: Warehouse) -> DataFrame:
     if not table.exists():
         table.write(feed.initial_shows(sources["shows"]))
     records = _parsed_records(sources)
-    warehouse[REFUSED_RECORDS].write(feed.refused(records))
+    warehouse[REFUSED_RECORDS].replace(feed.refused(records))
     table.replace(materialize(feed.show_changes(table.read(), records)))
     return table.read()
 
@@ -66,6 +66,7 @@ def refresh_clean(sources: Sources, warehouse: Warehouse) -> KeySet:
 
     Returns the ids of those shows.
     """
+    warehouse[build.CLEAN].require()
     current = current_sources(sources, warehouse)
     changed = KeySet(_changed_shows(current))
     narrowed = current.replacing(**{table: changed.select(current[table]) for table in FACT_SCHEMAS})

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,14 @@ from showsift.operators.batches import rows_by_value
 from showsift.operators.boxtree import BoxTree
 from showsift.operators.space import VectorSpace
 
+# Query rows, candidate rows and their similarities.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _LEAF_ROWS = 512
-_QUERY_BLOCK = 512
+_QUERY_BLOCK = 256
+
+# In a leaf with a smaller share of distinct titles, it pays to look only at each title's best show.
+_MOSTLY_DISTINCT = 0.9
 
 # More than the rounding error of a cosine, however its terms are added up.
 _ROUNDING = 1e-13
@@ -52,17 +59,15 @@ def search_tile(
     """For each query asked: its ``neighbours`` among the candidates held, the ``floor`` that a better one
     must reach, and the ``further`` leaves of ``cells``, other than ``home``, that might hold one.
     """
-    held = held.sort_by("show_id")
+    held = held.sort_by("show_id") if len(asked) else held.slice(0, 0)
     vectors, floors = space.matrix(asked), asked["floor"].to_numpy().copy()
     ids, names = held["show_id"].combine_chunks(), held["name"].combine_chunks()
-    query, match, similarity = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    if len(asked) and len(held):
-        titles = names.dictionary_encode().indices.to_numpy()
-        query, match, similarity = best_matches(vectors, floors, space.matrix(held), titles, ranking)
+    titles = names.dictionary_encode().indices.to_numpy()
+    query, match, similarity = _best_matches(vectors, floors, space.matrix(held), titles, ranking)
     matches = pa.StructArray.from_arrays([ids.take(match), names.take(match), similarity], ["show_id", "name", "similarity"])
     starts = np.searchsorted(query, np.arange(len(asked) + 1))
     complete = np.diff(starts) == ranking.n
-    floors[complete] = similarity[starts[1:][complete] - 1]
+    floors[complete] = np.maximum(floors[complete], similarity[starts[1:][complete] - 1])
     return {
         "neighbours": pa.ListArray.from_arrays(starts, matches),
         "floor": pa.array(floors),
@@ -70,63 +75,83 @@ def search_tile(
     }
 
 
-def best_matches(
-    queries: np.ndarray, floors: np.ndarray, candidates: np.ndarray, titles: np.ndarray, ranking: Ranking
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query rows, candidate rows and similarities of the best matches, by query and then by rank.
+def _best_matches(queries: np.ndarray, floors: np.ndarray, candidates: np.ndarray, titles: np.ndarray, ranking: Ranking) -> Matches:
+    """The best matches, by query and then by rank. Those below a query's floor may be missing.
 
-    Candidates come in the order that breaks ties, and ``titles`` numbers their names. Matches below
-    a query's floor may be left out.
+    Candidates come in the order that breaks ties, and ``titles`` numbers their names. A title that
+    could fill several leaves is searched apart, for its one best show.
     """
-    query, candidate = _shortlist(unit_vectors(queries), floors.copy(), unit_vectors(candidates), titles, ranking)
-    similarity = _cosines(queries, query, candidates, candidate)
-    if ranking.decimals is not None:
-        similarity = similarity.round(ranking.decimals)
-    order = np.lexsort((candidate, -similarity, query))
-    _, first_of_title = np.unique((query * len(candidates) + titles[candidate])[order], return_index=True)
-    order = order[np.sort(first_of_title)]
-    places = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-    order = order[places < ranking.n]
-    return query[order], candidate[order], similarity[order]
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    for title, rows in rows_by_value(np.where(np.bincount(titles)[titles] > 4 * _LEAF_ROWS, titles, -1)):
+        wanted = ranking if title < 0 else replace(ranking, n=1)
+        query, match, similarity = _TreeSearch(queries, floors, candidates[rows], titles[rows], wanted).run()
+        found.append((query, rows[match], similarity))
+    return _top_titles(*map(np.concatenate, zip(*found)), titles, ranking.n)
 
 
-def _shortlist(
-    queries: np.ndarray, floors: np.ndarray, candidates: np.ndarray, titles: np.ndarray, ranking: Ranking
-) -> tuple[np.ndarray, np.ndarray]:
-    """A few pairs per query that are sure to include its best titles.
+class _TreeSearch:
+    """Finds a few matches per query that are sure to include its best titles.
 
     Titles are dealt into buckets, and each query tracks its best score per bucket. The n-th best of
     those is reached by n different titles, so it is a floor under the answer. The query's home leaf
     sets the floor, and only leaves that could beat it are opened afterwards.
     """
-    tree = BoxTree.grow(candidates, _LEAF_ROWS)
-    members = dict(rows_by_value(tree.home_leaves(candidates)))
-    buckets = titles % (3 * ranking.n)
-    best = np.full((len(queries), 3 * ranking.n), -np.inf)
-    squared_radii = ranking.squared_radii(floors)
-    found = []
-
-    def scan(leaf: int, visitors: np.ndarray) -> None:
-        held = members[leaf][np.argsort(buckets[members[leaf]])]
-        present, starts = np.unique(buckets[held], return_index=True)
+
+    def __init__(self, queries: np.ndarray, floors: np.ndarray, candidates: np.ndarray, titles: np.ndarray, ranking: Ranking):
+        self.queries, self.unit_queries = np.asfortranarray(queries), unit_vectors(queries)
+        self.candidates, self.unit_candidates = np.asfortranarray(candidates), unit_vectors(candidates)
+        self.titles, self.buckets = titles, titles % (3 * ranking.n)
+        self.ranking = ranking
+        self.best = np.full((len(queries), 3 * ranking.n), -np.inf)
+        self.floors = floors.copy()
+
+    def run(self) -> Matches:
+        tree = BoxTree.grow(self.unit_candidates, _LEAF_ROWS)
+        members = dict(rows_by_value(tree.home_leaves(self.unit_candidates)))
+        homes = tree.home_leaves(self.unit_queries)
+        found = [hits for leaf, rows in rows_by_value(homes) for hits in self._scan(rows, members[leaf])]
+        squared_radii = self.ranking.squared_radii(self.floors)
+        for leaf, rows in tree.leaves_near(self.unit_queries, squared_radii):
+            found += self._scan(rows[homes[rows] != leaf], members[leaf])
+            squared_radii[rows] = self.ranking.squared_radii(self.floors[rows])
+        query, candidate, score = map(np.concatenate, zip(*found))
+        still_good = score >= self.floors[query] - self.ranking.margin
+        return self._scored(query[still_good], candidate[still_good])
+
+    def _scan(self, visitors: np.ndarray, leaf: np.ndarray) -> Iterator[Matches]:
+        """Score a leaf for its visitors, raise their floors, and yield the few pairs that could still count."""
+        leaf = leaf[np.lexsort((self.titles[leaf], self.buckets[leaf]))]
+        buckets, bucket_starts = np.unique(self.buckets[leaf], return_index=True)
+        new_title = np.diff(self.titles[leaf], prepend=-1) != 0
         for start in range(0, len(visitors), _QUERY_BLOCK):
             rows = visitors[start : start + _QUERY_BLOCK]
-            scores, tops = queries[rows] @ candidates[held].T, best[rows]
-            tops[:, present] = np.maximum(tops[:, present], np.maximum.reduceat(scores, starts, axis=1))
-            best[rows] = tops
-            floors[rows] = np.maximum(floors[rows], np.sort(tops, axis=1)[:, -ranking.n])
-            squared_radii[rows] = ranking.squared_radii(floors[rows])
-            hits = np.flatnonzero(scores >= floors[rows, None] - ranking.margin)
-            found.append((rows[hits // len(held)], held[hits % len(held)], scores.ravel()[hits]))
-
-    homes = tree.home_leaves(queries)
-    for leaf, rows in rows_by_value(homes):
-        scan(leaf, rows)
-    for leaf, rows in tree.leaves_near(queries, squared_radii):
-        scan(leaf, rows[homes[rows] != leaf])
-    query, candidate, score = map(np.concatenate, zip(*found))
-    keep = score >= floors[query] - ranking.margin
-    return query[keep], candidate[keep]
+            scores, best = self.unit_queries[rows] @ self.unit_candidates[leaf].T, self.best[rows]
+            best[:, buckets] = np.maximum(best[:, buckets], np.maximum.reduceat(scores, bucket_starts, axis=1))
+            self.best[rows] = best
+            self.floors[rows] = np.maximum(self.floors[rows], np.sort(best, axis=1)[:, -self.ranking.n])
+            needed = self.floors[rows, None]
+            if new_title.mean() < _MOSTLY_DISTINCT:
+                per_title = np.maximum.reduceat(scores, np.flatnonzero(new_title), axis=1)
+                needed = np.maximum(needed, per_title)[:, new_title.cumsum() - 1]
+            hits = np.flatnonzero(scores >= needed - self.ranking.margin)
+            pairs = rows[hits // len(leaf)], leaf[hits % len(leaf)]
+            if len(hits) > best.size:
+                yield _top_titles(*self._scored(*pairs), self.titles, self.ranking.n)
+            else:
+                yield *pairs, scores.ravel()[hits]
+
+    def _scored(self, query: np.ndarray, candidate: np.ndarray) -> Matches:
+        similarity = _cosines(self.queries, query, self.candidates, candidate)
+        return query, candidate, similarity if self.ranking.decimals is None else similarity.round(self.ranking.decimals)
+
+
+def _top_titles(query: np.ndarray, candidate: np.ndarray, similarity: np.ndarray, titles: np.ndarray, n: int) -> Matches:
+    order = np.lexsort((candidate, -similarity, query))
+    _, first_of_title = np.unique((query * (titles.max(initial=0) + 1) + titles[candidate])[order], return_index=True)
+    order = order[np.sort(first_of_title)]
+    places = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    order = order[places < n]
+    return query[order], candidate[order], similarity[order]
 
 
 def _further_cells(cells: BoxTree | None, home: int, points: np.ndarray, squared_radii: np.ndarray) -> pa.Array:
@@ -139,7 +164,11 @@ def _further_cells(cells: BoxTree | None, home: int, points: np.ndarray, squared
 
 def _cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """Cosines added up axis by axis. A matrix product may round equal vectors differently; this cannot."""
-    left, right = np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)
-    dots = sum(a[left_rows] * b[right_rows] for a, b in zip(left, right))
-    lengths = np.sqrt(sum(left * left))[left_rows] * np.sqrt(sum(right * right))[right_rows]
+    dots, left_squares, right_squares = np.zeros((3, len(left_rows)))
+    for left_axis, right_axis in zip(left.T, right.T):
+        a, b = left_axis[left_rows], right_axis[right_rows]
+        dots += a * b
+        left_squares += a * a
+        right_squares += b * b
+    lengths = np.sqrt(left_squares) * np.sqrt(right_squares)
     return np.divide(dots, lengths, out=np.zeros(len(lengths)), where=lengths > 0)

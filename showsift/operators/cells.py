@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -29,6 +30,12 @@ class Load(NamedTuple):
     candidates: int
 
 
+class Sample(NamedTuple):
+    points: np.ndarray
+    groups: np.ndarray
+    names: list[str]
+
+
 def measure_loads(queries: DataFrame, candidates: DataFrame) -> list[Load]:
     """Count the queries and candidates of every cell that has queries."""
     rows = queries.selectExpr("`group`", "cell", "true AS asks").union(candidates.selectExpr("`group`", "cell", "false"))
@@ -39,29 +46,28 @@ def measure_loads(queries: DataFrame, candidates: DataFrame) -> list[Load]:
     return [Load(*load) for load in loads]
 
 
-def grow_forest(
-    candidates: DataFrame, space: VectorSpace, group_sizes: Mapping[int, int], cell_size: int, max_sample: int
-) -> Forest:
-    """Grow trees for the given groups. Cells get larger than ``cell_size`` once the sample is at its limit."""
+def draw_sample(candidates: DataFrame, space: VectorSpace, group_sizes: Mapping[int, int], cell_size: int, max_sample: int) -> Sample:
+    """A few candidates per intended cell of the given groups. Once ``max_sample`` binds, cells get larger."""
     fraction = min(1.0, _SAMPLE_PER_CELL / cell_size, max_sample / sum(group_sizes.values()))
-    members = candidates.where(F.col("group").isin(list(group_sizes))).select("group", *space.columns)
-    sample = members.sample(fraction, seed=0).toArrow()
-    points = unit_vectors(space.matrix(sample))
-    groups = rows_by_value(sample["group"].to_numpy())
-    return {group: BoxTree.grow(points[rows], _SAMPLE_PER_CELL) for group, rows in groups}
+    rows = candidates.where(F.col("group").isin(list(group_sizes))).sample(fraction, seed=0).toArrow()
+    return Sample(unit_vectors(space.matrix(rows)), rows["group"].to_numpy(), rows["name"].to_pylist())
 
 
-def home_cell(space: VectorSpace, forest: Forest) -> Column:
-    """The cell of its group that each row falls into."""
+def grow_forest(sample: Sample) -> Forest:
+    return {group: BoxTree.grow(sample.points[rows], _SAMPLE_PER_CELL) for group, rows in rows_by_value(sample.groups)}
+
 
-    def locate(vectors: np.ndarray, groups: np.ndarray) -> pa.Array:
-        found = np.zeros(len(groups), np.int32)
-        for group, rows in rows_by_value(groups):
-            if group in forest:
-                found[rows] = forest[group].home_leaves(unit_vectors(vectors[rows]))
-        return pa.array(found)
+def crowding_titles(forest: Forest, sample: Sample, limit: int) -> list[str]:
+    """The titles that have a cell of the sample almost to themselves, those with the most such cells first."""
+    places = list(zip(sample.groups, _locate(forest, sample.points, sample.groups)))
+    sizes, shares = Counter(places), Counter(zip(places, sample.names))
+    filled = [name for (place, name), count in shares.items() if count > 0.75 * max(sizes[place], _SAMPLE_PER_CELL / 2)]
+    return [name for name, _ in Counter(filled).most_common(limit)]
 
-    return space.apply(locate, "int", "group")
+
+def home_cell(space: VectorSpace, forest: Forest) -> Column:
+    """The cell of its group that each row falls into."""
+    return space.apply(lambda vectors, groups: pa.array(_locate(forest, unit_vectors(vectors), groups)), "int", "group")
 
 
 def fit_boxes(forest: Forest, space: VectorSpace, candidates: DataFrame) -> Forest:
@@ -91,3 +97,11 @@ def fit_boxes(forest: Forest, space: VectorSpace, candidates: DataFrame) -> Fore
         group: forest[group].with_leaf_boxes(cells[rows], np.stack(low[rows]), np.stack(high[rows]))
         for group, rows in rows_by_value(groups)
     }
+
+
+def _locate(forest: Forest, points: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(groups), np.int32)
+    for group, rows in rows_by_value(groups):
+        if group in forest:
+            found[rows] = forest[group].home_leaves(points[rows])
+    return found

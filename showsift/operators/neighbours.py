@@ -7,13 +7,16 @@
 
 The sample only shapes the cells; the boxes are measured on all candidates, so no neighbour is missed.
 A busy cell is cut further into tiles, so no task holds more than a fixed number of rows.
+
+Near copies under one title could fill cell after cell without ever giving a query enough different
+titles to set a limit. Such titles are set aside, and searched afterwards for their one best show.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +46,7 @@ class Tiling:
     tile_candidates: int = 500_000
     tile_queries: int = 10_000
     max_sample: int = 500_000
+    max_titles_aside: int = 16
 
 
 @dataclass(frozen=True)
@@ -60,17 +64,26 @@ class NeighbourJoin:
         number. Candidates also have ``show_id`` and ``name``; a neighbour has those and ``similarity``.
         Queries are read more than once.
         """
-        vector = ["group", *self.space.columns]
-        candidates = top_titles(candidates.select(*vector, "show_id", "name"), vector[::-1], ["show_id"], self.ranking.n)
-        candidates = materialize(candidates.drop("rank").withColumn("cell", F.lit(0)))
-        queries = queries.selectExpr(*dict.fromkeys([*identity, *vector]), "0 AS cell", "double('-inf') AS floor")
+        vector = [*self.space.columns, "group"]
+        candidates = top_titles(candidates.select(*vector, "show_id", "name"), vector, ["show_id"], self.ranking.n)
+        queries = queries.withColumn("floor", F.lit(-math.inf))
+        return self._join(queries, identity, materialize(candidates.drop("rank").withColumn("cell", F.lit(0))))
+
+    def _join(self, queries: DataFrame, identity: Sequence[str], candidates: DataFrame) -> DataFrame:
+        """Like ``run``, but neighbours below a query's ``floor`` may be left out."""
+        queries = queries.selectExpr(*dict.fromkeys([*identity, *self.space.columns, "group"]), "floor", "0 AS cell")
         loads = cells.measure_loads(queries, candidates)
         cell_size = min(self.tiling.cell_candidates, self.tiling.tile_candidates)
         large = {load.group: load.candidates for load in loads if load.candidates > cell_size}
         if not large:
             return self._search(queries, identity, candidates, loads).select(*identity, "neighbours")
+        sample = cells.draw_sample(candidates, self.space, large, cell_size, self.tiling.max_sample)
+        forest = cells.grow_forest(sample)
+        if crowding := cells.crowding_titles(forest, sample, self.tiling.max_titles_aside):
+            return self._join_apart(queries, identity, candidates, crowding)
+        return self._join_by_cells(queries, identity, candidates, forest)
 
-        forest = cells.grow_forest(candidates, self.space, large, cell_size, self.tiling.max_sample)
+    def _join_by_cells(self, queries: DataFrame, identity: Sequence[str], candidates: DataFrame, forest: cells.Forest) -> DataFrame:
         home = cells.home_cell(self.space, forest)
         queries, candidates = (materialize(rows.withColumn("cell", home)) for rows in (queries, candidates))
         forest = cells.fit_boxes(forest, self.space, candidates)
@@ -80,13 +93,30 @@ class NeighbourJoin:
         unsettled = at_home.where("NOT settled").unionByName(abroad.where("size(neighbours) > 0"))
         return at_home.where("settled").select(*identity, "neighbours").union(self._merge(unsettled, identity))
 
+    def _join_apart(self, queries: DataFrame, identity: Sequence[str], candidates: DataFrame, titles: list[str]) -> DataFrame:
+        """Search all other titles first. Each of ``titles`` is then a group of its own, and has to beat those."""
+        plain = replace(self, tiling=replace(self.tiling, max_titles_aside=0))
+        numbered = candidates.withColumn("aside", F.array_position(F.lit(titles), F.col("name")))
+        carried = list(dict.fromkeys([*identity, *self.space.columns, "group"]))
+        others = materialize(plain._join(queries, carried, numbered.where("aside = 0")))
+
+        own_group = F.expr(f"int(`group` * {len(titles)} + aside)")
+        floor = F.expr(f"coalesce(try_element_at(neighbours, {self.ranking.n}).similarity, double('-inf'))")
+        again = others.withColumn("aside", F.expr(f"explode(sequence(1, {len(titles)}))"))
+        best = replace(plain, ranking=replace(self.ranking, n=1))._join(
+            again.withColumns({"group": own_group, "floor": floor}),
+            identity,
+            numbered.where("aside > 0").withColumn("group", own_group),
+        )
+        return self._merge(others.select(*best.columns).union(best), identity)
+
     def _search(
         self,
         visits: DataFrame,
         identity: Sequence[str],
         candidates: DataFrame,
         loads: Sequence[cells.Load],
-        forest: Mapping | None = None,
+        forest: cells.Forest | None = None,
     ) -> DataFrame:
         """Search the cell of each visit. With a ``forest``, also list the ``further`` cells worth a visit.
 
@@ -98,7 +128,8 @@ class NeighbourJoin:
         def search(tile: tuple[pa.Scalar, ...], asked: pa.Table, held: pa.Table) -> pa.Table:
             group, cell, _, shard = (part.as_py() for part in tile)
             # Every shard of a cell sees the same queries, so only the first sends them on.
-            findings = search_tile(asked, held, space, ranking, trees.get(group) if shard == 0 else None, cell)
+            tree = trees.get(group) if shard == 0 else None
+            findings = search_tile(asked, held, space, ranking, tree, cell)
             settled = (asked["shards"].to_numpy() == 1) & (np.diff(findings["further"].offsets) == 0)
             return pa.table({name: asked[name] for name in carried.names} | findings | {"settled": settled})
 

@@ -9,36 +9,31 @@ from pyspark.sql import DataFrame
 from showsift.operators.skew import spread_width
 
 
-def skyband(rows: DataFrame, keys: Sequence[str], order: str, measure: str, n: int) -> DataFrame:
+def skyband(rows: DataFrame, keys: Sequence[str], order: str, measure: str, n: int, may_beat: str = "true") -> DataFrame:
     """Drop most rows that are beaten by ``n`` different names of their key, or by their own ``name``.
 
-    A row beats another if it comes earlier in ``order`` and also has the greater ``measure``; keys, order
-    and measure are SQL. Rows that aren't beaten so often always stay, and with them a few that are.
+    A row that ``may_beat`` others does so if it comes earlier in ``order`` and also has the greater
+    ``measure``; all of these are SQL. Rows that aren't beaten so often always stay, and with them a few that are.
     Each key is thinned in many separate parts first, so the task that finishes it gets few rows.
     """
-    part = f"pmod(hash({measure}), {spread_width(rows.sparkSession)})"
-    return _thin(_thin(rows, [*keys, part], order, measure, n), keys, order, measure, n)
+    part = f"pmod(hash({measure}), {spread_width(rows.sparkSession)}) AS _part"
+    measured = rows.selectExpr("*", f"{measure} AS _measure", f"if({may_beat}, {measure}, NULL) AS _strength", part)
+    return _thin(_thin(measured, [*keys, "_part"], order, n), keys, order, n).select(*rows.columns)
 
 
-def _thin(rows: DataFrame, keys: Sequence[str], order: str, measure: str, n: int) -> DataFrame:
+def _thin(rows: DataFrame, keys: Sequence[str], order: str, n: int) -> DataFrame:
     """Sweep through the order, remembering the greatest measure so far for each bucket of names.
 
     Different buckets hold different names. A few spare buckets make it likely that ``n`` names are
     noticed as such. The row just before is looked at too, which collapses runs of one name.
     """
     buckets = n + n // 2 + 1
-    names = [f"_key_{i}" for i in range(len(keys))]
-    marked = rows.selectExpr(
-        "*",
-        *[f"{key} AS {name}" for key, name in zip(keys, names)],
-        f"{measure} AS _measure",
-        f"pmod(hash(name), {buckets}) AS _bucket",
-    )
-    sweep = f"PARTITION BY {', '.join(names)} ORDER BY {order}"
+    sweep = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
     by_buckets = " + ".join(
-        f"if(max(if(_bucket = {bucket}, _measure, NULL)) OVER ({sweep} ROWS UNBOUNDED PRECEDING) > _measure, 1, 0)"
+        f"if(max(if(_bucket = {bucket}, _strength, NULL)) OVER ({sweep} ROWS UNBOUNDED PRECEDING) > _measure, 1, 0)"
         for bucket in range(buckets)
     )
-    by_namesake = f"lag(name) OVER ({sweep}) = name AND lag(_measure) OVER ({sweep}) > _measure"
-    judged = marked.selectExpr("*", f"{by_buckets} >= {n:d} OR ({by_namesake}) IS TRUE AS _beaten")
+    by_namesake = f"lag(name) OVER ({sweep}) = name AND lag(_strength) OVER ({sweep}) > _measure"
+    bucketed = rows.selectExpr("*", f"pmod(hash(name), {buckets}) AS _bucket")
+    judged = bucketed.selectExpr("*", f"{by_buckets} >= {n:d} OR ({by_namesake}) IS TRUE AS _beaten")
     return judged.where("NOT _beaten").select(*rows.columns)

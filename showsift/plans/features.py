@@ -83,16 +83,19 @@ def eligible(summaries: DataFrame) -> DataFrame:
     return summaries.where(verdict() == "ok")
 
 
+def inputs(summaries: DataFrame, *keep: str) -> DataFrame:
+    """Materialize the columns that features are made from, so that fitting and scoring never go back to the sources."""
+    needed = ["show_id", "name", "popularity", *_INPUT_NUMBERS, "episode_run_time", "adult", "genre_names"]
+    return materialize(summaries.select(*needed, *keep))
+
+
 def build(summaries: DataFrame, *keep: str, drop_undated: bool = False) -> Features:
     """Learn the vocabulary from all summaries and encode the eligible ones, with the columns to ``keep``.
 
-    Undated shows are modelled as decade 0 unless ``drop_undated`` leaves them out. The summaries are
-    materialized, so fitting and scoring never go back to the sources.
+    Undated shows are modelled as decade 0 unless ``drop_undated`` leaves them out.
     """
-    needed = ["show_id", "name", "popularity", *_INPUT_NUMBERS, "episode_run_time", "adult", "genre_names", *keep]
-    shows = materialize(summaries.select(*needed))
-    vocabulary = distinct_genres(shows.select(F.explode("genre_names")))
-    return encode(shows.dropna(subset="decade") if drop_undated else shows, vocabulary, *keep)
+    vocabulary = distinct_genres(summaries.select(F.explode("genre_names")))
+    return encode(summaries.dropna(subset="decade") if drop_undated else summaries, vocabulary, *keep)
 
 
 def encode(summaries: DataFrame, vocabulary: tuple[str, ...], *keep: str) -> Features:

@@ -7,6 +7,8 @@ many of its rows each stands for. So they serve both the stored table, where tha
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,27 @@ def deduplication_counts(shows: DataFrame) -> DataFrame:
     return counts.unpivot([], None, "stage", "row_count")
 
 
+def eligibility_counts(summaries: DataFrame) -> DataFrame:
+    """The number of shows before and after the model's rules."""
+    counts = summaries.agg(F.count("*").alias("per_show"), F.count_if(features.verdict() == "ok").alias("eligible"))
+    return counts.unpivot([], None, "stage", "row_count")
+
+
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the rows, shows, titles and votes of tables in which each show has one name."""
+
+    def size(rows: DataFrame) -> DataFrame:
+        shows = rows.groupBy("show_id", "name").agg(F.expr("count(*) AS size"), F.expr("sum(vote_count) AS votes"))
+        return shows.selectExpr(
+            "coalesce(sum(size), 0) AS row_count",
+            "count(*) AS show_count",
+            "count(DISTINCT name) AS title_count",
+            "coalesce(sum(votes), 0) AS vote_total",
+        )
+
+    return stack({name: size(rows) for name, rows in tables.items()}, "table_name")
+
+
 def numeric_summary(rows: DataFrame, summaries: DataFrame) -> DataFrame:
     """Describe the numeric columns at the grain of cleaned rows, and with each show counted once."""
     grains = {

@@ -172,11 +172,10 @@ def _shortlists(shows: DataFrame, scopes: DataFrame, n: int) -> DataFrame:
 def _unbeaten(shows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     """A show with no lower rating and no fewer votes passes every minimum that another passes, and outranks it.
 
-    More votes make a negative rating worse, so such a show only competes with those of the same figures.
+    More votes make a negative rating worse, so such a show beats no other.
     """
-    apart = "if(vote_average < 0, struct(vote_average, vote_count), NULL)"
     order = "vote_average DESC, vote_quality DESC, show_id"
-    return skyband(shows, [*keys, apart], order, "struct(vote_count, ~show_id)", n)
+    return skyband(shows, keys, order, "struct(vote_count, ~show_id)", n, may_beat="(vote_average < 0) IS NOT TRUE")
 
 
 def _named(expressions: dict[str, str]) -> list[str]:

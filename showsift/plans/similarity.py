@@ -59,15 +59,15 @@ def title_seeds(features: Features, requests: DataFrame | None = None) -> DataFr
 def neighbour_lists(
     features: Features, seeds: DataFrame, n: int = ANSWER_SIZE, *, within_cluster: bool = True, slack: float = 0.0
 ) -> DataFrame:
-    """One row per seed: ``title``, ``seed_show_id``, its ``group`` and the list of its ``neighbours``.
+    """One row per seed: ``title``, ``seed_show_id`` and the list of its ``neighbours``.
 
-    Candidates come from the seed's cluster, which is then its group, or else from the whole catalog.
+    Candidates come from the seed's cluster, whose ``cluster_id`` is then kept, or else from the whole catalog.
     """
     group = f"{'cluster_id' if within_cluster else 0} AS `group`"
     join = NeighbourJoin(features.space(SIMILARITY_NUMBERS), Ranking(n + 1, slack=slack))
     queries = seeds.selectExpr("*", "name AS title", "show_id AS seed_show_id", group)
-    lists = join.run(queries, ["title", "seed_show_id", "group"], _candidates(features.rows).selectExpr("*", group))
-    return _without_own_title(lists, n)
+    identity = ["seed_show_id", "title", *(["cluster_id"] if within_cluster else [])]
+    return _without_own_title(join.run(queries, identity, _candidates(features.rows).selectExpr("*", group)), n)
 
 
 def scaled_neighbour_lists(features: Features, model: ClusterModel, n: int = ANSWER_SIZE) -> DataFrame:

@@ -25,7 +25,8 @@ def from_sources(
     """
     shows = kept_shows(sources).join(best_votes(sources), "show_id", "left")
     if genres:
-        shows = shows.join(genre_lists(sources), "show_id", "left").withColumn("genres", genre_text("genre_names"))
+        labels = {"genre_names": F.expr("coalesce(genre_names, array())"), "genres": genre_text("genre_names")}
+        shows = shows.join(genre_lists(sources), "show_id", "left").withColumns(labels)
     if network:
         shows = shows.join(detail_rows(sources, "networks").groupBy("show_id").agg(_network()), "show_id", "left")
     return decode(shows, sources, "status_types", "show_types") if kinds else shows

@@ -21,7 +21,9 @@ def clean_shows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cleaned, clustered and search tables end to end, and count what each holds."""
-    return build.rebuild_all(Sources(spark, data_dir), Warehouse.temporary(spark))
+    warehouse = Warehouse.temporary(spark)
+    build.rebuild_all(Sources(spark, data_dir), warehouse)
+    return build.table_sizes(warehouse)
 
 
 def dedup_shows(spark: SparkSession, data_dir: str) -> DataFrame:

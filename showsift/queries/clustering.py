@@ -69,8 +69,8 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the groupings by type, status and decade: the baseline that learned clusters should beat."""
     labelled = summaries.from_sources(Sources(spark, data_dir), genres=True, kinds=True)
-    shows = features.build(labelled, "type_name", "status_name")
-    return cluster_reports.label_silhouettes(shows, ["type_name", "status_name", "decade"])
+    kinds = ["type_name", "status_name"]
+    return cluster_reports.label_silhouettes(features.build(features.inputs(labelled, *kinds), *kinds), [*kinds, "decade"])
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

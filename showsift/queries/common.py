@@ -19,7 +19,7 @@ def catalog_of(sources: Sources, **labels: bool) -> DataFrame:
 
 
 def features_of(sources: Sources) -> Features:
-    return features.build(summaries.from_sources(sources, genres=True))
+    return features.build(features.inputs(summaries.from_sources(sources, genres=True)))
 
 
 def repeatable_model(sources: Sources) -> tuple[ClusterModel, Features]:

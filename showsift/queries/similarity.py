@@ -9,7 +9,6 @@ from showsift.plans import catalog, features, similarity, summaries
 from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED, TrainingSet
 from showsift.queries.common import clustered_by, features_of, repeatable_model
 from showsift.sources.inputs import Sources
-from showsift.sources.scratch import materialize
 from showsift.sources.warehouse import Warehouse
 
 
@@ -40,7 +39,7 @@ def similar_shows_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_title_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every similar-show request of the app's log, from the repeatable clusters."""
     sources = Sources(spark, data_dir)
-    summarized = materialize(summaries.from_sources(sources, genres=True))
+    summarized = features.inputs(summaries.from_sources(sources, genres=True), "genres")
     shows = features.build(summarized)
     clustered = clustered_by(TrainingSet.of(shows).fit_repeatable(), shows)
     lists = similarity.neighbour_lists(clustered, similarity.title_seeds(clustered, sources["app_requests"]))

@@ -35,10 +35,14 @@ _RECORD_SUMMARIES = with_tables(
     },
 )
 
+RECORD_VECTORS = f"""
+WITH records AS (FROM ({PARSED_RECORDS}) WHERE verdict = 'ok')
+SELECT feed_id, vector, records.show_id
+FROM ({clustering_sql.vectors(clustering_sql.features(_RECORD_SUMMARIES))}) AS encoded
+JOIN records ON encoded.show_id = feed_id
+"""
+
 RECORD_CLUSTERS = f"""
-WITH records AS (FROM ({PARSED_RECORDS}) WHERE verdict = 'ok'),
-arrivals AS ({clustering_sql.vectors(clustering_sql.features(_RECORD_SUMMARIES))}),
-saved AS ({clustering_sql.REPEATABLE_CENTRES})
-SELECT feed_id, records.show_id, cluster_id, squared_distance
-FROM ({clustering_sql.nearest("arrivals", "saved")}) AS placed JOIN records ON placed.show_id = feed_id
+WITH arrivals AS ({RECORD_VECTORS}), saved AS ({clustering_sql.REPEATABLE_CENTRES})
+SELECT feed_id, show_id, cluster_id, squared_distance FROM ({clustering_sql.nearest("arrivals", "saved")})
 """

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from showsift.errors import SourceError
-from showsift.functions.parsing import typed
 
 _DIALECT = {
     "header": True,
@@ -26,28 +27,50 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, *, exact_he
     Only a table with text can hold quoted line breaks. Such files are read one per task, so a
     large one should come in many parts; files of numbers and dates are split between tasks.
     """
-    header = read_header(spark, location)
+    first_line = _first_line(spark, location)
+    header = _column_names(first_line)
     if header != schema.names and (exact_header or not set(schema.names) <= set(header)):
         raise SourceError(f"{location} has the columns {header}, expected {schema.names}")
-    declared = {field.name: field.dataType for field in schema}
-    multiline = any(declared.get(name, StringType()) == StringType() for name in header)
-    key_type = declared.pop("show_id", None)
-    layout = StructType([StructField(name, declared.get(name, StringType())) for name in header])
-    rows = spark.read.csv(location, schema=layout, enforceSchema=False, multiLine=multiline, **_DIALECT)
-    if key_type:
-        rows = rows.withColumn("show_id", typed(F.col("show_id"), key_type))
-    return rows.select(*schema.names)
+    numbers_only = all(name in schema.names and schema[name].dataType != StringType() for name in header)
+    fields = _read_fields(spark, location, first_line, multiline=not numbers_only)
+    return fields.select(*[F.col(field.name).try_cast(field.dataType) for field in schema])
 
 
 def read_csv_as_text(spark: SparkSession, location: str, *, multiline: bool) -> DataFrame:
     """Read whatever columns the header names, all as text."""
-    return spark.read.csv(location, enforceSchema=False, multiLine=multiline, **_DIALECT)
+    return _read_fields(spark, location, _first_line(spark, location), multiline=multiline)
 
 
 def read_header(spark: SparkSession, location: str) -> list[str]:
-    return spark.read.csv(location, multiLine=True, **_DIALECT).columns
+    return _column_names(_first_line(spark, location))
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write a folder of CSV files, replacing earlier output. Null is an empty field."""
     rows.write.csv(location, mode="overwrite", emptyValue="", **_DIALECT)
+
+
+def _read_fields(spark: SparkSession, location: str, first_line: str, *, multiline: bool) -> DataFrame:
+    names = _column_names(first_line)
+    reader = spark.read.options(enforceSchema=False, multiLine=multiline, **_DIALECT)
+    if not (multiline and first_line.endswith("\r")):
+        return reader.csv(location, _all_text(names))
+    # Told that records end in CRLF, Spark would turn every CRLF inside a text into LF. So records are cut
+    # at LF, and the CR is taken off an unquoted last field. A last text whose only odd character is a
+    # final CR looks the same, and loses it.
+    fields = reader.csv(location, _all_text([*names[:-1], names[-1] + "\r"]), lineSep="\n").toDF(*names)
+    last = F.regexp_replace(fields[-1], r'\A([^",\r\n]*+)\r\z', "$1")
+    return fields.where(~fields[0].eqNullSafe("\r")).withColumn(names[-1], F.nullif(last, F.lit("")))
+
+
+def _first_line(spark: SparkSession, location: str) -> str:
+    row = spark.read.text(location, lineSep="\n").where("_metadata.file_block_start = 0").first()
+    return row.value if row else ""
+
+
+def _column_names(first_line: str) -> list[str]:
+    return next(csv.reader([first_line]))
+
+
+def _all_text(names: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

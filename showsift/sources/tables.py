@@ -16,7 +16,7 @@ _CHANGE_FIELDS = [StructField("_change", LongType()), StructField("_is_key", Boo
 
 
 class Table:
-    """A Parquet table that is either rebuilt whole or updated key by key.
+    """A Parquet table that is either rebuilt whole or updated key by key. Its first column is the key.
 
     ``replace`` never touches existing files. It adds one numbered folder below ``_changes``, holding
     the changed keys and their new rows, and ``read`` lays these over the last full copy. An update
@@ -24,10 +24,9 @@ class Table:
     updates they are folded into a new full copy.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: str = "show_id", max_changes: int = 32):
+    def __init__(self, spark: SparkSession, location: str, max_changes: int = 32):
         self.spark = spark
         self.location = location
-        self.key = key
         self.max_changes = max_changes
         self._changes = filesystem.join(location, "_changes")
         self._schema: StructType | None = None
@@ -35,6 +34,10 @@ class Table:
     def exists(self) -> bool:
         return _is_finished(self.spark, self.location)
 
+    def require(self) -> None:
+        if not self.exists():
+            raise UnfinishedTableError(f"{self.location} is missing or half written; run the job that builds it")
+
     def write(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of all earlier content."""
         rows.write.parquet(self.location, mode="overwrite")
@@ -42,18 +45,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later calls of ``replace`` don't affect the DataFrame returned."""
-        if not self.exists():
-            raise UnfinishedTableError(f"{self.location} is missing or half written; run the job that builds it")
+        self.require()
         full_copy, changes = self._current_folders()
         rows = _read_parquet(self.spark, self._schema, [full_copy])
         if not changes:
             return rows
         log = _read_parquet(self.spark, StructType([*rows.schema, *_CHANGE_FIELDS]), changes)
-        keys, new_rows = log.where("_is_key"), log.where("NOT _is_key")
+        key, keys, new_rows = rows.columns[0], log.where("_is_key"), log.where("NOT _is_key")
         if len(changes) > 1:
-            latest = keys.groupBy(self.key).agg(F.max("_change").alias("_change"))
-            new_rows = new_rows.join(latest, [self.key, "_change"], "left_semi")
-        untouched = rows.join(keys, self.key, "left_anti")
+            latest = keys.groupBy(key).agg(F.max("_change").alias("_change"))
+            new_rows = new_rows.join(latest, [key, "_change"], "left_semi")
+        untouched = rows.join(keys, key, "left_anti")
         return untouched.select(*rows.columns).unionByName(new_rows.drop("_change", "_is_key"))
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
@@ -61,7 +63,10 @@ class Table:
 
         ``keys`` must cover the keys of ``rows``, and defaults to just those.
         """
-        marks = (rows if keys is None else keys).select(self.key, F.lit(True).alias("_is_key"))
+        if not self.exists():
+            self.write(rows)
+            return
+        marks = (rows if keys is None else keys).select(rows.columns[0], F.lit(True).alias("_is_key"))
         change = rows.withColumn("_is_key", F.lit(False)).unionByName(marks, allowMissingColumns=True)
         number = self._next_number()
         change.withColumn("_change", F.lit(number).cast("bigint")).write.parquet(self._folder(number, "keys"))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from showsift.sources.schemas import SCHEMAS
@@ -39,9 +41,8 @@ def show(show_id, name="A Show", popularity=1.0, seasons=1, episodes=10, run_tim
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives for a query over a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            connection.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
@@ -60,6 +61,37 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    earlier = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping(store: type, method: str, table: str) -> Iterator[None]:
+    """Stop any job at the moment it is about to write to ``table`` with this method."""
+    write = getattr(store, method)
+
+    def write_or_stop(self, *arguments):
+        if self.location.endswith(f"/{table}"):
+            raise Stopped(table)
+        return write(self, *arguments)
+
+    with mock.patch.object(store, method, write_or_stop):
+        yield
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that was executed in the end."""
     rows.collect()
