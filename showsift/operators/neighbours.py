@@ -152,7 +152,7 @@ class NeighbourJoin:
         """Combine a query's short lists, of which there is one per tile that it visited."""
         pooled = findings.groupBy(*identity).agg(F.expr("flatten(collect_list(neighbours)) AS found"))
         ranked = "sort_array(transform(found, other -> struct(-other.similarity AS distance, other))).other AS found"
-        return pooled.selectExpr(*identity, ranked).select(*identity, first_titles("found", self.ranking.n))
+        return pooled.selectExpr(*identity, ranked).select(*identity, first_titles("found", self.ranking.n).alias("neighbours"))
 
 
 def _deal(rows: DataFrame, grid: DataFrame, row_hash: Column, one_of: str, all_of: str) -> DataFrame:

@@ -123,12 +123,14 @@ def answer_requests(requests: DataFrame, shows: DataFrame, n: int = ANSWER_SIZE)
     Equal searches are answered once. A request without matches gets one row of rank 0.
     """
     asked = materialize(_searches(requests))
-    # A search is a few bytes but a lot of work, so adaptive execution must not merge their partitions.
-    searches = asked.drop("request_id").distinct().repartition(spread_width(requests.sparkSession), *_FILTERS)
-    passing = f"""filter(page.show, show ->
+    # Both sides are few bytes but much work, so adaptive execution must not merge their partitions.
+    tasks = spread_width(requests.sparkSession)
+    searches = asked.drop("request_id").distinct().repartition(tasks, *_FILTERS)
+    pages = _shortlists(shows, asked.select(*_SCOPE).distinct(), n).repartition(tasks, *_SCOPE, "page_number")
+    passing = f"""filter(page, show ->
         coalesce(show.vote_average, {_LOWEST}) >= lowest_rating AND show.vote_count >= fewest_votes) AS passing"""
     found = (
-        searches.join(_shortlists(shows, asked.select(*_SCOPE).distinct(), n), _SCOPE)
+        searches.join(pages, _SCOPE)
         .selectExpr(*_FILTERS, passing)
         .select(*_FILTERS, F.inline(first_titles("passing", n)))
     )
@@ -164,8 +166,8 @@ def _shortlists(shows: DataFrame, scopes: DataFrame, n: int) -> DataFrame:
     return (
         _unbeaten(in_scope, _SCOPE, n)
         .selectExpr(*_SCOPE, place, f"struct({', '.join(ANSWER_COLUMNS)}) AS show")
-        .groupBy(*_SCOPE, F.expr(f"place DIV {_PAGE_ROWS}"))
-        .agg(F.expr("sort_array(collect_list(struct(place, show))) AS page"))
+        .groupBy(*_SCOPE, F.expr(f"place DIV {_PAGE_ROWS} AS page_number"))
+        .agg(F.expr("sort_array(collect_list(struct(place, show))).show AS page"))
     )
 
 
