@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showsift.errors import ShowsiftError
 from showsift.jobs import build, experiments, recommend, refresh
-from showsift.plans import catalog, search, selection
+from showsift.plans import catalog, search, selection, summaries
 from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED
 from showsift.plans.search_grid import LENGTH_PRESETS
 from showsift.session import build_session
@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("load", _load, "exports", "sources")
     add("infer", _infer, "exports")
     add("clean", _clean, "sources", "warehouse")
+    add("features", _features, "warehouse")
     add("catalog", _catalog, "warehouse")
     for fitting in (add("cluster", _cluster, "warehouse"), add("rebuild", _rebuild, "sources", "warehouse")):
         fitting.add_argument("--k", type=int, default=DEFAULT_K)
@@ -74,6 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     similar = add("similar", _similar, "warehouse")
     similar.add_argument("title")
+    similar.add_argument("--cards", action="store_true", help="print display cards, the title's own first")
     top = add("top", _top, "warehouse")
     top.add_argument("--genre", help="by default, every genre")
     top.add_argument("--exact", action="store_true", help="match whole genre names only")
@@ -114,6 +116,12 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return build.profile(sources, warehouse) | {"rejected_rows": rejected}
 
 
+def _features(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    """Build show_features from shows_clean, with one column per genre."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return build.build_features(summaries.from_clean(warehouse[build.CLEAN].read()), warehouse)
+
+
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Build search_catalog from shows_clean."""
     return {build.CATALOG: build.build_catalog(Warehouse(spark, options.warehouse)).groupBy().count()}
@@ -142,7 +150,8 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> Tables:
 
 def _similar(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Recommend the titles most like one."""
-    return {"similar": recommend.similar_shows(Warehouse(spark, options.warehouse), options.title, options.n).orderBy("rank")}
+    answer = recommend.title_page if options.cards else recommend.similar_shows
+    return {"similar": answer(Warehouse(spark, options.warehouse), options.title, options.n).orderBy("rank")}
 
 
 def _top(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -174,8 +183,9 @@ def _facets(spark: SparkSession, options: argparse.Namespace) -> Tables:
 def _precompute(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Store every show's recommendations and the answers to all choices of the search form."""
     warehouse = Warehouse(spark, options.warehouse)
+    clustered = build.stored_clusters(warehouse)
     stored = {
-        recommend.RECOMMENDATIONS: recommend.store_recommendations(build.stored_clusters(warehouse), warehouse, options.n),
+        recommend.RECOMMENDATIONS: recommend.store_recommendations(clustered, warehouse, options.n),
         recommend.SEARCH_GRID: recommend.store_search_grid(warehouse[build.CATALOG].read(), warehouse, options.n),
     }
     return {name: rows.groupBy().count() for name, rows in stored.items()}
@@ -184,7 +194,8 @@ def _precompute(spark: SparkSession, options: argparse.Namespace) -> Tables:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Apply the logs of show records and vote readings to shows_clean and search_catalog."""
     sources, warehouse = _locations(spark, options)
-    changes = refresh.refresh_catalog(warehouse, refresh.refresh_clean(sources, warehouse))
+    current = refresh.current_sources(sources, warehouse)
+    changes = refresh.refresh_catalog(warehouse, refresh.refresh_clean(current, warehouse))
     return {refresh.CATALOG_CHANGES: changes.groupBy("change").count().orderBy("change")}
 
 
@@ -197,7 +208,8 @@ def _retrain(spark: SparkSession, options: argparse.Namespace) -> Tables:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Run one of the streaming jobs."""
-    STREAMS[options.job](*_locations(spark, options), Pace(options.interval, options.files_per_batch)).awaitTermination()
+    pace = Pace(options.interval, options.files_per_batch)
+    STREAMS[options.job](*_locations(spark, options), pace).awaitTermination()
     return {}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 def first_titles(shows: str, n: int) -> Column:
     """From an array column of structs with a ``name``, the first struct of each of the first ``n`` names."""
-    firsts = f"transform(slice(array_distinct(names), 1, {n:d}), title -> {shows}[int(array_position(names, title)) - 1])"
+    first_of_title = f"{shows}[int(array_position(names, title)) - 1]"
+    firsts = f"transform(slice(array_distinct(names), 1, {n:d}), title -> {first_of_title})"
     # The one-element array only serves to extract the names once, and not again for every title.
     return F.expr(f"transform(array({shows}.name), names -> {firsts})[0]")

@@ -29,9 +29,9 @@ def unquoted(field: Column) -> Column:
 def typed(text: Column, data_type: DataType) -> Column:
     """Read text as ``data_type``. Numbers may have spaces around them and must be finite and in range."""
     if isinstance(data_type, IntegralType):
-        return _only(text, _WHOLE_NUMBER).try_cast(data_type)
+        return _number(text, _WHOLE_NUMBER, data_type)
     if isinstance(data_type, DoubleType):
-        number = _only(text, _DECIMAL_NUMBER).try_cast(data_type)
+        number = _number(text, _DECIMAL_NUMBER, data_type)
         return F.when(F.abs(number) < float("inf"), number)
     return text.try_cast(data_type)
 
@@ -54,5 +54,5 @@ def narrowest_type(column: str) -> Column:
     return F.expr(f"CASE {choices} ELSE 'string' END")
 
 
-def _only(text: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, rf"\A *+({pattern}) *+\z", 1), F.lit(""))
+def _number(text: Column, pattern: str, data_type: DataType) -> Column:
+    return F.when(text.rlike(rf"\A *+{pattern} *+\z"), text.try_cast(data_type))

@@ -19,7 +19,11 @@ from showsift.plans.features import Features
 from showsift.sources.inputs import Sources
 from showsift.sources.warehouse import Warehouse
 
-CLEAN, CLUSTERED, CATALOG, MODEL = "shows_clean", "shows_clustered", "search_catalog", "cluster_model"
+CLEAN = "shows_clean"
+FEATURES = "show_features"
+CLUSTERED = "shows_clustered"
+MODEL = "cluster_model"
+CATALOG = "search_catalog"
 
 Reports = dict[str, DataFrame]
 
@@ -32,14 +36,14 @@ def rebuild_all(sources: Sources, warehouse: Warehouse, k: int = DEFAULT_K, seed
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """Count the rows, shows, titles and votes in each of the three stored tables."""
-    tables = {name: warehouse[name].read().select("show_id", "name", "vote_count") for name in (CLEAN, CLUSTERED, CATALOG)}
+    tables = {name: warehouse[name].read() for name in (CLEAN, CLUSTERED, CATALOG)}
     return profiling.table_sizes(tables)
 
 
 def clean(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Check and clean the nine sources, and store ``shows_clean``."""
-    sources.check()
-    return warehouse.store(CLEAN, cleaning.clean_rows(sources))
+    _, rows = run_together(sources.spark, [sources.check, partial(cleaning.clean_rows, sources)])
+    return warehouse.store(CLEAN, rows)
 
 
 def profile(sources: Sources, warehouse: Warehouse) -> Reports:
@@ -58,6 +62,13 @@ def profile(sources: Sources, warehouse: Warehouse) -> Reports:
     return publish(warehouse, reports)
 
 
+def build_features(summarized: DataFrame, warehouse: Warehouse) -> Reports:
+    """Store ``show_features`` with one column per genre, and report how many shows the model's rules keep."""
+    shows = features.inputs(summarized)
+    warehouse[FEATURES].write(features.build(shows).with_genre_columns())
+    return publish(warehouse, {"eligibility": profiling.eligibility_counts(shows)})
+
+
 def cluster(warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT_SEED) -> Reports:
     """Cluster the stored ``shows_clean``; store ``shows_clustered``, the model and reports on both.
 
@@ -90,7 +101,7 @@ def store_clusters(warehouse: Warehouse, model: ClusterModel, shows: Features) -
 
 
 def cluster_tables(model: ClusterModel, shows: Features) -> dict[str, DataFrame]:
-    return {CLUSTERED: model.assign(shows).with_genre_columns(), MODEL: model.to_table(shows.rows.sparkSession)}
+    return {MODEL: model.to_table(shows.rows.sparkSession), CLUSTERED: model.assign(shows).with_genre_columns()}
 
 
 def stored_features(warehouse: Warehouse) -> Features:

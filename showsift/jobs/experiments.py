@@ -34,4 +34,5 @@ def sweep(
 def store_run(shows: Features, warehouse: Warehouse, run: selection.Run) -> DataFrame:
     """Store each show's cluster in a run, together with the run's k, seed and silhouette."""
     figures = {"k": F.lit(run.k), "seed": F.lit(run.seed), "silhouette": F.lit(run.silhouette).cast("double")}
-    return warehouse.store(BEST_CLUSTERS, run.model.assign(shows).rows.select("show_id", "cluster_id").withColumns(figures))
+    clusters = run.model.assign(shows).rows.select("show_id", "cluster_id")
+    return warehouse.store(BEST_CLUSTERS, clusters.withColumns(figures))

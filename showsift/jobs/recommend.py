@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from showsift.jobs.build import CATALOG, stored_clusters
 from showsift.plans import search, search_grid, similarity
-from showsift.plans.catalog import ANSWER_SIZE
+from showsift.plans.catalog import ANSWER_SIZE, cards
 from showsift.plans.features import Features
 from showsift.sources.warehouse import Warehouse
 
@@ -18,7 +19,16 @@ def similar_shows(warehouse: Warehouse, title: str | None, n: int = ANSWER_SIZE)
     return similarity.similar_to_title(stored_clusters(warehouse), warehouse[CATALOG].read(), title, n)
 
 
-def top_by_genre(warehouse: Warehouse, genre: str | None = None, n: int = ANSWER_SIZE, *, exact: bool = False) -> DataFrame:
+def title_page(warehouse: Warehouse, title: str | None, n: int = ANSWER_SIZE) -> DataFrame:
+    """The cards on a title's page: its own at rank 0, if the catalog lists it, and those of its recommendations."""
+    listed = warehouse[CATALOG].read().where(F.col("name") == title).orderBy("show_id").limit(1)
+    similar = similar_shows(warehouse, title, n).withColumnRenamed("decade_clean", "decade")
+    return cards(listed.withColumn("rank", F.lit(0)), "rank").union(cards(similar, "rank"))
+
+
+def top_by_genre(
+    warehouse: Warehouse, genre: str | None = None, n: int = ANSWER_SIZE, *, exact: bool = False
+) -> DataFrame:
     """The ``n`` best titles of one genre, or of every genre."""
     return search.top_by_genre(warehouse[CATALOG].read(), None if genre is None else [genre], n, exact=exact)
 
@@ -32,7 +42,8 @@ def store_recommendations(clustered: Features, warehouse: Warehouse, n: int = AN
     """Store the ``n`` recommendations of every show. One without candidates gets a row of rank 0."""
     lists = similarity.neighbour_lists(clustered, clustered.rows, n)
     rows = similarity.ranked(lists, "seed_show_id", "cluster_id", keep_unanswered=True)
-    return warehouse.store(RECOMMENDATIONS, rows.select("seed_show_id", "rank", "cluster_id", "show_id", "name", "similarity"))
+    columns = ["seed_show_id", "rank", "cluster_id", "show_id", "name", "similarity"]
+    return warehouse.store(RECOMMENDATIONS, rows.select(*columns))
 
 
 def store_search_grid(catalog: DataFrame, warehouse: Warehouse, n: int = ANSWER_SIZE) -> DataFrame:

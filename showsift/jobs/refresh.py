@@ -18,9 +18,13 @@ from showsift.sources.schemas import FACT_SCHEMAS
 from showsift.sources.scratch import materialize
 from showsift.sources.warehouse import Warehouse
 
-SHOWS, VOTES = "current_shows", "current_votes"
-ACCEPTED_RECORDS, REFUSED_RECORDS, REJECTED_SHOWS = "show_records", "quarantine/show_records", "quarantine/shows"
-CATALOG_CHANGES, CLUSTER_MOVES = "search_catalog_changes", "cluster_moves"
+SHOWS = "current_shows"
+VOTES = "current_votes"
+ACCEPTED_RECORDS = "show_records"
+REFUSED_RECORDS = "quarantine/show_records"
+REJECTED_SHOWS = "quarantine/shows"
+CATALOG_CHANGES = "search_catalog_changes"
+CLUSTER_MOVES = "cluster_moves"
 
 
 def quarantine_shows(sources: Sources, warehouse: Warehouse) -> DataFrame:
@@ -31,18 +35,26 @@ def quarantine_shows(sources: Sources, warehouse: Warehouse) -> DataFrame:
 def ingest_records(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Parse the show records, store the usable ones, quarantine the rest, and return both."""
     records = _parsed_records(sources)
-    accepted, refused = warehouse.store_all({ACCEPTED_RECORDS: feed.accepted(records), REFUSED_RECORDS: feed.refused(records)})
+    tables = {ACCEPTED_RECORDS: feed.accepted(records), REFUSED_RECORDS: feed.refused(records)}
+    accepted, refused = warehouse.store_all(tables)
     return accepted.unionByName(refused.drop("csv_record"))
 
 
 def upsert_shows(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Merge the show records into ``current_shows``, which starts as the deduplicated source."""
     table = warehouse[SHOWS]
-    if not table.exists():
-        table.write(feed.initial_shows(sources["shows"]))
-    records = _parsed_records(sources)
-    warehouse[REFUSED_RECORDS].replace(feed.refused(records))
-    table.replace(materialize(feed.show_changes(table.read(), records)))
+
+    def load_once() -> None:
+        if not table.exists():
+            table.write(feed.initial_shows(sources["shows"]))
+
+    def sort_out() -> DataFrame:
+        records = _parsed_records(sources)
+        warehouse[REFUSED_RECORDS].replace(feed.refused(records))
+        return records
+
+    _, records = run_together(sources.spark, [load_once, sort_out])
+    table.replace(feed.show_changes(table.read(), records))
     return table.read()
 
 
@@ -51,24 +63,24 @@ def upsert_votes(sources: Sources, warehouse: Warehouse) -> DataFrame:
     table = warehouse[VOTES]
     if not table.exists():
         table.write(feed.initial_votes(sources["show_votes"]))
-    table.replace(materialize(feed.vote_changes(table.read(), sources["vote_updates"])))
+    table.replace(feed.vote_changes(table.read(), sources["vote_updates"]))
     return table.read()
 
 
 def current_sources(sources: Sources, warehouse: Warehouse) -> Sources:
     """Apply both logs, and return the sources with the stored shows and votes in place of their own."""
-    shows, votes = run_together(sources.spark, [partial(job, sources, warehouse) for job in (upsert_shows, upsert_votes)])
+    merges = [partial(upsert, sources, warehouse) for upsert in (upsert_shows, upsert_votes)]
+    shows, votes = run_together(sources.spark, merges)
     return sources.replacing(shows=shows, show_votes=votes)
 
 
-def refresh_clean(sources: Sources, warehouse: Warehouse) -> KeySet:
-    """Apply both logs, and rebuild the rows of ``shows_clean`` for the shows that they name.
+def refresh_clean(current: Sources, warehouse: Warehouse) -> KeySet:
+    """Rebuild from the ``current_sources`` the rows of ``shows_clean`` for the shows that the logs changed.
 
     Returns the ids of those shows.
     """
     warehouse[build.CLEAN].require()
-    current = current_sources(sources, warehouse)
-    changed = KeySet(_changed_shows(current))
+    changed = KeySet.of(_changed_shows(current))
     narrowed = current.replacing(**{table: changed.select(current[table]) for table in FACT_SCHEMAS})
     warehouse[build.CLEAN].replace(cleaning.clean_rows(narrowed), changed.keys)
     return changed
@@ -93,7 +105,8 @@ def refresh_catalog(warehouse: Warehouse, changed: KeySet) -> DataFrame:
 def assign_new_shows(current: Sources, warehouse: Warehouse) -> DataFrame:
     """Place the eligible shows that ``shows_clustered`` lacks with the stored model, which stays as it is."""
     model = build.stored_model(warehouse)
-    arrivals = summaries.from_sources(current, genres=True).join(warehouse[build.CLUSTERED].read(), "show_id", "left_anti")
+    known = warehouse[build.CLUSTERED].read()
+    arrivals = summaries.from_sources(current, genres=True).join(known, "show_id", "left_anti")
     return model.place(features.encode(arrivals, model.vocabulary), "show_id")
 
 
@@ -103,7 +116,8 @@ def retrain(current: Sources, warehouse: Warehouse) -> DataFrame:
     shows = features.encode(summaries.from_sources(current, genres=True), model.vocabulary)
     shows = shows.with_rows(materialize(shows.rows))
     refitted = clustering.refit(model, shows)
-    moves = warehouse.store(CLUSTER_MOVES, clustering.moves(warehouse[build.CLUSTERED].read(), refitted.assign(shows).rows))
+    earlier = warehouse[build.CLUSTERED].read()
+    moves = warehouse.store(CLUSTER_MOVES, clustering.moves(earlier, refitted.assign(shows).rows))
     for name, rows in build.cluster_tables(refitted, shows).items():
         warehouse[name].supersede(rows)
     return moves
@@ -114,7 +128,9 @@ def _parsed_records(sources: Sources) -> DataFrame:
 
 
 def _changed_shows(current: Sources) -> DataFrame:
-    """The shows whose stored row or votes come from the logs at hand, whether this run or a stopped one put them there."""
-    by_record = current["shows"].join(current["show_feed"], "feed_id", "left_semi")
-    by_reading = current["show_votes"].join(current["vote_updates"], "update_id", "left_semi")
-    return by_record.select("show_id").union(by_reading.select("show_id"))
+    """The shows whose stored row or votes come from the logs at hand, be it by this run or a stopped one."""
+
+    def set_by(table: str, log: str, entry_id: str) -> DataFrame:
+        return current[table].join(current[log].select(entry_id).distinct(), entry_id, "left_semi").select("show_id")
+
+    return set_by("shows", "show_feed", "feed_id").union(set_by("show_votes", "vote_updates", "update_id"))

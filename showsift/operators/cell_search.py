@@ -64,7 +64,8 @@ def search_tile(
     ids, names = held["show_id"].combine_chunks(), held["name"].combine_chunks()
     titles = names.dictionary_encode().indices.to_numpy()
     query, match, similarity = _best_matches(vectors, floors, space.matrix(held), titles, ranking)
-    matches = pa.StructArray.from_arrays([ids.take(match), names.take(match), similarity], ["show_id", "name", "similarity"])
+    fields = {"show_id": ids.take(match), "name": names.take(match), "similarity": similarity}
+    matches = pa.StructArray.from_arrays(fields.values(), list(fields))
     starts = np.searchsorted(query, np.arange(len(asked) + 1))
     complete = np.diff(starts) == ranking.n
     floors[complete] = np.maximum(floors[complete], similarity[starts[1:][complete] - 1])
@@ -75,7 +76,9 @@ def search_tile(
     }
 
 
-def _best_matches(queries: np.ndarray, floors: np.ndarray, candidates: np.ndarray, titles: np.ndarray, ranking: Ranking) -> Matches:
+def _best_matches(
+    queries: np.ndarray, floors: np.ndarray, candidates: np.ndarray, titles: np.ndarray, ranking: Ranking
+) -> Matches:
     """The best matches, by query and then by rank. Those below a query's floor may be missing.
 
     Candidates come in the order that breaks ties, and ``titles`` numbers their names. A title that
@@ -97,7 +100,9 @@ class _TreeSearch:
     sets the floor, and only leaves that could beat it are opened afterwards.
     """
 
-    def __init__(self, queries: np.ndarray, floors: np.ndarray, candidates: np.ndarray, titles: np.ndarray, ranking: Ranking):
+    def __init__(
+        self, queries: np.ndarray, floors: np.ndarray, candidates: np.ndarray, titles: np.ndarray, ranking: Ranking
+    ):
         self.queries, self.unit_queries = np.asfortranarray(queries), unit_vectors(queries)
         self.candidates, self.unit_candidates = np.asfortranarray(candidates), unit_vectors(candidates)
         self.titles, self.buckets = titles, titles % (3 * ranking.n)
@@ -142,10 +147,14 @@ class _TreeSearch:
 
     def _scored(self, query: np.ndarray, candidate: np.ndarray) -> Matches:
         similarity = _cosines(self.queries, query, self.candidates, candidate)
-        return query, candidate, similarity if self.ranking.decimals is None else similarity.round(self.ranking.decimals)
+        decimals = self.ranking.decimals
+        return query, candidate, similarity if decimals is None else similarity.round(decimals)
 
 
-def _top_titles(query: np.ndarray, candidate: np.ndarray, similarity: np.ndarray, titles: np.ndarray, n: int) -> Matches:
+def _top_titles(
+    query: np.ndarray, candidate: np.ndarray, similarity: np.ndarray, titles: np.ndarray, n: int
+) -> Matches:
+    """Sort matches by query and rank, and keep the first of each title, ``n`` per query."""
     order = np.lexsort((candidate, -similarity, query))
     _, first_of_title = np.unique((query * (titles.max(initial=0) + 1) + titles[candidate])[order], return_index=True)
     order = order[np.sort(first_of_title)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from showsift.operators.batches import rows_by_value
 from showsift.operators.boxtree import BoxTree
 from showsift.operators.cell_search import unit_vectors
+from showsift.operators.reshape import stack
 from showsift.operators.space import VectorSpace
 
 # A tree for each large group; its leaves are the cells. All of any other group is cell 0.
@@ -38,15 +39,18 @@ class Sample(NamedTuple):
 
 def measure_loads(queries: DataFrame, candidates: DataFrame) -> list[Load]:
     """Count the queries and candidates of every cell that has queries."""
-    rows = queries.selectExpr("`group`", "cell", "true AS asks").union(candidates.selectExpr("`group`", "cell", "false"))
-    counts = rows.groupBy("group", "cell").agg(F.expr("count_if(asks) AS queries"), F.expr("count_if(NOT asks)"))
+    sides = {"queries": queries, "candidates": candidates}
+    rows = stack({name: side.select("group", "cell") for name, side in sides.items()}, "side")
+    counts = rows.groupBy("group", "cell").agg(*[F.expr(f"count_if(side = '{name}') AS {name}") for name in sides])
     loads = counts.where("queries > 0").take(MAX_CELLS + 1)
     if len(loads) > MAX_CELLS:
         raise ValueError(f"the groups fall into more than {MAX_CELLS} cells")
     return [Load(*load) for load in loads]
 
 
-def draw_sample(candidates: DataFrame, space: VectorSpace, group_sizes: Mapping[int, int], cell_size: int, max_sample: int) -> Sample:
+def draw_sample(
+    candidates: DataFrame, space: VectorSpace, group_sizes: Mapping[int, int], cell_size: int, max_sample: int
+) -> Sample:
     """A few candidates per intended cell of the given groups. Once ``max_sample`` binds, cells get larger."""
     fraction = min(1.0, _SAMPLE_PER_CELL / cell_size, max_sample / sum(group_sizes.values()))
     rows = candidates.where(F.col("group").isin(list(group_sizes))).sample(fraction, seed=0).toArrow()
@@ -79,7 +83,7 @@ def fit_boxes(forest: Forest, space: VectorSpace, candidates: DataFrame) -> Fore
             starts = np.flatnonzero(np.append(True, (np.diff(groups) != 0) | (np.diff(cells) != 0)))
             points = unit_vectors(space.matrix(batch))
             low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
-            yield pa.record_batch({"group": groups[starts], "cell": cells[starts], "low": list(low), "high": list(high)})
+            yield pa.record_batch(dict(group=groups[starts], cell=cells[starts], low=list(low), high=list(high)))
 
     def outermost(extreme: str, corner: str) -> Column:
         return F.expr(f"array({', '.join(f'{extreme}({corner}[{axis}])' for axis in range(space.width))}) AS {corner}")

@@ -11,16 +11,21 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 class KeySet:
-    """The distinct values of a one-column table of ids.
+    """Distinct ids, as a one-column table that is cheap to read again.
 
     They are counted first. Up to ``MAX_BROADCAST_KEYS`` are broadcast, so that a table is only
     scanned for them; more are joined by a shuffle.
     """
 
-    def __init__(self, ids: DataFrame):
-        (self.column,) = ids.columns
-        self.keys = materialize(ids.distinct())
-        self._partner = F.broadcast(self.keys) if self.keys.count() <= MAX_BROADCAST_KEYS else self.keys
+    def __init__(self, keys: DataFrame):
+        (self.column,) = keys.columns
+        self.keys = keys
+        self._partner = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+    @classmethod
+    def of(cls, ids: DataFrame) -> KeySet:
+        """The distinct values of any one-column table of ids."""
+        return cls(materialize(ids.distinct()))
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""

@@ -83,17 +83,23 @@ class NeighbourJoin:
             return self._join_apart(queries, identity, candidates, crowding)
         return self._join_by_cells(queries, identity, candidates, forest)
 
-    def _join_by_cells(self, queries: DataFrame, identity: Sequence[str], candidates: DataFrame, forest: cells.Forest) -> DataFrame:
+    def _join_by_cells(
+        self, queries: DataFrame, identity: Sequence[str], candidates: DataFrame, forest: cells.Forest
+    ) -> DataFrame:
+        """Search each query's home cell, and then the further cells that its result there doesn't rule out."""
         home = cells.home_cell(self.space, forest)
         queries, candidates = (materialize(rows.withColumn("cell", home)) for rows in (queries, candidates))
         forest = cells.fit_boxes(forest, self.space, candidates)
-        at_home = materialize(self._search(queries, identity, candidates, cells.measure_loads(queries, candidates), forest))
+        loads = cells.measure_loads(queries, candidates)
+        at_home = materialize(self._search(queries, identity, candidates, loads, forest))
         visits = at_home.withColumn("cell", F.explode("further")).select(*queries.columns)
         abroad = self._search(visits, identity, candidates, cells.measure_loads(visits, candidates))
         unsettled = at_home.where("NOT settled").unionByName(abroad.where("size(neighbours) > 0"))
         return at_home.where("settled").select(*identity, "neighbours").union(self._merge(unsettled, identity))
 
-    def _join_apart(self, queries: DataFrame, identity: Sequence[str], candidates: DataFrame, titles: list[str]) -> DataFrame:
+    def _join_apart(
+        self, queries: DataFrame, identity: Sequence[str], candidates: DataFrame, titles: list[str]
+    ) -> DataFrame:
         """Search all other titles first. Each of ``titles`` is then a group of its own, and has to beat those."""
         plain = replace(self, tiling=replace(self.tiling, max_titles_aside=0))
         numbered = candidates.withColumn("aside", F.array_position(F.lit(titles), F.col("name")))
@@ -152,7 +158,8 @@ class NeighbourJoin:
         """Combine a query's short lists, of which there is one per tile that it visited."""
         pooled = findings.groupBy(*identity).agg(F.expr("flatten(collect_list(neighbours)) AS found"))
         ranked = "sort_array(transform(found, other -> struct(-other.similarity AS distance, other))).other AS found"
-        return pooled.selectExpr(*identity, ranked).select(*identity, first_titles("found", self.ranking.n).alias("neighbours"))
+        best = first_titles("found", self.ranking.n).alias("neighbours")
+        return pooled.selectExpr(*identity, ranked).select(*identity, best)
 
 
 def _deal(rows: DataFrame, grid: DataFrame, row_hash: Column, one_of: str, all_of: str) -> DataFrame:

@@ -39,6 +39,16 @@ def top_titles(rows: DataFrame, keys: Columns, order: Columns, n: int) -> DataFr
     return top_rows(first_rows(rows, ["name", *keys], order), keys, order, n)
 
 
+def ranked_rows(lists: DataFrame, column: str, *keep: str, keep_empty: bool = False) -> DataFrame:
+    """Unroll a column of sorted structs into rows: the columns to ``keep``, ``rank`` and the structs' fields.
+
+    With ``keep_empty``, an empty or missing list gives one row of rank 0.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    rows = lists.select(*keep, explode(column).alias("place", "entry"))
+    return rows.selectExpr(*keep, "coalesce(place + 1, 0) AS rank", "entry.*")
+
+
 def number_few(rows: DataFrame, order: Columns, column: str) -> DataFrame:
     """Number rows from 1 in one task. Only for tables that cannot grow, such as one row per decade."""
     return rows.withColumn(column, F.row_number().over(Window.orderBy(*order)))

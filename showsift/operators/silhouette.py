@@ -76,7 +76,8 @@ def score_groupings(points: DataFrame, space: VectorSpace, groupings: Sequence[G
             parts = []
             for i, grouping in enumerate(groupings):
                 labels = grouping.label(batch, vectors)
-                parts.append(sum_by_label(labels, weights * measure(i, vectors, labels).reshape(-1, width), grouping.count))
+                values = measure(i, vectors, labels).reshape(-1, width)
+                parts.append(sum_by_label(labels, weights * values, grouping.count))
             return np.vstack(parts)
 
         return np.split(total_over(points, per_batch, (ends[-1], width)), ends[:-1])
@@ -108,7 +109,8 @@ def _summarize(totals: np.ndarray) -> GroupingScore:
     labels = np.flatnonzero(totals[:, 0])
 
     def score(size: float, cost: float, silhouettes: float) -> GroupScore:
-        return GroupScore(int(size), cost if cost >= TOLERANCE else 0.0, silhouettes / size if len(labels) > 1 else None)
+        silhouette = silhouettes / size if len(labels) > 1 else None
+        return GroupScore(int(size), cost if cost >= TOLERANCE else 0.0, silhouette)
 
     groups = {int(label): score(*totals[label].tolist()) for label in labels}
     return GroupingScore(groups, score(*totals.sum(axis=0).tolist()))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showsift.operators.ranking import Columns, top_rows
+from showsift.operators.ranking import Columns
 from showsift.operators.reshape import stack
 
 HOT_KEY_ROWS = 10_000
@@ -23,12 +23,12 @@ def hot_keys(tables: Mapping[str, DataFrame], key: str, min_rows: int = HOT_KEY_
     """The most frequent keys of each table, as estimated from a sample.
 
     The answer only steers how a join is spread, never what it returns. A key that misses the list
-    holds about ``min_rows`` rows or a thousandth of its table at most.
+    holds about ``min_rows`` rows or a thousandth of all rows at most.
     """
     fraction = min(1.0, 100 / min_rows)
     keys = stack({name: rows.select(key) for name, rows in tables.items()}, "source").dropna()
     counts = keys.sample(fraction, seed=0).groupBy("source", key).count().where(F.col("count") >= min_rows * fraction)
-    found = top_rows(counts, ["source"], [F.desc("count")], MAX_HOT_KEYS).collect()
+    found = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return {name: [row[key] for row in found if row.source == name] for name in tables}
 
 
@@ -46,7 +46,7 @@ def spread_left_join(left: DataFrame, right: DataFrame, key: str, hot_left: Sequ
 
     def salted(rows: DataFrame, dealt: Column, copied: Column) -> DataFrame:
         salts = F.when(dealt, F.array("_salt")).when(copied, F.sequence(F.lit(0), F.lit(width - 1)))
-        return rows.withColumn("_salt", _turn(width)).withColumn("_salt", F.explode(salts.otherwise(F.lit([0]))))
+        return _deal_out(rows, "_salt").withColumn("_salt", F.explode(salts.otherwise(F.lit([0]))))
 
     partners = salted(right, deal_right, deal_left).withColumn("_matched", F.lit(True))
     joined = salted(left, deal_left, deal_right).join(partners, [key, "_salt"], "left")
@@ -54,6 +54,17 @@ def spread_left_join(left: DataFrame, right: DataFrame, key: str, hot_left: Sequ
     return joined.where(F.col("_matched") | ~deal_right).drop("_salt", "_matched")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A left join of many ``rows`` to the one or few ``lookup`` rows of their key, balanced for any skew.
+
+    Rows are salted by ``spread_by``, a column that differs within a key. A lookup row is copied only to
+    the salts that its key really has, so no hot keys need to be known in advance.
+    """
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {spread_width(rows.sparkSession)}) AS _salt")
+    partners = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(partners, [*keys, "_salt"], "left").drop("_salt")
+
+
 def flag_first_rows(rows: DataFrame, key: str, order: Columns, column: str) -> DataFrame:
     """Keep every row, and set ``column`` on the first of each key.
 
@@ -63,11 +74,15 @@ def flag_first_rows(rows: DataFrame, key: str, order: Columns, column: str) -> D
     def wins() -> Column:
         return F.row_number().over(Window.partitionBy(key, "_heat").orderBy(*order)) == 1
 
-    heats = rows.withColumn("_heat", _turn(spread_width(rows.sparkSession))).withColumn("_finalist", wins())
+    heats = _deal_out(rows, "_heat").withColumn("_finalist", wins())
     final = heats.withColumn("_heat", F.when(~F.col("_finalist"), F.col("_heat")))
     return final.withColumn(column, F.col("_finalist") & wins()).drop("_heat", "_finalist")
 
 
-def _turn(width: int) -> Column:
-    """Deals rows out in turn. Unlike a hash of their content, this also separates exact copies."""
-    return F.pmod(F.monotonically_increasing_id(), F.lit(width)).cast("int")
+def _deal_out(rows: DataFrame, column: str) -> DataFrame:
+    """Salt rows by their position. Unlike a hash of their content, this also separates exact copies.
+
+    Each partition is sorted first, so a task that is repeated after a lost executor deals the same way.
+    """
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(spread_width(rows.sparkSession)))
+    return rows.sortWithinPartitions(*rows.columns).withColumn(column, salt.cast("int"))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from showsift.operators.skew import spread_width
 
 
-def skyband(rows: DataFrame, keys: Sequence[str], order: str, measure: str, n: int, may_beat: str = "true") -> DataFrame:
+def skyband(
+    rows: DataFrame, keys: Sequence[str], order: str, measure: str, n: int, may_beat: str = "true"
+) -> DataFrame:
     """Drop most rows that are beaten by ``n`` different names of their key, or by their own ``name``.
 
     A row that ``may_beat`` others does so if it comes earlier in ``order`` and also has the greater

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showsift.sources.records import table_of
+
 # The sketches' rank error is 1 / QUANTILE_ACCURACY; distinct counts are off by about 0.4%.
 QUANTILE_ACCURACY = 10_000
 DISTINCT_SKETCH_BITS = 16
@@ -72,10 +74,8 @@ def describe(rows: DataFrame, columns: Sequence[str], weight: Column) -> DataFra
             F.expr("max(value) AS high"),
         )
     )
-    pooled = parts.withColumn(
-        "mean",
-        F.expr("try_divide(sum(size * centre) OVER (PARTITION BY column_name), sum(size) OVER (PARTITION BY column_name))"),
-    )
+    per_column = "OVER (PARTITION BY column_name)"
+    pooled = parts.selectExpr("*", f"try_divide(sum(size * centre) {per_column}, sum(size) {per_column}) AS mean")
     figures = pooled.groupBy("column_name").agg(
         F.expr("sum(size) AS value_count"),
         F.expr("first(mean) AS mean"),
@@ -83,7 +83,7 @@ def describe(rows: DataFrame, columns: Sequence[str], weight: Column) -> DataFra
         F.expr("min(low) AS min_value"),
         F.expr("max(high) AS max_value"),
     )
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    names = table_of(rows.sparkSession, [(name,) for name in columns], "column_name string")
     return names.join(F.broadcast(figures), "column_name", "left").fillna(0, "value_count")
 
 

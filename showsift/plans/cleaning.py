@@ -59,7 +59,8 @@ def deduplicate(shows: DataFrame) -> DataFrame:
     Incomplete rows go first, so they never displace a good one. The choice is an aggregate, which
     every task reduces before the shuffle however many copies a show has.
     """
-    chosen = complete_rows(shows).groupBy("show_id").agg(F.min(_preference()).alias("kept"), F.count("*").alias("copies"))
+    copies = complete_rows(shows).groupBy("show_id")
+    chosen = copies.agg(F.min(_preference()).alias("kept"), F.count("*").alias("copies"))
     return chosen.select("show_id", *[f"kept.{column}" for column in SHOW_COLUMNS[1:]], "copies")
 
 
@@ -122,12 +123,12 @@ def counted_rows(sources: Sources, *itemized: str, shows: DataFrame | None = Non
     ``<table>_rows``, its number of matching rows. ``shows`` narrows the result to some kept shows.
     """
     rows = kept_shows(sources) if shows is None else shows
-    for table, columns in DETAILS.items():
-        if table in itemized:
-            groups = detail_rows(sources, table).groupBy("show_id", *columns)
-        else:
-            groups = sources[table].groupBy("show_id")
-        rows = rows.join(groups.agg(F.count("*").alias(f"{table}_rows")), "show_id", "left")
+    for table in reversed(DETAILS):
+        details = detail_rows(sources, table) if table in itemized else sources[table].select("show_id")
+        counted = details.groupBy(*details.columns).agg(F.count("*").alias(f"{table}_rows"))
+        # A show has no more distinct labels than their lookup, but any number of distinct vote rows.
+        hot = hot_keys({table: details}, "show_id")[table] if "vote_count" in details.columns else []
+        rows = spread_left_join(rows, counted, "show_id", [], hot)
     counts = [f"{table}_rows" for table in DETAILS]
     return rows.fillna(0, counts).withColumn("row_count", F.expr(" * ".join(f"greatest({n}, 1)" for n in counts)))
 
@@ -140,8 +141,10 @@ def rejected_rows(shows: DataFrame, air_dates: DataFrame) -> DataFrame:
     incomplete = shows.withColumn("reason", defect()).where("reason IS NOT NULL")
     complete = complete_rows(shows)
     misdated = premieres(air_dates).where("NOT plausible").selectExpr("show_id", "true AS misdated")
-    repeated = complete.groupBy("show_id").count().where("count > 1").select("show_id")
-    contested = complete.join(repeated.join(misdated, "show_id", "full"), "show_id")
+    repeated = complete.groupBy("show_id").count().where("count > 1").selectExpr("show_id", "true AS repeated")
+    hot = hot_keys({"shows": shows}, "show_id")["shows"]
+    marked = spread_left_join(complete, repeated.join(misdated, "show_id", "full"), "show_id", hot, [])
+    contested = marked.where("repeated OR misdated")
     judged = flag_first_rows(contested, "show_id", [_preference(), F.asc_nulls_last("overview")], "kept")
     reason = F.expr("if(kept, 'bad_decade', 'duplicate') AS reason")
     return incomplete.unionByName(judged.where("NOT kept OR misdated").select(*shows.columns, reason))

@@ -25,7 +25,8 @@ def scaling_stats(training: TrainingSet) -> DataFrame:
     space = training.space
     figures = zip(feature_names(space.numbers, training.vocabulary), space.means, space.deviations)
     records = [(feature, training.show_count, mean, spread) for feature, mean, spread in figures if training.show_count]
-    return table_of(training.points.sparkSession, records, "feature string, show_count bigint, mean double, stddev double")
+    columns = "feature string, show_count bigint, mean double, stddev double"
+    return table_of(training.points.sparkSession, records, columns)
 
 
 def scaled_values(features: Features) -> DataFrame:

@@ -126,7 +126,8 @@ def refit(model: ClusterModel, features: Features) -> ClusterModel:
 
 def moves(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two assignments of shows to clusters. A show that only one of them has didn't move."""
-    both = old.selectExpr("show_id", "cluster_id AS old_cluster_id").join(new.select("show_id", "cluster_id"), "show_id", "full")
+    before = old.selectExpr("show_id", "cluster_id AS old_cluster_id")
+    both = before.join(new.select("show_id", "cluster_id"), "show_id", "full")
     return both.withColumn("moved", F.expr("coalesce(old_cluster_id != cluster_id, false)"))
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from showsift.functions.attributes import nan_as_null
 from showsift.functions.parsing import csv_fields, typed, unquoted
+from showsift.operators.keyset import KeySet
 from showsift.operators.ranking import first_rows
 from showsift.plans import cleaning
 from showsift.sources.schemas import SCHEMAS
+from showsift.sources.scratch import materialize
 
 # The columns that say which of a show's changes is the latest. They are null in rows of the first load.
 SHOW_VERSION = ("exported_at", "feed_id")
@@ -45,7 +47,10 @@ def refused(records: DataFrame) -> DataFrame:
 def initial_shows(shows: DataFrame) -> DataFrame:
     """The stored shows before any record has arrived."""
     return cleaning.deduplicate(shows).selectExpr(
-        *cleaning.SHOW_COLUMNS, "CAST(NULL AS timestamp_ntz) AS exported_at", "bigint(NULL) AS feed_id", "'kept' AS outcome"
+        *cleaning.SHOW_COLUMNS,
+        "CAST(NULL AS timestamp_ntz) AS exported_at",
+        "bigint(NULL) AS feed_id",
+        "'kept' AS outcome",
     )
 
 
@@ -79,5 +84,6 @@ def vote_changes(stored: DataFrame, readings: DataFrame) -> DataFrame:
 
 def _newer(changes: DataFrame, held: DataFrame, version: Sequence[str]) -> DataFrame:
     """Each show's latest change, if it is later than what is held. So order and repeats don't matter."""
-    latest = first_rows(changes, ["show_id"], [F.desc(column) for column in version]).join(held, "show_id", "left")
-    return latest.where(f"held_version IS NULL OR struct({', '.join(version)}) > held_version").drop("held_version")
+    latest = materialize(first_rows(changes, ["show_id"], [F.desc(column) for column in version]))
+    compared = latest.join(KeySet(latest.select("show_id")).select(held), "show_id", "left")
+    return compared.where(f"held_version IS NULL OR struct({', '.join(version)}) > held_version").drop("held_version")

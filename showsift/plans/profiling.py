@@ -46,7 +46,8 @@ def stage_row_counts(sources: Sources) -> DataFrame:
 
 def deduplication_counts(shows: DataFrame) -> DataFrame:
     """The numbers of raw rows, of distinct ids (null being one) and of shows with a complete row."""
-    ids = shows.groupBy("show_id").agg(F.count("*").alias("size"), F.bool_or(cleaning.defect().isNull()).alias("usable"))
+    usable = F.bool_or(cleaning.defect().isNull()).alias("usable")
+    ids = shows.groupBy("show_id").agg(F.count("*").alias("size"), usable)
     counts = ids.selectExpr("coalesce(sum(size), 0) AS raw", "count(*) AS distinct_ids", "count_if(usable) AS complete")
     return counts.unpivot([], None, "stage", "row_count")
 
@@ -87,7 +88,8 @@ def most_popular(rows: DataFrame, n: int = POPULAR_ROWS) -> DataFrame:
     order = [F.desc("popularity"), "show_id", F.asc_nulls_last("genre_name"), F.asc_nulls_last("network_name")]
     repeated = rows.orderBy(*order).limit(n).selectExpr(*columns, f"explode(sequence(1, least(row_count, {n:d})))")
     grains = {"row": repeated, "show": first_rows(rows, ["show_id"], order)}
-    return stack({name: top_rows(grain, [], order, n).select("rank", *columns) for name, grain in grains.items()}, "grain")
+    lists = {name: top_rows(grain, [], order, n).select("rank", *columns) for name, grain in grains.items()}
+    return stack(lists, "grain")
 
 
 def label_distribution(rows: DataFrame, label: str) -> DataFrame:
@@ -118,5 +120,6 @@ def distinct_counts_by_genre(rows: DataFrame) -> DataFrame:
 
 
 def _distribution(rows: DataFrame, column: str, order: Columns) -> DataFrame:
-    counts = rows.groupBy(column).agg(F.expr("sum(row_count) AS row_count"), F.expr("count(DISTINCT show_id) AS show_count"))
+    shows = F.count_distinct("show_id").alias("show_count")
+    counts = rows.groupBy(column).agg(F.sum("row_count").alias("row_count"), shows)
     return number_few(counts, order, "position")

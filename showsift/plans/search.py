@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from showsift.functions.genres import genre_pieces, genres_within
 from showsift.functions.lists import first_titles
-from showsift.operators.ranking import number_all, top_titles
-from showsift.operators.skew import spread_width
+from showsift.operators.ranking import number_all, ranked_rows, top_titles
+from showsift.operators.skew import lookup_join, spread_width
 from showsift.operators.skyband import skyband
 from showsift.operators.substrings import substring_join
 from showsift.plans.catalog import ANSWER_SIZE, MIN_VOTES
@@ -102,7 +102,8 @@ def search(catalog: DataFrame, filters: Filters, n: int = ANSWER_SIZE) -> DataFr
 def best_show_per_title(catalog: DataFrame) -> DataFrame:
     """Rank all titles, each represented by the best of its ``show_count`` shows with enough votes."""
     best = f"max_by(struct(show_id, vote_average, vote_count, vote_quality), {_STANDING}) AS best"
-    titles = catalog.where(f"vote_count >= {MIN_VOTES}").groupBy("name").agg(F.expr(best), F.count("*").alias("show_count"))
+    rated = catalog.where(f"vote_count >= {MIN_VOTES}")
+    titles = rated.groupBy("name").agg(F.expr(best), F.count("*").alias("show_count"))
     ranked = number_all(titles.select("name", "best.*", "show_count"), best_first(), "rank")
     return ranked.select("name", "rank", "show_id", "vote_average", "vote_count", "vote_quality", "show_count")
 
@@ -122,21 +123,24 @@ def answer_requests(requests: DataFrame, shows: DataFrame, n: int = ANSWER_SIZE)
 
     Equal searches are answered once. A request without matches gets one row of rank 0.
     """
-    asked = materialize(_searches(requests))
-    # Both sides are few bytes but much work, so adaptive execution must not merge their partitions.
+    # Searches and pages are few bytes but much work, so adaptive execution must not merge their partitions.
     tasks = spread_width(requests.sparkSession)
-    searches = asked.drop("request_id").distinct().repartition(tasks, *_FILTERS)
-    pages = _shortlists(shows, asked.select(*_SCOPE).distinct(), n).repartition(tasks, *_SCOPE, "page_number")
+    asked = materialize(_searches(requests))
+    searches = materialize(asked.drop("request_id").distinct().repartition(tasks, *_FILTERS))
+    scopes = searches.select(*_SCOPE).distinct()
+    pages = materialize(_shortlists(shows, scopes, n).repartition(tasks, *_SCOPE, "page_number"))
     passing = f"""filter(page, show ->
         coalesce(show.vote_average, {_LOWEST}) >= lowest_rating AND show.vote_count >= fewest_votes) AS passing"""
-    found = (
+    answers = (
         searches.join(pages, _SCOPE)
-        .selectExpr(*_FILTERS, passing)
-        .select(*_FILTERS, F.inline(first_titles("passing", n)))
+        .selectExpr(*_FILTERS, "page_number", passing)
+        .withColumn("found", first_titles("passing", n))
+        .groupBy(*_FILTERS)
+        .agg(F.expr("flatten(sort_array(collect_list(struct(page_number, found))).found) AS found"))
+        .withColumn("found", first_titles("found", n))
     )
-    answers = materialize(top_titles(found, list(_FILTERS), best_first(), n))
-    answered = asked.join(answers, list(_FILTERS), "left")
-    return answered.selectExpr("request_id", "coalesce(rank, 0) AS rank", *ANSWER_COLUMNS)
+    answered = lookup_join(asked, answers, list(_FILTERS), "request_id")
+    return ranked_rows(answered, "found", "request_id", keep_empty=True)
 
 
 def _searches(requests: DataFrame) -> DataFrame:
@@ -155,8 +159,10 @@ def _searches(requests: DataFrame) -> DataFrame:
 
 def _shortlists(shows: DataFrame, scopes: DataFrame, n: int) -> DataFrame:
     """For each mix of genre, decade and length asked for, its contenders in sorted pages of bounded size."""
+    genre_matches = materialize(substring_join(shows, "genres", scopes, "wanted_genre"))
     in_scope = (
-        shows.join(substring_join(shows, "genres", scopes, "wanted_genre"), "genres")
+        shows.repartition(spread_width(shows.sparkSession), "show_id")
+        .join(genre_matches, "genres")
         .selectExpr("*", "explode(array('', string(decade))) AS wanted_decade")
         .join(scopes, ["wanted_genre", "wanted_decade"])
         .where(_HAS_LENGTH)

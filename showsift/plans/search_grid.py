@@ -63,7 +63,8 @@ def match_counts(catalog: DataFrame) -> DataFrame:
 def _choices(catalog: DataFrame, genres: Sequence[str]) -> DataFrame:
     """One row for each show with enough votes and each choice that it matches."""
     lengths = " ".join(
-        f"WHEN number_of_seasons BETWEEN {low} AND {high} THEN '{preset}'" for preset, (low, high) in LENGTH_PRESETS.items()
+        f"WHEN number_of_seasons BETWEEN {low} AND {high} THEN '{preset}'"
+        for preset, (low, high) in LENGTH_PRESETS.items()
     )
     return (
         catalog.where(f"vote_count >= {MIN_VOTES}")

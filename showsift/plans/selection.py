@@ -30,6 +30,8 @@ FEATURE_SETS = {"sweep": SWEEP_NUMBERS, "production": MODEL_NUMBERS, "wide": WID
 CANDIDATE_KS = (5, 10, 15, 20, 30, 45, 70, 100)
 MIN_MEAN_CLUSTER_SIZE = 500
 
+_MAX_BROADCAST_MIXES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Run:
@@ -126,7 +128,7 @@ def seed_stability(features: Features, k: int = DEFAULT_K, seeds: Sequence[int]
     shows = materialize(features.rows.select("show_id", *labels))
     share = F.col("count") / F.sum("count").over(Window.partitionBy(columns[-1]))
     mixes = shows.groupBy(*columns).count().select(*columns, share.alias("stability"))
-    if k ** len(seeds) <= 1_000_000:
+    if k ** len(seeds) <= _MAX_BROADCAST_MIXES:
         mixes = F.broadcast(mixes)
     return shows.join(mixes, columns).select("show_id", *columns, "stability")
 
@@ -149,14 +151,15 @@ def choose_cluster_count(features: Features, ks: Sequence[int] | None = None, se
         f"coalesce(try_divide({merit} - min({merit}) OVER (), max({merit}) OVER () - min({merit}) OVER ()), 0)"
         for merit in ("-cost", "silhouette", "balance", "-pair_share")
     )
-    scored = fits.join(_cluster_shapes(features.with_rows(training.points), runs), "k", "left").withColumn("score", F.expr(f"({merits}) / 4"))
+    shapes = _cluster_shapes(features.with_rows(training.points), runs)
+    scored = fits.join(shapes, "k", "left").withColumn("score", F.expr(f"({merits}) / 4"))
     return number_few(scored, [F.desc("score"), "k"], "place").selectExpr(*scored.columns, "place = 1 AS is_chosen")
 
 
 def _cluster_shapes(points: Features, runs: Sequence[Run]) -> DataFrame:
-    labels = [F.struct(F.lit(run.k).alias("k"), run.model.nearest(points)["cluster_id"].alias("cluster")) for run in runs]
+    labels = [F.struct(F.lit(run.k), run.model.nearest(points)["cluster_id"]) for run in runs]
     clusters = (
-        points.rows.select("weight", "candidates", F.inline(F.array(*labels)))
+        points.rows.select("weight", "candidates", F.inline(F.array(*labels)).alias("k", "cluster"))
         .groupBy("k", "cluster")
         .agg(F.expr("sum(weight) AS shows"), F.expr("double(sum(candidates)) AS candidates"))
     )

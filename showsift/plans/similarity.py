@@ -6,13 +6,17 @@ another name, and no name is offered twice. Similarity is the cosine of the unsc
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from showsift.concurrency import run_together
 from showsift.functions.genres import share_a_genre
 from showsift.operators.cell_search import Ranking
 from showsift.operators.neighbours import NeighbourJoin
-from showsift.operators.ranking import first_rows, top_titles
+from showsift.operators.ranking import first_rows, ranked_rows, top_titles
+from showsift.operators.skew import lookup_join
 from showsift.plans.catalog import ANSWER_SIZE, MIN_VOTES
 from showsift.plans.clustering import ClusterModel
 from showsift.plans.features import SIMILARITY_NUMBERS, Features
@@ -41,8 +45,11 @@ def similar_to_title(clustered: Features, catalog: DataFrame, title: str | None,
     in_cluster = F.col("cluster_id") == (seed.cluster_id if seed else None)
     rivals = _candidates(scored).where(in_cluster & (F.col("name") != title))
     answer = top_titles(rivals, [], [F.desc("similarity"), "show_id"], n)
-    answer = materialize(answer.select("rank", "seed_show_id", "cluster_id", "show_id", "name", "vote_count", "similarity"))
-    details = catalog.selectExpr("show_id", "genres", "network", "number_of_seasons", "vote_average", "decade AS decade_clean")
+    columns = ["rank", "seed_show_id", "cluster_id", "show_id", "name", "vote_count", "similarity"]
+    answer = materialize(answer.select(*columns))
+    details = catalog.selectExpr(
+        "show_id", "genres", "network", "number_of_seasons", "vote_average", "decade AS decade_clean"
+    )
     # Both broadcasts hold n rows at most, and spare the catalog a shuffle.
     details = F.broadcast(details.join(F.broadcast(answer), "show_id", "left_semi"))
     return answer.join(details, "show_id", "left").select(*answer.columns, *details.columns[1:])
@@ -81,37 +88,46 @@ def scaled_neighbour_lists(features: Features, model: ClusterModel, n: int = ANS
     join = NeighbourJoin(model.space, Ranking(n + 1, SCALED_DECIMALS))
     lists = join.run(queries, kind, _candidates(features.rows).withColumn("group", group))
     titles = first_rows(features.rows, ["name"], ["show_id"]).selectExpr("name AS title", *kind)
-    return _without_own_title(titles.join(lists, kind), n)
+    return _without_own_title(lookup_join(titles, lists, kind, "title"), n)
 
 
 def ranked(lists: DataFrame, *keep: str, keep_unanswered: bool = False) -> DataFrame:
-    """One row per neighbour: the columns to ``keep``, ``rank``, ``show_id``, ``name`` and ``similarity``.
+    """One row per neighbour: the columns to ``keep``, ``rank``, ``show_id``, ``name`` and ``similarity``."""
+    return ranked_rows(lists, "neighbours", *keep, keep_empty=keep_unanswered)
 
-    With ``keep_unanswered``, an empty or missing list gives one row of rank 0.
-    """
-    explode = F.posexplode_outer if keep_unanswered else F.posexplode
-    rows = lists.select(*keep, explode("neighbours").alias("place", "neighbour"))
-    return rows.select(*keep, F.expr("coalesce(place + 1, 0) AS rank"), "neighbour.*")
 
+def answer_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:
+    """Give each request of the tab 'title' the seed and ranked neighbours of its title, or one row of rank 0."""
+    answered = lookup_join(_title_requests(requests).distinct(), lists, ["title"], "request_id")
+    rows = ranked(answered, "request_id", "seed_show_id", keep_unanswered=True)
+    return rows.select("request_id", "rank", "seed_show_id", "show_id", "name", "similarity")
 
-def answer_requests(requests: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """Give each request of the tab 'title' the ``ranked`` rows of its title, or one row of rank 0."""
-    answered = _title_requests(requests).distinct().join(recommendations, "title", "left")
-    return answered.drop("title").fillna(0, "rank")
+
+def with_details(answers: DataFrame, details: DataFrame) -> DataFrame:
+    """Add some catalog columns to the answers of requests; they are null for a show that the catalog lacks."""
+    detailed = lookup_join(materialize(answers), details, ["show_id"], "request_id")
+    return detailed.select(*answers.columns, *details.drop("show_id").columns)
 
 
 def coverage(clustered: Features, lists: DataFrame) -> DataFrame:
     """How often, and how high, each candidate appears in ``lists``."""
-    offers = ranked(lists).groupBy("show_id").agg(F.count("*").alias("times_recommended"), F.min("rank").alias("best_rank"))
+    per_show = ranked(lists).groupBy("show_id")
+    offers = per_show.agg(F.count("*").alias("times_recommended"), F.min("rank").alias("best_rank"))
     shows = _candidates(clustered.rows).select("show_id", "cluster_id")
     return shows.join(offers, "show_id", "left").fillna(0, "times_recommended")
 
 
 def quality(clustered: Features, seeds: DataFrame) -> DataFrame:
     """Per cluster, what searching only that cluster loses, and how often its answers share a genre with the seed."""
-    offered = materialize(neighbour_lists(clustered, seeds).selectExpr("seed_show_id", "neighbours.show_id AS offered"))
-    nearest = neighbour_lists(clustered, seeds, within_cluster=False).selectExpr("seed_show_id", "neighbours.show_id AS nearest")
-    answers = seeds.selectExpr("show_id AS seed_show_id", "cluster_id", "genre_flags AS seed_flags").join(offered, "seed_show_id")
+
+    def found(column: str, within_cluster: bool) -> DataFrame:
+        lists = neighbour_lists(clustered, seeds, within_cluster=within_cluster)
+        return materialize(lists.selectExpr("seed_show_id", f"neighbours.show_id AS {column}"))
+
+    searches = [partial(found, "offered", within_cluster=True), partial(found, "nearest", within_cluster=False)]
+    offered, nearest = run_together(seeds.sparkSession, searches)
+    askers = seeds.selectExpr("show_id AS seed_show_id", "cluster_id", "genre_flags AS seed_flags")
+    answers = askers.join(offered, "seed_show_id")
     counts = answers.join(nearest, "seed_show_id").groupBy("cluster_id").agg(
         F.expr("count(*) AS seed_count"),
         F.expr("sum(size(offered)) AS recommended_count"),

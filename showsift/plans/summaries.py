@@ -15,9 +15,7 @@ from showsift.plans.cleaning import CLEAN_COLUMNS, DETAILS, decode, detail_rows,
 from showsift.sources.inputs import Sources
 
 
-def from_sources(
-    sources: Sources, *, genres: bool = False, network: bool = False, kinds: bool = False
-) -> DataFrame:
+def from_sources(sources: Sources, *, genres: bool = False, network: bool = False, kinds: bool = False) -> DataFrame:
     """Summarize the sources, reading only the tables behind the labels asked for.
 
     ``genres`` adds the list ``genre_names`` and the text ``genres``, ``network`` adds one network, and
@@ -39,7 +37,8 @@ def from_clean(shows_clean: DataFrame) -> DataFrame:
     # Aggregating the fixed columns, and not grouping by them, lets Spark prune those that go unused.
     own_values = [F.expr(f"first({column}) AS {column}") for column in fixed]
     folded = shows_clean.groupBy("show_id").agg(*own_values, _best_vote(), _genre_names(), _network())
-    return folded.select("show_id", *fixed, "vote.*", "genre_names", genre_text("genre_names").alias("genres"), "network")
+    labels = ["genre_names", genre_text("genre_names").alias("genres"), "network"]
+    return folded.select("show_id", *fixed, "vote.*", *labels)
 
 
 def show_contexts(sources: Sources) -> DataFrame:

@@ -13,8 +13,10 @@ from showsift.sources.warehouse import Warehouse
 
 
 def show_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of every show that the model covers."""
-    return features_of(Sources(spark, data_dir)).rows
+    """Store the features of every show that the model covers, and return them with the genres as flags."""
+    warehouse = Warehouse.temporary(spark)
+    build.build_features(summaries.from_sources(Sources(spark, data_dir), genres=True), warehouse)
+    return features.Features.from_genre_columns(warehouse[build.FEATURES].read()).rows
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,8 @@ def label_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the groupings by type, status and decade: the baseline that learned clusters should beat."""
     labelled = summaries.from_sources(Sources(spark, data_dir), genres=True, kinds=True)
     kinds = ["type_name", "status_name"]
-    return cluster_reports.label_silhouettes(features.build(features.inputs(labelled, *kinds), *kinds), [*kinds, "decade"])
+    shows = features.build(features.inputs(labelled, *kinds), *kinds)
+    return cluster_reports.label_silhouettes(shows, [*kinds, "decade"])
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def features(summaries: str) -> str:
 def _raw_values(shows: str) -> str:
     return f"""
     SELECT show_id,
-           unnest(['decade', 'serie_length', 'popularity_cat'] || ['genre:' || genre FOR genre IN vocabulary]) AS feature,
+           unnest(['decade', 'serie_length', 'popularity_cat'] || ['genre:' || g FOR g IN vocabulary]) AS feature,
            unnest([decade, serie_length, popularity_cat] || {FLAG_LIST})::DOUBLE AS raw_value
     FROM ({shows}), ({VOCABULARY})
     """

@@ -40,8 +40,6 @@ def cleaned_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def modelled_warehouse(sources: Sources) -> Warehouse:
-    """A new warehouse that holds the repeatable model and its ``shows_clustered``."""
-    warehouse = Warehouse.temporary(sources.spark)
+def store_repeatable_clusters(sources: Sources, warehouse: Warehouse) -> None:
+    """Store the repeatable model and its ``shows_clustered``, straight from the sources."""
     build.store_clusters(warehouse, *repeatable_model(sources))
-    return warehouse

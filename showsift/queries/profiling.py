@@ -31,7 +31,8 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular cleaned rows and the ten most popular shows. Only those shows' links are joined."""
     sources = Sources(spark, data_dir)
-    leaders = materialize(cleaning.kept_shows(sources).orderBy(F.desc("popularity"), "show_id").limit(profiling.POPULAR_ROWS))
+    by_popularity = cleaning.kept_shows(sources).orderBy(F.desc("popularity"), "show_id")
+    leaders = materialize(by_popularity.limit(profiling.POPULAR_ROWS))
     ids = KeySet(leaders.select("show_id"))
     narrowed = sources.replacing(**{table: ids.select(sources[table]) for table in cleaning.DETAILS})
     return profiling.most_popular(cleaning.counted_rows(narrowed, "genres", "networks", shows=leaders))
@@ -42,10 +43,16 @@ def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.label_distribution(cleaning.counted_rows(Sources(spark, data_dir), "genres"), "genre_name")
 
 
+def network_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows and distinct shows per network, largest first."""
+    return profiling.label_distribution(cleaning.counted_rows(Sources(spark, data_dir), "networks"), "network_name")
+
+
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows and distinct shows per production status, largest first."""
     sources = Sources(spark, data_dir)
-    return profiling.label_distribution(cleaning.decode(cleaning.counted_rows(sources), sources, "status_types"), "status_name")
+    rows = cleaning.decode(cleaning.counted_rows(sources), sources, "status_types")
+    return profiling.label_distribution(rows, "status_name")
 
 
 def decade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,7 @@ def _distribution(column: str, order: str) -> str:
 
 
 GENRE_DISTRIBUTION = _distribution("genre_name", "row_count DESC, genre_name")
+NETWORK_DISTRIBUTION = _distribution("network_name", "row_count DESC, network_name")
 STATUS_DISTRIBUTION = _distribution("status_name", "row_count DESC, status_name")
 DECADE_DISTRIBUTION = _distribution("decade", "decade NULLS FIRST")
 

@@ -22,7 +22,9 @@ def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_catalog(cleaned_warehouse(spark, data_dir)).select(*catalog.CATALOG_COLUMNS)
 
 
-def top_by_genre(spark: SparkSession, data_dir: str, genre: str | None = None, n: int = catalog.ANSWER_SIZE) -> DataFrame:
+def top_by_genre(
+    spark: SparkSession, data_dir: str, genre: str | None = None, n: int = catalog.ANSWER_SIZE
+) -> DataFrame:
     """The best-rated titles of one genre or of all. A genre also matches longer names that contain it."""
     lists = search.top_by_genre(_searchable(spark, data_dir), None if genre is None else [genre], n)
     return lists.select("genre", "rank", *search.ANSWER_COLUMNS, "genres")
@@ -44,7 +46,8 @@ def multi_filter_search(
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every genre and multi-filter request of the app's log."""
     sources = Sources(spark, data_dir)
-    return search.answer_requests(sources["app_requests"], materialize(search.contenders(catalog_of(sources, genres=True))))
+    contenders = materialize(search.contenders(catalog_of(sources, genres=True)))
+    return search.answer_requests(sources["app_requests"], contenders)
 
 
 def search_grid_top(spark: SparkSession, data_dir: str) -> DataFrame:

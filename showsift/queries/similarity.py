@@ -20,13 +20,16 @@ def cosine_scores(spark: SparkSession, data_dir: str, show_id: int | None = None
     return similarity.scores_against(shows, show_id)
 
 
-def similar_shows(spark: SparkSession, data_dir: str, title: str | None = None, n: int = catalog.ANSWER_SIZE) -> DataFrame:
+def similar_shows(
+    spark: SparkSession, data_dir: str, title: str | None = None, n: int = catalog.ANSWER_SIZE
+) -> DataFrame:
     """Build all tables, and recommend the titles most like one, by default that of the most voted show."""
-    warehouse = Warehouse.temporary(spark)
-    build.rebuild_all(Sources(spark, data_dir), warehouse)
-    if title is None and (favourite := similarity.most_voted(build.stored_clusters(warehouse))):
-        title = favourite.name
-    return recommend.similar_shows(warehouse, title, n)
+    return recommend.similar_shows(*_built_for(spark, data_dir, title), n)
+
+
+def title_page(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
+    """Build all tables, and return the display cards of a title and of its recommendations."""
+    return recommend.title_page(*_built_for(spark, data_dir, title))
 
 
 def similar_shows_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +46,8 @@ def answer_title_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     shows = features.build(summarized)
     clustered = clustered_by(TrainingSet.of(shows).fit_repeatable(), shows)
     lists = similarity.neighbour_lists(clustered, similarity.title_seeds(clustered, sources["app_requests"]))
-    offers = similarity.ranked(lists, "title", "seed_show_id", keep_unanswered=True)
-    detailed = offers.join(catalog.entries(summarized).select("show_id", "genres", "vote_average"), "show_id", "left")
-    answers = similarity.answer_requests(sources["app_requests"], detailed)
-    return answers.select("request_id", "rank", "seed_show_id", "show_id", "name", "similarity", "genres", "vote_average")
+    details = catalog.entries(summarized).select("show_id", "genres", "vote_average")
+    return similarity.with_details(similarity.answer_requests(sources["app_requests"], lists), details)
 
 
 def similar_shows_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +84,12 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each show is recommended across all titles, which reveals hubs and shows never offered."""
     clustered = clustered_by(*repeatable_model(Sources(spark, data_dir)))
     return similarity.coverage(clustered, similarity.neighbour_lists(clustered, similarity.title_seeds(clustered)))
+
+
+def _built_for(spark: SparkSession, data_dir: str, title: str | None) -> tuple[Warehouse, str | None]:
+    """A warehouse with all tables, and the title to ask for: the given one or that of the most voted show."""
+    warehouse = Warehouse.temporary(spark)
+    build.rebuild_all(Sources(spark, data_dir), warehouse)
+    if title is None and (favourite := similarity.most_voted(build.stored_clusters(warehouse))):
+        title = favourite.name
+    return warehouse, title

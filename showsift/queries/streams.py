@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from showsift.concurrency import run_together
 from showsift.jobs import build
 from showsift.plans import catalog, summaries
-from showsift.queries.common import modelled_warehouse, repeatable_model
+from showsift.queries.common import store_repeatable_clusters
 from showsift.sources.inputs import Sources
 from showsift.sources.warehouse import Warehouse
 from showsift.streaming import clusters, premieres, records, requests, top_lists
@@ -38,25 +40,23 @@ def stream_app_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog and the clusters, then answer the app's requests as a stream."""
     sources, warehouse = Sources(spark, data_dir), Warehouse.temporary(spark)
     entries = catalog.stored_entries(summaries.from_sources(sources, genres=True, network=True, kinds=True))
-    run_together(
-        spark,
-        [lambda: warehouse.store(build.CATALOG, entries), lambda: build.store_clusters(warehouse, *repeatable_model(sources))],
-    )
+    stores = [partial(warehouse.store, build.CATALOG, entries), partial(store_repeatable_clusters, sources, warehouse)]
+    run_together(spark, stores)
     requests.serve_requests(sources, warehouse).awaitTermination()
     return warehouse.log(requests.ANSWERS).read()
 
 
 def stream_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each streamed show record to a cluster with the saved model."""
-    sources = Sources(spark, data_dir)
-    warehouse = modelled_warehouse(sources)
+    sources, warehouse = Sources(spark, data_dir), Warehouse.temporary(spark)
+    store_repeatable_clusters(sources, warehouse)
     clusters.assign_records(sources, warehouse).awaitTermination()
     return warehouse.log(clusters.ASSIGNMENTS).read()
 
 
 def stream_cluster_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the saved centres follow the streamed show records, and show where each feature of each centre went."""
-    sources = Sources(spark, data_dir)
-    warehouse = modelled_warehouse(sources)
+    sources, warehouse = Sources(spark, data_dir), Warehouse.temporary(spark)
+    store_repeatable_clusters(sources, warehouse)
     clusters.follow_records(sources, warehouse).awaitTermination()
     return clusters.centre_movements(warehouse)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showsift.concurrency import run_together
 from showsift.jobs import build, refresh
-from showsift.queries.common import cleaned_warehouse, modelled_warehouse
+from showsift.queries.common import store_repeatable_clusters
 from showsift.sources.inputs import Sources
 from showsift.sources.warehouse import Warehouse
 
@@ -30,29 +31,36 @@ def upsert_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_clean_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ``shows_clean`` after both logs are applied to it."""
-    warehouse = cleaned_warehouse(spark, data_dir)
-    refresh.refresh_clean(Sources(spark, data_dir), warehouse)
+    current, warehouse = _outdated(spark, data_dir, build.clean)
+    refresh.refresh_clean(current, warehouse)
     return warehouse[build.CLEAN].read()
 
 
 def refresh_search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply both logs to the stored catalog, and list the shows that were added, changed and removed."""
-    warehouse = cleaned_warehouse(spark, data_dir)
-    build.build_catalog(warehouse)
-    return refresh.refresh_catalog(warehouse, refresh.refresh_clean(Sources(spark, data_dir), warehouse))
+    current, warehouse = _outdated(spark, data_dir, _store_catalog)
+    return refresh.refresh_catalog(warehouse, refresh.refresh_clean(current, warehouse))
 
 
 def assign_new_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the shows that the logs make eligible in the existing clusters, with the saved model."""
-    return refresh.assign_new_shows(*_current_sources_and_old_model(spark, data_dir))
+    return refresh.assign_new_shows(*_outdated(spark, data_dir, store_repeatable_clusters))
 
 
 def retrain_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the saved model on the refreshed shows, and show who moved to another cluster."""
-    return refresh.retrain(*_current_sources_and_old_model(spark, data_dir))
+    return refresh.retrain(*_outdated(spark, data_dir, store_repeatable_clusters))
+
 
+def _outdated(
+    spark: SparkSession, data_dir: str, store: Callable[[Sources, Warehouse], object]
+) -> tuple[Sources, Warehouse]:
+    """The sources with both logs applied, and a warehouse with what ``store`` makes of them without the logs."""
+    sources, warehouse = Sources(spark, data_dir), Warehouse.temporary(spark)
+    _, current = run_together(spark, [partial(job, sources, warehouse) for job in (store, refresh.current_sources)])
+    return current, warehouse
 
-def _current_sources_and_old_model(spark: SparkSession, data_dir: str) -> list:
-    sources = Sources(spark, data_dir)
-    steps = [partial(refresh.current_sources, sources, Warehouse.temporary(spark)), partial(modelled_warehouse, sources)]
-    return run_together(spark, steps)
+
+def _store_catalog(sources: Sources, warehouse: Warehouse) -> None:
+    build.clean(sources, warehouse)
+    build.build_catalog(warehouse)

@@ -13,7 +13,8 @@ _RECORD = ",".join([r'("(?:[^"]|"")*"|[^",\r\n]*)'] * len(_COLUMNS))
 def _number(column: str, kind: str) -> str:
     digits = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?" if kind == "DOUBLE" else "[0-9]+"
     value = f"try_cast(trim({column}) AS {kind})"
-    return f"CASE WHEN regexp_full_match({column}, ' *[+-]?{digits} *') AND isfinite({value}) THEN {value} END AS {column}"
+    readable = f"regexp_full_match({column}, ' *[+-]?{digits} *') AND isfinite({value})"
+    return f"CASE WHEN {readable} THEN {value} END AS {column}"
 
 
 def with_tables(query: str, **tables: str) -> str:
@@ -91,7 +92,8 @@ _REFRESHED_VECTORS = f"({clustering_sql.vectors('FROM refreshed')})"
 NEW_SHOW_CLUSTERS = f"""
 WITH refreshed AS ({_REFRESHED_FEATURES})
 SELECT show_id, cluster_id, squared_distance
-FROM ({clustering_sql.nearest(_REFRESHED_VECTORS, f"({REPEATABLE_CENTRES})")}) ANTI JOIN ({SHOW_FEATURES}) USING (show_id)
+FROM ({clustering_sql.nearest(_REFRESHED_VECTORS, f"({REPEATABLE_CENTRES})")})
+ANTI JOIN ({SHOW_FEATURES}) USING (show_id)
 """
 
 CLUSTER_MOVES = f"""

@@ -61,5 +61,6 @@ def _compare_types(fields: DataFrame, declared: dict[str, str]) -> DataFrame:
         F.struct(F.lit(name), F.lit(i + 1), narrowest_type(f"field_{i}"), F.lit(declared.get(name)).cast("string"))
         for i, name in enumerate(fields.columns)
     ]
-    listed = numbered.select(F.inline(F.array(*findings)).alias("column_name", "position", "inferred_type", "declared_type"))
+    names = ["column_name", "position", "inferred_type", "declared_type"]
+    listed = numbered.select(F.inline(F.array(*findings)).alias(*names))
     return listed.withColumn("differs", F.expr("NOT inferred_type <=> declared_type"))

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from showsift.errors import UnfinishedTableError
 from showsift.sources import filesystem
 
-_CHANGE_FIELDS = [StructField("_change", LongType()), StructField("_is_key", BooleanType())]
+# A record of a change may mark its key as replaced, be one of that key's new rows, or both.
+_CHANGE_COLUMNS = "_change bigint, _is_key boolean, _is_row boolean"
 
 
 class Table:
@@ -40,7 +41,7 @@ class Table:
 
     def write(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of all earlier content."""
-        rows.write.parquet(self.location, mode="overwrite")
+        _write_parquet(rows, self.location)
         self._schema = rows.schema
 
     def read(self) -> DataFrame:
@@ -50,33 +51,36 @@ class Table:
         rows = _read_parquet(self.spark, self._schema, [full_copy])
         if not changes:
             return rows
-        log = _read_parquet(self.spark, StructType([*rows.schema, *_CHANGE_FIELDS]), changes)
-        key, keys, new_rows = rows.columns[0], log.where("_is_key"), log.where("NOT _is_key")
+        key = rows.columns[0]
+        log = _read_parquet(self.spark, StructType([*rows.schema, *StructType.fromDDL(_CHANGE_COLUMNS)]), changes)
+        keys, new_rows = log.where("_is_key"), log.where("_is_row")
         if len(changes) > 1:
             latest = keys.groupBy(key).agg(F.max("_change").alias("_change"))
             new_rows = new_rows.join(latest, [key, "_change"], "left_semi")
-        untouched = rows.join(keys, key, "left_anti")
-        return untouched.select(*rows.columns).unionByName(new_rows.drop("_change", "_is_key"))
+        return rows.join(keys, key, "left_anti").unionByName(new_rows.drop("_change", "_is_key", "_is_row"))
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Swap all stored rows of ``keys`` for ``rows``; a key without new rows is deleted.
 
-        ``keys`` must cover the keys of ``rows``, and defaults to just those.
+        ``keys`` must cover the keys of ``rows``, and defaults to just those. A table that doesn't exist
+        yet starts with ``rows``.
         """
         if not self.exists():
             self.write(rows)
             return
-        marks = (rows if keys is None else keys).select(rows.columns[0], F.lit(True).alias("_is_key"))
-        change = rows.withColumn("_is_key", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+        change = rows.withColumns({"_is_key": F.lit(keys is None), "_is_row": F.lit(True)})
+        if keys is not None:
+            marks = keys.selectExpr(rows.columns[0], "true AS _is_key", "false AS _is_row")
+            change = change.unionByName(marks, allowMissingColumns=True)
         number = self._next_number()
-        change.withColumn("_change", F.lit(number).cast("bigint")).write.parquet(self._folder(number, "keys"))
+        _write_parquet(change.withColumn("_change", F.lit(number).cast("bigint")), self._folder(number, "keys"))
         if len(self._current_folders()[1]) >= self.max_changes:
             self.supersede(self.read())
 
     def supersede(self, rows: DataFrame) -> None:
         """Store a new full copy beside the old one, which stays readable until the new one is finished."""
         if self.exists():
-            rows.write.parquet(self._folder(self._next_number(), "full"))
+            _write_parquet(rows, self._folder(self._next_number(), "full"))
             self._schema = rows.schema
         else:
             self.write(rows)
@@ -112,7 +116,7 @@ class BatchLog:
         """Store a batch unless it is there already, and return what is stored for it."""
         folder = self._folder(batch_id)
         if not _is_finished(self.spark, folder):
-            rows.write.parquet(folder, mode="overwrite")
+            _write_parquet(rows, folder)
         self._schema = rows.schema
         return self.read_batch(batch_id)
 
@@ -146,5 +150,9 @@ def _is_finished(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(spark, filesystem.join(folder, "_SUCCESS"))
 
 
+def _write_parquet(rows: DataFrame, folder: str) -> None:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
+
+
 def _read_parquet(spark: SparkSession, schema: StructType | None, folders: list[str]) -> DataFrame:
     return (spark.read.schema(schema) if schema else spark.read).parquet(*folders)

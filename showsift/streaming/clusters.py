@@ -22,7 +22,7 @@ from showsift.streaming.runner import Pace, start
 
 ASSIGNMENTS, CENTRES = "streamed_assignments", "streamed_centres"
 
-_CENTRE_COLUMNS = "batch_id bigint, cluster_id int, record_count bigint, weight double, drift double, centre array<double>"
+_CENTRE_COLUMNS = "cluster_id int, record_count bigint, weight double, drift double, centre array<double>"
 
 
 def assign_records(sources: Sources, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -50,7 +50,7 @@ def follow_records(
 
     def state_before(batch_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if batch_id:
-            rows = sorted(log.read_batch(batch_id - 1).select("cluster_id", "centre", "weight", "record_count").collect())
+            rows = sorted(log.read_batch(batch_id - 1).collect())
             return tuple(np.array([row[column] for row in rows]) for column in ("centre", "weight", "record_count"))
         sizes = dict(warehouse[CLUSTERED].read().groupBy("cluster_id").count().collect())
         weights = np.array([sizes.get(cluster, 0) for cluster in range(len(model.centres))], float)
@@ -64,7 +64,7 @@ def follow_records(
         centres = kmeans.move_centres(centres, weights + arrived, centres * weights[:, None] + sums)
         drifts = np.linalg.norm(centres - model.centres, axis=1)
         figures = zip((counts + arrived).astype(int), weights + arrived, drifts, centres)
-        records = [(batch_id, cluster, *row) for cluster, row in enumerate(figures)]
+        records = [(cluster, *row) for cluster, row in enumerate(figures)]
         log.append(table_of(warehouse.spark, records, _CENTRE_COLUMNS).coalesce(1), batch_id)
 
     return _on_arrivals(sources, warehouse, model, handle_batch, "cluster_training", pace)
@@ -99,7 +99,7 @@ def _on_arrivals(
     contexts = materialize(summaries.show_contexts(sources))
 
     def encode_batch(records: DataFrame, batch_id: int) -> None:
-        shows = cleaning.admit(records, KeySet(records.select("show_id")).select(contexts))
+        shows = cleaning.admit(records, KeySet.of(records.select("show_id")).select(contexts))
         handle_batch(features.encode(shows, model.vocabulary, "feed_id"), batch_id)
 
     deliveries = sources.stream("show_feed", pace.files_per_batch).dropDuplicates(["feed_id"])

@@ -34,7 +34,8 @@ def ingest_records(sources: Sources, warehouse: Warehouse, pace: Pace = Pace())
         if batch_id:
             unseen = unseen.join(warehouse.log(SIGHTINGS).read(before_batch=batch_id), unseen.columns, "left_anti")
         unseen = warehouse.log(SIGHTINGS).append(unseen, batch_id)
-        tallies = shows.selectExpr(*_DAY, "count AS record_count", "0L AS show_count").union(unseen.selectExpr(*_DAY, "0L", "1L"))
+        new_shows = unseen.selectExpr(*_DAY, "0L AS record_count", "1L AS show_count")
+        tallies = shows.selectExpr(*_DAY, "count AS record_count", "0L AS show_count").union(new_shows)
         warehouse.log(COUNTS).append(_add_up(tallies), batch_id)
 
     def handle_batch(records: DataFrame, batch_id: int) -> None:
@@ -55,4 +56,4 @@ def daily_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_DAY).agg(F.expr("sum(record_count) AS record_count"), F.expr("sum(show_count) AS show_count"))
+    return counts.groupBy(*_DAY).agg(*[F.sum(column).alias(column) for column in ("record_count", "show_count")])

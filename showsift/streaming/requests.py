@@ -33,12 +33,13 @@ def serve_requests(sources: Sources, warehouse: Warehouse, pace: Pace = Pace())
     )
 
     def answer_titles(requests: DataFrame) -> DataFrame:
-        asked = KeySet(requests.select(F.xxhash64("title").alias("title_hash")))
+        asked = KeySet.of(requests.select(F.xxhash64("title").alias("title_hash")))
         return similarity.answer_requests(requests, asked.select(recommendations))
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
         kinds = [partial(answer_titles, requests), partial(search.answer_requests, requests, contenders)]
-        found = union_all(rows.select("request_id", "rank", "show_id", "name") for rows in run_together(warehouse.spark, kinds))
+        by_kind = run_together(warehouse.spark, kinds)
+        found = union_all(rows.select("request_id", "rank", "show_id", "name") for rows in by_kind)
         answers = requests.join(found, "request_id", "left").fillna(0, "rank")
         warehouse.log(ANSWERS).append(answers.select("request_id", "rank", "tab", "show_id", "name"), batch_id)
 
@@ -49,4 +50,4 @@ def serve_requests(sources: Sources, warehouse: Warehouse, pace: Pace = Pace())
 def _all_recommendations(warehouse: Warehouse) -> DataFrame:
     clustered = stored_clusters(warehouse)
     lists = similarity.neighbour_lists(clustered, similarity.title_seeds(clustered))
-    return materialize(similarity.ranked(lists, "title").withColumn("title_hash", F.xxhash64("title")))
+    return materialize(lists.withColumn("title_hash", F.xxhash64("title")))

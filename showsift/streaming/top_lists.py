@@ -40,7 +40,7 @@ def track_top_lists(
         votes = upsert_votes(sources.replacing(vote_updates=readings), warehouse)
         lists = None
         if leaders.reserve is not None:
-            changed = KeySet(feed.usable_readings(readings).select("show_id"))
+            changed = KeySet.of(feed.usable_readings(readings).select("show_id"))
             lists = leaders.update(changed, entries(changed.select(shows), changed.select(votes)))
         if lists is None:
             lists = leaders.rebuild(entries(shows, votes))

@@ -9,12 +9,13 @@ import random
 from datetime import date, datetime, timedelta
 
 NAN = float("nan")
-INT_MAX = 2**31 - 1
 
 # Names that contain each other, differ in case, hold the separator or would break a column name.
 GENRES = ["Saga", "saga", "Saga Cycle", "Law, Order", "It's `odd`.", "Épopée", " Padded ", "name", "", "Unused"]
 NETWORKS = ["One", "one", "nan", "", None, 'Two, "Ltd"\n', "Ω"]
 ODD_TITLES = [None, "", " ", "null", "NA", "é", "é", "Ｚ", "😀", "back\\", 'a "b",\r\nc']
+ODD_FIELDS = [" 12 ", "+12", "7.5", "1e2", "1e999", ".5", "1d", "٣", "\t3", str(2**31), '"12,5"', 'a"b', '"']
+GENRE_LINKS = [1, 1, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 77, None]
 HOT_TITLE, HOT_SHOW = "To Follow", 7
 IDS = [*range(1, 300), 5_000_000_001, 2**63 - 1, -(2**63)]
 
@@ -27,7 +28,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     tables = {
         "shows": shows,
         "show_votes": [(show_id, *_votes(rng)) for show_id in IDS[5:] + _ids(rng, 40, hot=0.1)],
-        "genres": [(show_id, rng.choice([1, 1, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 77, None])) for show_id in _ids(rng, 450, 0.1)],
+        "genres": [(show_id, rng.choice(GENRE_LINKS)) for show_id in _ids(rng, 450, hot=0.1)],
         "networks": [(show_id, rng.choice([*range(1, 9), None])) for show_id in _ids(rng, 300, hot=0.05)],
         "air_dates": [(show_id, rng.choice([1, 1, 0, 2, None]), _date(rng)) for show_id in _ids(rng, 1200)],
         "show_feed": [(i, _time(rng), _record(rng, show_id)) for i, show_id in enumerate(_ids(rng, 250))],
@@ -90,8 +91,7 @@ def _record(rng: random.Random, show_id: int | None) -> str | None:
 
     fields = [field(value) for value in _show(rng, show_id)]
     if rng.random() < 0.3:
-        oddities = [" 12 ", "+12", "7.5", "1e2", "1e999", ".5", "1d", "٣", "\t3", str(INT_MAX + 1), '"12,5"', 'a"b', '"']
-        fields[rng.randrange(5)] = rng.choice(oddities)
+        fields[rng.randrange(5)] = rng.choice(ODD_FIELDS)
     record = ",".join(fields)
     return _mostly(rng, record, [None, "", record + ",", record + "\n", ",".join(fields[1:])])
 

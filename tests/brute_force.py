@@ -49,7 +49,8 @@ def fixed_start_labels(vectors: np.ndarray, k: int) -> np.ndarray:
 
 
 def cost(vectors: np.ndarray, labels: np.ndarray) -> float:
-    return sum(np.square(vectors[labels == label] - vectors[labels == label].mean(axis=0)).sum() for label in set(labels))
+    clusters = [vectors[labels == label] for label in set(labels)]
+    return sum(np.square(members - members.mean(axis=0)).sum() for members in clusters)
 
 
 def share_at_nearest_mean(vectors: np.ndarray, labels: np.ndarray) -> float:

@@ -40,7 +40,8 @@ def test_links_multiply_rows_and_a_bad_premiere_removes_the_show(sources):
 
 
 def test_spreading_hot_shows_changes_no_row(spark, awkward_dir):
-    assert_matches_sql(cleaning.clean_rows(Sources(spark, awkward_dir), hot_rows=3), cleaning_sql.CLEAN_SHOWS, awkward_dir)
+    spread = cleaning.clean_rows(Sources(spark, awkward_dir), hot_rows=3)
+    assert_matches_sql(spread, cleaning_sql.CLEAN_SHOWS, awkward_dir)
 
 
 def test_both_ways_to_a_summary_agree(spark, awkward_dir):
@@ -50,7 +51,8 @@ def test_both_ways_to_a_summary_agree(spark, awkward_dir):
 
 
 def test_unknown_values_pass_the_model_but_not_the_catalog(sources):
-    shows = summaries.from_sources(sources(shows=[show(1, run_time=None, adult=None)], show_votes=[(1, 5, None)]), genres=True)
+    given = sources(shows=[show(1, run_time=None, adult=None)], show_votes=[(1, 5, None)])
+    shows = summaries.from_sources(given, genres=True)
     assert_same_rows(features.build(shows).rows.select("decade", "vote_quality", "genre_flags"), [(0, 0.0, "")])
     assert features.build(shows, drop_undated=True).rows.isEmpty()
     assert catalog.entries(shows).isEmpty()

@@ -32,13 +32,15 @@ def test_a_stage_refuses_to_start_before_its_input_is_finished(spark, tmp_path,
 
 def test_stages_run_alone(run, sample_dir, built):
     assert "genre_distribution:" in run("clean", sample_dir, built)
+    assert "eligible" in run("features", built)
     assert "silhouette" in run("cluster", built, "--k", "3", "--fixed-start")
     assert f"|{len(run_sql(search_sql.SEARCH_CATALOG, sample_dir)[1])}" in run("catalog", built)
     assert "best_run:" in run("sweep", built, "--k", "2", "3", "--seed", "1")
 
 
 def test_answers(run, sample_dir, built):
-    ((title,),) = run_sql(f"SELECT name FROM ({search_sql.TOP_BY_GENRE}) WHERE genre = 'Saga' AND rank = 1", sample_dir)[1]
+    best_saga = f"SELECT name FROM ({search_sql.TOP_BY_GENRE}) WHERE genre = 'Saga' AND rank = 1"
+    ((title,),) = run_sql(best_saga, sample_dir)[1]
     assert title in run("top", built, "--genre", "Saga", "-n", "1")
     assert title in run("search", built, "--genre", "Saga", "--decade", "Toutes", "-n", "1")
     assert "|1 " not in run("search", built, "--length", "long", "--note-min", "11")

@@ -42,7 +42,8 @@ def assert_good_clustering(vectors: np.ndarray, labels: np.ndarray, k: int = 15)
     assert len(labels) == len(vectors) and set(labels) <= set(range(k))
     assert len(set(zip(map(tuple, vectors), labels))) == len(set(map(tuple, vectors)))
     assert brute_force.share_at_nearest_mean(vectors, labels) >= 0.95
-    assert brute_force.cost(vectors, labels) <= 1.5 * brute_force.cost(vectors, brute_force.fixed_start_labels(vectors, k))
+    from_fixed_start = brute_force.cost(vectors, brute_force.fixed_start_labels(vectors, k))
+    assert brute_force.cost(vectors, labels) <= 1.5 * from_fixed_start
 
 
 def tiny_features(spark, *shows: tuple) -> Features:
@@ -83,7 +84,8 @@ def test_the_written_log_agrees_with_the_stored_clusters(features, vectors, ware
     (chosen,) = [run for run in log if run["is_best"] == "true"]
     assert len(log) == 4 and next(iter(chosen)) == "date" and re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d", chosen["date"])
     assert float(chosen["cout"]) == pytest.approx(brute_force.cost(vectors(SWEEP_NUMBERS), labels), abs=0.005)
-    assert float(chosen["silhouette"]) == pytest.approx(brute_force.silhouette(vectors(SWEEP_NUMBERS), labels), abs=5e-5)
+    silhouette = brute_force.silhouette(vectors(SWEEP_NUMBERS), labels)
+    assert float(chosen["silhouette"]) == pytest.approx(silhouette, abs=5e-5)
     assert int(chosen["min_cluster_size"]) == min(Counter(labels).values())
 
 
@@ -111,7 +113,8 @@ def test_each_feature_set_reports_its_own_figures(spark, awkward_dir, vectors):
         rows, points = [row for row in compared if row.feature_set == name], vectors(numbers)
         labels, (figures,) = labels_of(rows), {row[3:] for row in rows}
         assert_good_clustering(points, labels)
-        assert figures == pytest.approx((points.shape[1], brute_force.cost(points, labels), brute_force.silhouette(points, labels)))
+        expected = (points.shape[1], brute_force.cost(points, labels), brute_force.silhouette(points, labels))
+        assert figures == pytest.approx(expected)
 
 
 def test_stability_follows_from_the_three_clusterings(spark, awkward_dir, vectors):

@@ -27,7 +27,8 @@ def check(spark):
 def test_decade(check):
     years = {date(1899, 12, 31): 1890, date(1900, 1, 1): 1900, date(2029, 12, 31): 2020, None: None}
     check(attributes.decade_of("x"), "date", years)
-    check(attributes.is_plausible_decade(F.col("x")), "int", {1890: False, 1900: True, 2020: True, 2030: False, None: True})
+    decades = {1890: False, 1900: True, 2020: True, 2030: False, None: True}
+    check(attributes.is_plausible_decade(F.col("x")), "int", decades)
 
 
 def test_length_class_puts_no_seasons_with_the_short_shows(check):
@@ -87,7 +88,8 @@ def test_csv_fields(check):
 
 def test_numbers_are_read_strictly(check):
     x = F.col("x")
-    check(parsing.typed(x, IntegerType()), "string", {" +7 ": 7, "007": 7} | dict.fromkeys(["7.0", "1e1", "\t7", "٧", "2147483648"]))
+    integers = {" +7 ": 7, "007": 7} | dict.fromkeys(["7.0", "1e1", "\t7", "٧", "2147483648"])
+    check(parsing.typed(x, IntegerType()), "string", integers)
     check(parsing.typed(x, LongType()), "string", {"2147483648": 2**31, "9" * 19: None})
     decimals = {"1.25e2": 125.0, "-.5": -0.5, "3.": 3.0} | dict.fromkeys(["NaN", "inf", "1e999", "1d", "0x1p3", "1,5"])
     check(parsing.typed(x, DoubleType()), "string", decimals)

@@ -35,7 +35,9 @@ def near_copies(count: int = 2400) -> list[tuple]:
     """A third of the rows share a title and nearly the same vector."""
     rng = np.random.default_rng(1)
     return [
-        (i, "Copy", 0, 1.0, 1.0, 1 + rng.random() / 100, "00") if i % 3 == 0 else (i, f"Title {i}", 0, *rng.normal(size=3), "00")
+        (i, "Copy", 0, 1.0, 1.0, 1 + rng.random() / 100, "00")
+        if i % 3 == 0
+        else (i, f"Title {i}", 0, *rng.normal(size=3), "00")
         for i in range(count)
     ]
 
@@ -89,7 +91,8 @@ def test_near_copies_of_one_title_do_not_meet_each_other(spark, measured_loads):
 def test_slack_bounds_the_error(spark):
     shows, slack = near_copies(), 0.25
     found, exact = search(spark, shows, shows, Ranking(4, slack=slack), MANY_CELLS), all_pairs(shows, shows, Ranking(4))
-    gaps = np.array([[1 - got[2], 1 - best[2]] for key in exact for got, best in zip(found[key], exact[key], strict=True)])
+    pairs = [pair for key in exact for pair in zip(found[key], exact[key], strict=True)]
+    gaps = np.array([[1 - got[2], 1 - best[2]] for got, best in pairs])
     assert (gaps[:, 0] <= gaps[:, 1] * (1 + slack) ** 2 + 1e-12).all()
     assert np.mean(gaps[:, 0] == gaps[:, 1]) > 0.95
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from showsift.operators import keyset, statistics
 from showsift.operators.ranking import number_all, top_titles
-from showsift.operators.skew import flag_first_rows, hot_keys, spread_left_join
+from showsift.operators.skew import flag_first_rows, hot_keys, lookup_join, spread_left_join
 from showsift.operators.skyband import skyband
 from showsift.operators.substrings import substring_join
 from showsift.sources.records import table_of
@@ -49,6 +49,16 @@ def test_spread_join_deals_out_exact_copies(spark):
     assert max(per_task.values()) < 4000
 
 
+def test_lookup_join_equals_a_left_join_and_spreads_a_hot_key(spark):
+    rows = spark.range(6000).selectExpr("CASE WHEN id % 3 > 0 THEN 0 WHEN id % 2 = 0 THEN id END AS key", "id")
+    lookup = spark.range(3000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup_join(rows, lookup, ["key"], "id")
+        per_task = Counter(row[0] for row in joined.select(F.spark_partition_id(), "value").collect())
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+    assert max(per_task.values()) < 2000
+
+
 def test_flag_first_rows_flags_one_row_per_key(spark):
     rows = spark.range(300).selectExpr("id % 3 AS key", "id DIV 30 AS value")
     flagged = flag_first_rows(rows, "key", [F.desc("value")], "first")
@@ -59,7 +69,8 @@ def test_flag_first_rows_flags_one_row_per_key(spark):
 def test_skyband_keeps_every_row_that_is_not_beaten_often_enough(spark):
     rng, n = random.Random(0), 3
     rows = [(i % 2, i, rng.random(), rng.choice(["Hot", f"Name {i}", f"Name {i % 40}"])) for i in range(2000)]
-    kept = {row.place for row in skyband(table_of(spark, rows, "key int, place int, x double, name string"), ["key"], "place", "x", n).collect()}
+    table = table_of(spark, rows, "key int, place int, x double, name string")
+    kept = {row.place for row in skyband(table, ["key"], "place", "x", n).collect()}
     for key, place, x, name in rows:
         beaten_by = {other[3] for other in rows[:place] if other[0] == key and other[2] > x}
         assert place in kept or name in beaten_by or len(beaten_by) >= n
@@ -69,14 +80,14 @@ def test_skyband_keeps_every_row_that_is_not_beaten_often_enough(spark):
 def test_substring_join_matches_literally(spark):
     texts = ["", "Ballad", "Balladry, Saga", "Épopée 😀", "a.c"]
     needles = ["", "a", "Ballad", "Balladr", "Ballads", "y, Saga", "😀", "a.c", "abc", "saga"]
-    sides = [table_of(spark, [(value,) for value in values * 2], f"{name} string") for name, values in [("t", texts), ("n", needles)]]
+    sides = table_of(spark, zip(texts * 2), "t string"), table_of(spark, zip(needles * 2), "n string")
     assert_same_rows(substring_join(sides[0], "t", sides[1], "n"), [(t, n) for t in texts for n in needles if n in t])
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
 def test_key_set_is_broadcast_only_up_to_its_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(keyset, "MAX_BROADCAST_KEYS", limit)
-    keys = keyset.KeySet(spark.range(30).selectExpr("id % 10 AS id"))
+    keys = keyset.KeySet.of(spark.range(30).selectExpr("id % 10 AS id"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert ("BroadcastHashJoin" in final_plan(keys.select(spark.range(5, 15)))) == is_broadcast
     assert_same_rows(keys.select(spark.range(5, 15)), spark.range(5, 10))
@@ -87,7 +98,8 @@ def test_describe_treats_a_weight_as_copies(spark):
     rows = [(1e9 + 0.1, 5.0, None, 1), (1e9 + 0.2, None, None, 3), (1e9 + 0.7, None, None, 3)]
     table = table_of(spark, rows, "many double, one double, none double, copies int")
     copies = np.repeat([row[0] for row in rows], [row[3] for row in rows])
-    figures = {row[0]: tuple(row[1:]) for row in statistics.describe(table, ["many", "one", "none"], F.col("copies")).collect()}
+    described = statistics.describe(table, ["many", "one", "none"], F.col("copies"))
+    figures = {row[0]: tuple(row[1:]) for row in described.collect()}
     assert figures["many"] == pytest.approx((7, copies.mean(), copies.std(ddof=1), copies.min(), copies.max()))
     assert figures["one"] == (1, 5.0, None, 5.0, 5.0)
     assert figures["none"] == (0, None, None, None, None)

@@ -1,5 +1,7 @@
 """Every query with a fixed result returns what its plain SQL says."""
 
+from datetime import datetime
+
 import pytest
 
 from showsift.queries import (
@@ -18,7 +20,7 @@ from showsift.queries import (
     updates,
     updates_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, show, write_tables
 
 EXPECTED = {
     cleaning.clean_shows: cleaning_sql.CLEAN_SHOWS,
@@ -35,6 +37,7 @@ EXPECTED = {
     profiling.numeric_summary: profiling_sql.NUMERIC_SUMMARY,
     profiling.most_popular: profiling_sql.MOST_POPULAR,
     profiling.genre_distribution: profiling_sql.GENRE_DISTRIBUTION,
+    profiling.network_distribution: profiling_sql.NETWORK_DISTRIBUTION,
     profiling.status_distribution: profiling_sql.STATUS_DISTRIBUTION,
     profiling.decade_distribution: profiling_sql.DECADE_DISTRIBUTION,
     profiling.join_fanout: profiling_sql.JOIN_FANOUT,
@@ -83,3 +86,20 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_on_awkward_rows(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), EXPECTED[query], awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "query", [profiling.numeric_summary, clustering.cluster_quality, similarity.answer_title_requests]
+)
+def test_on_a_single_show_without_genres(spark, tmp_path, query):
+    request = (1, datetime(2025, 3, 1), "title", "Alone", *[None] * 6)
+    folder = write_tables(tmp_path, shows=[show(1, "Alone")], show_votes=[(1, 20, 5.0)], app_requests=[request])
+    assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
+
+
+@pytest.mark.parametrize(
+    "query", [cleaning.repeated_keys, profiling.stage_row_counts, clustering.repeatable_clusters, search.top_by_genre]
+)
+def test_on_empty_tables(spark, tmp_path, query):
+    folder = write_tables(tmp_path)
+    assert_matches_sql(query(spark, folder), EXPECTED[query], folder)

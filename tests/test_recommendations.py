@@ -11,6 +11,7 @@ from showsift.sources.records import table_of
 from showsift.sources.schemas import SCHEMAS
 from showsift.sources.scratch import materialize
 from tests import brute_force
+from tests.awkward_catalog import HOT_TITLE
 from tests.support import assert_same_rows, run_sql
 
 
@@ -44,7 +45,8 @@ def test_every_show_gets_the_nearest_titles_of_its_cluster(shows, stored):
 def test_one_title_gets_the_same_answer_with_details(spark, awkward_dir, shows, stored):
     title = max(shows, key=lambda show: show.vote_count).name
     seed = next(show.show_id for show in shows if show.name == title)
-    details = f"SELECT show_id, genres, network, number_of_seasons, vote_average, decade FROM ({search_sql.SEARCH_CATALOG})"
+    columns = "show_id, genres, network, number_of_seasons, vote_average, decade"
+    details = f"SELECT {columns} FROM ({search_sql.SEARCH_CATALOG})"
     details = {row[0]: row[1:] for row in run_sql(details, awkward_dir)[1]}
     votes = {show.show_id: show.vote_count for show in shows}
     expected = [
@@ -57,6 +59,15 @@ def test_one_title_gets_the_same_answer_with_details(spark, awkward_dir, shows,
     assert_same_rows(similarity.similar_shows(spark, awkward_dir), expected)
 
 
+def test_a_title_page_has_its_own_card_and_those_of_its_recommendations(spark, awkward_dir, shows, stored):
+    cards = {row[0]: row for row in run_sql(search_sql.SHOW_CARDS, awkward_dir)[1]}
+    seed = next(show.show_id for show in shows if show.name == HOT_TITLE)
+    own, *similar = sorted(similarity.title_page(spark, awkward_dir, HOT_TITLE).collect())
+    assert own == (0, *min(card for card in cards.values() if card[1] == HOT_TITLE))
+    assert [card.show_id for card in similar] == [row.show_id for row in sorted(stored) if row.seed_show_id == seed]
+    assert all(card[1:] == cards[card.show_id] for card in similar if card.show_id in cards)
+
+
 def test_approximate_neighbours_are_nearly_all_right(spark, awkward_dir, shows):
     rows, exact = similarity.approx_similar_shows(spark, awkward_dir).collect(), all_pairs(shows, {})
     assert len(rows) == len({(row.title, row.name) for row in rows}) == 5 * len({show.name for show in shows})

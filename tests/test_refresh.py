@@ -5,7 +5,7 @@ import pytest
 from showsift.jobs import build, refresh
 from showsift.plans import catalog, summaries
 from showsift.queries import updates_sql
-from showsift.queries.common import modelled_warehouse
+from showsift.queries.common import store_repeatable_clusters
 from showsift.sources.inputs import Sources
 from showsift.sources.tables import Table
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, stopping
@@ -26,7 +26,7 @@ def portion(sources: Sources, part: int) -> Sources:
 def test_portions_out_of_order_and_repeated(sources, warehouse, awkward_dir):
     build.clean(sources, warehouse)
     for part in (1, 0, 1):
-        refresh.refresh_clean(portion(sources, part), warehouse)
+        refresh.refresh_clean(refresh.current_sources(portion(sources, part), warehouse), warehouse)
     assert_matches_sql(warehouse[refresh.SHOWS].read().drop("exported_at"), updates_sql.UPSERTED_SHOWS, awkward_dir)
     assert_matches_sql(warehouse[refresh.VOTES].read().drop("counted_at"), updates_sql.UPSERTED_VOTES, awkward_dir)
     assert_matches_sql(warehouse[build.CLEAN].read(), updates_sql.REFRESHED_CLEAN_SHOWS, awkward_dir)
@@ -38,7 +38,8 @@ def test_portions_out_of_order_and_repeated(sources, warehouse, awkward_dir):
 
 def test_a_refresh_that_keeps_stopping_ends_like_an_undisturbed_one(sources, warehouse, awkward_dir):
     def run():
-        return refresh.refresh_catalog(warehouse, refresh.refresh_clean(sources, warehouse))
+        changed = refresh.refresh_clean(refresh.current_sources(sources, warehouse), warehouse)
+        return refresh.refresh_catalog(warehouse, changed)
 
     build.clean(sources, warehouse)
     build.build_catalog(warehouse)
@@ -51,8 +52,8 @@ def test_a_refresh_that_keeps_stopping_ends_like_an_undisturbed_one(sources, war
     assert_same_rows(warehouse[build.CATALOG].read(), rebuilt)
 
 
-def test_retraining_stores_the_clusters_that_it_reports(sources):
-    warehouse = modelled_warehouse(sources)
+def test_retraining_stores_the_clusters_that_it_reports(sources, warehouse):
+    store_repeatable_clusters(sources, warehouse)
     moves = refresh.retrain(refresh.current_sources(sources, warehouse), warehouse)
     clustered = build.stored_clusters(warehouse)
     assert_same_rows(clustered.rows.select("show_id", "cluster_id"), moves.select("show_id", "cluster_id").dropna())

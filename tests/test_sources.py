@@ -70,7 +70,8 @@ def test_any_text_survives(spark, tmp_path, line_end):
 def test_an_unreadable_field_costs_only_itself(spark, tmp_path):
     rows = [(" 7 ", 1, 2.5), ("7.5", 2, 2.5), ("x", 3, 2.5), (8, "many", 2.5)]
     export(tmp_path / "show_votes.csv", SOURCE_SCHEMAS["show_votes"].names, rows)
-    assert_same_rows(Sources(spark, str(tmp_path))["show_votes"], [(7, 1, 2.5), (None, 2, 2.5), (None, 3, 2.5), (8, None, 2.5)])
+    expected = [(7, 1, 2.5), (None, 2, 2.5), (None, 3, 2.5), (8, None, 2.5)]
+    assert_same_rows(Sources(spark, str(tmp_path))["show_votes"], expected)
 
 
 def test_jobs_find_columns_by_name_but_loading_wants_the_exact_header(spark, tmp_path):

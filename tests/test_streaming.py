@@ -5,6 +5,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from showsift.jobs import build
 from showsift.queries import streams_sql
@@ -52,7 +53,8 @@ def test_show_records(rough_ride, warehouse, awkward_dir):
     rough_ride(records.ingest_records, "show_feed", warehouse, (BatchLog, "append", records.COUNTS))
     assert_matches_sql(records.daily_counts(warehouse), streams_sql.DAILY_RECORD_COUNTS, awkward_dir)
     accepted, refused = (warehouse.log(name).read() for name in (records.ACCEPTED, records.REFUSED))
-    assert_matches_sql(accepted.select("feed_id").union(refused.select("feed_id")), "SELECT DISTINCT feed_id FROM show_feed", awkward_dir)
+    stored = accepted.select("feed_id").union(refused.select("feed_id"))
+    assert_matches_sql(stored, "SELECT DISTINCT feed_id FROM show_feed", awkward_dir)
     assert "csv_record" in refused.columns and refused.where("verdict = 'ok'").isEmpty()
 
 
@@ -106,7 +108,7 @@ def test_centres_absorb_every_record_once(rough_ride, built, awkward_dir):
     arrivals = np.array([row[1] for row in run_sql(streams_sql.RECORD_VECTORS, awkward_dir)[1]])
     figures = ["sum(record_count)", "sum(weight)", "sum(weight * current_value)"]
     movements = clusters.centre_movements(built)
-    totals = np.array(movements.sparkSession.sql(f"SELECT {', '.join(figures)} FROM {{m}} GROUP BY feature ORDER BY feature", m=movements).collect())
+    totals = np.array(movements.groupBy("feature").agg(*map(F.expr, figures)).sort("feature").drop("feature").collect())
     assert set(totals[:, 0]) == {len(arrivals)}
     assert set(totals[:, 1]) == {len(arrivals) + build.stored_model(built).show_count}
     # The stored shows are standardized to sum to zero, so all that the centres add up to came from records.
