@@ -25,14 +25,13 @@ def genre_pieces(text: Column | str) -> Column:
 
 def genres_within(text: Column, genres: Sequence[str]) -> Column:
     """Those of ``genres`` that occur in the text, be it as part of a longer name."""
-    found = F.array(*[F.when(text.contains(genre), genre) for genre in genres])
-    return F.array_compact(found.cast("array<string>"))
+    return F.filter(_array_of(genres), lambda genre: text.contains(genre))
 
 
 def genre_flags(names: Column | str, vocabulary: Sequence[str]) -> Column:
     """One digit per vocabulary genre: 1 if ``names`` has it, else 0."""
-    digits = F.array(*[F.array_contains(names, genre) for genre in vocabulary]).cast("array<int>")
-    return F.array_join(digits.cast("array<string>"), "", null_replacement="0")
+    digits = F.transform(_array_of(vocabulary), lambda genre: F.when(F.array_contains(names, genre), "1"))
+    return F.array_join(digits, "", null_replacement="0")
 
 
 def flag_sql(position: int) -> str:
@@ -42,4 +41,9 @@ def flag_sql(position: int) -> str:
 
 def share_a_genre(flags: Column | str, other_flags: Column | str) -> Column:
     """Whether two flag strings have a 1 in the same place."""
-    return F.array_contains(F.zip_with(F.split(flags, ""), F.split(other_flags, ""), lambda a, b: F.concat(a, b)), "11")
+    pairs = F.zip_with(F.split(flags, ""), F.split(other_flags, ""), lambda a, b: F.concat(a, b))
+    return F.array_contains(pairs, "11")
+
+
+def _array_of(genres: Sequence[str]) -> Column:
+    return F.lit(list(genres)).cast("array<string>")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from showsift.sources.warehouse import Warehouse
 
 SWEEP_LOG, BEST_CLUSTERS = "sweep_log.csv", "best_run_clusters"
 
+_log = logging.getLogger(__name__)
+
 
 def sweep(
     shows: Features,
@@ -28,6 +31,7 @@ def sweep(
     best = selection.best_run(runs, min_cluster_size)
     log = selection.run_log(warehouse.spark, runs, best)
     write_csv(log.coalesce(1), warehouse.path(SWEEP_LOG))
+    _log.info("best run: k=%d, seed=%d, silhouette=%s", best.k, best.seed, best.silhouette)
     return log, best
 
 

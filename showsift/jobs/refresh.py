@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from showsift.concurrency import run_together
 from showsift.jobs import build
-from showsift.operators.keyset import KeySet
+from showsift.operators.small_sides import KeySet
 from showsift.plans import catalog, cleaning, clustering, features, feed, summaries
 from showsift.sources.inputs import Sources
 from showsift.sources.schemas import FACT_SCHEMAS

@@ -7,6 +7,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
+
+MAX_TASKS = 10_000
 
 
 def sum_by_label(labels: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -24,12 +27,12 @@ def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def total_over(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """Add up a matrix of the given ``shape`` over all batches of ``rows``, in one pass without a shuffle.
 
-    Each task hands back one matrix, however many rows it reads.
+    Each of at most ``MAX_TASKS`` tasks hands back one matrix, however many rows it reads.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((measure(batch) for batch in batches if batch.num_rows), np.zeros(shape))
         yield pa.record_batch({"total": [total.tobytes()]})
 
-    totals = rows.mapInArrow(add_up, "total binary").collect()
+    totals = rows.coalesce(MAX_TASKS).mapInArrow(add_up, StructType().add("total", BinaryType())).collect()
     return sum((np.frombuffer(row.total).reshape(shape) for row in totals), np.zeros(shape))

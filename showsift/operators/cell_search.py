@@ -29,13 +29,11 @@ _ROUNDING = 1e-13
 class Ranking:
     """How neighbours are chosen: the ``n`` most similar titles, each by its best show, ties to the lowest id.
 
-    With ``decimals``, similarities are rounded before they are compared. A positive ``slack`` trades
-    exactness for speed: no neighbour is more than ``1 + slack`` times as far as the true one of its rank.
+    With ``decimals``, similarities are rounded before they are compared.
     """
 
     n: int
     decimals: int | None = None
-    slack: float = 0.0
 
     @property
     def margin(self) -> float:
@@ -44,7 +42,7 @@ class Ranking:
 
     def squared_radii(self, floors: np.ndarray) -> np.ndarray:
         """How far from a query's unit vector to look for similarities of at least ``floors``."""
-        return 2 * (1 - floors + self.margin) / (1 + self.slack) ** 2
+        return 2 * (1 - floors + self.margin)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:

@@ -52,10 +52,16 @@ class GroupScore:
 
 @dataclass(frozen=True)
 class GroupingScore:
-    """The scores of the non-empty groups by label, and of all points together."""
+    """The scores and means of the non-empty groups by label, and the score of all points together."""
 
     groups: dict[int, GroupScore]
     overall: GroupScore
+    means: np.ndarray
+
+    def cost_to(self, centres: np.ndarray) -> float:
+        """The summed squared distance to the groups' centres, which differ from their means until a fit converges."""
+        offsets = np.square(self.means - centres).sum(axis=1)
+        return self.overall.cost + float(sum(group.size * offsets[label] for label, group in self.groups.items()))
 
     @property
     def min_size(self) -> int | None:
@@ -87,7 +93,7 @@ def score_groupings(points: DataFrame, space: VectorSpace, groupings: Sequence[G
     means = [total[:, 1:] / np.maximum(total[:, :1], 1) for total in sums]
     costs = totals(lambda i, vectors, labels: np.square(vectors - means[i][labels]).sum(axis=1))
     scores = totals(lambda i, vectors, labels: _silhouettes(vectors, labels, sizes[i][:, 0], means[i], costs[i][:, 0]))
-    return [_summarize(np.hstack(figures)) for figures in zip(sizes, costs, scores)]
+    return [_summarize(np.hstack(figures), mean) for *figures, mean in zip(sizes, costs, scores, means)]
 
 
 def _silhouettes(
@@ -105,7 +111,7 @@ def _silhouettes(
     return np.divide(outside - inside, farther, out=np.zeros(len(labels)), where=(peers > 0) & (farther > TOLERANCE**2))
 
 
-def _summarize(totals: np.ndarray) -> GroupingScore:
+def _summarize(totals: np.ndarray, means: np.ndarray) -> GroupingScore:
     labels = np.flatnonzero(totals[:, 0])
 
     def score(size: float, cost: float, silhouettes: float) -> GroupScore:
@@ -113,4 +119,4 @@ def _summarize(totals: np.ndarray) -> GroupingScore:
         return GroupScore(int(size), cost if cost >= TOLERANCE else 0.0, silhouette)
 
     groups = {int(label): score(*totals[label].tolist()) for label in labels}
-    return GroupingScore(groups, score(*totals.sum(axis=0).tolist()))
+    return GroupingScore(groups, score(*totals.sum(axis=0).tolist()), means)

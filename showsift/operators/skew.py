@@ -54,15 +54,21 @@ def spread_left_join(left: DataFrame, right: DataFrame, key: str, hot_left: Sequ
     return joined.where(F.col("_matched") | ~deal_right).drop("_salt", "_matched")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, *, costly: bool = False
+) -> DataFrame:
     """A left join of many ``rows`` to the one or few ``lookup`` rows of their key, balanced for any skew.
 
-    Rows are salted by ``spread_by``, a column that differs within a key. A lookup row is copied only to
-    the salts that its key really has, so no hot keys need to be known in advance.
+    Rows are salted by ``spread_by``, SQL that differs within a key. A lookup row is copied only to
+    the salts that its key really has, so no hot keys need to be known in advance. If ``costly``
+    work follows, adaptive execution is kept from merging the partitions on account of their few bytes.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {spread_width(rows.sparkSession)}) AS _salt")
-    partners = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(partners, [*keys, "_salt"], "left").drop("_salt")
+    width, salted_keys = spread_width(rows.sparkSession), [*keys, "_salt"]
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {width}) AS _salt")
+    partners = salted.select(*salted_keys).distinct().join(lookup, list(keys))
+    if costly:
+        salted, partners = (side.repartition(width, *salted_keys) for side in (salted, partners))
+    return salted.join(partners, salted_keys, "left").drop("_salt")
 
 
 def flag_first_rows(rows: DataFrame, key: str, order: Columns, column: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Picking the rows of a few keys out of huge tables."""
+"""Joining huge tables to sides that are usually small, without relying on it."""
 
 from __future__ import annotations
 
@@ -7,20 +7,27 @@ from pyspark.sql import functions as F
 
 from showsift.sources.scratch import materialize
 
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-class KeySet:
-    """Distinct ids, as a one-column table that is cheap to read again.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a flat table that is cheap to read again, and mark it for broadcast if it fits.
 
-    They are counted first. Up to ``MAX_BROADCAST_KEYS`` are broadcast, so that a table is only
-    scanned for them; more are joined by a shuffle.
+    The other side of a join is then only scanned. A larger table is left to a shuffle.
     """
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, data_type in rows.dtypes if data_type == "string"]
+    row_bytes = " + ".join([str(8 + 8 * len(rows.columns)), *texts])
+    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
+class KeySet:
+    """Distinct ids, as a one-column table that is cheap to read again."""
 
     def __init__(self, keys: DataFrame):
         (self.column,) = keys.columns
         self.keys = keys
-        self._partner = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+        self._partner = broadcast_if_small(keys)
 
     @classmethod
     def of(cls, ids: DataFrame) -> KeySet:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from showsift.functions.attributes import nan_as_null
 from showsift.functions.parsing import csv_fields, typed, unquoted
-from showsift.operators.keyset import KeySet
 from showsift.operators.ranking import first_rows
+from showsift.operators.small_sides import KeySet
 from showsift.plans import cleaning
 from showsift.sources.schemas import SCHEMAS
 from showsift.sources.scratch import materialize

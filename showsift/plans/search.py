@@ -9,39 +9,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showsift.functions.genres import genre_pieces, genres_within
-from showsift.functions.lists import first_titles
-from showsift.operators.ranking import number_all, ranked_rows, top_titles
-from showsift.operators.skew import lookup_join, spread_width
-from showsift.operators.skyband import skyband
-from showsift.operators.substrings import substring_join
+from showsift.operators.ranking import number_all, top_titles
 from showsift.plans.catalog import ANSWER_SIZE, MIN_VOTES
 from showsift.plans.features import distinct_genres
 from showsift.sources.schemas import LOG_SCHEMAS
-from showsift.sources.scratch import materialize
 
 # What the search form sends for "any genre" and "any decade".
 ANY_GENRE, ANY_DECADE = "Tous", "Toutes"
 
 ANSWER_COLUMNS = ("show_id", "name", "vote_average", "vote_count", "vote_quality")
 
-# A search in normal form. A filter that is off gets a value that every show passes, so no filter is
-# null, equal searches are equal rows, and one predicate serves all of them.
-_LOWEST, _HIGHEST = "double('-inf')", "double('inf')"
-_FILTERS = {
+# A search in normal form, as SQL over the fields of the form. A filter that is off gets a value that
+# every show passes, so no filter is null, equal searches are equal rows, and one test serves them all.
+LOWEST, HIGHEST = "double('-inf')", "double('inf')"
+NORMAL_FORM = {
     "wanted_genre": f"coalesce(nullif(genre, '{ANY_GENRE}'), '')",
     "wanted_decade": f"coalesce(nullif(decade, '{ANY_DECADE}'), '')",
-    "fewest_seasons": f"coalesce(if(seasons_max IS NULL, NULL, seasons_min), {_LOWEST})",
-    "most_seasons": f"coalesce(if(seasons_min IS NULL, NULL, seasons_max), {_HIGHEST})",
-    "lowest_rating": f"coalesce(nullif(note_min, 0), {_LOWEST})",
+    "fewest_seasons": f"coalesce(if(seasons_max IS NULL, NULL, seasons_min), {LOWEST})",
+    "most_seasons": f"coalesce(if(seasons_min IS NULL, NULL, seasons_max), {HIGHEST})",
+    "lowest_rating": f"coalesce(nullif(note_min, 0), {LOWEST})",
     "fewest_votes": f"coalesce(votes_min, {MIN_VOTES})",
 }
-_SCOPE = ["wanted_genre", "wanted_decade", "fewest_seasons", "most_seasons"]
-
-_RATING = f"coalesce(vote_average, {_LOWEST})"
-_HAS_LENGTH = f"coalesce(number_of_seasons, {_LOWEST}) BETWEEN fewest_seasons AND most_seasons"
-_STANDING = "struct(vote_quality, ~show_id)"
-
-_PAGE_ROWS = 1_000
+HAS_WANTED_LENGTH = f"coalesce(number_of_seasons, {LOWEST}) BETWEEN fewest_seasons AND most_seasons"
 
 
 @dataclass(frozen=True)
@@ -91,100 +80,19 @@ def search(catalog: DataFrame, filters: Filters, n: int = ANSWER_SIZE) -> DataFr
     """The ``n`` best titles that pass the filters. Spark folds away those that are off."""
     types = LOG_SCHEMAS["app_requests"]
     form = [F.lit(value).cast(types[field].dataType).alias(field) for field, value in asdict(filters).items()]
-    asked = catalog.select(F.struct("*").alias("show"), *form).selectExpr("show.*", *_named(_FILTERS))
-    matches = asked.where(
+    asked = catalog.select(F.struct("*").alias("show"), *form)
+    matches = asked.select("show.*", *[F.expr(sql).alias(name) for name, sql in NORMAL_FORM.items()]).where(
         f"""contains(genres, wanted_genre) AND (wanted_decade = '' OR string(decade) = wanted_decade)
-            AND {_HAS_LENGTH} AND {_RATING} >= lowest_rating AND vote_count >= fewest_votes"""
+            AND {HAS_WANTED_LENGTH}
+            AND coalesce(vote_average, {LOWEST}) >= lowest_rating AND vote_count >= fewest_votes"""
     )
     return top_titles(matches, [], best_first(), n).select("rank", *catalog.columns)
 
 
 def best_show_per_title(catalog: DataFrame) -> DataFrame:
     """Rank all titles, each represented by the best of its ``show_count`` shows with enough votes."""
-    best = f"max_by(struct(show_id, vote_average, vote_count, vote_quality), {_STANDING}) AS best"
+    best = "max_by(struct(show_id, vote_average, vote_count, vote_quality), struct(vote_quality, ~show_id)) AS best"
     rated = catalog.where(f"vote_count >= {MIN_VOTES}")
     titles = rated.groupBy("name").agg(F.expr(best), F.count("*").alias("show_count"))
     ranked = number_all(titles.select("name", "best.*", "show_count"), best_first(), "rank")
     return ranked.select("name", "rank", "show_id", "vote_average", "vote_count", "vote_quality", "show_count")
-
-
-def contenders(catalog: DataFrame, n: int = ANSWER_SIZE) -> DataFrame:
-    """The catalog shows that some search could return; every search gets the same answer from them.
-
-    Among shows with the same genres, decade and seasons, only ratings and votes decide. Few of them
-    escape being beaten on both by ``n`` other titles, so this table hardly grows with the catalog.
-    """
-    kind = ["genres", "decade", "number_of_seasons"]
-    return _unbeaten(catalog.select(*kind, *ANSWER_COLUMNS), kind, n)
-
-
-def answer_requests(requests: DataFrame, shows: DataFrame, n: int = ANSWER_SIZE) -> DataFrame:
-    """Answer all requests of the tabs 'search' and 'genre' from the stored or materialized ``contenders``.
-
-    Equal searches are answered once. A request without matches gets one row of rank 0.
-    """
-    # Searches and pages are few bytes but much work, so adaptive execution must not merge their partitions.
-    tasks = spread_width(requests.sparkSession)
-    asked = materialize(_searches(requests))
-    searches = materialize(asked.drop("request_id").distinct().repartition(tasks, *_FILTERS))
-    scopes = searches.select(*_SCOPE).distinct()
-    pages = materialize(_shortlists(shows, scopes, n).repartition(tasks, *_SCOPE, "page_number"))
-    passing = f"""filter(page, show ->
-        coalesce(show.vote_average, {_LOWEST}) >= lowest_rating AND show.vote_count >= fewest_votes) AS passing"""
-    answers = (
-        searches.join(pages, _SCOPE)
-        .selectExpr(*_FILTERS, "page_number", passing)
-        .withColumn("found", first_titles("passing", n))
-        .groupBy(*_FILTERS)
-        .agg(F.expr("flatten(sort_array(collect_list(struct(page_number, found))).found) AS found"))
-        .withColumn("found", first_titles("found", n))
-    )
-    answered = lookup_join(asked, answers, list(_FILTERS), "request_id")
-    return ranked_rows(answered, "found", "request_id", keep_empty=True)
-
-
-def _searches(requests: DataFrame) -> DataFrame:
-    """Each request once, in normal form. The genre tab takes its text literally and has no other filter."""
-    by_genre = {
-        "wanted_genre": "coalesce(genre, '')",
-        "wanted_decade": "''",
-        "fewest_seasons": _LOWEST,
-        "most_seasons": _HIGHEST,
-        "lowest_rating": f"if(genre != '', {_LOWEST}, {_HIGHEST})",
-        "fewest_votes": MIN_VOTES,
-    }
-    either = {name: f"if(tab = 'genre', {by_genre[name]}, {by_form})" for name, by_form in _FILTERS.items()}
-    return requests.where("tab IN ('search', 'genre')").selectExpr("request_id", *_named(either)).distinct()
-
-
-def _shortlists(shows: DataFrame, scopes: DataFrame, n: int) -> DataFrame:
-    """For each mix of genre, decade and length asked for, its contenders in sorted pages of bounded size."""
-    genre_matches = materialize(substring_join(shows, "genres", scopes, "wanted_genre"))
-    in_scope = (
-        shows.repartition(spread_width(shows.sparkSession), "show_id")
-        .join(genre_matches, "genres")
-        .selectExpr("*", "explode(array('', string(decade))) AS wanted_decade")
-        .join(scopes, ["wanted_genre", "wanted_decade"])
-        .where(_HAS_LENGTH)
-        .select(*_SCOPE, *ANSWER_COLUMNS)
-    )
-    place = f"row_number() OVER (PARTITION BY {', '.join(_SCOPE)} ORDER BY {_STANDING} DESC) AS place"
-    return (
-        _unbeaten(in_scope, _SCOPE, n)
-        .selectExpr(*_SCOPE, place, f"struct({', '.join(ANSWER_COLUMNS)}) AS show")
-        .groupBy(*_SCOPE, F.expr(f"place DIV {_PAGE_ROWS} AS page_number"))
-        .agg(F.expr("sort_array(collect_list(struct(place, show))).show AS page"))
-    )
-
-
-def _unbeaten(shows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    """A show with no lower rating and no fewer votes passes every minimum that another passes, and outranks it.
-
-    More votes make a negative rating worse, so such a show beats no other.
-    """
-    order = "vote_average DESC, vote_quality DESC, show_id"
-    return skyband(shows, keys, order, "struct(vote_count, ~show_id)", n, may_beat="(vote_average < 0) IS NOT TRUE")
-
-
-def _named(expressions: dict[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]

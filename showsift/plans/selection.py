@@ -79,7 +79,7 @@ def run_log(spark: SparkSession, runs: Sequence[Run], best: Run) -> DataFrame:
             f"{run.finished_at:%Y-%m-%d %H:%M}",
             run.k,
             run.seed,
-            round(run.score.overall.cost, 2),
+            round(run.score.cost_to(run.model.centres), 2),
             run.silhouette,
             run.score.overall.size,
             run.model.centres.shape[1],

@@ -25,9 +25,6 @@ from showsift.sources.scratch import materialize
 # Standardized vectors repeat a lot; rounding makes their equal similarities tie on every machine.
 SCALED_DECIMALS = 9
 
-# The slack of an approximate search: a neighbour may be this much farther than the true one.
-APPROXIMATE_SLACK = 0.25
-
 
 def most_voted(features: Features) -> Row | None:
     """The ``show_id`` and ``name`` of the show with the most votes."""
@@ -64,14 +61,14 @@ def title_seeds(features: Features, requests: DataFrame | None = None) -> DataFr
 
 
 def neighbour_lists(
-    features: Features, seeds: DataFrame, n: int = ANSWER_SIZE, *, within_cluster: bool = True, slack: float = 0.0
+    features: Features, seeds: DataFrame, n: int = ANSWER_SIZE, *, within_cluster: bool = True
 ) -> DataFrame:
     """One row per seed: ``title``, ``seed_show_id`` and the list of its ``neighbours``.
 
     Candidates come from the seed's cluster, whose ``cluster_id`` is then kept, or else from the whole catalog.
     """
     group = f"{'cluster_id' if within_cluster else 0} AS `group`"
-    join = NeighbourJoin(features.space(SIMILARITY_NUMBERS), Ranking(n + 1, slack=slack))
+    join = NeighbourJoin(features.space(SIMILARITY_NUMBERS), Ranking(n + 1))
     queries = seeds.selectExpr("*", "name AS title", "show_id AS seed_show_id", group)
     identity = ["seed_show_id", "title", *(["cluster_id"] if within_cluster else [])]
     return _without_own_title(join.run(queries, identity, _candidates(features.rows).selectExpr("*", group)), n)

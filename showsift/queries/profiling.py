@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showsift.operators import statistics
-from showsift.operators.keyset import KeySet
+from showsift.operators.small_sides import KeySet
 from showsift.plans import airings, cleaning, profiling, summaries
 from showsift.sources.inputs import Sources
 from showsift.sources.scratch import materialize

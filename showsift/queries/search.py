@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from showsift.jobs import build, recommend
-from showsift.plans import catalog, features, search, search_grid, summaries
+from showsift.plans import bulk_search, catalog, features, search, search_grid, summaries
 from showsift.queries.common import catalog_of, cleaned_warehouse
 from showsift.sources.inputs import Sources
 from showsift.sources.scratch import materialize
@@ -46,8 +46,8 @@ def multi_filter_search(
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every genre and multi-filter request of the app's log."""
     sources = Sources(spark, data_dir)
-    contenders = materialize(search.contenders(catalog_of(sources, genres=True)))
-    return search.answer_requests(sources["app_requests"], contenders)
+    contenders = materialize(bulk_search.contenders(catalog_of(sources, genres=True)))
+    return bulk_search.answer_requests(sources["app_requests"], contenders)
 
 
 def search_grid_top(spark: SparkSession, data_dir: str) -> DataFrame:

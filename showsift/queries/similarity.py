@@ -65,10 +65,14 @@ def similar_shows_unclustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_shows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the nearest titles of every title, skipping regions that could improve them only slightly."""
+    """The nearest titles of every title across all clusters, for catalogs too large to compare all pairs.
+
+    Approximate neighbours would do, but the exact join already skips nearly all pairs. Loosening its
+    bounds saves little, and loses ever more true neighbours as the catalog gets denser.
+    """
     shows = features_of(Sources(spark, data_dir))
     seeds = similarity.title_seeds(shows)
-    lists = similarity.neighbour_lists(shows, seeds, within_cluster=False, slack=similarity.APPROXIMATE_SLACK)
+    lists = similarity.neighbour_lists(shows, seeds, within_cluster=False)
     rows = similarity.ranked(lists, "title", "seed_show_id")
     return rows.select("title", "rank", "seed_show_id", "show_id", "name", "similarity")
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showsift.jobs.build import CLUSTERED, stored_model
 from showsift.operators import kmeans
-from showsift.operators.keyset import KeySet
+from showsift.operators.small_sides import KeySet
 from showsift.plans import cleaning, features, feed, summaries
 from showsift.plans.clustering import ClusterModel
 from showsift.plans.features import Features

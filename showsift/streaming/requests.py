@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showsift.concurrency import run_together
 from showsift.jobs.build import CATALOG, stored_clusters
-from showsift.operators.keyset import KeySet
 from showsift.operators.reshape import union_all
-from showsift.plans import search, similarity
+from showsift.operators.small_sides import KeySet
+from showsift.plans import bulk_search, similarity
 from showsift.sources.inputs import Sources
 from showsift.sources.scratch import materialize
 from showsift.sources.warehouse import Warehouse
@@ -27,17 +27,15 @@ def serve_requests(sources: Sources, warehouse: Warehouse, pace: Pace = Pace())
     The heavy work is done before the first batch: every title's recommendations, and the few shows
     that can answer a search. A batch then shuffles nothing that grows with the catalog.
     """
-    recommendations, contenders = run_together(
-        warehouse.spark,
-        [partial(_all_recommendations, warehouse), lambda: materialize(search.contenders(warehouse[CATALOG].read()))],
-    )
+    preparations = [partial(prepare, warehouse) for prepare in (_all_recommendations, _all_contenders)]
+    recommendations, contenders = run_together(warehouse.spark, preparations)
 
     def answer_titles(requests: DataFrame) -> DataFrame:
         asked = KeySet.of(requests.select(F.xxhash64("title").alias("title_hash")))
         return similarity.answer_requests(requests, asked.select(recommendations))
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
-        kinds = [partial(answer_titles, requests), partial(search.answer_requests, requests, contenders)]
+        kinds = [partial(answer_titles, requests), partial(bulk_search.answer_requests, requests, contenders)]
         by_kind = run_together(warehouse.spark, kinds)
         found = union_all(rows.select("request_id", "rank", "show_id", "name") for rows in by_kind)
         answers = requests.join(found, "request_id", "left").fillna(0, "rank")
@@ -47,6 +45,10 @@ def serve_requests(sources: Sources, warehouse: Warehouse, pace: Pace = Pace())
     return start(requests, handle_batch, warehouse, "app_requests", pace)
 
 
+def _all_contenders(warehouse: Warehouse) -> DataFrame:
+    return materialize(bulk_search.contenders(warehouse[CATALOG].read()))
+
+
 def _all_recommendations(warehouse: Warehouse) -> DataFrame:
     clustered = stored_clusters(warehouse)
     lists = similarity.neighbour_lists(clustered, similarity.title_seeds(clustered))

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showsift.functions.genres import genre_pieces, genres_within
 from showsift.jobs.refresh import upsert_votes
-from showsift.operators.keyset import KeySet
 from showsift.operators.ranking import top_rows, top_titles
+from showsift.operators.small_sides import KeySet
 from showsift.plans import catalog, feed, search, summaries
 from showsift.sources.inputs import Sources
 from showsift.sources.scratch import materialize

@@ -3,6 +3,7 @@
 import csv
 import re
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -98,7 +99,7 @@ def test_the_best_model_reports_its_own_silhouette(spark, awkward_dir, vectors):
 
 def test_best_run_rules():
     def run(k: int, silhouette: float | None, smallest: int) -> selection.Run:
-        score = GroupingScore({0: GroupScore(smallest, 0.0, None)}, GroupScore(100, 0.0, silhouette))
+        score = GroupingScore({0: GroupScore(smallest, 0.0, None)}, GroupScore(100, 0.0, silhouette), None)
         return selection.Run(k, 0, None, score, datetime(2025, 1, 1))
 
     runs = [run(2, None, 100), run(9, -0.30001, 5), run(8, -0.30004, 5), run(3, 0.9, 1)]
@@ -151,6 +152,13 @@ def test_a_single_distinct_vector_has_no_silhouette(spark):
     assert run.score.overall == GroupScore(3, 0.0, None)
 
 
+def test_cost_to_centres_that_are_not_the_means(spark):
+    training = TrainingSet.of(tiny_features(spark, (1990, "10"), (2000, "10"), (2010, "10")))
+    off_centre = replace(training.fit_repeatable(1), centres=np.array([[1.0, 0, 0, 0, 0]]))
+    (score,) = training.score([off_centre])
+    assert (score.overall.cost, score.cost_to(off_centre.centres)) == (2, 5)
+
+
 def test_a_model_survives_storage_and_refuses_another_vocabulary(spark, warehouse):
     shows = tiny_features(spark, (1990, "10"), (2000, "01"), (2010, "11"))
     model = TrainingSet.of(shows).fit_repeatable(2)

@@ -88,15 +88,6 @@ def test_near_copies_of_one_title_do_not_meet_each_other(spark, measured_loads):
     assert pairs_with_copies < (len(shows) / 3) ** 2 / 3
 
 
-def test_slack_bounds_the_error(spark):
-    shows, slack = near_copies(), 0.25
-    found, exact = search(spark, shows, shows, Ranking(4, slack=slack), MANY_CELLS), all_pairs(shows, shows, Ranking(4))
-    pairs = [pair for key in exact for pair in zip(found[key], exact[key], strict=True)]
-    gaps = np.array([[1 - got[2], 1 - best[2]] for got, best in pairs])
-    assert (gaps[:, 0] <= gaps[:, 1] * (1 + slack) ** 2 + 1e-12).all()
-    assert np.mean(gaps[:, 0] == gaps[:, 1]) > 0.95
-
-
 def test_either_side_may_be_empty(spark):
     shows = scattered_shows(5)
     assert search(spark, shows, [], Ranking(2), ONE_CELL) == {show[0]: [] for show in shows}

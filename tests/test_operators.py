@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from showsift.operators import keyset, statistics
+from showsift.operators import small_sides, statistics
 from showsift.operators.ranking import number_all, top_titles
 from showsift.operators.skew import flag_first_rows, hot_keys, lookup_join, spread_left_join
 from showsift.operators.skyband import skyband
@@ -84,10 +84,10 @@ def test_substring_join_matches_literally(spark):
     assert_same_rows(substring_join(sides[0], "t", sides[1], "n"), [(t, n) for t in texts for n in needles if n in t])
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(160, True), (159, False)])
 def test_key_set_is_broadcast_only_up_to_its_limit(spark, monkeypatch, limit, is_broadcast):
-    monkeypatch.setattr(keyset, "MAX_BROADCAST_KEYS", limit)
-    keys = keyset.KeySet.of(spark.range(30).selectExpr("id % 10 AS id"))
+    monkeypatch.setattr(small_sides, "MAX_BROADCAST_BYTES", limit)
+    keys = small_sides.KeySet.of(spark.range(30).selectExpr("id % 10 AS id"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert ("BroadcastHashJoin" in final_plan(keys.select(spark.range(5, 15)))) == is_broadcast
     assert_same_rows(keys.select(spark.range(5, 15)), spark.range(5, 10))

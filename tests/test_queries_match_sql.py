@@ -1,5 +1,6 @@
 """Every query with a fixed result returns what its plain SQL says."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -83,9 +84,22 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """Runs the selected comparisons a few at a time, since one query on so few rows leaves most cores idle."""
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, awkward_dir), EXPECTED[query], awkward_dir)
+
+    selected = [test.callspec.params["query"] for test in request.session.items if test.obj is test_on_awkward_rows]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXPECTED)
-def test_on_awkward_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), EXPECTED[query], awkward_dir)
+def test_on_awkward_rows(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.parametrize(

@@ -1,15 +1,11 @@
-"""Recommendations from seeded clusters and by approximate search, against a comparison of all pairs."""
+"""Recommendations from seeded clusters and across them, against a comparison of all pairs."""
 
 import pytest
 
-from showsift.plans import search
 from showsift.plans.features import SIMILARITY_NUMBERS
 from showsift.queries import search_sql, similarity
-from showsift.queries.common import catalog_of, features_of
+from showsift.queries.common import features_of
 from showsift.sources.inputs import Sources
-from showsift.sources.records import table_of
-from showsift.sources.schemas import SCHEMAS
-from showsift.sources.scratch import materialize
 from tests import brute_force
 from tests.awkward_catalog import HOT_TITLE
 from tests.support import assert_same_rows, run_sql
@@ -68,54 +64,7 @@ def test_a_title_page_has_its_own_card_and_those_of_its_recommendations(spark, a
     assert all(card[1:] == cards[card.show_id] for card in similar if card.show_id in cards)
 
 
-def test_approximate_neighbours_are_nearly_all_right(spark, awkward_dir, shows):
-    rows, exact = similarity.approx_similar_shows(spark, awkward_dir).collect(), all_pairs(shows, {})
-    assert len(rows) == len({(row.title, row.name) for row in rows}) == 5 * len({show.name for show in shows})
-    assert sum(row.similarity >= exact[row.seed_show_id][-1][2] - 1e-12 for row in rows) >= 0.9 * len(rows)
-
-
-def test_the_few_contenders_answer_like_the_whole_catalog(spark):
-    entries = materialize(
-        spark.range(30_000)
-        .selectExpr(
-            "id AS show_id",
-            "if(id % 3 = 0, 'Placeholder', concat('Title ', id % 9000)) AS name",
-            "if(id % 50 = 0, NULL, pmod(hash(id, 1), 111) / 10 - 1) AS vote_average",
-            "int(1 + pmod(hash(id, 2), 30) * pmod(hash(id, 3), 30)) AS vote_count",
-            "element_at(array('Saga', 'Farce, Saga', 'Farce'), int(1 + pmod(hash(id, 4), 3))) AS genres",
-            "int(2000 + id % 2 * 10) AS decade",
-            "int(1 + id % 4 DIV 2) AS number_of_seasons",
-        )
-        .selectExpr("*", "vote_average * (vote_count / (vote_count + 100D)) AS vote_quality")
-    )
-    searches = [
-        search.Filters(),
-        search.Filters("Saga", "2010", 9.95, 0),
-        search.Filters("Farce", None, 0.0, 842, 2, 2),
-        search.Filters("Tous", "Toutes", 7.3, 791, 1, 3),
-    ]
-    contenders = materialize(search.contenders(entries))
-    assert contenders.count() < 1000
-    requests = [(i, None, "search", None, *vars(filters).values()) for i, filters in enumerate(searches)]
-    expected = [
-        (i, *row)
-        for i, filters in enumerate(searches)
-        for row in search.search(entries, filters).select("rank", *search.ANSWER_COLUMNS).collect()
-    ]
-    assert len(expected) == 20
-    assert_same_rows(search.answer_requests(table_of(spark, requests, SCHEMAS["app_requests"]), contenders), expected)
-
-
-def test_a_missing_rating_survives_only_while_that_filter_is_off(spark, awkward_dir):
-    entries = materialize(catalog_of(Sources(spark, awkward_dir), genres=True))
-    everything = sorted(search.search(entries, search.Filters(note_min=0), n=500).collect())
-    rated = search.search(entries, search.Filters(note_min=-1), n=500).collect()
-    assert everything[-1].vote_average is None
-    assert len(rated) == sum(row.vote_average is not None for row in everything)
-
-
-def test_one_genre_can_be_asked_for_by_part_or_whole_name(spark, awkward_dir):
-    entries = materialize(catalog_of(Sources(spark, awkward_dir), genres=True))
-    assert search.top_by_genre(entries, ["Cycle"], n=2).count() == 2
-    assert search.top_by_genre(entries, ["Cycle"], exact=True).isEmpty()
-    assert {row.genre for row in search.top_by_genre(entries, ["Law, Order"], exact=True).collect()} == {"Law, Order"}
+def test_every_title_gets_the_nearest_titles_of_the_whole_catalog(spark, awkward_dir, shows):
+    seeds, exact = {show.name: show.show_id for show in reversed(shows)}, all_pairs(shows, {})
+    expected = [(title, rank, seed, *row) for title, seed in seeds.items() for rank, row in enumerate(exact[seed], 1)]
+    assert_same_rows(similarity.approx_similar_shows(spark, awkward_dir), expected)

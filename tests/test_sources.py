@@ -67,6 +67,13 @@ def test_any_text_survives(spark, tmp_path, line_end):
     assert_same_rows(Sources(spark, str(tmp_path))["shows"], without_empty_text(rows))
 
 
+@pytest.mark.parametrize(("table", "row"), [("genres", (1, 2)), ("genre_types", (1, "Épopée"))])
+def test_a_spreadsheet_export_with_a_byte_order_mark(spark, tmp_path, table, row):
+    lines = [",".join(SOURCE_SCHEMAS[table].names), ",".join(map(str, row)), "", ""]
+    (tmp_path / f"{table}.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    assert_same_rows(Sources(spark, str(tmp_path))[table], [row])
+
+
 def test_an_unreadable_field_costs_only_itself(spark, tmp_path):
     rows = [(" 7 ", 1, 2.5), ("7.5", 2, 2.5), ("x", 3, 2.5), (8, "many", 2.5)]
     export(tmp_path / "show_votes.csv", SOURCE_SCHEMAS["show_votes"].names, rows)
