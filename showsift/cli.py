@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from showsift.errors import ShowsiftError
-from showsift.jobs import build, experiments, recommend, refresh
+from showsift.jobs import build, experiments, merge, recommend, refresh
 from showsift.plans import catalog, search, selection, summaries
 from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED
 from showsift.plans.search_grid import LENGTH_PRESETS
@@ -112,7 +112,7 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Build shows_clean, quarantine the rejected rows, and report on the data."""
     sources, warehouse = _locations(spark, options)
     build.clean(sources, warehouse)
-    rejected = refresh.quarantine_shows(sources, warehouse).groupBy("reason").count().orderBy("reason")
+    rejected = build.quarantine_shows(sources, warehouse).groupBy("reason").count().orderBy("reason")
     return build.profile(sources, warehouse) | {"rejected_rows": rejected}
 
 
@@ -194,7 +194,7 @@ def _precompute(spark: SparkSession, options: argparse.Namespace) -> Tables:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Apply the logs of show records and vote readings to shows_clean and search_catalog."""
     sources, warehouse = _locations(spark, options)
-    current = refresh.current_sources(sources, warehouse)
+    current = merge.apply_logs(sources, warehouse)
     changes = refresh.refresh_catalog(warehouse, refresh.refresh_clean(current, warehouse))
     return {refresh.CATALOG_CHANGES: changes.groupBy("change").count().orderBy("change")}
 
@@ -202,7 +202,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> Tables:
 def _retrain(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Refit the stored clusters on the current shows, keeping their numbers."""
     sources, warehouse = _locations(spark, options)
-    moves = refresh.retrain(refresh.current_sources(sources, warehouse), warehouse)
+    moves = refresh.retrain(merge.apply_logs(sources, warehouse), warehouse)
     return {refresh.CLUSTER_MOVES: moves.groupBy("moved").count().orderBy("moved")}
 
 

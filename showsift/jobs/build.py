@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showsift.concurrency import run_together
+from showsift.jobs import merge
 from showsift.operators.statistics import null_counts
 from showsift.plans import catalog, cleaning, cluster_reports, features, profiling, summaries
 from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED, ClusterModel, TrainingSet
@@ -24,6 +25,7 @@ FEATURES = "show_features"
 CLUSTERED = "shows_clustered"
 MODEL = "cluster_model"
 CATALOG = "search_catalog"
+REJECTED_SHOWS = "quarantine/shows"
 
 Reports = dict[str, DataFrame]
 
@@ -41,11 +43,17 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
 
 
 def clean(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Check and clean the nine sources, and store ``shows_clean``."""
+    """Check and clean the nine sources, and store ``shows_clean``. Logs merged earlier are forgotten."""
     _, rows = run_together(sources.spark, [sources.check, partial(cleaning.clean_rows, sources)])
+    merge.start_over(sources, warehouse)
     return warehouse.store(CLEAN, rows)
 
 
+def quarantine_shows(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Store the raw show rows that cleaning throws away, each with its reason."""
+    return warehouse.store(REJECTED_SHOWS, cleaning.rejected_rows(sources["shows"], sources["air_dates"]))
+
+
 def profile(sources: Sources, warehouse: Warehouse) -> Reports:
     """Store the reports on the raw shows and on ``shows_clean``."""
     stored = warehouse[CLEAN].read()
@@ -77,7 +85,7 @@ def cluster(warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT
     summarized = features.inputs(summaries.from_clean(warehouse[CLEAN].read()))
     shows = features.build(summarized)
     training = TrainingSet.of(shows)
-    model = training.fit_repeatable(k) if seed is None else training.fit_seeded([(k, seed)])[0]
+    model = training.fit(k, seed)
 
     def report() -> Reports:
         reports = {

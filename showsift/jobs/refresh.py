@@ -1,88 +1,30 @@
-"""Bringing stored tables up to date with the logs of show records and vote readings.
+"""Bringing the built tables up to date once the logs have been merged.
 
-Every job here can be stopped at any point and started again, and only writes the shows that changed.
+Every job here can be stopped at any point and started again.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from showsift.concurrency import run_together
 from showsift.jobs import build
+from showsift.jobs.merge import Current
 from showsift.operators.small_sides import KeySet
-from showsift.plans import catalog, cleaning, clustering, features, feed, summaries
-from showsift.sources.inputs import Sources
+from showsift.plans import catalog, cleaning, clustering, features, summaries
 from showsift.sources.schemas import FACT_SCHEMAS
 from showsift.sources.scratch import materialize
 from showsift.sources.warehouse import Warehouse
 
-SHOWS = "current_shows"
-VOTES = "current_votes"
-ACCEPTED_RECORDS = "show_records"
-REFUSED_RECORDS = "quarantine/show_records"
-REJECTED_SHOWS = "quarantine/shows"
 CATALOG_CHANGES = "search_catalog_changes"
 CLUSTER_MOVES = "cluster_moves"
 
 
-def quarantine_shows(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Store the raw show rows that cleaning throws away, each with its reason."""
-    return warehouse.store(REJECTED_SHOWS, cleaning.rejected_rows(sources["shows"], sources["air_dates"]))
-
-
-def ingest_records(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Parse the show records, store the usable ones, quarantine the rest, and return both."""
-    records = _parsed_records(sources)
-    tables = {ACCEPTED_RECORDS: feed.accepted(records), REFUSED_RECORDS: feed.refused(records)}
-    accepted, refused = warehouse.store_all(tables)
-    return accepted.unionByName(refused.drop("csv_record"))
-
-
-def upsert_shows(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Merge the show records into ``current_shows``, which starts as the deduplicated source."""
-    table = warehouse[SHOWS]
-
-    def load_once() -> None:
-        if not table.exists():
-            table.write(feed.initial_shows(sources["shows"]))
-
-    def sort_out() -> DataFrame:
-        records = _parsed_records(sources)
-        warehouse[REFUSED_RECORDS].replace(feed.refused(records))
-        return records
-
-    _, records = run_together(sources.spark, [load_once, sort_out])
-    table.replace(feed.show_changes(table.read(), records))
-    return table.read()
-
-
-def upsert_votes(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Merge the vote readings into ``current_votes``, which starts as the source's rows."""
-    table = warehouse[VOTES]
-    if not table.exists():
-        table.write(feed.initial_votes(sources["show_votes"]))
-    table.replace(feed.vote_changes(table.read(), sources["vote_updates"]))
-    return table.read()
-
-
-def current_sources(sources: Sources, warehouse: Warehouse) -> Sources:
-    """Apply both logs, and return the sources with the stored shows and votes in place of their own."""
-    merges = [partial(upsert, sources, warehouse) for upsert in (upsert_shows, upsert_votes)]
-    shows, votes = run_together(sources.spark, merges)
-    return sources.replacing(shows=shows, show_votes=votes)
-
-
-def refresh_clean(current: Sources, warehouse: Warehouse) -> KeySet:
-    """Rebuild from the ``current_sources`` the rows of ``shows_clean`` for the shows that the logs changed.
-
-    Returns the ids of those shows.
-    """
+def refresh_clean(current: Current, warehouse: Warehouse) -> KeySet:
+    """Rebuild the rows of ``shows_clean`` for just the shows that the logs name, and return their ids."""
     warehouse[build.CLEAN].require()
-    changed = KeySet.of(_changed_shows(current))
-    narrowed = current.replacing(**{table: changed.select(current[table]) for table in FACT_SCHEMAS})
-    warehouse[build.CLEAN].replace(cleaning.clean_rows(narrowed), changed.keys)
+    changed = KeySet.of(current.named)
+    narrowed = {table: changed.select(current.sources[table]) for table in FACT_SCHEMAS}
+    warehouse[build.CLEAN].replace(cleaning.clean_rows(current.sources.replacing(**narrowed)), changed.keys)
     return changed
 
 
@@ -102,18 +44,18 @@ def refresh_catalog(warehouse: Warehouse, changed: KeySet) -> DataFrame:
     return published.read()
 
 
-def assign_new_shows(current: Sources, warehouse: Warehouse) -> DataFrame:
+def assign_new_shows(current: Current, warehouse: Warehouse) -> DataFrame:
     """Place the eligible shows that ``shows_clustered`` lacks with the stored model, which stays as it is."""
     model = build.stored_model(warehouse)
     known = warehouse[build.CLUSTERED].read()
-    arrivals = summaries.from_sources(current, genres=True).join(known, "show_id", "left_anti")
+    arrivals = summaries.from_sources(current.sources, genres=True).join(known, "show_id", "left_anti")
     return model.place(features.encode(arrivals, model.vocabulary), "show_id")
 
 
-def retrain(current: Sources, warehouse: Warehouse) -> DataFrame:
+def retrain(current: Current, warehouse: Warehouse) -> DataFrame:
     """Refit the stored model from its own centres, replace it and ``shows_clustered``, and store who moved."""
     model = build.stored_model(warehouse)
-    shows = features.encode(summaries.from_sources(current, genres=True), model.vocabulary)
+    shows = features.encode(summaries.from_sources(current.sources, genres=True), model.vocabulary)
     shows = shows.with_rows(materialize(shows.rows))
     refitted = clustering.refit(model, shows)
     earlier = warehouse[build.CLUSTERED].read()
@@ -121,16 +63,3 @@ def retrain(current: Sources, warehouse: Warehouse) -> DataFrame:
     for name, rows in build.cluster_tables(refitted, shows).items():
         warehouse[name].supersede(rows)
     return moves
-
-
-def _parsed_records(sources: Sources) -> DataFrame:
-    return materialize(feed.parse_records(sources["show_feed"].distinct()))
-
-
-def _changed_shows(current: Sources) -> DataFrame:
-    """The shows whose stored row or votes come from the logs at hand, be it by this run or a stopped one."""
-
-    def set_by(table: str, log: str, entry_id: str) -> DataFrame:
-        return current[table].join(current[log].select(entry_id).distinct(), entry_id, "left_semi").select("show_id")
-
-    return set_by("shows", "show_feed", "feed_id").union(set_by("show_votes", "vote_updates", "update_id"))

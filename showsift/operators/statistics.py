@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from showsift.sources.records import table_of
 
-# The sketches' rank error is 1 / QUANTILE_ACCURACY; distinct counts are off by about 0.4%.
+# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY + 1 / (2 * QUANTILE_MARKS) of the rows.
 QUANTILE_ACCURACY = 10_000
+QUANTILE_MARKS = 2_000
+
+# Distinct counts are off by about 0.4%.
 DISTINCT_SKETCH_BITS = 16
 
 
@@ -62,9 +65,8 @@ def describe(rows: DataFrame, columns: Sequence[str], weight: Column) -> DataFra
     Spark's own stable moments are taken per distinct weight and then pooled. The weights sum to the
     number of copies, so there are never more distinct ones than about its square root.
     """
-    values = rows.select(weight.alias("weight"), *[F.col(name).cast("double") for name in columns])
     parts = (
-        values.unpivot("weight", list(columns), "column_name", "value")
+        _values(rows, columns, weight)
         .groupBy("column_name", "weight")
         .agg(
             F.expr("count(value) * weight AS size"),
@@ -83,22 +85,34 @@ def describe(rows: DataFrame, columns: Sequence[str], weight: Column) -> DataFra
         F.expr("min(low) AS min_value"),
         F.expr("max(high) AS max_value"),
     )
-    names = table_of(rows.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(F.broadcast(figures), "column_name", "left").fillna(0, "value_count")
+    return _for_all(columns, figures)
 
 
-def quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """An ``estimate`` of each ``percent`` for each ``column_name``, from mergeable sketches."""
-    shares = ", ".join(str(percent / 100) for percent in percents)
-    sketches = ", ".join(
-        f"struct('{name}', count(`{name}`), approx_percentile(double(`{name}`), array({shares}), {QUANTILE_ACCURACY}))"
-        for name in columns
-    )
-    return (
-        rows.selectExpr(f"inline(array({sketches})) AS (column_name, value_count, estimates)")
-        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
-        .selectExpr("column_name", "percent", "value_count", "estimates[place] AS estimate")
+def quantiles(rows: DataFrame, columns: Sequence[str], weight: Column, percents: Sequence[int]) -> DataFrame:
+    """An ``estimate`` of each ``percent`` for each ``column_name``, a row standing for ``weight`` copies.
+
+    Spark's sketch takes no weights, so there is one per binary digit of the weight. Each is read off as
+    evenly spaced marks that carry an equal part of its copies, and only those few marks are sorted.
+    """
+    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / QUANTILE_MARKS}D' for i in range(QUANTILE_MARKS))})")
+    marks = (
+        _values(rows, columns, weight)
+        .where("value IS NOT NULL")
+        .selectExpr("*", "explode(sequence(0, length(bin(weight)) - 1)) AS digit")
+        .where("getbit(weight, digit) = 1")
+        .groupBy("column_name", "digit")
+        .agg(
+            F.expr("count(*) * shiftleft(1L, digit) AS copies"),
+            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("marks"),
+        )
+        .selectExpr("*", "sum(copies) OVER (PARTITION BY column_name) AS value_count")
+        .selectExpr("column_name", "value_count", "copies / value_count AS share", "explode(marks) AS mark")
+        .selectExpr("*", f"sum(share) OVER (PARTITION BY column_name ORDER BY mark) / {QUANTILE_MARKS} AS reached")
     )
+    estimates = F.array(*[F.expr(f"min(if(reached >= {percent / 100}, mark, NULL))") for percent in percents])
+    figures = marks.groupBy("column_name", "value_count").agg(estimates.alias("estimates"))
+    listed = _for_all(columns, figures).select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
+    return listed.selectExpr("column_name", "percent", "value_count", "estimates[place] AS estimate")
 
 
 def distinct_estimate(column: str) -> Column:
@@ -108,3 +122,14 @@ def distinct_estimate(column: str) -> Column:
     """
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
     return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
+
+
+def _values(rows: DataFrame, columns: Sequence[str], weight: Column) -> DataFrame:
+    numbers = rows.select(weight.alias("weight"), *[F.col(name).cast("double") for name in columns])
+    return numbers.unpivot("weight", list(columns), "column_name", "value")
+
+
+def _for_all(columns: Sequence[str], figures: DataFrame) -> DataFrame:
+    """Complete one row of figures per column with the columns that have no values."""
+    names = table_of(figures.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(F.broadcast(figures), "column_name", "left").fillna(0, "value_count")

@@ -92,6 +92,10 @@ class TrainingSet:
         points = _collapse(features, numbers, labels)
         return cls(features.vocabulary, points, *features.space(numbers).standardized(points))
 
+    def fit(self, k: int = DEFAULT_K, seed: int | None = DEFAULT_SEED) -> ClusterModel:
+        """One model, from a random start or, without a seed, from the fixed one."""
+        return self.fit_repeatable(k) if seed is None else self.fit_seeded([(k, seed)])[0]
+
     def fit_seeded(self, trials: Sequence[tuple[int, int]]) -> list[ClusterModel]:
         """One model for each ``(k, seed)``. With at most k distinct vectors, each is its own centre.
 

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from showsift.functions.attributes import nan_as_null
 from showsift.functions.parsing import csv_fields, typed, unquoted
 from showsift.operators.ranking import first_rows
-from showsift.operators.small_sides import KeySet
 from showsift.plans import cleaning
 from showsift.sources.schemas import SCHEMAS
-from showsift.sources.scratch import materialize
 
 # The columns that say which of a show's changes is the latest. They are null in rows of the first load.
 SHOW_VERSION = ("exported_at", "feed_id")
@@ -60,30 +58,39 @@ def initial_votes(show_votes: DataFrame) -> DataFrame:
     return votes.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS counted_at", "bigint(NULL) AS update_id")
 
 
-def usable_readings(readings: DataFrame) -> DataFrame:
+def latest_records(records: DataFrame) -> DataFrame:
+    """Each show's latest usable record."""
+    return _latest(accepted(records).select(*cleaning.SHOW_COLUMNS, *SHOW_VERSION), SHOW_VERSION)
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """Each show's latest reading that has a count."""
     usable = readings.where("show_id IS NOT NULL AND vote_count IS NOT NULL")
-    return usable.select("show_id", "vote_count", nan_as_null("vote_average").alias("vote_average"), *VOTE_VERSION)
+    columns = ["show_id", "vote_count", nan_as_null("vote_average").alias("vote_average"), *VOTE_VERSION]
+    return _latest(usable.select(*columns), VOTE_VERSION)
 
 
-def show_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The rows that parsed records put into the stored shows.
+def show_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows that the ``latest_records`` put into the stored shows.
 
     ``outcome`` is 'updated' for a show of the first load, and stays 'inserted' for one that came later.
     """
-    changes = accepted(records).select(*cleaning.SHOW_COLUMNS, *SHOW_VERSION)
     held = stored.select("show_id", F.struct(*SHOW_VERSION).alias("held_version"), "outcome")
     outcome = F.expr("if(outcome IN ('kept', 'updated'), 'updated', 'inserted')")
-    return _newer(changes, held, SHOW_VERSION).withColumn("outcome", outcome)
+    return _newer(latest, held, SHOW_VERSION).withColumn("outcome", outcome)
+
+
+def vote_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows that the ``latest_readings`` put into the stored votes. A reading is a total, never an increment."""
+    held = stored.where("update_id IS NOT NULL").select("show_id", F.struct(*VOTE_VERSION).alias("held_version"))
+    return _newer(latest, held, VOTE_VERSION)
 
 
-def vote_changes(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """The rows that readings put into the stored votes. A reading is a total, so it replaces and never adds."""
-    earlier = stored.where("update_id IS NOT NULL").select("show_id", F.struct(*VOTE_VERSION).alias("held_version"))
-    return _newer(usable_readings(readings), earlier, VOTE_VERSION)
+def _latest(changes: DataFrame, version: Sequence[str]) -> DataFrame:
+    return first_rows(changes, ["show_id"], [F.desc(column) for column in version])
 
 
 def _newer(changes: DataFrame, held: DataFrame, version: Sequence[str]) -> DataFrame:
-    """Each show's latest change, if it is later than what is held. So order and repeats don't matter."""
-    latest = materialize(first_rows(changes, ["show_id"], [F.desc(column) for column in version]))
-    compared = latest.join(KeySet(latest.select("show_id")).select(held), "show_id", "left")
-    return compared.where(f"held_version IS NULL OR struct({', '.join(version)}) > held_version").drop("held_version")
+    """The changes that are later than what is held. This is why order and repeats don't matter."""
+    is_newer = f"held_version IS NULL OR struct({', '.join(version)}) > held_version"
+    return changes.join(held, "show_id", "left").where(is_newer).drop("held_version")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from showsift.functions.attributes import nan_as_null
-from showsift.jobs import build, refresh
+from showsift.jobs import build
 from showsift.plans import airings, audits, cleaning, summaries
 from showsift.sources.inputs import Sources
 from showsift.sources.warehouse import Warehouse
@@ -38,7 +38,7 @@ def first_air_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw show rows that cleaning throws away, and list them with the reason."""
-    rejected = refresh.quarantine_shows(Sources(spark, data_dir), Warehouse.temporary(spark))
+    rejected = build.quarantine_shows(Sources(spark, data_dir), Warehouse.temporary(spark))
     return rejected.select("show_id", "name", nan_as_null("popularity").alias("popularity"), "reason")
 
 

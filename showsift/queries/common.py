@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from showsift.concurrency import run_together
 from showsift.jobs import build
 from showsift.plans import catalog, features, summaries
 from showsift.plans.clustering import ClusterModel, TrainingSet
@@ -43,3 +46,16 @@ def cleaned_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def store_repeatable_clusters(sources: Sources, warehouse: Warehouse) -> None:
     """Store the repeatable model and its ``shows_clustered``, straight from the sources."""
     build.store_clusters(warehouse, *repeatable_model(sources))
+
+
+def serving_warehouse(sources: Sources, seed: int | None) -> Warehouse:
+    """A new warehouse with the catalog and the clusters of a seed, built without the detour over ``shows_clean``."""
+    warehouse = Warehouse.temporary(sources.spark)
+    summarized = materialize(summaries.from_sources(sources, genres=True, network=True, kinds=True))
+
+    def cluster() -> None:
+        shows = features.build(summarized)
+        build.store_clusters(warehouse, TrainingSet.of(shows).fit(seed=seed), shows)
+
+    run_together(sources.spark, [cluster, partial(warehouse.store, build.CATALOG, catalog.stored_entries(summarized))])
+    return warehouse

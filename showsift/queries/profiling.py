@@ -1,4 +1,4 @@
-"""Profiles of the raw and the cleaned shows. Most are computed without producing the cleaned rows."""
+"""Profiles of the raw and the cleaned shows. They are computed without producing the cleaned rows."""
 
 from __future__ import annotations
 
@@ -74,8 +74,8 @@ def airings_by_genre_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the cleaned table's numeric columns, for judging the thresholds set on them."""
-    rows = cleaning.clean_rows(Sources(spark, data_dir))
-    return statistics.quantiles(rows, profiling.NUMERIC_COLUMNS, profiling.PERCENTS)
+    rows = cleaning.counted_rows(Sources(spark, data_dir), "show_votes")
+    return statistics.quantiles(rows, profiling.NUMERIC_COLUMNS, F.col("row_count"), profiling.PERCENTS)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showsift.jobs import build, recommend
 from showsift.plans import catalog, features, similarity, summaries
-from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED, TrainingSet
-from showsift.queries.common import clustered_by, features_of, repeatable_model
+from showsift.plans.clustering import DEFAULT_SEED, TrainingSet
+from showsift.queries.common import clustered_by, features_of, repeatable_model, serving_warehouse
 from showsift.sources.inputs import Sources
 from showsift.sources.warehouse import Warehouse
 
@@ -23,19 +23,19 @@ def cosine_scores(spark: SparkSession, data_dir: str, show_id: int | None = None
 def similar_shows(
     spark: SparkSession, data_dir: str, title: str | None = None, n: int = catalog.ANSWER_SIZE
 ) -> DataFrame:
-    """Build all tables, and recommend the titles most like one, by default that of the most voted show."""
+    """Recommend from stored clusters the titles most like one, by default that of the most voted show."""
     return recommend.similar_shows(*_built_for(spark, data_dir, title), n)
 
 
 def title_page(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
-    """Build all tables, and return the display cards of a title and of its recommendations."""
+    """The display cards of a title and of its recommendations."""
     return recommend.title_page(*_built_for(spark, data_dir, title))
 
 
 def similar_shows_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the recommendations of every show, within the production clusters."""
     shows = features_of(Sources(spark, data_dir))
-    (model,) = TrainingSet.of(shows).fit_seeded([(DEFAULT_K, DEFAULT_SEED)])
+    model = TrainingSet.of(shows).fit()
     return recommend.store_recommendations(clustered_by(model, shows), Warehouse.temporary(spark))
 
 
@@ -91,9 +91,8 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _built_for(spark: SparkSession, data_dir: str, title: str | None) -> tuple[Warehouse, str | None]:
-    """A warehouse with all tables, and the title to ask for: the given one or that of the most voted show."""
-    warehouse = Warehouse.temporary(spark)
-    build.rebuild_all(Sources(spark, data_dir), warehouse)
+    """A warehouse to answer from, and the title to ask for: the given one or that of the most voted show."""
+    warehouse = serving_warehouse(Sources(spark, data_dir), DEFAULT_SEED)
     if title is None and (favourite := similarity.most_voted(build.stored_clusters(warehouse))):
         title = favourite.name
     return warehouse, title

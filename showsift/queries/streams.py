@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from showsift.concurrency import run_together
-from showsift.jobs import build
-from showsift.plans import catalog, summaries
-from showsift.queries.common import store_repeatable_clusters
+from showsift.queries.common import serving_warehouse, store_repeatable_clusters
 from showsift.sources.inputs import Sources
 from showsift.sources.warehouse import Warehouse
 from showsift.streaming import clusters, premieres, records, requests, top_lists
@@ -38,10 +33,8 @@ def stream_top_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_app_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog and the clusters, then answer the app's requests as a stream."""
-    sources, warehouse = Sources(spark, data_dir), Warehouse.temporary(spark)
-    entries = catalog.stored_entries(summaries.from_sources(sources, genres=True, network=True, kinds=True))
-    stores = [partial(warehouse.store, build.CATALOG, entries), partial(store_repeatable_clusters, sources, warehouse)]
-    run_together(spark, stores)
+    sources = Sources(spark, data_dir)
+    warehouse = serving_warehouse(sources, seed=None)
     requests.serve_requests(sources, warehouse).awaitTermination()
     return warehouse.log(requests.ANSWERS).read()
 

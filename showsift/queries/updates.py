@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from showsift.concurrency import run_together
-from showsift.jobs import build, refresh
+from showsift.jobs import build, merge, refresh
 from showsift.queries.common import store_repeatable_clusters
 from showsift.sources.inputs import Sources
 from showsift.sources.warehouse import Warehouse
@@ -16,17 +16,17 @@ from showsift.sources.warehouse import Warehouse
 
 def parse_show_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw show records into typed rows with a verdict, and quarantine the unusable ones."""
-    return refresh.ingest_records(Sources(spark, data_dir), Warehouse.temporary(spark)).drop("exported_at")
+    return merge.ingest_records(Sources(spark, data_dir), Warehouse.temporary(spark)).drop("exported_at")
 
 
 def upsert_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored shows after the new and re-exported records are merged in."""
-    return refresh.upsert_shows(Sources(spark, data_dir), Warehouse.temporary(spark)).drop("exported_at")
+    return merge.upsert_shows(Sources(spark, data_dir), Warehouse.temporary(spark)).rows.drop("exported_at")
 
 
 def upsert_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored votes after the latest readings are merged in."""
-    return refresh.upsert_votes(Sources(spark, data_dir), Warehouse.temporary(spark)).drop("counted_at")
+    return merge.upsert_votes(Sources(spark, data_dir), Warehouse.temporary(spark)).rows.drop("counted_at")
 
 
 def refresh_clean_shows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +54,11 @@ def retrain_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outdated(
     spark: SparkSession, data_dir: str, store: Callable[[Sources, Warehouse], object]
-) -> tuple[Sources, Warehouse]:
+) -> tuple[merge.Current, Warehouse]:
     """The sources with both logs applied, and a warehouse with what ``store`` makes of them without the logs."""
     sources, warehouse = Sources(spark, data_dir), Warehouse.temporary(spark)
-    _, current = run_together(spark, [partial(job, sources, warehouse) for job in (store, refresh.current_sources)])
+    steps = [partial(store, sources, warehouse), partial(merge.apply_logs, sources, Warehouse.temporary(spark))]
+    _, current = run_together(spark, steps)
     return current, warehouse
 
 

@@ -32,7 +32,10 @@ def ingest_records(sources: Sources, warehouse: Warehouse, pace: Pace = Pace())
         shows = materialize(records.groupBy(F.expr("date(exported_at) AS export_day"), "verdict", "show_id").count())
         unseen = shows.dropna(subset="show_id").drop("count")
         if batch_id:
-            unseen = unseen.join(warehouse.log(SIGHTINGS).read(before_batch=batch_id), unseen.columns, "left_anti")
+            # Parquet statistics let the scan skip the history before this batch's first day.
+            first_day = shows.agg(F.min("export_day")).first()[0]
+            seen = warehouse.log(SIGHTINGS).read(before_batch=batch_id).where(F.col("export_day") >= first_day)
+            unseen = unseen.join(seen, unseen.columns, "left_anti")
         unseen = warehouse.log(SIGHTINGS).append(unseen, batch_id)
         new_shows = unseen.selectExpr(*_DAY, "0L AS record_count", "1L AS show_count")
         tallies = shows.selectExpr(*_DAY, "count AS record_count", "0L AS show_count").union(new_shows)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showsift.functions.genres import genre_pieces, genres_within
-from showsift.jobs.refresh import upsert_votes
+from showsift.jobs.merge import upsert_votes
 from showsift.operators.ranking import top_rows, top_titles
 from showsift.operators.small_sides import KeySet
-from showsift.plans import catalog, feed, search, summaries
+from showsift.plans import catalog, search, summaries
 from showsift.sources.inputs import Sources
 from showsift.sources.scratch import materialize
 from showsift.sources.warehouse import Warehouse
@@ -40,10 +40,9 @@ def track_top_lists(
         votes = upsert_votes(sources.replacing(vote_updates=readings), warehouse)
         lists = None
         if leaders.reserve is not None:
-            changed = KeySet.of(feed.usable_readings(readings).select("show_id"))
-            lists = leaders.update(changed, entries(changed.select(shows), changed.select(votes)))
+            lists = leaders.update(votes.named, entries(votes.named.select(shows), votes.named.select(votes.rows)))
         if lists is None:
-            lists = leaders.rebuild(entries(shows, votes))
+            lists = leaders.rebuild(entries(shows, votes.rows))
         warehouse[TOP_LISTS].supersede(lists.select("genre", "rank", *search.ANSWER_COLUMNS))
 
     return start(sources.stream("vote_updates", pace.files_per_batch), handle_batch, warehouse, "top_lists", pace)

@@ -57,6 +57,7 @@ def tiny_features(spark, *shows: tuple) -> Features:
 def test_production_clusters_are_good_and_leave_the_features_unchanged(spark, awkward_dir, features, vectors):
     clustered = clustering.cluster_shows(spark, awkward_dir)
     assert_same_rows(clustered.drop("cluster_id"), features.rows)
+    assert_same_rows(clustered, TrainingSet.of(features).fit().assign(features).rows)
     assert_good_clustering(vectors(MODEL_NUMBERS), labels_of(clustered.collect()))
 
 

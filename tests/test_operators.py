@@ -94,6 +94,16 @@ def test_key_set_is_broadcast_only_up_to_its_limit(spark, monkeypatch, limit, is
     assert_same_rows(keys.exclude(spark.range(5, 15)), spark.range(10, 15))
 
 
+def test_quantiles_treat_a_weight_as_copies(spark):
+    rows = spark.range(100_000).selectExpr("double(hash(id)) AS x", "double(NULL) AS none", "1 + id % 7 * id AS copies")
+    values, copies = np.array(rows.select("x", "copies").collect()).T
+    estimates = statistics.quantiles(rows, ["x", "none"], F.col("copies"), [1, 50, 99])
+    assert_same_rows(estimates.where("column_name = 'none'"), [("none", percent, 0, None) for percent in (1, 50, 99)])
+    for _, percent, count, estimate in estimates.where("column_name = 'x'").collect():
+        assert count == copies.sum() and estimate in values
+        assert copies[values <= estimate].sum() / count == pytest.approx(percent / 100, abs=0.0005)
+
+
 def test_describe_treats_a_weight_as_copies(spark):
     rows = [(1e9 + 0.1, 5.0, None, 1), (1e9 + 0.2, None, None, 3), (1e9 + 0.7, None, None, 3)]
     table = table_of(spark, rows, "many double, one double, none double, copies int")

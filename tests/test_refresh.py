@@ -1,14 +1,16 @@
 """Updates give the same tables in any portions, in any order, repeated, and after a stop."""
 
+from datetime import datetime
+
 import pytest
 
-from showsift.jobs import build, refresh
+from showsift.jobs import build, merge, refresh
 from showsift.plans import catalog, summaries
 from showsift.queries import updates_sql
 from showsift.queries.common import store_repeatable_clusters
 from showsift.sources.inputs import Sources
 from showsift.sources.tables import Table
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, stopping
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, show, stopping, write_tables
 
 
 @pytest.fixture
@@ -26,19 +28,19 @@ def portion(sources: Sources, part: int) -> Sources:
 def test_portions_out_of_order_and_repeated(sources, warehouse, awkward_dir):
     build.clean(sources, warehouse)
     for part in (1, 0, 1):
-        refresh.refresh_clean(refresh.current_sources(portion(sources, part), warehouse), warehouse)
-    assert_matches_sql(warehouse[refresh.SHOWS].read().drop("exported_at"), updates_sql.UPSERTED_SHOWS, awkward_dir)
-    assert_matches_sql(warehouse[refresh.VOTES].read().drop("counted_at"), updates_sql.UPSERTED_VOTES, awkward_dir)
+        refresh.refresh_clean(merge.apply_logs(portion(sources, part), warehouse), warehouse)
+    assert_matches_sql(warehouse[merge.SHOWS].read().drop("exported_at"), updates_sql.UPSERTED_SHOWS, awkward_dir)
+    assert_matches_sql(warehouse[merge.VOTES].read().drop("counted_at"), updates_sql.UPSERTED_VOTES, awkward_dir)
     assert_matches_sql(warehouse[build.CLEAN].read(), updates_sql.REFRESHED_CLEAN_SHOWS, awkward_dir)
     refused = f"""SELECT DISTINCT feed_id, csv_record, verdict FROM ({updates_sql.PARSED_RECORDS})
                   JOIN show_feed USING (feed_id) WHERE verdict <> 'ok'"""
-    quarantine = warehouse[refresh.REFUSED_RECORDS].read()
+    quarantine = warehouse[merge.REFUSED_RECORDS].read()
     assert_matches_sql(quarantine.select("feed_id", "csv_record", "verdict"), refused, awkward_dir)
 
 
 def test_a_refresh_that_keeps_stopping_ends_like_an_undisturbed_one(sources, warehouse, awkward_dir):
     def run():
-        changed = refresh.refresh_clean(refresh.current_sources(sources, warehouse), warehouse)
+        changed = refresh.refresh_clean(merge.apply_logs(sources, warehouse), warehouse)
         return refresh.refresh_catalog(warehouse, changed)
 
     build.clean(sources, warehouse)
@@ -52,9 +54,18 @@ def test_a_refresh_that_keeps_stopping_ends_like_an_undisturbed_one(sources, war
     assert_same_rows(warehouse[build.CATALOG].read(), rebuilt)
 
 
+def test_a_refresh_after_a_new_full_build_starts_from_the_new_sources(spark, tmp_path, warehouse):
+    for name in ("Old Title", "New Title"):
+        reading = (1, datetime(2025, 3, 1), 1, 20, 5.0)
+        given = Sources(spark, write_tables(tmp_path / name, shows=[show(1, name)], vote_updates=[reading]))
+        build.clean(given, warehouse)
+        refresh.refresh_clean(merge.apply_logs(given, warehouse), warehouse)
+        assert_same_rows(warehouse[build.CLEAN].read().select("name", "vote_count"), [(name, 20)])
+
+
 def test_retraining_stores_the_clusters_that_it_reports(sources, warehouse):
     store_repeatable_clusters(sources, warehouse)
-    moves = refresh.retrain(refresh.current_sources(sources, warehouse), warehouse)
+    moves = refresh.retrain(merge.apply_logs(sources, warehouse), warehouse)
     clustered = build.stored_clusters(warehouse)
     assert_same_rows(clustered.rows.select("show_id", "cluster_id"), moves.select("show_id", "cluster_id").dropna())
     assert_same_rows(build.stored_model(warehouse).assign(clustered).rows, clustered.rows)

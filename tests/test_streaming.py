@@ -13,9 +13,18 @@ from showsift.sources.inputs import Sources
 from showsift.sources.tables import BatchLog, Table
 from showsift.sources.warehouse import Warehouse
 from showsift.streaming import clusters, premieres, records, requests, top_lists
-from showsift.streaming.runner import Pace
+from showsift.streaming.runner import Pace, start
 from tests.awkward_catalog import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, deliver, run_sql, show, stopping, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    final_plan,
+    run_sql,
+    show,
+    stopping,
+    write_tables,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -49,6 +58,14 @@ def rough_ride(spark, tmp_path):
     return ride
 
 
+def test_batches_are_handled_with_adaptive_execution_and_state_is_on_disk(spark, awkward_dir, warehouse):
+    plans, stream = [], Sources(spark, awkward_dir).stream("show_feed").dropDuplicates(["feed_id"])
+    query = start(stream, lambda batch, _: plans.append(final_plan(batch.distinct())), warehouse, "probe", Pace())
+    query.awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]
+    assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
+
+
 def test_show_records(rough_ride, warehouse, awkward_dir):
     rough_ride(records.ingest_records, "show_feed", warehouse, (BatchLog, "append", records.COUNTS))
     assert_matches_sql(records.daily_counts(warehouse), streams_sql.DAILY_RECORD_COUNTS, awkward_dir)
