@@ -64,12 +64,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("features", _features, "warehouse")
     add("catalog", _catalog, "warehouse")
     for fitting in (add("cluster", _cluster, "warehouse"), add("rebuild", _rebuild, "sources", "warehouse")):
-        fitting.add_argument("--k", type=int, default=DEFAULT_K)
+        fitting.add_argument("--k", type=_at_least(2), default=DEFAULT_K)
         fitting.add_argument("--seed", type=int, default=DEFAULT_SEED)
         fitting.add_argument("--fixed-start", dest="seed", action="store_const", const=None, help="use no randomness")
 
     sweep = add("sweep", _sweep, "warehouse")
-    sweep.add_argument("--k", type=int, nargs="+", default=selection.SWEEP_KS)
+    sweep.add_argument("--k", type=_at_least(2), nargs="+", default=selection.SWEEP_KS)
     sweep.add_argument("--seed", type=int, nargs="+", default=selection.SWEEP_SEEDS)
     sweep.add_argument("--min-cluster-size", type=int, default=1, help="pass over runs with a smaller cluster")
 
@@ -86,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
     length.add_argument("--seasons", type=int, nargs=2, default=(None, None), metavar=("MIN", "MAX"))
     length.add_argument("--length", choices=LENGTH_PRESETS)
     for answering in (similar, top, find, add("precompute", _precompute, "warehouse")):
-        answering.add_argument("-n", type=int, default=catalog.ANSWER_SIZE, help="titles per answer")
+        answering.add_argument("-n", type=_at_least(1), default=catalog.ANSWER_SIZE, help="titles per answer")
 
     add("facets", _facets, "warehouse")
     add("refresh", _refresh, "sources", "warehouse")
@@ -94,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "sources", "warehouse")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=_at_least(1))
     return parser
 
 
@@ -213,5 +213,14 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return {}
 
 
+def _at_least(lowest: int) -> Callable[[str], int]:
+    def count(text: str) -> int:
+        if int(text) < lowest:
+            raise argparse.ArgumentTypeError(f"must be at least {lowest}")
+        return int(text)
+
+    return count
+
+
 def _locations(spark: SparkSession, options: argparse.Namespace) -> tuple[Sources, Warehouse]:
     return Sources(spark, options.sources), Warehouse(spark, options.warehouse)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showsift.concurrency import run_together
 from showsift.functions.lists import first_titles
 from showsift.operators import cells
 from showsift.operators.cell_search import Ranking, search_tile
@@ -62,16 +64,20 @@ class NeighbourJoin:
 
         Both tables have the columns of the space and a ``group``, a small integer such as a cluster
         number. Candidates also have ``show_id`` and ``name``; a neighbour has those and ``similarity``.
-        Queries are read more than once.
         """
         vector = [*self.space.columns, "group"]
         candidates = top_titles(candidates.select(*vector, "show_id", "name"), vector, ["show_id"], self.ranking.n)
-        queries = queries.withColumn("floor", F.lit(-math.inf))
-        return self._join(queries, identity, materialize(candidates.drop("rank").withColumn("cell", F.lit(0))))
+        queries = queries.select(*self._carried(identity), F.lit(-math.inf).alias("floor"))
+        sides = [partial(materialize, side.withColumn("cell", F.lit(0))) for side in (queries, candidates.drop("rank"))]
+        queries, candidates = run_together(queries.sparkSession, sides)
+        return self._join(queries, identity, candidates)
+
+    def _carried(self, identity: Sequence[str]) -> list[str]:
+        """The columns that stay with a query from pass to pass."""
+        return list(dict.fromkeys([*identity, *self.space.columns, "group"]))
 
     def _join(self, queries: DataFrame, identity: Sequence[str], candidates: DataFrame) -> DataFrame:
-        """Like ``run``, but neighbours below a query's ``floor`` may be left out."""
-        queries = queries.selectExpr(*dict.fromkeys([*identity, *self.space.columns, "group"]), "floor", "0 AS cell")
+        """Join rows that all start in ``cell`` 0. Neighbours below a query's ``floor`` may be left out."""
         loads = cells.measure_loads(queries, candidates)
         cell_size = min(self.tiling.cell_candidates, self.tiling.tile_candidates)
         large = {load.group: load.candidates for load in loads if load.candidates > cell_size}
@@ -103,14 +109,13 @@ class NeighbourJoin:
         """Search all other titles first. Each of ``titles`` is then a group of its own, and has to beat those."""
         plain = replace(self, tiling=replace(self.tiling, max_titles_aside=0))
         numbered = candidates.withColumn("aside", F.array_position(F.lit(titles), F.col("name")))
-        carried = list(dict.fromkeys([*identity, *self.space.columns, "group"]))
-        others = materialize(plain._join(queries, carried, numbered.where("aside = 0")))
+        others = materialize(plain._join(queries, self._carried(identity), numbered.where("aside = 0")))
 
         own_group = F.expr(f"int(`group` * {len(titles)} + aside)")
         floor = F.expr(f"coalesce(try_element_at(neighbours, {self.ranking.n}).similarity, double('-inf'))")
         again = others.withColumn("aside", F.expr(f"explode(sequence(1, {len(titles)}))"))
         best = replace(plain, ranking=replace(self.ranking, n=1))._join(
-            again.withColumns({"group": own_group, "floor": floor}),
+            again.withColumns({"group": own_group, "floor": floor, "cell": F.lit(0)}).select(*queries.columns),
             identity,
             numbered.where("aside > 0").withColumn("group", own_group),
         )
@@ -129,7 +134,7 @@ class NeighbourJoin:
         A cell's visits are cut into slices and its candidates into shards; each pair of them is a tile.
         """
         space, ranking, trees = self.space, self.ranking, forest or {}
-        carried = StructType([field for field in visits.schema if field.name not in ("cell", "floor")])
+        carried = visits.select(*self._carried(identity)).schema
 
         def search(tile: tuple[pa.Scalar, ...], asked: pa.Table, held: pa.Table) -> pa.Table:
             group, cell, _, shard = (part.as_py() for part in tile)
@@ -140,6 +145,7 @@ class NeighbourJoin:
             return pa.table({name: asked[name] for name in carried.names} | findings | {"settled": settled})
 
         tiles = [(load.group, load.cell, *self._tile_counts(load)) for load in loads]
+        # The grid has one short row per cell, and ``measure_loads`` has checked their number.
         grid = F.broadcast(table_of(visits.sparkSession, tiles, "`group` int, cell int, slices int, shards int"))
         # Searching costs far more per byte than adaptive execution assumes, so the tasks are counted here.
         tasks = max(math.ceil(2 * sum(load.queries + load.candidates for load in loads) / self.tiling.tile_queries), 1)

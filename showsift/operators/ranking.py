@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showsift.sources.records import table_of
 from showsift.sources.scratch import materialize
 
 Columns = Sequence[Column | str]
 
-# ``monotonically_increasing_id`` counts a partition's rows in its lowest 33 bits.
-_ROW_BITS = 33
-
 
 def top_rows(rows: DataFrame, keys: Columns, order: Columns, n: int) -> DataFrame:
     """The first ``n`` rows of each key, or of the whole table without keys, with their ``rank``.
@@ -24,7 +23,7 @@ def top_rows(rows: DataFrame, keys: Columns, order: Columns, n: int) -> DataFram
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
     if not keys:
-        return number_few(rows.orderBy(*order).limit(n), order, "rank")
+        return rows.orderBy(*order).limit(n).withColumn("rank", _place_in_partition().cast("int"))
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(f"rank <= {n:d}")
 
@@ -51,21 +50,23 @@ def ranked_rows(lists: DataFrame, column: str, *keep: str, keep_empty: bool = Fa
 
 def number_few(rows: DataFrame, order: Columns, column: str) -> DataFrame:
     """Number rows from 1 in one task. Only for tables that cannot grow, such as one row per decade."""
-    return rows.withColumn(column, F.row_number().over(Window.orderBy(*order)))
+    return rows.repartition(1).sortWithinPartitions(*order).withColumn(column, _place_in_partition().cast("int"))
 
 
 def number_all(rows: DataFrame, order: Columns, column: str) -> DataFrame:
     """Number any amount of rows from 1, in an order without ties.
 
     Each range of the sorted table is numbered in its own task and shifted by the sizes of the ranges
-    before it. Those sizes are one row per partition, and are all that is broadcast. The ranges are
+    before it. Those sizes are one row per partition, and are all that is collected. The ranges are
     materialized because Spark samples their bounds anew on every evaluation.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    placed = placed.withColumn("_range", F.shiftright("_place", _ROW_BITS))
-    shifts = (
-        placed.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
-        .select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("last_place")).alias("_shift"))
-    )
+    marks = {"_range": F.spark_partition_id(), "_place": _place_in_partition()}
+    placed = materialize(rows.orderBy(*order).withColumns(marks))
+    sizes = dict(sorted(placed.groupBy("_range").count().collect()))
+    shifts = table_of(rows.sparkSession, zip(sizes, accumulate(sizes.values(), initial=0)), "_range int, _shift bigint")
     return placed.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("_place + _shift").alias(column))
+
+
+def _place_in_partition() -> Column:
+    """Counts from 1. ``monotonically_increasing_id`` keeps a partition's row count in its lowest 33 bits."""
+    return F.expr(f"monotonically_increasing_id() % {2**33} + 1")

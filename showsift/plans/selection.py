@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showsift.concurrency import run_together
-from showsift.operators.ranking import number_few
 from showsift.operators.reshape import stack
 from showsift.operators.silhouette import GroupingScore
 from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED, ClusterModel, TrainingSet
@@ -26,10 +25,6 @@ SWEEP_SEEDS = (42, 123, 456)
 
 FEATURE_SETS = {"sweep": SWEEP_NUMBERS, "production": MODEL_NUMBERS, "wide": WIDE_NUMBERS}
 
-# The values of k worth trying for production, and the smallest mean cluster size at which one is tried.
-CANDIDATE_KS = (5, 10, 15, 20, 30, 45, 70, 100)
-MIN_MEAN_CLUSTER_SIZE = 500
-
 _MAX_BROADCAST_MIXES = 1_000_000
 
 
@@ -131,41 +126,3 @@ def seed_stability(features: Features, k: int = DEFAULT_K, seeds: Sequence[int]
     if k ** len(seeds) <= _MAX_BROADCAST_MIXES:
         mixes = F.broadcast(mixes)
     return shows.join(mixes, columns).select("show_id", *columns, "stability")
-
-
-def choose_cluster_count(features: Features, ks: Sequence[int] | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Weigh several values of k against each other, and mark the one that ``is_chosen``.
-
-    Four figures count equally, each scaled from the worst k (0) to the best (1): the ``cost``, the
-    ``silhouette``, the ``balance`` (1 for clusters of equal size) and the ``pair_share``, which is the
-    part of all pairs of show and candidate that lie in one cluster and so compete in recommending.
-    By default larger values of k join the contest as the catalog grows.
-    """
-    training = TrainingSet.of(features)
-    if ks is None:
-        ks = [k for k in CANDIDATE_KS if k <= max(DEFAULT_K, training.show_count // MIN_MEAN_CLUSTER_SIZE)]
-    runs = sweep(training, ks, [seed])
-    records = [(run.k, run.score.overall.cost, run.score.overall.silhouette) for run in runs]
-    fits = table_of(features.rows.sparkSession, records, "k int, cost double, silhouette double")
-    merits = " + ".join(
-        f"coalesce(try_divide({merit} - min({merit}) OVER (), max({merit}) OVER () - min({merit}) OVER ()), 0)"
-        for merit in ("-cost", "silhouette", "balance", "-pair_share")
-    )
-    shapes = _cluster_shapes(features.with_rows(training.points), runs)
-    scored = fits.join(shapes, "k", "left").withColumn("score", F.expr(f"({merits}) / 4"))
-    return number_few(scored, [F.desc("score"), "k"], "place").selectExpr(*scored.columns, "place = 1 AS is_chosen")
-
-
-def _cluster_shapes(points: Features, runs: Sequence[Run]) -> DataFrame:
-    labels = [F.struct(F.lit(run.k), run.model.nearest(points)["cluster_id"]) for run in runs]
-    clusters = (
-        points.rows.select("weight", "candidates", F.inline(F.array(*labels)).alias("k", "cluster"))
-        .groupBy("k", "cluster")
-        .agg(F.expr("sum(weight) AS shows"), F.expr("double(sum(candidates)) AS candidates"))
-    )
-    return clusters.groupBy("k").agg(
-        F.expr("min(shows) AS min_cluster_size"),
-        F.expr("max(shows) AS max_cluster_size"),
-        F.expr("pow(avg(shows), 2) / avg(pow(shows, 2)) AS balance"),
-        F.expr("try_divide(sum(shows * candidates), sum(shows) * sum(candidates)) AS pair_share"),
-    )

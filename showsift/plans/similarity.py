@@ -55,9 +55,9 @@ def similar_to_title(clustered: Features, catalog: DataFrame, title: str | None,
 def title_seeds(features: Features, requests: DataFrame | None = None) -> DataFrame:
     """The feature rows of the seeds of all titles, or of those that ``requests`` ask for."""
     seeds = first_rows(features.rows, ["name"], ["show_id"])
-    if requests is not None:
-        seeds = seeds.join(_title_requests(requests).selectExpr("title AS name").distinct(), "name", "left_semi")
-    return materialize(seeds)
+    if requests is None:
+        return seeds
+    return seeds.join(_title_requests(requests).selectExpr("title AS name").distinct(), "name", "left_semi")
 
 
 def neighbour_lists(
@@ -81,7 +81,7 @@ def scaled_neighbour_lists(features: Features, model: ClusterModel, n: int = ANS
     """
     kind = model.space.columns
     group = model.nearest(features)["cluster_id"]
-    queries = materialize(features.rows.select(*kind).distinct().withColumn("group", group))
+    queries = features.rows.select(*kind).distinct().withColumn("group", group)
     join = NeighbourJoin(model.space, Ranking(n + 1, SCALED_DECIMALS))
     lists = join.run(queries, kind, _candidates(features.rows).withColumn("group", group))
     titles = first_rows(features.rows, ["name"], ["show_id"]).selectExpr("name AS title", *kind)
@@ -116,6 +116,7 @@ def coverage(clustered: Features, lists: DataFrame) -> DataFrame:
 
 def quality(clustered: Features, seeds: DataFrame) -> DataFrame:
     """Per cluster, what searching only that cluster loses, and how often its answers share a genre with the seed."""
+    seeds = materialize(seeds)
 
     def found(column: str, within_cluster: bool) -> DataFrame:
         lists = neighbour_lists(clustered, seeds, within_cluster=within_cluster)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from showsift.jobs import build, experiments
-from showsift.plans import cluster_reports, features, selection, summaries
+from showsift.plans import cluster_count, cluster_reports, features, selection, summaries
 from showsift.plans.clustering import TrainingSet
 from showsift.queries.common import cleaned_warehouse, features_of, repeatable_model
 from showsift.sources.inputs import Sources
@@ -88,4 +88,4 @@ def cluster_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the production k by cost, silhouette, balance and the work of recommending."""
-    return selection.choose_cluster_count(features_of(Sources(spark, data_dir)))
+    return cluster_count.choose(TrainingSet.of(features_of(Sources(spark, data_dir))))

@@ -30,6 +30,12 @@ def test_a_stage_refuses_to_start_before_its_input_is_finished(spark, tmp_path,
     assert "shows_clean is missing or half written" in capsys.readouterr().err
 
 
+def test_a_senseless_count_is_refused(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["top", "anywhere", "-n", "0"])
+    assert "must be at least 1" in capsys.readouterr().err
+
+
 def test_stages_run_alone(run, sample_dir, built):
     assert "genre_distribution:" in run("clean", sample_dir, built)
     assert "eligible" in run("features", built)

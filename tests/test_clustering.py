@@ -12,7 +12,7 @@ import pytest
 
 from showsift.jobs import experiments
 from showsift.operators.silhouette import GroupingScore, GroupScore
-from showsift.plans import selection
+from showsift.plans import cluster_count, selection
 from showsift.plans.clustering import ClusterModel, TrainingSet
 from showsift.plans.features import MODEL_NUMBERS, SWEEP_NUMBERS, Features
 from showsift.queries import clustering
@@ -136,7 +136,7 @@ def test_one_cluster_count_is_chosen(spark, awkward_dir):
 
 def test_planted_groups_decide_the_cluster_count(spark):
     shows = [(decade, flags) for flags in ("00", "01", "10", "11") for decade in [2000] * 20]
-    rows = selection.choose_cluster_count(tiny_features(spark, *shows), ks=[2, 3, 4]).where("is_chosen").collect()
+    rows = cluster_count.choose(TrainingSet.of(tiny_features(spark, *shows)), [2, 3, 4]).where("is_chosen").collect()
     assert [(row.k, row.silhouette, row.balance, row.pair_share) for row in rows] == [(4, 1.0, 1.0, 0.25)]
 
 

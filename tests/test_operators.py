@@ -49,6 +49,15 @@ def test_spread_join_deals_out_exact_copies(spark):
     assert max(per_task.values()) < 4000
 
 
+def test_a_repeated_task_deals_its_rows_the_same_way_in_any_order(spark):
+    def tasks_of(value: str) -> list:
+        hot = spark.range(0, 500, 1, 1).selectExpr("id DIV 500 AS id", f"{value} AS value")
+        return spread_left_join(spark.range(3), hot, "id", [], [0]).select("value", F.spark_partition_id()).collect()
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(tasks_of("id"), tasks_of("499 - id"))
+
+
 def test_lookup_join_equals_a_left_join_and_spreads_a_hot_key(spark):
     rows = spark.range(6000).selectExpr("CASE WHEN id % 3 > 0 THEN 0 WHEN id % 2 = 0 THEN id END AS key", "id")
     lookup = spark.range(3000).selectExpr("id AS key", "-id AS value")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from showsift.queries import cleaning, profiling, search
+from showsift.queries import cleaning, profiling, search, similarity
 from tests.support import settings
 
 JVM_QUERIES = [
@@ -39,6 +39,10 @@ def test_no_python_and_no_product_of_tables(plan, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan(query))
 
 
+def test_the_neighbour_join_stays_an_equi_join_when_all_shows_are_one_group(plan):
+    assert not re.search("Cartesian|NestedLoop", plan(similarity.similar_shows_unclustered))
+
+
 def test_each_source_is_shuffled_once_and_the_joins_add_no_shuffle(plan):
     text = plan(search.show_cards)
     assert re.findall(r"Exchange hashpartitioning\((\w+)#", text) == ["show_id"] * 5
