@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,26 +31,13 @@ from showsift.operators import cells
 from showsift.operators.cell_search import Ranking, search_tile
 from showsift.operators.ranking import top_titles
 from showsift.operators.space import VectorSpace
-from showsift.sources.records import table_of
+from showsift.operators.tiles import Tiling, deal_into_tiles
 from showsift.sources.scratch import materialize
 
-_MAX_TASKS = 100_000
-_TILE = ["group", "cell", "slice", "shard"]
 _FINDINGS = """neighbours array<struct<show_id: bigint, name: string, similarity: double>>,
     floor double, further array<int>, settled boolean"""
 
 
-@dataclass(frozen=True)
-class Tiling:
-    """How the work is cut up. These sizes affect speed and memory, never the result."""
-
-    cell_candidates: int = 50_000
-    tile_candidates: int = 500_000
-    tile_queries: int = 10_000
-    max_sample: int = 500_000
-    max_titles_aside: int = 16
-
-
 @dataclass(frozen=True)
 class NeighbourJoin:
     """Finds for each query the most similar titles among the candidates of its group."""
@@ -129,36 +116,21 @@ class NeighbourJoin:
         loads: Sequence[cells.Load],
         forest: cells.Forest | None = None,
     ) -> DataFrame:
-        """Search the cell of each visit. With a ``forest``, also list the ``further`` cells worth a visit.
-
-        A cell's visits are cut into slices and its candidates into shards; each pair of them is a tile.
-        """
+        """Search the cell of each visit. With a ``forest``, also list the ``further`` cells worth a visit."""
         space, ranking, trees = self.space, self.ranking, forest or {}
         carried = visits.select(*self._carried(identity)).schema
 
         def search(tile: tuple[pa.Scalar, ...], asked: pa.Table, held: pa.Table) -> pa.Table:
-            group, cell, _, shard = (part.as_py() for part in tile)
+            group, cell, shard, *_ = (part.as_py() for part in tile)
             # Every shard of a cell sees the same queries, so only the first sends them on.
             tree = trees.get(group) if shard == 0 else None
             findings = search_tile(asked, held, space, ranking, tree, cell)
             settled = (asked["shards"].to_numpy() == 1) & (np.diff(findings["further"].offsets) == 0)
             return pa.table({name: asked[name] for name in carried.names} | findings | {"settled": settled})
 
-        tiles = [(load.group, load.cell, *self._tile_counts(load)) for load in loads]
-        # The grid has one short row per cell, and ``measure_loads`` has checked their number.
-        grid = F.broadcast(table_of(visits.sparkSession, tiles, "`group` int, cell int, slices int, shards int"))
-        # Searching costs far more per byte than adaptive execution assumes, so the tasks are counted here.
-        tasks = max(math.ceil(2 * sum(load.queries + load.candidates for load in loads) / self.tiling.tile_queries), 1)
-        tasks = min(tasks, 2 * sum(slices * shards for *_, slices, shards in tiles) or 1, _MAX_TASKS)
-        asked = _deal(visits, grid, F.xxhash64(*identity), "slice", "shard").repartition(tasks, *_TILE)
-        held = _deal(candidates, grid, F.xxhash64("show_id"), "shard", "slice").repartition(tasks, *_TILE)
+        asked, held = deal_into_tiles(visits, identity, candidates, loads, self.tiling)
         schema = StructType([*carried, *StructType.fromDDL(_FINDINGS)])
-        return asked.groupBy(*_TILE).cogroup(held.groupBy(*_TILE)).applyInArrow(search, schema)
-
-    def _tile_counts(self, load: cells.Load) -> tuple[int, int]:
-        """A cell's slices and shards. Each slice needs its own copy of a shard, so it is never the smaller one."""
-        shards = max(math.ceil(load.candidates / self.tiling.tile_candidates), 1)
-        return math.ceil(load.queries / max(self.tiling.tile_queries, load.candidates / shards)), shards
+        return asked.cogroup(held).applyInArrow(search, schema)
 
     def _merge(self, findings: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Combine a query's short lists, of which there is one per tile that it visited."""
@@ -166,14 +138,3 @@ class NeighbourJoin:
         ranked = "sort_array(transform(found, other -> struct(-other.similarity AS distance, other))).other AS found"
         best = first_titles("found", self.ranking.n).alias("neighbours")
         return pooled.selectExpr(*identity, ranked).select(*identity, best)
-
-
-def _deal(rows: DataFrame, grid: DataFrame, row_hash: Column, one_of: str, all_of: str) -> DataFrame:
-    """Send each row to one line of its cell's grid of tiles, and to every tile in that line."""
-    dealt = rows.join(grid, ["group", "cell"]).select(
-        "*",
-        F.pmod(row_hash, f"{one_of}s").cast("int").alias(one_of),
-        F.expr(f"explode(sequence(0, {all_of}s - 1)) AS {all_of}"),
-    )
-    # Fresh column ids keep the two sides of the cogroup apart, although both descend from the grid.
-    return dealt.toDF(*dealt.columns)

@@ -39,8 +39,10 @@ def test_no_python_and_no_product_of_tables(plan, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan(query))
 
 
-def test_the_neighbour_join_stays_an_equi_join_when_all_shows_are_one_group(plan):
-    assert not re.search("Cartesian|NestedLoop", plan(similarity.similar_shows_unclustered))
+def test_the_neighbour_join_shuffles_each_side_once_even_when_all_shows_are_one_group(plan):
+    text = plan(similarity.similar_shows_unclustered)
+    assert not re.search("Cartesian|NestedLoop", text)
+    assert len(re.findall(r"\bExchange", text)) == 2
 
 
 def test_each_source_is_shuffled_once_and_the_joins_add_no_shuffle(plan):
