@@ -54,8 +54,10 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 def search_tile(
     asked: pa.Table, held: pa.Table, space: VectorSpace, ranking: Ranking, cells: BoxTree | None, home: int
 ) -> dict[str, pa.Array]:
-    """For each query asked: its ``neighbours`` among the candidates held, the ``floor`` that a better one
-    must reach, and the ``further`` leaves of ``cells``, other than ``home``, that might hold one.
+    """Search the candidates ``held`` for the queries ``asked``.
+
+    Gives for each query its ``neighbours``, the ``floor`` that a better one must reach, and the
+    ``further`` leaves of ``cells``, other than ``home``, that might hold one.
     """
     held = held.sort_by("show_id") if len(asked) else held.slice(0, 0)
     vectors, floors = space.matrix(asked), asked["floor"].to_numpy().copy()
@@ -138,6 +140,7 @@ class _TreeSearch:
                 needed = np.maximum(needed, per_title)[:, new_title.cumsum() - 1]
             hits = np.flatnonzero(scores >= needed - self.ranking.margin)
             pairs = rows[hits // len(leaf)], leaf[hits % len(leaf)]
+            # Masses of near ties are settled at once, so that they never pile up in memory.
             if len(hits) > best.size:
                 yield _top_titles(*self._scored(*pairs), self.titles, self.ranking.n)
             else:
@@ -170,7 +173,7 @@ def _further_cells(cells: BoxTree | None, home: int, points: np.ndarray, squared
 
 
 def _cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    """Cosines added up axis by axis. A matrix product may round equal vectors differently; this cannot."""
+    """Cosines added up axis by axis. A matrix product may score equal vectors differently; this cannot."""
     dots, left_squares, right_squares = np.zeros((3, len(left_rows)))
     for left_axis, right_axis in zip(left.T, right.T):
         a, b = left_axis[left_rows], right_axis[right_rows]

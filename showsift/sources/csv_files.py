@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from showsift.errors import SourceError
+from showsift.sources import filesystem
+from showsift.sources.csv_records import read_records
+
+MAX_BYTES_PER_TASK = 2**30
 
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -24,8 +27,6 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, *, exact_he
 
     Columns are found by name and others are ignored, unless ``exact_header`` demands exactly the
     declared ones in order. Either way, a file whose header differs from the rest fails the read.
-    Only a table with text can hold quoted line breaks. Such files are read one per task, so a
-    large one should come in many parts; files of numbers and dates are split between tasks.
     """
     first_line = _first_line(spark, location)
     header = _column_names(first_line)
@@ -47,20 +48,29 @@ def read_header(spark: SparkSession, location: str) -> list[str]:
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write a folder of CSV files, replacing earlier output. Null is an empty field."""
-    rows.write.csv(location, mode="overwrite", emptyValue="", **_DIALECT)
+    rows.write.csv(location, mode="overwrite", header=True, emptyValue="", **_DIALECT)
 
 
 def _read_fields(spark: SparkSession, location: str, first_line: str, *, multiline: bool) -> DataFrame:
-    names = _column_names(first_line)
-    reader = spark.read.options(enforceSchema=False, multiLine=multiline, **_DIALECT)
-    if not (multiline and first_line.endswith("\r")):
-        return reader.csv(location, _all_text(names))
-    # Told that records end in CRLF, Spark would turn every CRLF inside a text into LF. So records are cut
-    # at LF, and the CR is taken off an unquoted last field. A last text whose only odd character is a
-    # final CR looks the same, and loses it.
-    fields = reader.csv(location, _all_text([*names[:-1], names[-1] + "\r"]), lineSep="\n").toDF(*names)
-    last = F.regexp_replace(fields[-1], r'\A([^",\r\n]*+)\r\z', "$1")
-    return fields.where(~fields[0].eqNullSafe("\r")).withColumn(names[-1], F.nullif(last, F.lit("")))
+    """All columns as text.
+
+    Spark's own reader for quoted line breaks takes one task per file, and turns CRLF inside a text into
+    LF if records end in CRLF. Where either would matter, the records are cut out first.
+    """
+    schema = _all_text(_column_names(first_line))
+    if not (multiline and (first_line.endswith("\r") or _has_huge_file(spark, location))):
+        return spark.read.csv(location, schema, enforceSchema=False, multiLine=multiline, header=True, **_DIALECT)
+    mismatch = F.concat(F.lit("CSV header does not conform to that of the other files: "), "file")
+    wrong_header = F.when(F.col("text") != first_line.removesuffix("\r"), F.raise_error(mismatch))
+    is_data = F.when(F.col("number") > 0, F.col("text") != "").otherwise(wrong_header)
+    fields = F.from_csv("text", schema.toDDL(), _DIALECT)
+    return read_records(spark, location).where(is_data).select(F.inline(F.array(fields)))
+
+
+def _has_huge_file(spark: SparkSession, location: str) -> bool:
+    if filesystem.stored_bytes(spark, location) <= MAX_BYTES_PER_TASK:
+        return False
+    return spark.read.format("binaryFile").load(location).agg(F.max("length")).first()[0] > MAX_BYTES_PER_TASK
 
 
 def _first_line(spark: SparkSession, location: str) -> str:

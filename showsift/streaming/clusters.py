@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showsift.jobs.build import CLUSTERED, stored_model
@@ -22,7 +23,8 @@ from showsift.streaming.runner import Pace, start
 
 ASSIGNMENTS, CENTRES = "streamed_assignments", "streamed_centres"
 
-_CENTRE_COLUMNS = "cluster_id int, record_count bigint, weight double, drift double, centre array<double>"
+_CENTRE_COLUMNS = """cluster_id int, record_count bigint, weight double, drift double,
+    saved_centre array<double>, centre array<double>"""
 
 
 def assign_records(sources: Sources, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -43,14 +45,15 @@ def follow_records(
     A centre starts with the weight of its stored shows, and moves to the weighted mean of itself and
     the records nearest to it. Old weight halves with every ``half_life`` records, by default as many as
     the model was fitted on. Each batch logs all centres, so a replay starts from the batch before it.
+    Started on a model that has been refitted since, the job begins anew from that model.
     """
     model = stored_model(warehouse)
     half_life = half_life or max(model.show_count, 1)
     log = warehouse.log(CENTRES)
 
     def state_before(batch_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if batch_id:
-            rows = sorted(log.read_batch(batch_id - 1).collect())
+        rows = sorted(log.read_batch(batch_id - 1).collect()) if batch_id else []
+        if rows and [row.saved_centre for row in rows] == model.centres.tolist():
             return tuple(np.array([row[column] for row in rows]) for column in ("centre", "weight", "record_count"))
         sizes = dict(warehouse[CLUSTERED].read().groupBy("cluster_id").count().collect())
         weights = np.array([sizes.get(cluster, 0) for cluster in range(len(model.centres))], float)
@@ -63,7 +66,7 @@ def follow_records(
         weights = weights * 0.5 ** (arrived.sum() / half_life)
         centres = kmeans.move_centres(centres, weights + arrived, centres * weights[:, None] + sums)
         drifts = np.linalg.norm(centres - model.centres, axis=1)
-        figures = zip((counts + arrived).astype(int), weights + arrived, drifts, centres)
+        figures = zip((counts + arrived).astype(int), weights + arrived, drifts, model.centres, centres)
         records = [(cluster, *row) for cluster, row in enumerate(figures)]
         log.append(table_of(warehouse.spark, records, _CENTRE_COLUMNS).coalesce(1), batch_id)
 
@@ -75,16 +78,9 @@ def centre_movements(warehouse: Warehouse) -> DataFrame:
 
     ``drift`` is how far the whole centre has moved; a large one says that a full refit is due.
     """
-    model = stored_model(warehouse)
-    saved = [
-        (cluster, axis, feature, value)
-        for cluster, centre in enumerate(model.centres.tolist())
-        for axis, (feature, value) in enumerate(zip(model.feature_names, centre))
-    ]
-    start_values = table_of(warehouse.spark, saved, "cluster_id int, axis int, feature string, saved_value double")
-    return start_values.join(warehouse.log(CENTRES).read_last(), "cluster_id").selectExpr(
-        "cluster_id", "feature", "saved_value", "centre[axis] AS current_value", "record_count", "weight", "drift"
-    )
+    values = F.inline(F.arrays_zip(F.lit(stored_model(warehouse).feature_names), "saved_centre", "centre"))
+    columns = [values.alias("feature", "saved_value", "current_value"), "record_count", "weight", "drift"]
+    return warehouse.log(CENTRES).read_last().select("cluster_id", *columns)
 
 
 def _on_arrivals(

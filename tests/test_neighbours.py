@@ -1,13 +1,18 @@
 """The neighbour join against a comparison of all pairs."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from showsift.operators import cells
 from showsift.operators.boxtree import BoxTree
-from showsift.operators.cell_search import Ranking
-from showsift.operators.neighbours import NeighbourJoin, Tiling
+from showsift.operators.cell_search import Ranking, search_tile
+from showsift.operators.neighbours import NeighbourJoin
 from showsift.operators.space import VectorSpace
+from showsift.operators.tiles import Tiling
 from showsift.sources.records import table_of
 from tests.brute_force import nearest_titles
 
@@ -88,6 +93,17 @@ def test_near_copies_of_one_title_do_not_meet_each_other(spark, measured_loads):
     assert pairs_with_copies < (len(shows) / 3) ** 2 / 3
 
 
+def test_a_title_that_fills_much_of_one_tile_is_offered_once(spark):
+    candidates = near_copies(7500)
+    queries = candidates[:300]
+    assert search(spark, queries, candidates, Ranking(4), ONE_CELL) == all_pairs(queries, candidates, Ranking(4))
+
+
+def test_tasks_need_no_copy_of_the_library():
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'showsift' not in sys.modules"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps((search_tile, SPACE, Ranking(1))), check=True)
+
+
 def test_either_side_may_be_empty(spark):
     shows = scattered_shows(5)
     assert search(spark, shows, [], Ranking(2), ONE_CELL) == {show[0]: [] for show in shows}

@@ -2,7 +2,6 @@
 
 import csv
 import random
-import re
 from pathlib import Path
 
 import pytest
@@ -10,7 +9,7 @@ import pytest
 from showsift.errors import SourceError
 from showsift.plans import cleaning
 from showsift.queries import cleaning_sql
-from showsift.sources import inputs, loading
+from showsift.sources import csv_files, inputs, loading
 from showsift.sources.inputs import Sources
 from showsift.sources.schemas import SOURCE_SCHEMAS
 from tests.awkward_catalog import awkward_tables
@@ -54,16 +53,22 @@ def test_inference_flags_ids_that_fit_a_narrower_type(spark, exports):
     assert found.count() == 5
 
 
+@pytest.fixture(params=["whole", "split"])
+def file_reading(request, spark, monkeypatch):
+    """Runs a test on whole files, and again as if its files were huge and read in many blocks."""
+    if request.param == "split":
+        monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 10)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        yield
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-def test_any_text_survives(spark, tmp_path, line_end):
+def test_any_text_survives(spark, tmp_path, line_end, file_reading):
     # Made-up noise from the characters that CSV readers trip over.
     rng, pieces = random.Random(0), ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "a", "😀", "null"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(3000)] + ["x\n" * 40_000]
     rows = [show(i, rng.choice(texts), overview=text) for i, text in enumerate(texts)]
     export(tmp_path / "shows.csv", SOURCE_SCHEMAS["shows"].names, rows, line_end)
-    if line_end == "\r\n":
-        # The one known loss: a plain last text that ends in CR cannot be told from one that doesn't.
-        rows = [(*row[:-1], re.sub(r'\A([^",\r\n]*)\r\Z', r"\1", row[-1])) for row in rows]
     assert_same_rows(Sources(spark, str(tmp_path))["shows"], without_empty_text(rows))
 
 
@@ -88,11 +93,16 @@ def test_jobs_find_columns_by_name_but_loading_wants_the_exact_header(spark, tmp
         loading.load_csv(spark, str(tmp_path), str(tmp_path / "out"), ["genres"])
 
 
-def test_one_part_with_another_header_fails_the_read(spark, tmp_path):
-    export(tmp_path / "genres.csv" / "a.csv", ["show_id", "genre_type_id"], [(1, 3)] * 50)
-    export(tmp_path / "genres.csv" / "b.csv", ["genre_type_id", "show_id"], [(3, 1)])
+def test_one_part_with_another_header_fails_the_read(spark, tmp_path, file_reading):
+    export(tmp_path / "types.csv" / "a.csv", ["type_id", "type_name"], [(1, "Staged")] * 50)
+    export(tmp_path / "types.csv" / "b.csv", ["type_name", "type_id"], [("Staged", 1)])
     with pytest.raises(Exception, match="header does not conform"):
-        Sources(spark, str(tmp_path))["genres"].collect()
+        Sources(spark, str(tmp_path))["show_types"].collect()
+
+
+def test_a_stray_quote_stays_in_its_field(spark, tmp_path, file_reading):
+    (tmp_path / "types.csv").write_text('type_id,type_name\n1,12" Reel\n2,"Two\nLines"\n3,Last')
+    assert_same_rows(Sources(spark, str(tmp_path))["show_types"], [(1, '12" Reel'), (2, "Two\nLines"), (3, "Last")])
 
 
 def test_missing_tables_and_columns_are_named(spark, tmp_path):

@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from showsift.jobs import build
+from showsift.plans.clustering import TrainingSet
 from showsift.queries import streams_sql
+from showsift.queries.common import features_of
 from showsift.sources.inputs import Sources
 from showsift.sources.tables import BatchLog, Table
 from showsift.sources.warehouse import Warehouse
@@ -130,3 +132,14 @@ def test_centres_absorb_every_record_once(rough_ride, built, awkward_dir):
     assert set(totals[:, 1]) == {len(arrivals) + build.stored_model(built).show_count}
     # The stored shows are standardized to sum to zero, so all that the centres add up to came from records.
     assert totals[:, 2] == pytest.approx(arrivals.sum(axis=0))
+
+
+def test_centres_start_anew_from_a_refitted_model(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "data", shows=[show(1), show(2, seasons=9)], show_votes=[(1, 5, 1.0), (2, 5, 1.0)])
+    shows = features_of(Sources(spark, folder))
+    for k in (1, 2):
+        build.store_clusters(warehouse, TrainingSet.of(shows).fit_repeatable(k), shows)
+        deliver(folder, "show_feed", [(k, datetime(2025, 3, k), "1,A Show,1.0,1,,,,,,")])
+        clusters.follow_records(Sources(spark, folder), warehouse, half_life=1).awaitTermination()
+    figures = clusters.centre_movements(warehouse).select("cluster_id", "record_count", "weight", "drift").distinct()
+    assert_same_rows(figures, [(0, 1, 1.5, 0.0), (1, 0, 0.5, 0.0)])
