@@ -12,6 +12,7 @@ from showsift.jobs import build, experiments, merge, recommend, refresh
 from showsift.plans import catalog, search, selection, summaries
 from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED
 from showsift.plans.search_grid import LENGTH_PRESETS
+from showsift.queries.index import all_queries
 from showsift.session import build_session
 from showsift.sources import loading
 from showsift.sources.inputs import Sources
@@ -95,6 +96,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
     stream.add_argument("--files-per-batch", type=_at_least(1))
+
+    query = add("query", _query, "sources")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--output", help="store the result here as Parquet; the location must not exist yet")
     return parser
 
 
@@ -213,6 +218,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return {}
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    """Put one of the ready-made questions to a data folder."""
+    result = all_queries()[options.name](spark, options.sources)
+    if options.output:
+        result.write.parquet(options.output)
+        result = spark.read.parquet(options.output)
+    return {options.name: result}
+
+
 def _at_least(lowest: int) -> Callable[[str], int]:
     def count(text: str) -> int:
         if int(text) < lowest:

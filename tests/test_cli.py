@@ -55,6 +55,11 @@ def test_answers(run, sample_dir, built):
     assert "Saga" in run("facets", built)
 
 
+def test_a_ready_made_question(run, sample_dir, tmp_path):
+    assert "eposide_run_time" in run("query", sample_dir, "null_profile", "--output", str(tmp_path / "nulls"))
+    assert (tmp_path / "nulls" / "_SUCCESS").exists()
+
+
 def test_upkeep(run, sample_dir, built):
     assert "changed" in run("refresh", sample_dir, built)
     assert "false" in run("retrain", sample_dir, built)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from showsift.cli import main
 from showsift.errors import SourceError
 from showsift.plans import cleaning
 from showsift.queries import cleaning_sql
@@ -47,6 +48,13 @@ def test_cleaning_reads_csv_like_parquet(spark, exports, tmp_path):
     assert_matches_sql(cleaning.clean_rows(Sources(spark, exports)), cleaning_sql.CLEAN_SHOWS, str(tmp_path))
 
 
+def test_the_commands_for_exports(spark, exports, tmp_path, capsys):
+    main(["load", exports, str(tmp_path)])
+    assert "distinct_count" in capsys.readouterr().out
+    main(["infer", exports])
+    assert "inferred_type" in capsys.readouterr().out
+
+
 def test_inference_flags_ids_that_fit_a_narrower_type(spark, exports):
     found = loading.infer_schemas(spark, exports, ["air_dates", "genre_types"])
     assert_same_rows(found.where("differs"), [("genre_types", "genre_type_id", 1, "int", "bigint", True)])
