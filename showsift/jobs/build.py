@@ -100,7 +100,7 @@ def cluster(warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT
 
 def build_catalog(warehouse: Warehouse) -> DataFrame:
     """Fold the stored ``shows_clean`` into ``search_catalog``."""
-    return warehouse.store(CATALOG, catalog.stored_entries(summaries.from_clean(warehouse[CLEAN].read())))
+    return warehouse.store(CATALOG, catalog.fold(warehouse[CLEAN].read()))
 
 
 def store_clusters(warehouse: Warehouse, model: ClusterModel, shows: Features) -> None:

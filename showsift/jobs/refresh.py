@@ -35,8 +35,7 @@ def refresh_catalog(warehouse: Warehouse, changed: KeySet) -> DataFrame:
     last list, so one that follows a stop returns the same as an undisturbed one.
     """
     table, published = warehouse[build.CATALOG], warehouse[CATALOG_CHANGES]
-    shows = summaries.from_clean(changed.select(warehouse[build.CLEAN].read()))
-    entries = materialize(catalog.stored_entries(shows))
+    entries = materialize(catalog.fold(changed.select(warehouse[build.CLEAN].read())))
     changes = materialize(catalog.changes(changed.select(table.read()), entries))
     if not published.exists() or not changes.isEmpty():
         published.write(changes)

@@ -9,6 +9,7 @@ from showsift.functions import display
 from showsift.functions.attributes import vote_quality
 from showsift.functions.genres import genre_pieces
 from showsift.operators.ranking import number_all, number_few
+from showsift.plans.summaries import from_clean
 
 CATALOG_COLUMNS = (
     "show_id",
@@ -30,6 +31,8 @@ CATALOG_COLUMNS = (
 MIN_VOTES = 10
 ANSWER_SIZE = 5
 
+_IS_LISTED = "adult = 0 AND vote_count > 0"
+
 
 def verdict() -> Column:
     """Why a show summary is left out of the catalog, or 'ok'."""
@@ -43,8 +46,8 @@ def verdict() -> Column:
 
 def entries(summaries: DataFrame) -> DataFrame:
     """The summaries of shows that have votes and are known to suit all ages, with ``vote_quality``."""
-    listed = summaries.where("adult = 0 AND vote_count > 0")
-    return listed.withColumn("vote_quality", vote_quality(F.col("vote_average"), F.col("vote_count")))
+    quality = vote_quality(F.col("vote_average"), F.col("vote_count"))
+    return summaries.where(_IS_LISTED).withColumn("vote_quality", quality)
 
 
 def stored_entries(summaries: DataFrame) -> DataFrame:
@@ -52,6 +55,11 @@ def stored_entries(summaries: DataFrame) -> DataFrame:
     return entries(summaries).select(*CATALOG_COLUMNS, "genre_names")
 
 
+def fold(shows_clean: DataFrame) -> DataFrame:
+    """The ``stored_entries`` of some cleaned rows. Rows that cannot count are skipped by the scan."""
+    return stored_entries(from_clean(shows_clean.where(_IS_LISTED)))
+
+
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per show that was 'added', 'removed' or 'changed' between two catalogs.
 

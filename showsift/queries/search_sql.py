@@ -27,9 +27,10 @@ WHERE adult = 0 AND vote_count > 0
 
 SEARCH_CATALOG = f"SELECT * EXCLUDE (genre_names) FROM ({_CATALOG})"
 
-GENRE_FACET = f"""
+GENRE_FACET = rf"""
 SELECT genre, row_number() OVER (ORDER BY genre)::INT AS position, count(DISTINCT show_id) AS show_count
-FROM (SELECT show_id, trim(unnest(string_split(genres, ', '))) AS genre FROM ({_CATALOG}))
+FROM (SELECT show_id, regexp_replace(unnest(string_split(genres, ', ')), '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS genre
+      FROM ({_CATALOG}))
 WHERE genre NOT IN ('', 'Non renseigné')
 GROUP BY genre
 """

@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 NAN = float("nan")
 
 # Names that contain each other, differ in case, hold the separator or would break a column name.
-GENRES = ["Saga", "saga", "Saga Cycle", "Law, Order", "It's `odd`.", "Épopée", " Padded ", "name", "", "Unused"]
+GENRES = ["Saga", "saga", "Saga Cycle", "Law, Order", "It's `odd`.", "Épopée", " Padded\n", "name", "", "Unused"]
 NETWORKS = ["One", "one", "nan", "", None, 'Two, "Ltd"\n', "Ω"]
 ODD_TITLES = [None, "", " ", "null", "NA", "é", "é", "Ｚ", "😀", "back\\", 'a "b",\r\nc']
 ODD_FIELDS = [" 12 ", "+12", "7.5", "1e2", "1e999", ".5", "1d", "٣", "\t3", str(2**31), '"12,5"', 'a"b', '"']

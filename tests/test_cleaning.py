@@ -47,7 +47,7 @@ def test_spreading_hot_shows_changes_no_row(spark, awkward_dir):
 def test_both_ways_to_a_summary_agree(spark, awkward_dir):
     given = Sources(spark, awkward_dir)
     direct = catalog.stored_entries(summaries.from_sources(given, genres=True, network=True, kinds=True))
-    assert_same_rows(direct, catalog.stored_entries(summaries.from_clean(cleaning.clean_rows(given))))
+    assert_same_rows(direct, catalog.fold(cleaning.clean_rows(given)))
 
 
 def test_unknown_values_pass_the_model_but_not_the_catalog(sources):
