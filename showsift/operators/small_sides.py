@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from showsift.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table that is cheap to read again against ``MAX_BROADCAST_BYTES``."""
+    row_bytes = sum((_value_bytes(rows[place], field.dataType) for place, field in enumerate(rows.schema)), F.lit(8))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a flat table that is cheap to read again, and mark it for broadcast if it fits.
+    """Mark a table that is cheap to read again for broadcast, if it fits.
 
     The other side of a join is then only scanned. A larger table is left to a shuffle.
     """
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, data_type in rows.dtypes if data_type == "string"]
-    row_bytes = " + ".join([str(8 + 8 * len(rows.columns)), *texts])
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    slot = F.lit(8).cast("bigint")
+    if isinstance(data_type, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), slot)
+    if isinstance(data_type, ArrayType):
+        items = F.aggregate(value, slot, lambda total, item: total + _value_bytes(item, data_type.elementType))
+        return F.coalesce(items, slot)
+    return slot
 
 
 class KeySet:

@@ -11,13 +11,13 @@ def join(location: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.exists(path)
 
 
 def child_names(spark: SparkSession, location: str) -> list[str]:
     """The sorted names inside a folder; none if it doesn't exist."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     if not filesystem.exists(path):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
@@ -25,10 +25,11 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
 
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.getContentSummary(path).getLength()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

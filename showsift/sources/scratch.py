@@ -8,6 +8,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold large ``rows`` as compressed Parquet for the length of a block, so that readers can skip columns.
+
+    The table is written to a new folder, which is removed afterwards. Materialize what must outlive the block.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    rows.write.parquet(folder, compression="zstd")
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        store, path = filesystem.resolve(spark, folder)
+        store.delete(path, True)
+
+
 def new_folder(spark: SparkSession) -> str:
     """A location in the shared folder that nothing else uses."""
     return filesystem.join(_shared_folder(spark), f"showsift-{uuid.uuid4().hex}")
