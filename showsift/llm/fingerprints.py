@@ -7,6 +7,7 @@ equal to the generalised Jaccard similarity: the sum of the smaller weights over
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ from showsift.llm.frames import whole_text
 # Unrelated samples agree by chance once in 65,536 times.
 SLOT_BYTES = 2
 
+# A slot's winning score is exponential with mean 1 / words. It exceeds this many means once in a million times.
+HOPELESS_MEANS = 14
+
+# How one hash is shared out among a sample's four random numbers. The first decides among a long text's terms.
+UNIFORM_BITS = (28, 12, 12, 12)
+
 
 def fingerprint(docs: DataFrame, keys: Sequence[str] = ("doc_id",), n_samples: int = 64) -> DataFrame:
     """One row per value of ``keys`` with its binary ``fingerprint`` of ``n_samples`` slots.
@@ -46,16 +53,17 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct word of each text: its hash ``term`` and its count ``weight``.
+    """One row per distinct word of each text: its hash ``term``, its count ``weight`` and the text's ``n_words``.
 
     A text without words has the empty word.
     """
     words = F.split(F.lower(F.btrim("text", F.lit(" \t\n\v\f\r"))), r"\s+")
     hashed = texts.select(*keys, F.sort_array(F.transform(words, lambda word: F.xxhash64(word))).alias("hashes"))
     ends = "filter(sequence(1, size(hashes)), at -> NOT get(hashes, at) <=> hashes[at - 1]) AS ends"
-    runs = """transform(ends, (end, place) ->
-        named_struct('term', hashes[end - 1], 'weight', double(end - coalesce(get(ends, place - 1), 0))))"""
-    return hashed.selectExpr("*", ends).selectExpr(*keys, f"inline_outer({runs})")
+    runs = "inline_outer(arrays_zip(array_distinct(hashes), slice(array_prepend(ends, 0), 1, size(ends)), ends))"
+    sized = hashed.selectExpr("*", ends, "double(size(hashes)) AS n_words")
+    terms = sized.selectExpr(*keys, "n_words", f"{runs} AS (term, start, end)")
+    return terms.selectExpr(*keys, "n_words", "term", "double(end - start) AS weight")
 
 
 def _sample(slot: int) -> Column:
@@ -64,16 +72,20 @@ def _sample(slot: int) -> Column:
     The method draws ``r`` and ``c`` from Gamma(2, 1) and ``beta`` uniformly, steps the weight to
     ``t = floor(ln(weight) / r + beta)`` and scores ``c / exp(r * (t - beta + 1))``. With uniform ``u`` and
     ``v``, ``r = -ln(u * v)`` and ``beta = ln(v) / ln(u * v)`` have just that joint law, and the score becomes
-    ``c * u * (u * v) ** t``. Light terms have ``t = 0`` and need a single logarithm.
+    ``c * u * (u * v) ** t``, where light terms have ``t = 0``. Logarithms are the cost, so terms whose score
+    a cheap lower bound shows to be hopeless are passed over.
     """
-    u, v = _uniform_pair(2 * slot)
-    gamma = "-ln({} * {})".format(*_uniform_pair(2 * slot + 1))
+    u, v, *factors = _uniforms(slot)
+    product = " * ".join(factors)
+    is_light = f"weight * {u} < 1"
+    at_least = f"(1 - {product}) * {u} * if({is_light}, 1D, {v} / weight)"
     steps = f"floor(ln({v} / weight) / ln({u} * {v}))"
-    return F.expr(f"{gamma} * {u} * if(weight * {u} < 1, 1D, pow({u} * {v}, {steps}))")
+    score = f"-ln({product}) * {u} * if({is_light}, 1D, pow({u} * {v}, {steps}))"
+    return F.expr(f"if({at_least} * n_words > {HOPELESS_MEANS}, NULL, {score})")
 
 
-def _uniform_pair(draw: int) -> tuple[str, str]:
-    """SQL for two numbers strictly between 0 and 1 that depend only on the term and on ``draw``."""
-    bits = f"xxhash64(term ^ {draw}L)"
-    high, low = f"shiftrightunsigned({bits}, 32)", f"({bits} & {2**32 - 1}L)"
-    return f"(({high} + 0.5D) * {2**-32}D)", f"(({low} + 0.5D) * {2**-32}D)"
+def _uniforms(slot: int) -> list[str]:
+    """SQL for four numbers strictly between 0 and 1 that depend only on the term and the slot."""
+    fields = zip(accumulate(UNIFORM_BITS, initial=0), UNIFORM_BITS)
+    draws = [(f"(shiftright(xxhash64(term ^ {slot}L), {at}) & {2**bits - 1}L)", bits) for at, bits in fields]
+    return [f"(({draw} + 0.5D) * {2**-bits}D)" for draw, bits in draws]
