@@ -17,9 +17,10 @@ from showsift.llm.frames import whole_text
 # A token is a run of letters and digits, or a run of other visible characters.
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 
-# A feature must be this unlikely to go with the domains by chance, and must explain this share of their variation.
-MIN_CHI_SQUARED = 20.0
-MIN_EXPLAINED_SHARE = 0.02
+# A feature must go with the domains beyond chance, and set some domain apart from the largest by this factor.
+# Weaker ones, such as frequent words, mostly repeat each other, and naive Bayes would count them all.
+MIN_CHI_SQUARED = 50.0
+MIN_LIFT = 10
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def fit_domain_classifier(
 
     sightings = _with_features(examples).select("domain", F.explode_outer("features").alias("feature")).dropna()
     ranked = sightings.groupBy("feature").agg(per_domain).withColumn("chi_squared", _chi_squared(sizes))
-    telling = ranked.where(F.col("chi_squared") >= max(MIN_CHI_SQUARED, MIN_EXPLAINED_SHARE * sum(sizes)))
+    telling = ranked.where((F.col("chi_squared") >= MIN_CHI_SQUARED) & _stands_out(sizes))
     chosen_rows = telling.orderBy(F.desc("chi_squared"), "feature").take(max_features)
     return _naive_bayes(domains, sizes, {row.feature: row.counts for row in chosen_rows})
 
@@ -89,6 +90,12 @@ def _chi_squared(sizes: Sequence[int]) -> Column:
     return F.try_divide(squares, share * (1 - share))
 
 
+def _stands_out(sizes: Sequence[int]) -> Column:
+    shares = F.array(*[F.col("counts")[place] / size for place, size in enumerate(sizes) if size])
+    usual = F.col("counts")[sizes.index(max(sizes))] / max(sizes)
+    return (F.array_max(shares) >= MIN_LIFT * usual) | (usual >= MIN_LIFT * F.array_min(shares))
+
+
 def _naive_bayes(domains: Sequence[str], sizes: Sequence[int], counts: Mapping[str, Sequence[int]]) -> DomainClassifier:
     base_scores, feature_scores = [math.log(size) if size else -math.inf for size in sizes], {}
     for feature, seen in counts.items():

@@ -21,6 +21,8 @@ from showsift.llm.domain_classifier import DomainClassifier
 from showsift.llm.frames import private_name, row_key, with_findings
 from showsift.sources.scratch import materialize
 
+POSTERIORS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -62,6 +64,7 @@ def fit_rates(classified: DataFrame, domains: Sequence[str], recipe: Recipe) ->
         raise ValueError(f"the recipe names unknown domains: {sorted(unknown)}")
     # Documents with one posterior keep one rate, so they take every step together.
     kinds = materialize(classified.groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens")))
+    kinds = materialize(kinds.coalesce(kinds.count() // POSTERIORS_PER_TASK + 1))
 
     def totals(rate: Column) -> list[float]:
         drawn = kinds.select("posterior", (rate * F.col("n_tokens")).alias("drawn"))
