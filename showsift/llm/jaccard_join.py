@@ -34,10 +34,9 @@ DOCUMENT_WEIGHT = 256
 class NearDuplicates:
     """The result of a join.
 
-    ``documents`` has ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and
-    ``n_links``, its number of rows in ``links``. ``links`` has ``doc_id``, a smaller ``other_id`` and their
-    ``similarity``. It holds verified pairs that connect each component; further pairs between documents
-    already known to be connected are not looked for.
+    ``documents`` has ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
+    ``links`` has ``doc_id``, a smaller ``other_id`` and their ``similarity``. It holds verified pairs that
+    connect each component; further pairs between documents already known to be connected are not looked for.
     """
 
     documents: DataFrame
@@ -67,10 +66,8 @@ def jaccard_join(
     with staged(blocks.read_with(counts, profile, PROFILES)) as profiles:
         sizes = materialize(profiles.select("doc_id", "n_shingles"))
         links = materialize(_links(profiles.where("n_shared > 0"), bound, chunk_weight))
-    n_links = links.selectExpr("explode(array(doc_id, other_id)) AS doc_id").groupBy("doc_id").count()
-    documents = sizes.join(connected_components(links), "doc_id", "left").join(n_links, "doc_id", "left")
-    results = ["coalesce(component_id, doc_id) AS component_id", "coalesce(count, 0) AS n_links"]
-    return NearDuplicates(documents.selectExpr("doc_id", "n_shingles", *results), links)
+    documents = sizes.join(connected_components(links), "doc_id", "left")
+    return NearDuplicates(documents.withColumn("component_id", F.coalesce("component_id", "doc_id")), links)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
