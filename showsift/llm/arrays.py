@@ -13,7 +13,9 @@ from numpy.typing import DTypeLike
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each list starts, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    offsets[1:] = sizes
+    return offsets.cumsum(out=offsets)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -41,7 +41,9 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def map_texts(rows: DataFrame, make_reader: Callable[[], TextReader], columns: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, make_reader: Callable[[], TextReader], columns: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Replace ``text`` by the ``columns`` that a reader derives from it. Each task makes one reader."""
     added = StructType.fromDDL(columns)
     rows = rows.drop(*added.names).withColumn("text", whole_text())
@@ -50,7 +52,7 @@ def map_texts(rows: DataFrame, make_reader: Callable[[], TextReader], columns: s
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = None
         for batch in batches:
-            for part in bounded_slices(batch, "text", SLICE_BYTES):
+            for part in bounded_slices(batch, "text", slice_bytes):
                 read = read or make_reader()
                 yield pa.record_batch([*part.drop_columns(["text"]).columns, *read(part["text"])], schema.names)
 

@@ -6,7 +6,7 @@ from functools import cached_property
 
 import numpy as np
 
-from showsift.llm.arrays import offsets_of, run_offsets
+from showsift.llm.arrays import offsets_of
 
 # A code and the up to 7 bits before it in its first byte must fit in 32 bits.
 MAX_CODE_BITS = 25
@@ -49,10 +49,11 @@ class HuffmanCode:
 
     def encode(self, ids: np.ndarray, block_ids: int) -> tuple[bytes, np.ndarray]:
         """The codes of at least one id, highest bit first, and the bit at which each block of ``block_ids`` starts."""
-        starts = offsets_of(self._lengths.take(ids))[:-1]
+        starts = offsets_of(self._lengths[ids])[:-1]
         # A code starts in some 32-bit word and may spill into the next. Every word has a code that starts in it.
-        placed = self._codes.take(ids) >> (starts & 31).view(np.uint64)
-        spans = np.bitwise_or.reduceat(placed, run_offsets(starts >> 5)[:-1])
+        placed, shifts = self._codes[ids], starts.astype(np.uint8) & 31
+        placed >>= shifts
+        spans = np.bitwise_or.reduceat(placed, np.flatnonzero(np.append(True, shifts[1:] < shifts[:-1])))
         words = np.append(spans >> 32, np.uint64(0))
         words[1:] |= spans & 0xFFFFFFFF
         return words.astype(">u4").tobytes(), starts[::block_ids].copy()

@@ -6,9 +6,9 @@ Ids are held as one binary value per row, little-endian, which Spark moves far f
 from __future__ import annotations
 
 import os
-import re
-import struct
-from dataclasses import dataclass
+from array import array
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 from pathlib import Path
 
 import numpy as np
@@ -18,16 +18,19 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 from showsift.errors import SourceError
-from showsift.llm.arrays import from_binary, to_binary
+from showsift.llm.arrays import to_binary
 from showsift.llm.frames import TextReader, map_texts
 from showsift.llm.words import Words
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS, MAX_CACHED_CHARS = 600_000, 32
 
-# A word of Latin-1 letters and any closing punctuation, which can neither start a contraction nor a special token.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
-_LETTERS = [letter for letter in map(chr, range(256)) if _PLAIN_WORD.fullmatch(letter)]
+# The more text is encoded at once, the smaller the share of its words that are distinct.
+SLICE_BYTES = 2**25
+
+# A plain word has Latin-1 letters, and then any marks that can start neither a contraction nor a special token.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha() and letter not in "ªµº")
+_MARKS = '!"#$%&()*+,./:;?-'
 _PROBE = f" The  quick,\tbrown\nFox's ÉTÉ straße?! 1984 (x) 字 {' '.join(_LETTERS)} {'.- '.join(_LETTERS)} "
 
 
@@ -41,7 +44,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition and the id that ends each text. It travels with the tasks, so they need no file."""
+    """A tokenizer's definition and the id that ends each text. It is broadcast, so executors need no file."""
 
     definition: str
     end_id: int
@@ -59,12 +62,16 @@ def tokenize(rows: DataFrame, vocabulary: Vocabulary, id_bytes: int = ID_BYTES)
 
     A null or empty text has just the end id. Each row is encoded alone, and its other columns pass through.
     """
+    shared = rows.sparkSession.sparkContext.broadcast({"vocabulary": asdict(vocabulary)})
 
     def make_reader() -> TextReader:
-        encoder = Encoder(vocabulary, id_bytes)
+        # A Python worker keeps its copy of a broadcast between tasks, so they can share what an encoder learns.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Vocabulary(**shared.value["vocabulary"]), id_bytes)
+        encoder = shared.value["encoder"]
         return lambda texts: [encoder.encode(texts)]
 
-    return map_texts(rows, make_reader, "ids binary")
+    return map_texts(rows, make_reader, "ids binary", SLICE_BYTES)
 
 
 class Encoder:
@@ -81,10 +88,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._id_format = {2: "H", 4: "I"}[id_bytes]
-        self._end = self._packed([vocabulary.end_id])
+        self._end = vocabulary.end_id.to_bytes(id_bytes, "little")
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._spelling = {ord(letter): byte_level.pre_tokenize_str(letter)[0][0] for letter in _LETTERS}
-        self._known: dict[str, bytes] = {}
+        self._stems: dict[str, bytes] = {}
+        self._rests: dict[str, bytes] = {}
         self.by_words = self._word_by_word(pa.array([_PROBE]))[0].as_py() == self._whole(_PROBE)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
@@ -95,28 +103,31 @@ class Encoder:
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     def _word_by_word(self, texts: pa.Array) -> pa.BinaryArray:
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        words, known = Words.of(texts), self._known.get
-        spellings = words.distinct.to_numpy(zero_copy_only=False)
-        distinct = pa.array([known(word) or self._learn(word) for word in spellings], pa.large_binary())
-        content, offsets = from_binary(distinct.take(words.codes), np.uint8)
-        return to_binary(content, offsets[words.offsets])
-
-    def _learn(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = self._whole(word)
-        elif (stem := plain[1].lower()) == word:
-            spelling = stem if stem.isascii() else stem.translate(self._spelling)
-            ids = self._packed([token.id for token in self._model.tokenize(spelling)])
-        else:
-            ids = b"".join([self._known.get(part) or self._learn(part) for part in (stem, plain[2]) if part])
-        self._known[word] = ids
-        return ids
+        words = Words.of(texts)
+        is_plain = pc.match_substring_regex(words.distinct, rf"\A[{_LETTERS}]+[{_MARKS}]*\z")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.distinct, _MARKS)), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words.distinct, _LETTERS), words.distinct)
+        parts = _looked_up(stems, self._stems, self._stem), _looked_up(rests, self._rests, self._whole)
+        ids = pc.binary_join_element_wise(*parts, b"").take(words.codes)
+        # The words' ids already lie end to end. Only the offsets between texts need to stay.
+        _, offsets, content = ids.buffers()
+        return to_binary(np.frombuffer(content, np.uint8), np.frombuffer(offsets, np.int32)[words.offsets])
+
+    def _stem(self, letters: str) -> bytes:
+        tokens = self._model.tokenize(letters if letters.isascii() else letters.translate(self._spelling))
+        return array(self._id_format, [token.id for token in tokens]).tobytes()
 
     def _whole(self, text: str) -> bytes:
-        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self._id_format}", *ids)
+        return array(self._id_format, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _looked_up(words: pa.Array, known: dict[str, bytes], learn: Callable[[str], bytes]) -> pa.BinaryArray:
+    """The ids of each word. New words are remembered while there is room, and frequent ones come early."""
+    encoded = words.dictionary_encode()
+    spellings = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    found = list(map(known.get, spellings))
+    for place in [place for place, ids in enumerate(found) if ids is None]:
+        found[place] = learn(spellings[place])
+        if len(known) < MAX_CACHED_WORDS and len(spellings[place]) <= MAX_CACHED_CHARS:
+            known[spellings[place]] = found[place]
+    return pa.array(found, pa.binary()).take(encoded.indices)
