@@ -31,7 +31,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
-    rows.write.parquet(folder, compression="zstd")
+    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
     try:
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
