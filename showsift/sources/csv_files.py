@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from showsift.errors import SourceError
-from showsift.sources import filesystem
 from showsift.sources.csv_records import read_records
 
-MAX_BYTES_PER_TASK = 2**30
-
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -28,22 +25,23 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, *, exact_he
     Columns are found by name and others are ignored, unless ``exact_header`` demands exactly the
     declared ones in order. Either way, a file whose header differs from the rest fails the read.
     """
-    first_line = _first_line(spark, location)
-    header = _column_names(first_line)
+    header = read_header(spark, location)
     if header != schema.names and (exact_header or not set(schema.names) <= set(header)):
         raise SourceError(f"{location} has the columns {header}, expected {schema.names}")
     numbers_only = all(name in schema.names and schema[name].dataType != StringType() for name in header)
-    fields = _read_fields(spark, location, first_line, multiline=not numbers_only)
+    fields = _read_fields(spark, location, header, multiline=not numbers_only)
     return fields.select(*[F.col(field.name).try_cast(field.dataType) for field in schema])
 
 
 def read_csv_as_text(spark: SparkSession, location: str, *, multiline: bool) -> DataFrame:
     """Read whatever columns the header names, all as text."""
-    return _read_fields(spark, location, _first_line(spark, location), multiline=multiline)
+    return _read_fields(spark, location, read_header(spark, location), multiline=multiline)
 
 
 def read_header(spark: SparkSession, location: str) -> list[str]:
-    return _column_names(_first_line(spark, location))
+    """The column names in the first line of one of the files."""
+    row = spark.read.text(location, lineSep="\n").where("_metadata.file_block_start = 0").first()
+    return next(csv.reader([row.value if row else ""]))
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
@@ -51,36 +49,18 @@ def write_csv(rows: DataFrame, location: str) -> None:
     rows.write.csv(location, mode="overwrite", header=True, emptyValue="", **_DIALECT)
 
 
-def _read_fields(spark: SparkSession, location: str, first_line: str, *, multiline: bool) -> DataFrame:
-    """All columns as text.
+def _read_fields(spark: SparkSession, location: str, header: list[str], *, multiline: bool) -> DataFrame:
+    """All columns as text. Unless a field may be ``multiline``, every line is a record.
 
-    Spark's own reader for quoted line breaks takes one task per file, and turns CRLF inside a text into
-    LF if records end in CRLF. Where either would matter, the records are cut out first.
+    Spark's own reader for quoted line breaks is never used: it takes one task per file, turns CRLF inside
+    a text into LF if records end in CRLF, and lets an unclosed quote swallow the records after it.
     """
-    schema = _all_text(_column_names(first_line))
-    if not (multiline and (first_line.endswith("\r") or _has_huge_file(spark, location))):
-        return spark.read.csv(location, schema, enforceSchema=False, multiLine=multiline, header=True, **_DIALECT)
+    schema = StructType([StructField(name, StringType()) for name in header])
+    if not multiline:
+        return spark.read.csv(location, schema, enforceSchema=False, header=True, **_DIALECT)
+    fields = F.from_csv("text", schema.toDDL(), _DIALECT)
     mismatch = F.concat(F.lit("CSV header does not conform to that of the other files: "), "file")
-    wrong_header = F.when(F.col("text") != first_line.removesuffix("\r"), F.raise_error(mismatch))
+    names = F.struct(*[F.lit(name or None).cast("string").alias(name) for name in header])
+    wrong_header = F.when(fields != names, F.raise_error(mismatch))
     is_data = F.when(F.col("number") > 0, F.col("text") != "").otherwise(wrong_header)
-    fields = F.from_csv("text", schema.toDDL(), _DIALECT)
     return read_records(spark, location).where(is_data).select(F.inline(F.array(fields)))
-
-
-def _has_huge_file(spark: SparkSession, location: str) -> bool:
-    if filesystem.stored_bytes(spark, location) <= MAX_BYTES_PER_TASK:
-        return False
-    return spark.read.format("binaryFile").load(location).agg(F.max("length")).first()[0] > MAX_BYTES_PER_TASK
-
-
-def _first_line(spark: SparkSession, location: str) -> str:
-    row = spark.read.text(location, lineSep="\n").where("_metadata.file_block_start = 0").first()
-    return row.value if row else ""
-
-
-def _column_names(first_line: str) -> list[str]:
-    return next(csv.reader([first_line]))
-
-
-def _all_text(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])

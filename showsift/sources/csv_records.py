@@ -1,4 +1,4 @@
-"""Cutting huge CSV files with quoted line breaks into records, in parallel.
+"""Cutting CSV files with quoted line breaks into records, in parallel.
 
 Spark reads such a file in one task, because a task that starts in the middle cannot know whether it is
 inside quotes. Here each block of lines is worked out for both cases. Chaining the blocks' outcomes, one
@@ -10,15 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showsift.errors import SourceError
+from showsift.operators.small_sides import broadcast_if_small
 from showsift.sources.scratch import materialize
 
 # A line that ends inside a quoted field. A quote opens a field only at its start, so stray ones do no harm.
 _QUOTED = r'"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
+# A line that would close a field from an earlier line in mid-text. The quote that opened it was never closed.
+_CLOSES_BADLY = r'\A(?:[^"]++|"")*+"(?!,|\r?\z)'
+
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """Each record's ``file``, its ``number`` there from 0, and its ``text`` without the line end."""
+    """Each record's ``file``, its ``number`` there from 0, and its ``text`` without the line end.
+
+    A file with an unclosed quote is refused before any lines are joined.
+    """
     lines = spark.read.text(location, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -26,34 +34,45 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
         "value",
         F.col("value").rlike(_ENDS_IN_QUOTES).alias("opens"),
         F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES).alias("stays_open"),
+        F.col("value").rlike(_CLOSES_BADLY).alias("closes_badly"),
     )
+    in_block = "OVER (PARTITION BY file, block ORDER BY line)"
     earlier_lines = _earlier("file, block", "line")
     lines = materialize(
         _chain(lines, "file, block", "line").selectExpr(
             "*",
             f"count_if(NOT opens) {earlier_lines} AS ends_from_outside",
             f"count_if(NOT stays_open) {earlier_lines} AS ends_from_inside",
+            f"closes_badly AND lag(opens, 1, false) {in_block} AS breaks_from_outside",
+            f"closes_badly AND lag(stays_open, 1, true) {in_block} AS breaks_from_inside",
         )
     )
+    blocks = materialize(_block_starts(lines))
+    if broken := blocks.where("broken").agg(F.min("file")).first()[0]:
+        raise SourceError(f"{broken} has a quoted field that is never closed")
     number = F.expr("first_number + if(inside, ends_from_inside, ends_from_outside) AS number")
     text = F.array_join(F.expr("sort_array(collect_list(struct(block, line, value))).value"), "\n")
-    records = lines.join(_block_starts(lines), ["file", "block"]).groupBy("file", number)
+    records = lines.join(broadcast_if_small(blocks), ["file", "block"]).groupBy("file", number)
     return records.agg(F.regexp_replace(text, r"\r\z", "").alias("text"))
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Whether each block starts ``inside`` quotes, and the ``first_number`` of its records."""
+    """Whether each block starts ``inside`` quotes, the ``first_number`` of its records, and if it is ``broken``."""
     blocks = lines.groupBy("file", "block").agg(
         F.expr("max_by(opens, line) AS opens"),
         F.expr("max_by(stays_open, line) AS stays_open"),
         F.expr("count_if(NOT opens) AS ends_from_outside"),
         F.expr("count_if(NOT stays_open) AS ends_from_inside"),
+        F.expr("bool_or(breaks_from_outside) AS breaks_from_outside"),
+        F.expr("bool_or(breaks_from_inside) AS breaks_from_inside"),
     )
+    in_file = "OVER (PARTITION BY file ORDER BY block)"
+    broken = f"if(inside, breaks_from_inside, breaks_from_outside) OR opens AND lead(block) {in_file} IS NULL"
     ends = f"sum(if(inside, ends_from_inside, ends_from_outside)) {_earlier('file', 'block')}"
     return (
         _chain(blocks, "file", "block")
-        .selectExpr("*", "lag(opens, 1, false) OVER (PARTITION BY file ORDER BY block) AS inside")
-        .selectExpr("file", "block", "inside", f"coalesce({ends}, 0) AS first_number")
+        .selectExpr("*", f"lag(opens, 1, false) {in_file} AS inside")
+        .selectExpr("file", "block", "inside", f"coalesce({ends}, 0) AS first_number", f"{broken} AS broken")
     )
 
 

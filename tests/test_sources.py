@@ -10,7 +10,7 @@ from showsift.cli import main
 from showsift.errors import SourceError
 from showsift.plans import cleaning
 from showsift.queries import cleaning_sql
-from showsift.sources import csv_files, inputs, loading
+from showsift.sources import inputs, loading
 from showsift.sources.inputs import Sources
 from showsift.sources.schemas import SOURCE_SCHEMAS
 from tests.awkward_catalog import awkward_tables
@@ -62,11 +62,9 @@ def test_inference_flags_ids_that_fit_a_narrower_type(spark, exports):
 
 
 @pytest.fixture(params=["whole", "split"])
-def file_reading(request, spark, monkeypatch):
+def file_reading(request, spark):
     """Runs a test on whole files, and again as if its files were huge and read in many blocks."""
-    if request.param == "split":
-        monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 10)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"} if request.param == "split" else {}):
         yield
 
 
@@ -113,6 +111,27 @@ def test_a_stray_quote_stays_in_its_field(spark, tmp_path, file_reading):
     assert_same_rows(Sources(spark, str(tmp_path))["show_types"], [(1, '12" Reel'), (2, "Two\nLines"), (3, "Last")])
 
 
+def test_parts_may_differ_in_line_ends_quoting_and_byte_order_mark(spark, tmp_path):
+    parts = [
+        'type_id,type_name\n1,"A\r\nB"\n2,Padding to make this the largest part\n',
+        'type_id,type_name\r\n3,"A\r\nB"\r\n',
+        '\ufeff"type_id","type_name"\r\n"4","A\nB"\r\n',
+    ]
+    (tmp_path / "types.csv").mkdir()
+    for number, part in enumerate(parts):
+        (tmp_path / "types.csv" / f"{number}.csv").write_bytes(part.encode())
+    expected = [(1, "A\r\nB"), (2, "Padding to make this the largest part"), (3, "A\r\nB"), (4, "A\nB")]
+    assert_same_rows(Sources(spark, str(tmp_path))["show_types"], expected)
+
+
+@pytest.mark.parametrize("last", ["Last", '"Last"'], ids=["to_the_end", "to_the_next_quote"])
+def test_an_unclosed_quote_fails_by_the_name_of_its_file(spark, tmp_path, file_reading, last):
+    # A deliberately corrupted export.
+    (tmp_path / "types.csv").write_text('type_id,type_name\n1,"Open\n' + "2,Plain\n" * 2000 + f"3,{last}\n")
+    with pytest.raises(SourceError, match=r"types\.csv has a quoted field that is never closed"):
+        Sources(spark, str(tmp_path))["show_types"].collect()
+
+
 def test_missing_tables_and_columns_are_named(spark, tmp_path):
     spark.range(1).toDF("show_id").write.parquet(str(tmp_path / "genres.parquet"))
     with pytest.raises(SourceError, match="source shows is missing"):
