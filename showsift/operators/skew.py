@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,10 +35,38 @@ def hot_keys(tables: Mapping[str, DataFrame], key: str, min_rows: int = HOT_KEY_
 
 
 def spread_left_join(left: DataFrame, right: DataFrame, key: str, hot_left: Sequence, hot_right: Sequence) -> DataFrame:
-    """A left join on ``key`` that deals the rows of hot keys out over many tasks.
+    """A left join on ``key`` that deals the rows of hot keys out over many tasks."""
+    return spread_left_joins(left, [(right, hot_right)], key, hot_left)
 
-    Adaptive execution cannot split the right side of a left join, so this is done by salting: the
-    rows of the hot side each get one salt, and their partners are copied to all salts.
+
+def spread_left_joins(
+    left: DataFrame, partners: Sequence[tuple[DataFrame, Sequence]], key: str, hot_left: Sequence = ()
+) -> DataFrame:
+    """Left joins with several tables, each given with the keys that are hot in it.
+
+    The rows of all other keys take plain joins, which share one partitioning. Only those of hot keys are
+    salted, from the join that multiplies them onwards.
+    """
+
+    def plain(condition: Column) -> DataFrame:
+        sides = [rows.where(condition) for rows in (left, *[right for right, _ in partners])]
+        return reduce(lambda rows, right: rows.join(right, key, "left"), sides)
+
+    hot = sorted({*hot_left, *chain.from_iterable(keys for _, keys in partners)})
+    if not hot:
+        return plain(F.lit(True))
+    is_hot = F.col(key).isin(hot)
+    spread, multiplied = left.where(is_hot), list(hot_left)
+    for right, hot_right in partners:
+        spread = _salted_left_join(spread, right.where(is_hot), key, multiplied, hot_right)
+        multiplied += hot_right
+    return plain(F.col(key).isNull() | ~is_hot).unionByName(spread)
+
+
+def _salted_left_join(left: DataFrame, right: DataFrame, key: str, hot_left: list, hot_right: Sequence) -> DataFrame:
+    """The rows of the hot side each get one salt, and their partners are copied to all salts.
+
+    Adaptive execution cannot do this for the right side of a left join.
     """
     if not hot_left and not hot_right:
         return left.join(right, key, "left")

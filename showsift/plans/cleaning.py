@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showsift.functions.attributes import decade_of, is_plausible_decade, nan_as_null
-from showsift.operators.skew import HOT_KEY_ROWS, flag_first_rows, hot_keys, spread_left_join
+from showsift.operators.skew import HOT_KEY_ROWS, flag_first_rows, hot_keys, spread_left_join, spread_left_joins
 from showsift.sources.inputs import Sources
 from showsift.sources.schemas import LOOKUP_SCHEMAS
 
@@ -105,15 +105,12 @@ def clean_rows(sources: Sources, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The ``shows_clean`` table.
 
     All joins share one partitioning by show. Shows with more than about ``hot_rows`` rows in a
-    detail table are spread over many tasks instead, from the join that multiplies them onwards.
+    detail table are joined apart from the rest, and spread over many tasks.
     """
     hot = hot_keys({table: sources[table] for table in DETAILS}, "show_id", hot_rows)
     rows = decode(kept_shows(sources), sources, "status_types", "show_types")
-    multiplied: list[int] = []
-    for table in sorted(DETAILS, key=lambda table: len(hot[table])):
-        rows = spread_left_join(rows, detail_rows(sources, table), "show_id", multiplied, hot[table])
-        multiplied += hot[table]
-    return rows.select(*CLEAN_COLUMNS)
+    details = [(detail_rows(sources, table), hot[table]) for table in sorted(DETAILS, key=lambda name: len(hot[name]))]
+    return spread_left_joins(rows, details, "show_id").select(*CLEAN_COLUMNS)
 
 
 def counted_rows(sources: Sources, *itemized: str, shows: DataFrame | None = None) -> DataFrame:

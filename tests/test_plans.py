@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from showsift.plans.cleaning import DETAILS, clean_rows
 from showsift.queries import cleaning, profiling, search, similarity
+from showsift.sources.inputs import Sources
 from tests.support import settings
 
 JVM_QUERIES = [
@@ -59,3 +61,16 @@ def test_scans_read_only_what_is_needed(plan):
 def test_top_lists_are_cut_before_every_shuffle(plan):
     assert len(re.findall(r"WindowGroupLimit.*Partial", plan(search.top_by_genre_exact))) == 2
     assert "TakeOrderedAndProject(limit=5" in plan(search.multi_filter_search)
+
+
+def test_one_hot_show_leaves_the_plan_of_all_other_rows_alone(spark, sample_dir, monkeypatch):
+    def steps(plan) -> list[str]:
+        return re.findall(r"Exchange hashpartitioning\([^)]*|Sort \[[^]]*", re.sub(r"#\d+L?", "", plan.toString()))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        plain = clean_rows(Sources(spark, sample_dir))._jdf.queryExecution().executedPlan()
+        monkeypatch.setattr("showsift.plans.cleaning.hot_keys", lambda *_: dict.fromkeys(DETAILS, [7]))
+        split = clean_rows(Sources(spark, sample_dir))._jdf.queryExecution().executedPlan()
+    others, hot = split.children().head(), split.children().last()
+    assert steps(others) == steps(plain) and sum("Exchange" in step for step in steps(others)) == 5
+    assert "_salt" in hot.toString()
