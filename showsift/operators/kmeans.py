@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,15 +22,23 @@ MAX_ITERATIONS = 20
 # Squared distances closer than this count as equal, so that rounding never decides an assignment.
 TOLERANCE = 1e-9
 
+Trial = tuple[int, int]
+
 _ASSIGNMENT = StructType().add("cluster_id", IntegerType()).add("squared_distance", DoubleType())
 
 
-def fit_seeded(points: DataFrame, space: VectorSpace, trials: Sequence[tuple[int, int]]) -> list[np.ndarray]:
-    """The centres that MLlib finds from a random start, for each ``(k, seed)``. The fits run side by side."""
+def fit_seeded(
+    points: DataFrame, space: VectorSpace, trials: Sequence[Trial], on_fitted: Callable[[Trial], object]
+) -> list[np.ndarray]:
+    """The centres that MLlib finds from a random start, for each ``(k, seed)``.
+
+    The fits run side by side, and each calls ``on_fitted`` as it ends.
+    """
     instances = materialize(points.select(array_to_vector(space.vector()).alias("features"), "weight"))
 
     def fit(k: int, seed: int) -> np.ndarray:
         model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight").fit(instances)
+        on_fitted((k, seed))
         return np.array(model.clusterCenters())
 
     return run_together(points.sparkSession, [partial(fit, k, seed) for k, seed in trials])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,42 +15,59 @@ from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED, TrainingSet
 from showsift.plans.selection import Run, sweep
 from showsift.sources.records import table_of
 
-# The values of k worth trying, and the smallest mean cluster size at which one above the default is tried.
-CANDIDATE_KS = (5, 10, 15, 20, 30, 45, 70, 100)
-MIN_MEAN_CLUSTER_SIZE = 500
+# The values of k that are always tried.
+SMALL_KS = (5, 10, DEFAULT_K)
 
-_COLUMNS = """k int, cost double, silhouette double, min_cluster_size bigint, max_cluster_size bigint,
-    balance double, pair_share double, score double, is_chosen boolean"""
+# Up to this many candidates in a show's cluster, the work of recommending is no concern.
+CHEAP_PAIRS_PER_SHOW = 1_000
+
+_COLUMNS = """k int, cost double, explained_share double, silhouette double, min_cluster_size bigint,
+    max_cluster_size bigint, balance double, pair_share double, pairs_per_show double,
+    score double, is_chosen boolean"""
 
 
 class _Option(NamedTuple):
     k: int
     cost: float
+    explained_share: float
     silhouette: float | None
     min_cluster_size: int
     max_cluster_size: int
     balance: float
     pair_share: float
+    pairs_per_show: float
+
+    @property
+    def score(self) -> float:
+        excess_work = math.log10(max(self.pairs_per_show / CHEAP_PAIRS_PER_SHOW, 1))
+        return self.explained_share + (self.silhouette or 0) + self.balance - excess_work
+
+
+def candidate_ks(training: TrainingSet) -> list[int]:
+    """``SMALL_KS``, and then doublings up to the usual rule of thumb, the square root of half the shows.
+
+    There is no ceiling, except that more clusters than distinct vectors would change nothing.
+    """
+    ks = list(SMALL_KS)
+    while 2 * ks[-1] <= math.sqrt(training.show_count / 2) and ks[-1] < training.point_count:
+        ks.append(2 * ks[-1])
+    return ks
 
 
 def choose(training: TrainingSet, ks: Sequence[int] | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Weigh several values of k against each other, and mark the one that ``is_chosen``; ties go to the lowest.
+    """Fit each of ``ks``, by default the ``candidate_ks``, and mark the one that ``is_chosen``; ties go to the lowest.
 
-    Four figures count equally, each scaled from the worst k (0) to the best (1): the ``cost``, the
-    ``silhouette``, the ``balance`` (1 for clusters of equal size) and the ``pair_share``, which is the
-    part of all pairs of show and candidate that lie in one cluster and so compete in recommending.
-    By default larger values of k join the contest as the catalog grows.
+    The ``score`` of a k doesn't depend on its rivals. It gets up to a point each for the ``explained_share``
+    of the variance (1 at a ``cost`` of 0), the ``silhouette`` and the ``balance`` (1 for clusters of equal
+    size). It loses a point for every tenfold by which ``pairs_per_show``, the candidates that a show is
+    compared with, exceeds ``CHEAP_PAIRS_PER_SHOW``. ``pair_share`` is their part of all candidates.
     """
     spark = training.points.sparkSession
     if not training.show_count:
         return table_of(spark, [], _COLUMNS)
-    if ks is None:
-        ks = [k for k in CANDIDATE_KS if k <= max(DEFAULT_K, training.show_count // MIN_MEAN_CLUSTER_SIZE)]
-    options = [_measure(training, run) for run in sweep(training, sorted(ks), [seed])]
-    merits = np.array([(-each.cost, each.silhouette or 0, each.balance, -each.pair_share) for each in options])
-    spans = np.ptp(merits, axis=0)
-    scores = ((merits - merits.min(axis=0)) / np.where(spans > 0, spans, np.inf)).mean(axis=1)
-    return table_of(spark, [(*option, scores[i], i == scores.argmax()) for i, option in enumerate(options)], _COLUMNS)
+    options = [_measure(training, run) for run in sweep(training, sorted(ks or candidate_ks(training)), [seed])]
+    chosen = max(options, key=lambda option: option.score)
+    return table_of(spark, [(*option, option.score, option is chosen) for option in options], _COLUMNS)
 
 
 def _measure(training: TrainingSet, run: Run) -> _Option:
@@ -57,7 +75,17 @@ def _measure(training: TrainingSet, run: Run) -> _Option:
     sizes = np.array([group.size for group in score.groups.values()], float)
     by_candidates = training.points.withColumn("weight", F.col("candidates"))
     candidates = cluster_sums(by_candidates, training.space, run.model.centres)[0][list(score.groups)]
-    balance = sizes.mean() ** 2 / np.square(sizes).mean()
-    pair_share = sizes @ candidates / max(sizes.sum() * candidates.sum(), 1)
-    overall = score.overall
-    return _Option(run.k, overall.cost, overall.silhouette, score.min_size, score.max_size, balance, pair_share)
+    pairs_per_show = sizes @ candidates / sizes.sum()
+    # Every standardized feature that varies has a variance of 1.
+    total_squares = (training.show_count - 1) * np.count_nonzero(training.space.deviations)
+    return _Option(
+        k=run.k,
+        cost=score.overall.cost,
+        explained_share=1 - score.overall.cost / max(total_squares, 1),
+        silhouette=score.overall.silhouette,
+        min_cluster_size=score.min_size,
+        max_cluster_size=score.max_size,
+        balance=sizes.mean() ** 2 / np.square(sizes).mean(),
+        pair_share=pairs_per_show / max(candidates.sum(), 1),
+        pairs_per_show=pairs_per_show,
+    )

@@ -8,7 +8,7 @@ iteration no longer depends on the number of shows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -96,7 +96,9 @@ class TrainingSet:
         """One model, from a random start or, without a seed, from the fixed one."""
         return self.fit_repeatable(k) if seed is None else self.fit_seeded([(k, seed)])[0]
 
-    def fit_seeded(self, trials: Sequence[tuple[int, int]]) -> list[ClusterModel]:
+    def fit_seeded(
+        self, trials: Sequence[kmeans.Trial], on_fitted: Callable[[kmeans.Trial], object] = lambda trial: None
+    ) -> list[ClusterModel]:
         """One model for each ``(k, seed)``. With at most k distinct vectors, each is its own centre.
 
         A seeded fit depends on which rows lie in which partition. Here the data alone decides that, so
@@ -105,8 +107,11 @@ class TrainingSet:
         partitions = min(max(math.ceil(self.point_count / _POINTS_PER_PARTITION), 1), _MAX_PARTITIONS)
         laid_out = self.points.repartition(partitions, "first_show").sortWithinPartitions("first_show")
         needed = [(k, seed) for k, seed in trials if k < self.point_count]
-        fitted = dict(zip(needed, kmeans.fit_seeded(laid_out, self.space, needed)))
-        return [self._model(fitted[k, seed] if (k, seed) in fitted else self._commonest(k)) for k, seed in trials]
+        fitted = dict(zip(needed, kmeans.fit_seeded(laid_out, self.space, needed, on_fitted)))
+        for k, seed in set(trials) - set(needed):
+            fitted[k, seed] = self._commonest(k)
+            on_fitted((k, seed))
+        return [self._model(fitted[trial]) for trial in trials]
 
     def fit_repeatable(self, k: int = DEFAULT_K) -> ClusterModel:
         """A model without any randomness: it starts from the k vectors that the most shows have."""
@@ -135,6 +140,13 @@ def moves(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.withColumn("moved", F.expr("coalesce(old_cluster_id != cluster_id, false)"))
 
 
+def shifts(old: ClusterModel, new: ClusterModel, features: Features) -> DataFrame:
+    """Each show's cluster and squared distance under two models, and whether it ``moved``."""
+    both = features.rows.select("show_id", old.nearest(features).alias("old"), new.nearest(features).alias("new"))
+    earlier = ["old.cluster_id AS old_cluster_id", "old.squared_distance AS old_squared_distance"]
+    return both.selectExpr("show_id", *earlier, "new.*", "old.cluster_id != new.cluster_id AS moved")
+
+
 def _collapse(features: Features, numbers: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
     groups = features.rows.groupBy(*dict.fromkeys([*features.space(numbers).columns, *labels]))
     figures = ["count(*) AS weight", f"count_if(vote_count >= {MIN_VOTES}) AS candidates", "min(show_id) AS first_show"]

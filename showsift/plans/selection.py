@@ -51,10 +51,11 @@ def sweep(
     seeds: Sequence[int] = SWEEP_SEEDS,
     clock: Callable[[], datetime] = datetime.now,
 ) -> list[Run]:
-    """Fit and score a clustering for every k and seed."""
-    trials = list(product(ks, seeds))
-    models = training.fit_seeded(trials)
-    return [Run(*trial, model, score, clock()) for trial, model, score in zip(trials, models, training.score(models))]
+    """Fit and score a clustering for every k and seed. Each run is stamped when its own fit ends."""
+    trials, stamps = list(product(ks, seeds)), {}
+    models = training.fit_seeded(trials, on_fitted=lambda trial: stamps.update({trial: clock()}))
+    scores = training.score(models)
+    return [Run(*trial, model, score, stamps[trial]) for trial, model, score in zip(trials, models, scores)]
 
 
 def best_run(runs: Sequence[Run], min_cluster_size: int = 1) -> Run:

@@ -6,10 +6,14 @@ from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
+from showsift import concurrency
 from showsift.jobs import experiments
 from showsift.operators.silhouette import GroupingScore, GroupScore
 from showsift.plans import cluster_count, selection
@@ -131,7 +135,25 @@ def test_one_cluster_count_is_chosen(spark, awkward_dir):
     rows = sorted(clustering.choose_cluster_count(spark, awkward_dir).collect())
     assert [row.k for row in rows] == [5, 10, 15]
     assert [row for row in rows if row.is_chosen] == [max(rows, key=lambda row: row.score)]
-    assert all(0 < row.pair_share <= 1 and 0 < row.balance <= 1 and 0 <= row.score <= 1 for row in rows)
+    assert all(0 < row.pair_share <= 1 and 0 < row.balance <= 1 and 0 < row.explained_share <= 1 for row in rows)
+    assert all(row.score == row.explained_share + row.silhouette + row.balance for row in rows)
+
+
+def test_a_huge_catalog_gets_more_than_a_hundred_clusters(spark):
+    few = TrainingSet.of(tiny_features(spark, *[(decade, "10") for decade in range(240)]))
+    points = few.points.withColumns({"weight": F.lit(10**7), "candidates": F.lit(10**6)})
+    huge = TrainingSet(few.vocabulary, points, *few.space.standardized(points))
+    rows = sorted(cluster_count.choose(huge).collect())
+    assert [row.k for row in rows] == [5, 10, 15, 30, 60, 120, 240]
+    assert (rows[-1].is_chosen, rows[-1].pairs_per_show, rows[-1].score) == (True, 10**6, pytest.approx(0, abs=1e-6))
+
+
+def test_each_run_is_stamped_as_its_own_fit_ends(spark, monkeypatch):
+    monkeypatch.setattr(concurrency, "MAX_CONCURRENT_ACTIONS", 1)
+    training = TrainingSet.of(tiny_features(spark, *[(decade, "10") for decade in range(9)]))
+    with mock.patch.object(KMeans, "fit", autospec=True, side_effect=KMeans.fit) as fit:
+        runs = selection.sweep(training, [2, 3, 4], [1], clock=lambda: datetime(2025, 1, fit.call_count))
+    assert [run.finished_at.day for run in runs] == [1, 2, 3]
 
 
 def test_planted_groups_decide_the_cluster_count(spark):
