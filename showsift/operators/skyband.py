@@ -10,17 +10,31 @@ from showsift.operators.skew import spread_width
 
 
 def skyband(
-    rows: DataFrame, keys: Sequence[str], order: str, measure: str, n: int, may_beat: str = "true"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    measure: str,
+    n: int,
+    may_beat: str = "true",
+    page_rows: int = 1_000,
 ) -> DataFrame:
     """Drop most rows that are beaten by ``n`` different names of their key, or by their own ``name``.
 
     A row that ``may_beat`` others does so if it comes earlier in ``order`` and also has the greater
     ``measure``; all of these are SQL. Rows that aren't beaten so often always stay, and with them a few that are.
-    Each key is thinned in many separate parts first, so the task that finishes it gets few rows.
+
+    Each key is thinned in many separate parts first. Its survivors are then thinned once more in as many
+    pages of about ``page_rows`` as they need, and keep their ``page_number``. So a key that cannot be thinned
+    never meets in one task.
     """
-    part = f"pmod(hash({measure}), {spread_width(rows.sparkSession)}) AS _part"
+    width = spread_width(rows.sparkSession)
+    part = f"pmod(hash({measure}), {width}) AS _part"
     measured = rows.selectExpr("*", f"{measure} AS _measure", f"if({may_beat}, {measure}, NULL) AS _strength", part)
-    return _thin(_thin(measured, [*keys, "_part"], order, n), keys, order, n).select(*rows.columns)
+    # Each part takes its own survivors for a fair sample of the key's.
+    pages = f"ceil(count(*) OVER (PARTITION BY {', '.join(keys)}, _part) * {width} / {page_rows})"
+    survivors = _thin(measured, [*keys, "_part"], order, n)
+    paged = survivors.selectExpr("*", f"pmod(xxhash64(_measure), {pages}) AS page_number")
+    return _thin(paged, [*keys, "page_number"], order, n).select(*rows.columns, "page_number")
 
 
 def _thin(rows: DataFrame, keys: Sequence[str], order: str, n: int) -> DataFrame:

@@ -2,18 +2,18 @@
 
 1. The catalog is thinned to its contenders, the shows that could win any search at all.
 2. A scope is a mix of genre, decade and length. The contenders of each scope asked for are thinned again.
-3. Each distinct search applies its minimum rating and votes to the short list of its scope.
+3. Each distinct search applies its minimum rating and votes to the short list of its scope, page by page.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showsift.functions.lists import first_titles
-from showsift.operators.ranking import ranked_rows
+from showsift.operators.ranking import top_titles
 from showsift.operators.skew import lookup_join, spread_width
 from showsift.operators.skyband import skyband
 from showsift.operators.small_sides import broadcast_if_small
@@ -33,7 +33,7 @@ def contenders(catalog: DataFrame, n: int = ANSWER_SIZE) -> DataFrame:
     escape being beaten on both by ``n`` other titles, so this table hardly grows with the catalog.
     """
     kind = ["genres", "decade", "number_of_seasons"]
-    return _unbeaten(catalog.select(*kind, *ANSWER_COLUMNS), kind, n)
+    return _unbeaten(catalog.select(*kind, *ANSWER_COLUMNS), kind, n).drop("page_number")
 
 
 def answer_requests(requests: DataFrame, shows: DataFrame, n: int = ANSWER_SIZE) -> DataFrame:
@@ -41,26 +41,29 @@ def answer_requests(requests: DataFrame, shows: DataFrame, n: int = ANSWER_SIZE)
 
     Equal searches are answered once. A request without matches gets one row of rank 0.
     """
-    asked = materialize(_searches(requests))
-    searches = materialize(asked.drop("request_id").distinct())
-    pages = _shortlists(shows, materialize(searches.select(*_SCOPE).distinct()), n)
+    asked = normal_searches(requests)
+    answered = lookup_join(asked.distinct(), answer_searches(asked, shows, n), list(NORMAL_FORM), "request_id")
+    return answered.selectExpr("request_id", "coalesce(rank, 0) AS rank", *ANSWER_COLUMNS)
+
+
+def answer_searches(searches: DataFrame, shows: DataFrame, n: int) -> DataFrame:
+    """For each distinct search in normal form, its best titles among the ``contenders`` with their ``rank``."""
+    searches = materialize(searches.select(*NORMAL_FORM).distinct())
+    pages = materialize(_shortlists(shows, searches.select(*_SCOPE).distinct(), n))
+    # Searches go to the pages, and not the pages of a scope to one task.
+    visits = searches.join(pages.drop("page"), _SCOPE)
+    opened = lookup_join(visits, pages, [*_SCOPE, "page_number"], "lowest_rating, fewest_votes", costly=True)
     passing = f"""filter(page, show ->
         coalesce(show.vote_average, {LOWEST}) >= lowest_rating AND show.vote_count >= fewest_votes) AS passing"""
-    answers = (
-        lookup_join(searches, pages, _SCOPE, "lowest_rating, fewest_votes", costly=True)
-        .where("page IS NOT NULL")
-        .selectExpr(*NORMAL_FORM, "page_number", passing)
-        .withColumn("found", first_titles("passing", n))
-        .groupBy(*NORMAL_FORM)
-        .agg(F.expr("flatten(sort_array(collect_list(struct(page_number, found))).found) AS found"))
-        .withColumn("found", first_titles("found", n))
-    )
-    answered = lookup_join(asked, answers, list(NORMAL_FORM), "request_id")
-    return ranked_rows(answered, "found", "request_id", keep_empty=True)
+    best_of_pages = opened.selectExpr(*NORMAL_FORM, passing).select(*NORMAL_FORM, F.inline(first_titles("passing", n)))
+    return top_titles(best_of_pages, list(NORMAL_FORM), best_first(), n)
+
 
+def normal_searches(requests: DataFrame, *keep: str) -> DataFrame:
+    """The ``request_id``, the columns to ``keep`` and the normal form of each search or genre request.
 
-def _searches(requests: DataFrame) -> DataFrame:
-    """Each request once, in normal form. The genre tab takes its text literally and has no other filter."""
+    The genre tab takes its text literally and has no other filter.
+    """
     by_genre = {
         "wanted_genre": "coalesce(genre, '')",
         "wanted_decade": "''",
@@ -70,7 +73,7 @@ def _searches(requests: DataFrame) -> DataFrame:
         "fewest_votes": MIN_VOTES,
     }
     either = [f"if(tab = 'genre', {by_genre[name]}, {by_form}) AS {name}" for name, by_form in NORMAL_FORM.items()]
-    return requests.where("tab IN ('search', 'genre')").selectExpr("request_id", *either).distinct()
+    return requests.where("tab IN ('search', 'genre')").selectExpr("request_id", *keep, *either)
 
 
 def _shortlists(shows: DataFrame, scopes: DataFrame, n: int) -> DataFrame:
@@ -84,13 +87,9 @@ def _shortlists(shows: DataFrame, scopes: DataFrame, n: int) -> DataFrame:
         .where(HAS_WANTED_LENGTH)
         .select(*_SCOPE, *ANSWER_COLUMNS)
     )
-    place = F.row_number().over(Window.partitionBy(*_SCOPE).orderBy(*best_first()))
-    return (
-        _unbeaten(in_scope, _SCOPE, n)
-        .select(*_SCOPE, place.alias("place"), F.struct(*ANSWER_COLUMNS).alias("show"))
-        .groupBy(*_SCOPE, F.expr(f"place DIV {_PAGE_ROWS} AS page_number"))
-        .agg(F.expr("sort_array(collect_list(struct(place, show))).show AS page"))
-    )
+    entry = f"struct(vote_quality IS NULL, -vote_quality, show_id, struct({', '.join(ANSWER_COLUMNS)}) AS show)"
+    pages = _unbeaten(in_scope, _SCOPE, n).groupBy(*_SCOPE, "page_number")
+    return pages.agg(F.expr(f"sort_array(collect_list({entry})).show AS page"))
 
 
 def _unbeaten(shows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
@@ -99,4 +98,5 @@ def _unbeaten(shows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     More votes make a negative rating worse, so such a show beats no other.
     """
     order = "vote_average DESC, vote_quality DESC, show_id"
-    return skyband(shows, keys, order, "struct(vote_count, ~show_id)", n, may_beat="(vote_average < 0) IS NOT TRUE")
+    may_beat = "(vote_average < 0) IS NOT TRUE"
+    return skyband(shows, keys, order, "struct(vote_count, ~show_id)", n, may_beat, _PAGE_ROWS)

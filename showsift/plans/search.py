@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,6 @@ from showsift.functions.genres import genre_pieces, genres_within
 from showsift.operators.ranking import number_all, top_titles
 from showsift.plans.catalog import ANSWER_SIZE, MIN_VOTES
 from showsift.plans.features import distinct_genres
-from showsift.sources.schemas import LOG_SCHEMAS
 
 # What the search form sends for "any genre" and "any decade".
 ANY_GENRE, ANY_DECADE = "Tous", "Toutes"
@@ -48,6 +49,19 @@ class Filters:
     seasons_min: int | None = None
     seasons_max: int | None = None
 
+    def conditions(self) -> Iterator[Column]:
+        """One plain comparison per filter that is on, so that each reaches the Parquet scan."""
+        yield F.col("vote_count") >= (MIN_VOTES if self.votes_min is None else self.votes_min)
+        if self.genre not in (None, "", ANY_GENRE):
+            yield F.col("genres").contains(self.genre)
+        if self.decade not in (None, "", ANY_DECADE):
+            is_number = re.fullmatch("0|[1-9][0-9]{0,8}", str(self.decade))
+            yield F.col("decade") == int(self.decade) if is_number else F.lit(False)
+        if self.note_min:
+            yield F.col("vote_average") >= float(self.note_min)
+        if self.seasons_min is not None and self.seasons_max is not None:
+            yield F.col("number_of_seasons").between(self.seasons_min, self.seasons_max)
+
 
 def best_first() -> list[Column]:
     """The order of all answers."""
@@ -77,15 +91,8 @@ def top_by_genre(
 
 
 def search(catalog: DataFrame, filters: Filters, n: int = ANSWER_SIZE) -> DataFrame:
-    """The ``n`` best titles that pass the filters. Spark folds away those that are off."""
-    types = LOG_SCHEMAS["app_requests"]
-    form = [F.lit(value).cast(types[field].dataType).alias(field) for field, value in asdict(filters).items()]
-    asked = catalog.select(F.struct("*").alias("show"), *form)
-    matches = asked.select("show.*", *[F.expr(sql).alias(name) for name, sql in NORMAL_FORM.items()]).where(
-        f"""contains(genres, wanted_genre) AND (wanted_decade = '' OR string(decade) = wanted_decade)
-            AND {HAS_WANTED_LENGTH}
-            AND coalesce(vote_average, {LOWEST}) >= lowest_rating AND vote_count >= fewest_votes"""
-    )
+    """The ``n`` best titles that pass the filters."""
+    matches = reduce(lambda shows, condition: shows.where(condition), filters.conditions(), catalog)
     return top_titles(matches, [], best_first(), n).select("rank", *catalog.columns)
 
 

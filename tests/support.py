@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
@@ -38,6 +39,12 @@ def show(show_id, name="A Show", popularity=1.0, seasons=1, episodes=10, run_tim
     return (show_id, name, popularity, seasons, episodes, run_time, adult, 1, 1, overview)
 
 
+def request(request_id, tab, title=None, genre=None, decade=None, note_min=None, votes_min=None, seasons=None) -> tuple:
+    """A row of ``app_requests``, all on one day."""
+    form = (genre, decade, note_min, votes_min, *(seasons or (None, None)))
+    return (request_id, datetime(2025, 3, 1), tab, title, *form)
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives for a query over a data folder."""
     with duckdb.connect() as connection:
@@ -83,10 +90,10 @@ def stopping(store: type, method: str, table: str) -> Iterator[None]:
     """Stop any job at the moment it is about to write to ``table`` with this method."""
     write = getattr(store, method)
 
-    def write_or_stop(self, *arguments):
+    def write_or_stop(self, *arguments, **options):
         if self.location.endswith(f"/{table}"):
             raise Stopped(table)
-        return write(self, *arguments)
+        return write(self, *arguments, **options)
 
     with mock.patch.object(store, method, write_or_stop):
         yield

@@ -86,6 +86,14 @@ def test_skyband_keeps_every_row_that_is_not_beaten_often_enough(spark):
     assert len(kept) < 100
 
 
+def test_skyband_never_brings_a_key_that_cannot_be_thinned_to_one_task(spark):
+    rows = spark.range(20_000).selectExpr("0 * id AS key", "id", "string(id) AS name")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        kept = skyband(rows, ["key"], "id", "id", 3).select("page_number", F.spark_partition_id()).collect()
+    pages, tasks = map(Counter, zip(*kept))
+    assert len(kept) == 20_000 and max(pages.values()) < 1300 and max(tasks.values()) < 8000
+
+
 def test_substring_join_matches_literally(spark):
     texts = ["", "Ballad", "Balladry, Saga", "Épopée 😀", "a.c"]
     needles = ["", "a", "Ballad", "Balladr", "Ballads", "y, Saga", "😀", "a.c", "abc", "saga"]

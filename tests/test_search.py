@@ -6,7 +6,7 @@ from showsift.sources.inputs import Sources
 from showsift.sources.records import table_of
 from showsift.sources.schemas import SCHEMAS
 from showsift.sources.scratch import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, request
 
 
 def test_the_few_contenders_answer_like_the_whole_catalog(spark, monkeypatch):
@@ -43,6 +43,16 @@ def test_the_few_contenders_answer_like_the_whole_catalog(spark, monkeypatch):
     assert_same_rows(bulk_search.answer_requests(requests, contenders), expected)
 
 
+def test_a_catalog_that_cannot_be_thinned_is_answered_page_by_page(spark):
+    kind = ["'Saga' AS genres", "2000 AS decade", "1 AS number_of_seasons", "100 AS vote_count"]
+    rising = ["id AS show_id", "string(id div 2) AS name", "id / 1000 AS vote_average", "id / 2000 AS vote_quality"]
+    contenders = materialize(bulk_search.contenders(spark.range(10_000).selectExpr(*kind, *rising)))
+    requests = table_of(spark, [request(1, "search"), request(2, "search", note_min=9.997)], SCHEMAS["app_requests"])
+    answers = bulk_search.answer_requests(requests, contenders, n=3).select("request_id", "rank", "show_id")
+    assert contenders.count() == 10_000
+    assert_same_rows(answers, [(1, 1, 9999), (1, 2, 9997), (1, 3, 9995), (2, 1, 9999), (2, 2, 9997)])
+
+
 def test_a_missing_rating_survives_only_while_that_filter_is_off(spark, awkward_dir):
     entries = materialize(catalog_of(Sources(spark, awkward_dir), genres=True))
     everything = sorted(search.search(entries, search.Filters(note_min=0), n=500).collect())
