@@ -43,7 +43,7 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         (self.column,) = keys.columns
         self.keys = keys
-        self._partner = broadcast_if_small(keys)
+        self._partner = broadcast_if_small(keys.toDF("_key"))
 
     @classmethod
     def of(cls, ids: DataFrame) -> KeySet:
@@ -52,8 +52,8 @@ class KeySet:
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return rows.join(self._partner, self.column, "left_semi").select(*rows.columns)
+        return rows.join(self._partner, F.col(self.column) == F.col("_key"), "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        return rows.join(self._partner, self.column, "left_anti").select(*rows.columns)
+        return rows.join(self._partner, F.col(self.column) == F.col("_key"), "left_anti")

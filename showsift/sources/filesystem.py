@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,23 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    filesystem, path = resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    filesystem, path = resolve(spark, location)
+    draft = path.suffix(".draft")
+    with closing(filesystem.create(draft)) as stream:
+        stream.write(text.encode())
+    if not filesystem.rename(draft, path):
+        raise OSError(f"could not create {location}")
+
+
 def resolve(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -1,10 +1,15 @@
 """Stored Parquet tables that stay trustworthy when a job stops half way.
 
-Spark writes a ``_SUCCESS`` file when a write has committed. Only folders that have one are read.
+A folder gets a ``_SUCCESS`` file when its write has committed. Only folders that have one are read.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,25 +17,55 @@ from pyspark.sql.types import StructType
 from showsift.errors import UnfinishedTableError
 from showsift.sources import filesystem
 
+# Changes are folded into a new full copy once they hold more keys than readers can broadcast, or
+# outgrow both a share of the full copy and a size at which that is worth the trouble.
+MAX_PENDING_KEYS = 4_000_000
+MAX_PENDING_SHARE, MIN_PENDING_BYTES = 0.25, 64 * 2**20
+
 # A record of a change may mark its key as replaced, be one of that key's new rows, or both.
 _CHANGE_COLUMNS = "_change bigint, _is_key boolean, _is_row boolean"
 
+Notes = Mapping[str, str | int]
+
+
+class Layout(NamedTuple):
+    """How a table's rows are arranged, so that scans can skip folders and pages. It costs no shuffle."""
+
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+
+class _State(NamedTuple):
+    """What a table consists of once the folder ``number`` is written. Folder 0 is the table's own."""
+
+    generation: str
+    schema: dict
+    layout: Sequence = Layout()
+    notes: Notes = {}
+    number: int = 0
+    last_update: int = 0
+    full_copy: int = 0
+    pending: Sequence[int] = ()
+    pending_keys: int = 0
+    spare_bytes: int = MIN_PENDING_BYTES
+
 
 class Table:
     """A Parquet table that is either rebuilt whole or updated key by key. Its first column is the key.
 
     ``replace`` never touches existing files. It adds one numbered folder below ``_changes``, holding
-    the changed keys and their new rows, and ``read`` lays these over the last full copy. An update
-    therefore costs what it changes, and takes effect completely or not at all. After ``max_changes``
-    updates they are folded into a new full copy.
+    the changed keys and their new rows, and ``read`` lays these over the last full copy without shuffling
+    it. An update therefore costs what it changes. Every ``max_changes`` such folders are merged into one.
+
+    Each write takes effect completely or not at all, together with its ``notes``: a few values that say
+    what the rows were made from.
     """
 
     def __init__(self, spark: SparkSession, location: str, max_changes: int = 32):
         self.spark = spark
         self.location = location
         self.max_changes = max_changes
-        self._changes = filesystem.join(location, "_changes")
-        self._schema: StructType | None = None
+        self._latest: int | None = None
 
     def exists(self) -> bool:
         return _is_finished(self.spark, self.location)
@@ -39,69 +74,124 @@ class Table:
         if not self.exists():
             raise UnfinishedTableError(f"{self.location} is missing or half written; run the job that builds it")
 
-    def write(self, rows: DataFrame) -> None:
+    def notes(self) -> Notes:
+        return self._state().notes if self.exists() else {}
+
+    def generation(self) -> str:
+        """An id that changes whenever all rows are written anew."""
+        return self._state().generation
+
+    def version(self) -> str:
+        """An id that changes whenever any row does."""
+        state = self._state()
+        return f"{state.generation}:{state.last_update}"
+
+    def write(self, rows: DataFrame, layout: Layout = Layout(), notes: Notes | None = None) -> None:
         """Store ``rows`` in place of all earlier content."""
-        _write_parquet(rows, self.location)
-        self._schema = rows.schema
+        self._write_full(rows, _State(uuid.uuid4().hex, rows.schema.jsonValue(), layout, notes or {}))
+
+    def supersede(self, rows: DataFrame, layout: Layout = Layout(), notes: Notes | None = None) -> None:
+        """Store a new full copy beside the old one, which stays readable until the new one is finished."""
+        number = self._state().number + 1 if self.exists() else 0
+        self._write_full(rows, _State(uuid.uuid4().hex, rows.schema.jsonValue(), layout, notes or {}, number, number))
 
     def read(self) -> DataFrame:
         """The current rows. Later calls of ``replace`` don't affect the DataFrame returned."""
-        self.require()
-        full_copy, changes = self._current_folders()
-        rows = _read_parquet(self.spark, self._schema, [full_copy])
-        if not changes:
+        state = self._state()
+        schema = StructType.fromJson(state.schema).toNullable()
+        rows = _read_parquet(self.spark, schema, [self._folder(state.full_copy)])
+        if rows.columns != schema.names:
+            rows = rows.to(schema)
+        if not state.pending:
             return rows
-        key = rows.columns[0]
-        log = _read_parquet(self.spark, StructType([*rows.schema, *StructType.fromDDL(_CHANGE_COLUMNS)]), changes)
-        keys, new_rows = log.where("_is_key"), log.where("_is_row")
-        if len(changes) > 1:
-            latest = keys.groupBy(key).agg(F.max("_change").alias("_change"))
-            new_rows = new_rows.join(latest, [key, "_change"], "left_semi")
-        return rows.join(keys, key, "left_anti").unionByName(new_rows.drop("_change", "_is_key", "_is_row"))
-
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        keys, new_rows = self._pending(state)
+        keys = F.broadcast(keys) if state.pending_keys <= MAX_PENDING_KEYS else keys
+        return rows.join(keys, keys.columns, "left_anti").union(new_rows)
+
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, notes: Notes | None = None) -> None:
         """Swap all stored rows of ``keys`` for ``rows``; a key without new rows is deleted.
 
         ``keys`` must cover the keys of ``rows``, and defaults to just those. A table that doesn't exist
         yet starts with ``rows``.
         """
         if not self.exists():
-            self.write(rows)
+            self.write(rows, notes=notes)
             return
+        state = self._state()
+        state = self._write_change(rows, keys, state._replace(notes={**state.notes, **(notes or {})}), is_update=True)
+        if state.pending_keys > MAX_PENDING_KEYS or state.spare_bytes < 0:
+            self._write_full(self.read(), state._replace(number=state.number + 1))
+        elif len(state.pending) >= self.max_changes:
+            keys, rows = self._pending(state)
+            self._write_change(rows, keys.distinct(), state._replace(pending=(), pending_keys=0), is_update=False)
+
+    def changed_since(self, version: str) -> DataFrame | None:
+        """The keys replaced after an earlier ``version``; None if the table was written anew or can no longer tell."""
+        state, (generation, _, seen) = self._state(), version.partition(":")
+        if generation != state.generation:
+            return None
+        later = range(int(seen) + 1, state.last_update + 1)
+        if not all(_is_finished(self.spark, self._folder(number)) for number in later):
+            return None
+        updates = [number for number in later if self._state_at(number).last_update == number]
+        return self._pending(state._replace(pending=updates))[0]
+
+    def _pending(self, state: _State) -> tuple[DataFrame, DataFrame]:
+        """The keys that were replaced since the full copy, and the rows that they have now."""
+        schema = StructType([*StructType.fromJson(state.schema), *StructType.fromDDL(_CHANGE_COLUMNS)])
+        log, key = _read_parquet(self.spark, schema, list(map(self._folder, state.pending))), schema.names[0]
+        keys, rows = log.where("_is_key"), log.where("_is_row")
+        if len(state.pending) > 1:
+            latest = keys.groupBy(F.col(key).alias("_key")).agg(F.max("_change").alias("_latest"))
+            rows = rows.join(latest, F.expr(f"{key} = _key AND _change = _latest"), "left_semi")
+        return keys.select(key), rows.drop("_change", "_is_key", "_is_row")
+
+    def _write_full(self, rows: DataFrame, state: _State) -> None:
+        folder = self._folder(state.number)
+        _write_parquet(rows, folder, Layout(*state.layout), finished=False)
+        spare_bytes = max(int(MAX_PENDING_SHARE * filesystem.stored_bytes(self.spark, folder)), MIN_PENDING_BYTES)
+        self._commit(state._replace(full_copy=state.number, pending=(), pending_keys=0, spare_bytes=spare_bytes))
+
+    def _write_change(self, rows: DataFrame, keys: DataFrame | None, state: _State, *, is_update: bool) -> _State:
         change = rows.withColumns({"_is_key": F.lit(keys is None), "_is_row": F.lit(True)})
         if keys is not None:
             marks = keys.selectExpr(rows.columns[0], "true AS _is_key", "false AS _is_row")
             change = change.unionByName(marks, allowMissingColumns=True)
-        number = self._next_number()
-        _write_parquet(change.withColumn("_change", F.lit(number).cast("bigint")), self._folder(number, "keys"))
-        if len(self._current_folders()[1]) >= self.max_changes:
-            self.supersede(self.read())
+        number = state.number + 1
+        folder = self._folder(number)
+        _write_parquet(change.withColumn("_change", F.lit(number).cast("bigint")), folder, finished=False)
+        if key_count := _read_parquet(self.spark, change.schema, [folder]).where("_is_key").count():
+            state = state._replace(pending=[*state.pending, number], pending_keys=state.pending_keys + key_count)
+            if is_update:
+                spare_bytes = state.spare_bytes - filesystem.stored_bytes(self.spark, folder)
+                state = state._replace(last_update=number, spare_bytes=spare_bytes)
+        return self._commit(state._replace(number=number))
+
+    def _commit(self, state: _State) -> _State:
+        filesystem.publish_text(self.spark, _marker(self._folder(state.number)), json.dumps(state._asdict()))
+        self._latest = state.number
+        return state
+
+    def _state(self) -> _State:
+        """The latest committed state. Folders are listed only the first time; then the next numbers are tried."""
+        self.require()
+        number = self._latest
+        if number is None or not _is_finished(self.spark, self._folder(number)):
+            numbers = map(int, reversed(filesystem.child_names(self.spark, filesystem.join(self.location, "_changes"))))
+            number = next((number for number in numbers if _is_finished(self.spark, self._folder(number))), 0)
+        while _is_finished(self.spark, self._folder(number + 1)):
+            number += 1
+        self._latest = number
+        return self._state_at(number)
 
-    def supersede(self, rows: DataFrame) -> None:
-        """Store a new full copy beside the old one, which stays readable until the new one is finished."""
-        if self.exists():
-            _write_parquet(rows, self._folder(self._next_number(), "full"))
-            self._schema = rows.schema
-        else:
-            self.write(rows)
-
-    def _current_folders(self) -> tuple[str, list[str]]:
-        changes: list[str] = []
-        for name in reversed(filesystem.child_names(self.spark, self._changes)):
-            folder = filesystem.join(self._changes, name)
-            if not _is_finished(self.spark, folder):
-                continue
-            if name.endswith("full"):
-                return folder, changes
-            changes.append(folder)
-        return self.location, changes
-
-    def _next_number(self) -> int:
-        names = filesystem.child_names(self.spark, self._changes)
-        return int(names[-1].partition("-")[0]) + 1 if names else 1
-
-    def _folder(self, number: int, kind: str) -> str:
-        return filesystem.join(self._changes, f"{number:010d}-{kind}")
+    def _state_at(self, number: int) -> _State:
+        fields = json.loads(filesystem.read_text(self.spark, _marker(self._folder(number))) or "{}")
+        if "generation" in fields:
+            return _State(**fields)
+        return _State("written elsewhere", self.spark.read.parquet(self.location).schema.jsonValue())
+
+    def _folder(self, number: int) -> str:
+        return filesystem.join(self.location, "_changes", f"{number:010d}") if number else self.location
 
 
 class BatchLog:
@@ -146,12 +236,19 @@ class BatchLog:
         return filesystem.join(self.location, f"batch-{batch_id:010d}")
 
 
+def _marker(folder: str) -> str:
+    return filesystem.join(folder, "_SUCCESS")
+
+
 def _is_finished(spark: SparkSession, folder: str) -> bool:
-    return filesystem.exists(spark, filesystem.join(folder, "_SUCCESS"))
+    return filesystem.exists(spark, _marker(folder))
 
 
-def _write_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
+def _write_parquet(rows: DataFrame, folder: str, layout: Layout = Layout(), *, finished: bool = True) -> None:
+    if layout.sort_by:
+        rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
+    writer.parquet(folder, mode="overwrite", partitionBy=list(layout.partition_by) or None)
 
 
 def _read_parquet(spark: SparkSession, schema: StructType | None, folders: list[str]) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showsift.concurrency import run_together
 from showsift.sources import filesystem, scratch
-from showsift.sources.tables import BatchLog, Table
+from showsift.sources.tables import BatchLog, Layout, Table
 
 
 class Warehouse:
@@ -29,15 +29,24 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return self._tables.setdefault(name, Table(self.spark, self.path(name)))
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Write a table, replacing earlier output, and return what is now stored."""
-        self[name].write(rows)
+        self[name].write(rows, layout)
         return self[name].read()
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Store several independent tables at once."""
         return run_together(self.spark, [partial(self.store, name, rows) for name, rows in tables.items()])
 
+    def export(self, names: Sequence[str], folder: str) -> dict[str, DataFrame]:
+        """Write the current rows of some tables as plain Parquet below ``folder``, where they must not exist yet."""
+
+        def write(name: str) -> DataFrame:
+            self[name].read().write.parquet(filesystem.join(folder, name))
+            return self.spark.read.parquet(filesystem.join(folder, name))
+
+        return dict(zip(names, run_together(self.spark, [partial(write, name) for name in names])))
+
     def log(self, name: str) -> BatchLog:
         return self._logs.setdefault(name, BatchLog(self.spark, self.path(name)))
 

@@ -1,14 +1,15 @@
 """Stored tables stay readable and whole, wherever a write stops."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from showsift.errors import UnfinishedTableError
-from showsift.sources import scratch
+from showsift.errors import ShowsiftError, UnfinishedTableError
+from showsift.sources import filesystem, scratch, tables
 from showsift.sources.records import table_of
-from showsift.sources.tables import Table
-from tests.support import assert_same_rows
+from showsift.sources.tables import Layout, Table
+from tests.support import assert_same_rows, final_plan, settings
 
 
 @pytest.fixture
@@ -57,6 +58,39 @@ def test_write_leaves_nothing_of_earlier_changes(warehouse, rows):
     assert_same_rows(warehouse.store("t", rows((3, "c"))), [(3, "c")])
 
 
+def test_updates_are_read_without_shuffling_the_full_copy_or_listing_folders(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_KEYS", 2)
+    monkeypatch.setattr(filesystem, "child_names", None)
+    table = warehouse["t"]
+    table.write(rows((1, "a"), (2, "b")), Layout(partition_by=["show_id"]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.replace(rows((1, "x"), (3, "c")))
+        assert "hashpartitioning" not in final_plan(table.read())
+        table.replace(rows((4, "d")))
+        assert "Join" not in final_plan(table.read())
+    assert_same_rows(table.read(), [(1, "x"), (2, "b"), (3, "c"), (4, "d")])
+
+
+def test_a_table_tells_what_changed_since_a_version(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "t"), max_changes=2)
+    table.write(rows((1, "a"), (2, "b")), notes={"kept": 1, "replaced": 1})
+    table.replace(rows((1, "x")))
+    seen = table.version()
+    table.replace(rows(), notes={"replaced": 2})
+    assert (table.version(), table.notes()) == (seen, {"kept": 1, "replaced": 2})
+    table.replace(rows((3, "c")))
+    table.replace(rows(), keys=rows((2, None)))
+    assert_same_rows(table.changed_since(seen), [(2,), (3,)])
+    table.supersede(rows((1, "a")))
+    assert table.changed_since(seen) is None
+
+
+def test_a_table_that_spark_wrote_by_itself_can_be_updated(warehouse, rows):
+    rows((1, "a")).write.parquet(warehouse.path("t"))
+    warehouse["t"].replace(rows((2, "b")))
+    assert_same_rows(warehouse["t"].read(), [(1, "a"), (2, "b")])
+
+
 def test_a_batch_log_takes_each_batch_once(warehouse, rows):
     log = warehouse.log("log")
     log.append(rows((1, "a")), 0)
@@ -74,3 +108,17 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = scratch.new_folder(spark), scratch.new_folder(spark)
     assert first != second
     assert first.startswith(spark.sparkContext.getCheckpointDir())
+
+
+def test_a_cluster_never_gets_a_local_scratch_folder():
+    session = mock.Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": None})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ShowsiftError, match=r"spark\.checkpoint\.dir"):
+        scratch.new_folder(session)
+
+
+def test_a_staged_table_lasts_as_long_as_its_block(spark, rows):
+    with scratch.staged(rows((1, "a"))) as held:
+        assert_same_rows(held, [(1, "a")])
+        file = held.inputFiles()[0]
+    assert not filesystem.exists(spark, file)
