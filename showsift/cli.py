@@ -14,7 +14,7 @@ from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED
 from showsift.plans.search_grid import LENGTH_PRESETS
 from showsift.queries.index import all_queries
 from showsift.session import build_session
-from showsift.sources import loading
+from showsift.sources import filesystem, loading
 from showsift.sources.inputs import Sources
 from showsift.sources.warehouse import Warehouse
 from showsift.streaming import clusters, premieres, records, requests, top_lists
@@ -42,6 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ShowsiftError as error:
         parser.exit(1, f"error: {error}\n")
     for name, rows in tables.items():
+        if options.save:
+            rows = _saved(rows, filesystem.join(options.save, name))
         print(f"{name}:")
         rows.show(options.rows, truncate=False)
 
@@ -50,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="showsift", description="Clean, cluster and search a catalog of shows.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     parser.add_argument("--rows", type=int, default=120, help="how many rows of each table to print")
+    parser.add_argument("--save", metavar="FOLDER", help="also store each printed table whole, as Parquet below here")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *locations: str) -> argparse.ArgumentParser:
@@ -86,12 +89,16 @@ def build_parser() -> argparse.ArgumentParser:
     length = find.add_mutually_exclusive_group()
     length.add_argument("--seasons", type=int, nargs=2, default=(None, None), metavar=("MIN", "MAX"))
     length.add_argument("--length", choices=LENGTH_PRESETS)
-    for answering in (similar, top, find, add("precompute", _precompute, "warehouse")):
+    precompute, serve = add("precompute", _precompute, "warehouse"), add("serve", _serve, "sources", "warehouse")
+    for answering in (similar, top, find, precompute, serve):
         answering.add_argument("-n", type=_at_least(1), default=catalog.ANSWER_SIZE, help="titles per answer")
 
     add("facets", _facets, "warehouse")
+    add("unanswered", _unanswered, "sources", "warehouse")
     add("refresh", _refresh, "sources", "warehouse")
     add("retrain", _retrain, "sources", "warehouse")
+    add("promote", _promote, "sources", "warehouse")
+    add("export", _export, "warehouse", "folder").add_argument("tables", nargs="+", metavar="table")
     stream = add("stream", _stream, "sources", "warehouse")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
@@ -188,19 +195,31 @@ def _facets(spark: SparkSession, options: argparse.Namespace) -> Tables:
 def _precompute(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Store every show's recommendations and the answers to all choices of the search form."""
     warehouse = Warehouse(spark, options.warehouse)
-    clustered = build.stored_clusters(warehouse)
     stored = {
-        recommend.RECOMMENDATIONS: recommend.store_recommendations(clustered, warehouse, options.n),
-        recommend.SEARCH_GRID: recommend.store_search_grid(warehouse[build.CATALOG].read(), warehouse, options.n),
+        recommend.RECOMMENDATIONS: recommend.current_recommendations(warehouse, options.n),
+        recommend.SEARCH_GRID: recommend.current_search_grid(warehouse, options.n),
     }
     return {name: rows.groupBy().count() for name, rows in stored.items()}
 
 
+def _serve(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    """Answer the log of requests, from the precomputed tables where they can."""
+    sources, warehouse = _locations(spark, options)
+    return {"answers": recommend.serve(sources["app_requests"], warehouse, options.n)}
+
+
+def _unanswered(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    """Store the requests that get no answer, and count them per day, tab and cause."""
+    sources, warehouse = _locations(spark, options)
+    stored = warehouse[build.CATALOG].read(), build.stored_clusters(warehouse)
+    counts = recommend.report_unanswered(sources["app_requests"], *stored, warehouse)
+    return {"unanswered": counts.orderBy("request_day", "tab", "cause")}
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    """Apply the logs of show records and vote readings to shows_clean and search_catalog."""
+    """Apply the logs of show records and vote readings to all built tables."""
     sources, warehouse = _locations(spark, options)
-    current = merge.apply_logs(sources, warehouse)
-    changes = refresh.refresh_catalog(warehouse, refresh.refresh_clean(current, warehouse))
+    changes = refresh.refresh_all(merge.apply_logs(sources, warehouse), warehouse)
     return {refresh.CATALOG_CHANGES: changes.groupBy("change").count().orderBy("change")}
 
 
@@ -211,6 +230,19 @@ def _retrain(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return {refresh.CLUSTER_MOVES: moves.groupBy("moved").count().orderBy("moved")}
 
 
+def _promote(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    """Make the centres of the training stream the stored model, without a refit."""
+    sources, warehouse = _locations(spark, options)
+    moves = refresh.promote(merge.apply_logs(sources, warehouse), warehouse, clusters.streamed_centres(warehouse))
+    return {refresh.PROMOTION_MOVES: moves.groupBy("moved").count().orderBy("moved")}
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    """Write the current rows of stored tables as plain Parquet, for readers other than showsift."""
+    exported = Warehouse(spark, options.warehouse).export(options.tables, options.folder)
+    return {name: rows.groupBy().count() for name, rows in exported.items()}
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Run one of the streaming jobs."""
     pace = Pace(options.interval, options.files_per_batch)
@@ -221,10 +253,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Tables:
 def _query(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Put one of the ready-made questions to a data folder."""
     result = all_queries()[options.name](spark, options.sources)
-    if options.output:
-        result.write.parquet(options.output)
-        result = spark.read.parquet(options.output)
-    return {options.name: result}
+    return {options.name: _saved(result, options.output) if options.output else result}
+
+
+def _saved(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.parquet(location)
 
 
 def _at_least(lowest: int) -> Callable[[str], int]:

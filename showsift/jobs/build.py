@@ -5,6 +5,7 @@ Each stage reads only finished tables and replaces its own, so it can be run alo
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
@@ -18,15 +19,20 @@ from showsift.plans import catalog, cleaning, cluster_reports, features, profili
 from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED, ClusterModel, TrainingSet
 from showsift.plans.features import Features
 from showsift.sources.inputs import Sources
+from showsift.sources.tables import Layout
 from showsift.sources.warehouse import Warehouse
 
 CLEAN = "shows_clean"
 FEATURES = "show_features"
 CLUSTERED = "shows_clustered"
-MODEL = "cluster_model"
+MODELS = "cluster_models"
 CATALOG = "search_catalog"
 REJECTED_SHOWS = "quarantine/shows"
 
+# A title is looked up by name, its rivals by cluster, and their details by id.
+CLUSTERED_LAYOUT = Layout(partition_by=["cluster_id"], sort_by=["name"])
+CATALOG_LAYOUT = Layout(sort_by=["show_id"])
+
 Reports = dict[str, DataFrame]
 
 
@@ -100,16 +106,19 @@ def cluster(warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT
 
 def build_catalog(warehouse: Warehouse) -> DataFrame:
     """Fold the stored ``shows_clean`` into ``search_catalog``."""
-    return warehouse.store(CATALOG, catalog.fold(warehouse[CLEAN].read()))
-
+    return warehouse.store(CATALOG, catalog.fold(warehouse[CLEAN].read()), CATALOG_LAYOUT)
 
-def store_clusters(warehouse: Warehouse, model: ClusterModel, shows: Features) -> None:
-    """Store a model, and the shows with the clusters that it gives them."""
-    warehouse.store_all(cluster_tables(model, shows))
 
+def store_clusters(warehouse: Warehouse, model: ClusterModel, shows: Features, *, beside_old: bool = False) -> None:
+    """Store a model, and the shows with the clusters that it gives them.
 
-def cluster_tables(model: ClusterModel, shows: Features) -> dict[str, DataFrame]:
-    return {MODEL: model.to_table(shows.rows.sparkSession), CLUSTERED: model.assign(shows).with_genre_columns()}
+    The model goes to a folder of its own, which only the finished ``shows_clustered`` names. One commit
+    thus switches both. ``beside_old`` keeps the earlier pair readable until then.
+    """
+    model_table, table = f"{MODELS}/{uuid.uuid4().hex}", warehouse[CLUSTERED]
+    warehouse[model_table].write(model.to_table(warehouse.spark))
+    write = table.supersede if beside_old else table.write
+    write(model.assign(shows).with_genre_columns(), CLUSTERED_LAYOUT, {"model": model_table})
 
 
 def stored_features(warehouse: Warehouse) -> Features:
@@ -121,7 +130,9 @@ def stored_clusters(warehouse: Warehouse) -> Features:
 
 
 def stored_model(warehouse: Warehouse) -> ClusterModel:
-    return ClusterModel.from_table(warehouse[MODEL].read())
+    """The model that gave the stored ``shows_clustered``."""
+    warehouse[CLUSTERED].require()
+    return ClusterModel.from_table(warehouse[warehouse[CLUSTERED].notes()["model"]].read())
 
 
 def publish(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> Reports:

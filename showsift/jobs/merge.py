@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from showsift.concurrency import run_together
+from showsift.operators.reshape import stack
 from showsift.operators.small_sides import KeySet
 from showsift.plans import feed
 from showsift.sources.inputs import Sources
@@ -43,6 +44,12 @@ class Current:
     sources: Sources
     named: DataFrame
 
+    def log_state(self) -> str:
+        """A checksum of all deliveries in both logs, which tells a new refresh from a repeated one."""
+        ids = {"show_feed": "feed_id", "vote_updates": "update_id"}
+        deliveries = stack({log: self.sources[log].selectExpr(f"{column} AS id") for log, column in ids.items()}, "log")
+        return str(deliveries.selectExpr("sum(CAST(xxhash64(log, id) AS decimal(20)))").first()[0])
+
 
 def ingest_records(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Parse the show records, store the usable ones, quarantine the rest, and return both."""

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showsift.jobs.build import CATALOG, stored_clusters
-from showsift.plans import search, search_grid, similarity
+from showsift.concurrency import run_together
+from showsift.jobs.build import CATALOG, CLUSTERED, stored_clusters
+from showsift.operators.reshape import stack
+from showsift.operators.small_sides import KeySet
+from showsift.plans import bulk_search, search, search_grid, similarity, unanswered
 from showsift.plans.catalog import ANSWER_SIZE, cards
 from showsift.plans.features import Features
+from showsift.sources.scratch import materialize
+from showsift.sources.tables import Layout
 from showsift.sources.warehouse import Warehouse
 
-RECOMMENDATIONS, SEARCH_GRID = "recommendations", "search_grid"
+RECOMMENDATIONS, SEARCH_GRID, UNANSWERED = "recommendations", "search_grid", "unanswered_requests"
+
+_BY_SEED = Layout(sort_by=["seed_show_id"])
 
 
 def similar_shows(warehouse: Warehouse, title: str | None, n: int = ANSWER_SIZE) -> DataFrame:
@@ -20,9 +29,14 @@ def similar_shows(warehouse: Warehouse, title: str | None, n: int = ANSWER_SIZE)
 
 
 def title_page(warehouse: Warehouse, title: str | None, n: int = ANSWER_SIZE) -> DataFrame:
-    """The cards on a title's page: its own at rank 0, if the catalog lists it, and those of its recommendations."""
-    listed = warehouse[CATALOG].read().where(F.col("name") == title).orderBy("show_id").limit(1)
-    similar = similar_shows(warehouse, title, n).withColumnRenamed("decade_clean", "decade")
+    """The cards on a title's page: its own at rank 0, if the catalog lists it, and those of its recommendations.
+
+    A recommended show that the catalog doesn't list still has the decade that the model knows.
+    """
+    catalog = warehouse[CATALOG].read()
+    listed = catalog.where(F.col("name") == title).orderBy("show_id").limit(1)
+    similar = similarity.similar_to_title(stored_clusters(warehouse), catalog, title, n, "decade")
+    similar = similar.withColumn("decade", F.expr("coalesce(decade_clean, nullif(decade, 0))"))
     return cards(listed.withColumn("rank", F.lit(0)), "rank").union(cards(similar, "rank"))
 
 
@@ -40,12 +54,76 @@ def find_shows(warehouse: Warehouse, filters: search.Filters = search.Filters(),
 
 def store_recommendations(clustered: Features, warehouse: Warehouse, n: int = ANSWER_SIZE) -> DataFrame:
     """Store the ``n`` recommendations of every show. One without candidates gets a row of rank 0."""
-    lists = similarity.neighbour_lists(clustered, clustered.rows, n)
-    rows = similarity.ranked(lists, "seed_show_id", "cluster_id", keep_unanswered=True)
-    columns = ["seed_show_id", "rank", "cluster_id", "show_id", "name", "similarity"]
-    return warehouse.store(RECOMMENDATIONS, rows.select(*columns))
+    return warehouse.store(RECOMMENDATIONS, similarity.recommendations(clustered, clustered.rows, n), _BY_SEED)
 
 
 def store_search_grid(catalog: DataFrame, warehouse: Warehouse, n: int = ANSWER_SIZE) -> DataFrame:
     """Store the answer to every choice of the search form at its default sliders."""
     return warehouse.store(SEARCH_GRID, search_grid.top_lists(catalog, n))
+
+
+def current_recommendations(warehouse: Warehouse, n: int = ANSWER_SIZE) -> DataFrame:
+    """The stored recommendations, brought in line with ``shows_clustered`` first if they are behind it.
+
+    After updates of single shows, only the seeds that these can affect are recomputed. All are if the table
+    is absent, was made for another ``n``, or the shows have been clustered anew.
+    """
+    table, source = warehouse[RECOMMENDATIONS], warehouse[CLUSTERED]
+    held, wanted = table.notes(), {"clusters": source.version(), "n": n}
+    if held != wanted:
+        clustered = stored_clusters(warehouse)
+        changed = source.changed_since(held["clusters"]) if held.get("n") == n else None
+        if changed is None:
+            table.supersede(similarity.recommendations(clustered, clustered.rows, n), _BY_SEED, wanted)
+        else:
+            seeds = KeySet.of(similarity.affected_seeds(table.read(), clustered, KeySet.of(changed), n))
+            lists = similarity.recommendations(clustered, seeds.select(clustered.rows), n)
+            table.replace(lists, seeds.keys.toDF("seed_show_id"), wanted)
+    return table.read()
+
+
+def current_search_grid(warehouse: Warehouse, n: int = ANSWER_SIZE) -> DataFrame:
+    """The stored search grid, rebuilt first if it is absent, was made for another ``n``, or the catalog has changed."""
+    table, wanted = warehouse[SEARCH_GRID], {"catalog": warehouse[CATALOG].version(), "n": n}
+    if table.notes() != wanted:
+        table.supersede(search_grid.top_lists(warehouse[CATALOG].read(), n), notes=wanted)
+    return table.read()
+
+
+def update_precomputed(warehouse: Warehouse) -> None:
+    """Bring those of the two precomputed tables that exist up to date."""
+    updates = [
+        partial(update, warehouse, warehouse[name].notes().get("n", ANSWER_SIZE))
+        for name, update in ((RECOMMENDATIONS, current_recommendations), (SEARCH_GRID, current_search_grid))
+        if warehouse[name].exists()
+    ]
+    run_together(warehouse.spark, updates)
+
+
+def serve(requests: DataFrame, warehouse: Warehouse, n: int = ANSWER_SIZE) -> DataFrame:
+    """Answer title, genre and search requests, naming each answer's ``source``. One without any gets rank 0.
+
+    Titles and the form's own choices are looked up in the precomputed tables. Only the rest search the catalog.
+    """
+    catalog = warehouse[CATALOG].read()
+    routed = search_grid.with_choices(requests, catalog)
+    sources = {
+        RECOMMENDATIONS: lambda: similarity.look_up_requests(
+            requests, stored_clusters(warehouse), current_recommendations(warehouse, n)
+        ),
+        SEARCH_GRID: lambda: search_grid.answer_choices(
+            routed.where("choice IS NOT NULL"), current_search_grid(warehouse, n)
+        ),
+        "catalog": lambda: bulk_search.answer_requests(
+            routed.where("choice IS NULL"), materialize(bulk_search.contenders(catalog, n)), n
+        ),
+    }
+    found = run_together(warehouse.spark, sources.values())
+    answers = {source: rows.select("request_id", "rank", "show_id", "name") for source, rows in zip(sources, found)}
+    return stack(answers, "source").select("request_id", "rank", "source", "show_id", "name")
+
+
+def report_unanswered(requests: DataFrame, catalog: DataFrame, clustered: Features, warehouse: Warehouse) -> DataFrame:
+    """Store each request that gets no answer with its cause, and count them per day, tab and cause."""
+    stored = warehouse.store(UNANSWERED, unanswered.unanswered(requests, catalog, clustered))
+    return unanswered.daily_counts(stored, requests)

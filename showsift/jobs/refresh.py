@@ -5,44 +5,81 @@ Every job here can be stopped at any point and started again.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+from functools import partial
+from hashlib import sha256
+
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from showsift.jobs import build
+from showsift.concurrency import run_together
+from showsift.jobs import build, recommend
 from showsift.jobs.merge import Current
 from showsift.operators.small_sides import KeySet
 from showsift.plans import catalog, cleaning, clustering, features, summaries
+from showsift.plans.clustering import ClusterModel
+from showsift.plans.features import Features
 from showsift.sources.schemas import FACT_SCHEMAS
 from showsift.sources.scratch import materialize
+from showsift.sources.tables import Table
 from showsift.sources.warehouse import Warehouse
 
 CATALOG_CHANGES = "search_catalog_changes"
 CLUSTER_MOVES = "cluster_moves"
+PROMOTION_MOVES = "promotion_moves"
+
+
+@dataclass(frozen=True)
+class Changed:
+    """The ``shows`` whose rows in ``shows_clean`` a refresh has rebuilt, and the state of the logs behind it."""
+
+    shows: KeySet
+    log_state: str
+
 
+def refresh_all(current: Current, warehouse: Warehouse) -> DataFrame:
+    """Bring every built table to the state of the logs, and list what changed in the catalog."""
+    changed = refresh_clean(current, warehouse)
+    steps = [refresh_catalog, refresh_clusters] if warehouse[build.CLUSTERED].exists() else [refresh_catalog]
+    changes, *_ = run_together(warehouse.spark, [partial(step, warehouse, changed) for step in steps])
+    recommend.update_precomputed(warehouse)
+    return changes
 
-def refresh_clean(current: Current, warehouse: Warehouse) -> KeySet:
-    """Rebuild the rows of ``shows_clean`` for just the shows that the logs name, and return their ids."""
+
+def refresh_clean(current: Current, warehouse: Warehouse) -> Changed:
+    """Rebuild the rows of ``shows_clean`` for just the shows that the logs name."""
     warehouse[build.CLEAN].require()
-    changed = KeySet.of(current.named)
-    narrowed = {table: changed.select(current.sources[table]) for table in FACT_SCHEMAS}
-    warehouse[build.CLEAN].replace(cleaning.clean_rows(current.sources.replacing(**narrowed)), changed.keys)
-    return changed
+    shows, log_state = run_together(warehouse.spark, [partial(KeySet.of, current.named), current.log_state])
+    narrowed = {table: shows.select(current.sources[table]) for table in FACT_SCHEMAS}
+    warehouse[build.CLEAN].replace(cleaning.clean_rows(current.sources.replacing(**narrowed)), shows.keys)
+    return Changed(shows, log_state)
 
 
-def refresh_catalog(warehouse: Warehouse, changed: KeySet) -> DataFrame:
+def refresh_catalog(warehouse: Warehouse, changed: Changed) -> DataFrame:
     """Bring the catalog entries of the ``changed`` shows in line with ``shows_clean``, and list what differs.
 
-    The list is stored before the catalog is touched. A run that finds nothing left to do keeps the
-    last list, so one that follows a stop returns the same as an undisturbed one.
+    The list is stored before the catalog is touched, with a note of the logs and the build that it is for.
+    A repeat of that refresh keeps it. Any other refresh replaces it, be it by an empty one.
     """
     table, published = warehouse[build.CATALOG], warehouse[CATALOG_CHANGES]
-    entries = materialize(catalog.fold(changed.select(warehouse[build.CLEAN].read())))
-    changes = materialize(catalog.changes(changed.select(table.read()), entries))
-    if not published.exists() or not changes.isEmpty():
-        published.write(changes)
-    table.replace(entries, changed.keys)
+    stored = materialize(changed.shows.select(table.read()))
+    entries = materialize(catalog.fold(changed.shows.select(warehouse[build.CLEAN].read())))
+    occasion = {"logs": changed.log_state, "build": table.generation()}
+    if published.notes() != occasion:
+        published.write(catalog.changes(stored, entries), notes=occasion)
+    _replace_differing(table, stored, entries)
     return published.read()
 
 
+def refresh_clusters(warehouse: Warehouse, changed: Changed) -> None:
+    """Add, update and remove the ``changed`` shows in ``shows_clustered``. The stored model stays as it is."""
+    model, table = build.stored_model(warehouse), warehouse[build.CLUSTERED]
+    summarized = summaries.from_clean(changed.shows.select(warehouse[build.CLEAN].read()))
+    placed = materialize(model.assign(features.encode(summarized, model.vocabulary)).with_genre_columns())
+    _replace_differing(table, changed.shows.select(table.read()), placed)
+
+
 def assign_new_shows(current: Current, warehouse: Warehouse) -> DataFrame:
     """Place the eligible shows that ``shows_clustered`` lacks with the stored model, which stays as it is."""
     model = build.stored_model(warehouse)
@@ -54,11 +91,36 @@ def assign_new_shows(current: Current, warehouse: Warehouse) -> DataFrame:
 def retrain(current: Current, warehouse: Warehouse) -> DataFrame:
     """Refit the stored model from its own centres, replace it and ``shows_clustered``, and store who moved."""
     model = build.stored_model(warehouse)
-    shows = features.encode(summaries.from_sources(current.sources, genres=True), model.vocabulary)
-    shows = shows.with_rows(materialize(shows.rows))
+    shows = _current_features(current, model)
     refitted = clustering.refit(model, shows)
     earlier = warehouse[build.CLUSTERED].read()
     moves = warehouse.store(CLUSTER_MOVES, clustering.moves(earlier, refitted.assign(shows).rows))
-    for name, rows in build.cluster_tables(refitted, shows).items():
-        warehouse[name].supersede(rows)
+    build.store_clusters(warehouse, refitted, shows, beside_old=True)
     return moves
+
+
+def promote(current: Current, warehouse: Warehouse, centres: np.ndarray) -> DataFrame:
+    """Give the stored model other ``centres`` without a refit, place the current shows anew, and store who moved.
+
+    Stored recommendations are out of date afterwards, and are rebuilt when they are next needed. Promoting
+    the centres that the model already has changes nothing, and returns the same moves again.
+    """
+    model, table = build.stored_model(warehouse), warehouse[PROMOTION_MOVES]
+    is_promoted, occasion = np.array_equal(model.centres, centres), {"centres": sha256(centres.tobytes()).hexdigest()}
+    if not (is_promoted and table.notes() == occasion):
+        promoted, shows = replace(model, centres=centres), _current_features(current, model)
+        table.write(clustering.shifts(model, promoted, shows), notes=occasion)
+        build.store_clusters(warehouse, promoted, shows, beside_old=True)
+    return table.read()
+
+
+def _current_features(current: Current, model: ClusterModel) -> Features:
+    shows = features.encode(summaries.from_sources(current.sources, genres=True), model.vocabulary)
+    return shows.with_rows(materialize(shows.rows))
+
+
+def _replace_differing(table: Table, stored: DataFrame, rows: DataFrame) -> None:
+    """Swap some ``stored`` shows for ``rows``, writing only those that differ, so that later steps see no others."""
+    old, new = (side.select("show_id", F.struct("*").alias(name)) for name, side in (("old", stored), ("new", rows)))
+    differing = KeySet(materialize(old.join(new, "show_id", "full").where("NOT old <=> new").select("show_id")))
+    table.replace(differing.select(rows), differing.keys)

@@ -17,6 +17,8 @@ from showsift.sources.schemas import SCHEMAS
 SHOW_VERSION = ("exported_at", "feed_id")
 VOTE_VERSION = ("counted_at", "update_id")
 
+_VOTES = ("vote_count", "vote_average")
+
 
 def parse_records(feed: DataFrame) -> DataFrame:
     """Add the typed columns of ``shows`` and a ``verdict``: 'malformed', a cleaning defect or 'ok'.
@@ -60,14 +62,16 @@ def initial_votes(show_votes: DataFrame) -> DataFrame:
 
 def latest_records(records: DataFrame) -> DataFrame:
     """Each show's latest usable record."""
-    return _latest(accepted(records).select(*cleaning.SHOW_COLUMNS, *SHOW_VERSION), SHOW_VERSION)
+    usable = accepted(records).select(*cleaning.SHOW_COLUMNS, *SHOW_VERSION)
+    return first_rows(usable, ["show_id"], [F.desc(column) for column in SHOW_VERSION])
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
-    """Each show's latest reading that has a count."""
+    """Each show's latest reading that has a count. As an aggregate, this also runs on a stream."""
     usable = readings.where("show_id IS NOT NULL AND vote_count IS NOT NULL")
     columns = ["show_id", "vote_count", nan_as_null("vote_average").alias("vote_average"), *VOTE_VERSION]
-    return _latest(usable.select(*columns), VOTE_VERSION)
+    latest = usable.select(*columns).groupBy("show_id").agg(F.max(F.struct(*VOTE_VERSION, *_VOTES)).alias("reading"))
+    return latest.select("show_id", *[f"reading.{column}" for column in (*_VOTES, *VOTE_VERSION)])
 
 
 def show_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
@@ -86,10 +90,6 @@ def vote_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
     return _newer(latest, held, VOTE_VERSION)
 
 
-def _latest(changes: DataFrame, version: Sequence[str]) -> DataFrame:
-    return first_rows(changes, ["show_id"], [F.desc(column) for column in version])
-
-
 def _newer(changes: DataFrame, held: DataFrame, version: Sequence[str]) -> DataFrame:
     """The changes that are later than what is held. This is why order and repeats don't matter."""
     is_newer = f"held_version IS NULL OR struct({', '.join(version)}) > held_version"

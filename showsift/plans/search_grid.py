@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from showsift.functions.genres import genres_within
 from showsift.operators.ranking import top_titles
 from showsift.operators.reshape import union_all
+from showsift.operators.small_sides import broadcast_if_small
 from showsift.plans.catalog import ANSWER_SIZE, MIN_VOTES
 from showsift.plans.search import ANY_DECADE, ANY_GENRE, best_first, offered_genres
 
@@ -34,6 +35,26 @@ def top_lists(catalog: DataFrame, n: int = ANSWER_SIZE) -> DataFrame:
     return top_titles(matches, _CHOICE, best_first(), n).select(*_CHOICE, "rank", "show_id", "name", "vote_quality")
 
 
+def with_choices(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the ``choice`` of ``top_lists`` that a request asks for, as a struct; null if it asks for anything else."""
+    decades = [str(row.decade) for row in catalog.select("decade").dropna().distinct().collect()]
+    genre = F.expr(f"coalesce(nullif(genre, ''), '{ANY_GENRE}')")
+    decade = F.expr(f"coalesce(nullif(decade, ''), '{ANY_DECADE}')")
+    length = F.when(F.isnull("seasons_min") | F.isnull("seasons_max"), ANY_LENGTH)
+    for preset, (low, high) in LENGTH_PRESETS.items():
+        length = length.when(F.expr(f"seasons_min = {low} AND seasons_max = {high}"), preset)
+    at_defaults = f"tab = 'search' AND note_min = {DEFAULT_RATING} AND coalesce(votes_min, {MIN_VOTES}) = {MIN_VOTES}"
+    on_offer = genre.isin(ANY_GENRE, *offered_genres(catalog)) & decade.isin(ANY_DECADE, *decades) & length.isNotNull()
+    choice = F.struct(*[value.alias(name) for name, value in zip(_CHOICE, (genre, decade, length))])
+    return requests.withColumn("choice", F.when(F.expr(at_defaults) & on_offer, choice))
+
+
+def answer_choices(requests: DataFrame, grid: DataFrame) -> DataFrame:
+    """Look up the ``choice`` of each request in the stored ``top_lists``. One without matches gets rank 0."""
+    answers = broadcast_if_small(grid.select(F.struct(*_CHOICE).alias("choice"), "rank", "show_id", "name"))
+    return requests.select("request_id", "choice").distinct().join(answers, "choice", "left").fillna(0, "rank")
+
+
 def match_counts(catalog: DataFrame) -> DataFrame:
     """How many shows and titles match every choice at every notch of the rating slider, zeros included.
 

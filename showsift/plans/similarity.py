@@ -17,9 +17,11 @@ from showsift.operators.cell_search import Ranking
 from showsift.operators.neighbours import NeighbourJoin
 from showsift.operators.ranking import first_rows, ranked_rows, top_titles
 from showsift.operators.skew import lookup_join
+from showsift.operators.small_sides import KeySet, broadcast_if_small
 from showsift.plans.catalog import ANSWER_SIZE, MIN_VOTES
 from showsift.plans.clustering import ClusterModel
 from showsift.plans.features import SIMILARITY_NUMBERS, Features
+from showsift.sources.records import table_of
 from showsift.sources.scratch import materialize
 
 # Standardized vectors repeat a lot; rounding makes their equal similarities tie on every machine.
@@ -36,20 +38,24 @@ def scores_against(features: Features, show_id: int | None) -> DataFrame:
     return _scored(features, F.col("show_id") == show_id)[1].select("show_id", "seed_show_id", "similarity")
 
 
-def similar_to_title(clustered: Features, catalog: DataFrame, title: str | None, n: int = ANSWER_SIZE) -> DataFrame:
-    """The ``n`` titles of a title's cluster that are most like it, with their catalog details."""
+def similar_to_title(
+    clustered: Features, catalog: DataFrame, title: str | None, n: int = ANSWER_SIZE, *keep: str
+) -> DataFrame:
+    """The ``n`` titles of a title's cluster that are most like it, with the features to ``keep`` and catalog details.
+
+    The seed and the ``n`` answers are collected, so that each scan gets plain values by which to skip data.
+    """
     seed, scored = _scored(clustered, F.col("name") == title)
     in_cluster = F.col("cluster_id") == (seed.cluster_id if seed else None)
     rivals = _candidates(scored).where(in_cluster & (F.col("name") != title))
-    answer = top_titles(rivals, [], [F.desc("similarity"), "show_id"], n)
-    columns = ["rank", "seed_show_id", "cluster_id", "show_id", "name", "vote_count", "similarity"]
-    answer = materialize(answer.select(*columns))
-    details = catalog.selectExpr(
+    columns = ["rank", "seed_show_id", "cluster_id", "show_id", "name", "vote_count", "similarity", *keep]
+    best = top_titles(rivals, [], [F.desc("similarity"), "show_id"], n).select(*columns)
+    found = best.collect()
+    details = catalog.where(F.col("show_id").isin([row.show_id for row in found])).selectExpr(
         "show_id", "genres", "network", "number_of_seasons", "vote_average", "decade AS decade_clean"
     )
-    # Both broadcasts hold n rows at most, and spare the catalog a shuffle.
-    details = F.broadcast(details.join(F.broadcast(answer), "show_id", "left_semi"))
-    return answer.join(details, "show_id", "left").select(*answer.columns, *details.columns[1:])
+    answer = table_of(catalog.sparkSession, found, best.schema)
+    return answer.join(F.broadcast(details), "show_id", "left").select(*columns, *details.columns[1:])
 
 
 def title_seeds(features: Features, requests: DataFrame | None = None) -> DataFrame:
@@ -74,6 +80,40 @@ def neighbour_lists(
     return _without_own_title(join.run(queries, identity, _candidates(features.rows).selectExpr("*", group)), n)
 
 
+def recommendations(clustered: Features, seeds: DataFrame, n: int = ANSWER_SIZE) -> DataFrame:
+    """One row per seed and rank. A seed without candidates gets one row of rank 0."""
+    rows = ranked(neighbour_lists(clustered, seeds, n), "seed_show_id", "cluster_id", keep_unanswered=True)
+    return rows.select("seed_show_id", "rank", "cluster_id", "show_id", "name", "similarity")
+
+
+def affected_seeds(stored: DataFrame, clustered: Features, changed: KeySet, n: int = ANSWER_SIZE) -> DataFrame:
+    """The ``show_id`` of each seed whose ``stored`` recommendations may differ now that some shows have ``changed``.
+
+    Those are the changed shows, the seeds that list one, and the seeds to which one is now at least as
+    similar as the last of a full list. Finding these takes a search among the changed shows alone.
+    """
+    listing = changed.select(stored).selectExpr("seed_show_id AS show_id")
+    challengers = clustered.with_rows(materialize(_candidates(changed.select(clustered.rows))))
+    contested = [row.cluster_id for row in challengers.rows.select("cluster_id").distinct().collect()]
+    others = changed.exclude(clustered.rows.where(F.col("cluster_id").isin(contested)))
+    challenges = ranked(neighbour_lists(challengers, others, 1), "seed_show_id")
+    floors = stored.where(F.col("rank") == n).selectExpr("seed_show_id", "similarity AS floor")
+    beaten = challenges.join(floors, "seed_show_id", "left").where("floor IS NULL OR similarity >= floor")
+    return changed.keys.union(listing).union(beaten.select("seed_show_id"))
+
+
+def look_up_requests(requests: DataFrame, clustered: Features, stored: DataFrame) -> DataFrame:
+    """Give each request of the tab 'title' the ``stored`` recommendations of its seed, or one row of rank 0.
+
+    While the requests are few, neither stored table is shuffled.
+    """
+    asked = _title_requests(requests)
+    namesakes = KeySet.of(asked.selectExpr("title AS name")).select(clustered.rows)
+    seeds = materialize(namesakes.groupBy("name").agg(F.min("show_id")).toDF("title", "seed_show_id"))
+    lists = stored.join(broadcast_if_small(seeds), "seed_show_id")
+    return lookup_join(asked.distinct(), lists, ["title"], "request_id").fillna(0, "rank")
+
+
 def scaled_neighbour_lists(features: Features, model: ClusterModel, n: int = ANSWER_SIZE) -> DataFrame:
     """Every ``title`` with its ``neighbours`` by the cosine of the standardized model features.
 

@@ -57,5 +57,6 @@ def serving_warehouse(sources: Sources, seed: int | None) -> Warehouse:
         shows = features.build(summarized)
         build.store_clusters(warehouse, TrainingSet.of(shows).fit(seed=seed), shows)
 
-    run_together(sources.spark, [cluster, partial(warehouse.store, build.CATALOG, catalog.stored_entries(summarized))])
+    store_catalog = partial(warehouse[build.CATALOG].write, catalog.stored_entries(summarized), build.CATALOG_LAYOUT)
+    run_together(sources.spark, [cluster, store_catalog])
     return warehouse

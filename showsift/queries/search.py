@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showsift.jobs import build, recommend
 from showsift.plans import bulk_search, catalog, features, search, search_grid, summaries
-from showsift.queries.common import catalog_of, cleaned_warehouse
+from showsift.plans.clustering import TrainingSet
+from showsift.queries.common import catalog_of, cleaned_warehouse, clustered_by
 from showsift.sources.inputs import Sources
 from showsift.sources.scratch import materialize
 from showsift.sources.warehouse import Warehouse
@@ -50,6 +51,15 @@ def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulk_search.answer_requests(sources["app_requests"], contenders)
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the app's requests that get no answer, and count them per day, tab and cause."""
+    sources = Sources(spark, data_dir)
+    summarized = features.inputs(summaries.from_sources(sources, genres=True), "genres")
+    shows = features.build(summarized)
+    clustered, warehouse = clustered_by(TrainingSet.of(shows).fit_repeatable(), shows), Warehouse.temporary(spark)
+    return recommend.report_unanswered(sources["app_requests"], catalog.entries(summarized), clustered, warehouse)
+
+
 def search_grid_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the top titles for every genre, decade and length that the search form offers."""
     return recommend.store_search_grid(_searchable(spark, data_dir), Warehouse.temporary(spark))

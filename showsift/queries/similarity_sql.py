@@ -3,11 +3,10 @@
 from showsift.queries.clustering_sql import CLUSTERED_VECTORS, FLAG_LIST, SHOW_FEATURES
 from showsift.queries.search_sql import SEARCH_CATALOG, top_five
 
-_PROFILES = f"""
-SELECT *, [popularity, vote_quality, vote_count, decade, serie_length, popularity_cat, content_density]
-          || {FLAG_LIST}::DOUBLE[] AS profile
-FROM ({SHOW_FEATURES})
-"""
+_PROFILE = f"""[popularity, vote_quality, vote_count, decade, serie_length, popularity_cat, content_density]
+    || {FLAG_LIST}::DOUBLE[] AS profile"""
+
+_PROFILES = f"SELECT *, {_PROFILE} FROM ({SHOW_FEATURES})"
 _CLUSTERED = f"FROM ({_PROFILES}) JOIN ({CLUSTERED_VECTORS}) USING (show_id)"
 
 _ALL_SEEDS = "FROM modelled QUALIFY show_id = min(show_id) OVER (PARTITION BY name)"
@@ -31,6 +30,16 @@ def _neighbours(seeds: str, condition: str, similarity: str = _cosine("profile")
     return top_five(pairs, "seed_show_id", "similarity DESC, show_id")
 
 
+def recommendations(clustered: str) -> str:
+    """The recommendations of every show among some features with a ``cluster_id``."""
+    return f"""
+    WITH modelled AS (SELECT *, {_PROFILE} FROM ({clustered}))
+    SELECT seed_show_id, coalesce(rank, 0) AS rank, cluster_id, show_id, name, similarity
+    FROM (SELECT show_id AS seed_show_id, cluster_id FROM modelled)
+    LEFT JOIN ({_neighbours("FROM modelled", _SAME_CLUSTER)}) USING (seed_show_id)
+    """
+
+
 COSINE_SCORES = f"""
 WITH modelled AS ({_PROFILES})
 SELECT other.show_id, seed.show_id AS seed_show_id, {_cosine("profile")} AS similarity

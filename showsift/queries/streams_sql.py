@@ -2,7 +2,7 @@
 
 from showsift.queries import clustering_sql
 from showsift.queries.cleaning_sql import FIRST_AIR_DATES, SHOW_SUMMARIES
-from showsift.queries.search_sql import SEARCH_ANSWERS, TOP_BY_GENRE
+from showsift.queries.search_sql import SEARCH_ANSWERS, SEARCH_CATALOG, TOP_BY_GENRE
 from showsift.queries.similarity_sql import TITLE_ANSWERS
 from showsift.queries.updates_sql import DATED_RECORDS, PARSED_RECORDS, UPSERTED_VOTES, with_tables
 
@@ -25,6 +25,31 @@ LEFT JOIN (SELECT request_id, rank, show_id, name FROM ({TITLE_ANSWERS})
            UNION ALL SELECT request_id, rank, show_id, name FROM ({SEARCH_ANSWERS})) USING (request_id)
 """
 
+UNANSWERED_COUNTS = f"""
+WITH asked AS (SELECT DISTINCT *, requested_at::DATE AS request_day FROM app_requests),
+furthest AS (
+    SELECT request_id, max(CASE
+        WHEN vote_count < if(tab = 'genre', 10, coalesce(votes_min, 10)) THEN 1
+        WHEN tab = 'genre' THEN if(genre <> '' AND contains(genres, genre), 6, 2)
+        WHEN coalesce(genre, '') NOT IN ('', 'Tous') AND NOT contains(genres, genre) THEN 2
+        WHEN coalesce(asked.decade, '') NOT IN ('', 'Toutes', coalesce(entry.decade::VARCHAR, '')) THEN 3
+        WHEN note_min <> 0 AND (vote_average >= note_min) IS NOT TRUE THEN 4
+        WHEN seasons_min IS NOT NULL AND seasons_max IS NOT NULL
+             AND (number_of_seasons BETWEEN seasons_min AND seasons_max) IS NOT TRUE THEN 5
+        ELSE 6 END) AS step
+    FROM asked, ({SEARCH_CATALOG}) AS entry WHERE tab IN ('search', 'genre') GROUP BY request_id),
+judged AS (
+    SELECT request_day, tab, count(*) OVER (PARTITION BY request_day, tab) AS tab_request_count,
+           CASE WHEN tab IN ('search', 'genre')
+                    THEN ['votes', 'genre', 'decade', 'rating', 'seasons'][coalesce(step, 1)]
+                WHEN tab <> 'title' THEN 'unknown_tab'
+                WHEN rank = 0 THEN if(seed_show_id IS NULL, 'unknown_title', 'no_candidates') END AS cause
+    FROM asked LEFT JOIN furthest USING (request_id)
+    LEFT JOIN (FROM ({TITLE_ANSWERS}) WHERE rank = 0) USING (request_id))
+SELECT request_day, tab, cause, count(*) AS unanswered_count, tab_request_count
+FROM judged WHERE cause IS NOT NULL GROUP BY ALL
+"""
+
 # Each record is cleaned as a show of its own, by using its feed_id as the show_id throughout.
 _RECORD_SUMMARIES = with_tables(
     SHOW_SUMMARIES,

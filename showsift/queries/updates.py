@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from showsift.concurrency import run_together
-from showsift.jobs import build, merge, refresh
+from showsift.jobs import build, merge, recommend, refresh
 from showsift.queries.common import store_repeatable_clusters
+from showsift.sources import scratch
 from showsift.sources.inputs import Sources
 from showsift.sources.warehouse import Warehouse
+from showsift.streaming import clusters
 
 
 def parse_show_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,30 @@ def retrain_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.retrain(*_outdated(spark, data_dir, store_repeatable_clusters))
 
 
+def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply both logs to a built warehouse, redoing only the affected recommendations, and export its tables."""
+    warehouse = _refreshed(spark, data_dir)
+    tables = [build.CATALOG, build.CLUSTERED, recommend.RECOMMENDATIONS]
+    return warehouse.export(tables, scratch.new_folder(spark))[recommend.RECOMMENDATIONS]
+
+
+def serve_stored_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a built warehouse, then answer the app's requests from its precomputed tables where they can."""
+    return recommend.serve(Sources(spark, data_dir)["app_requests"], _refreshed(spark, data_dir))
+
+
+def promote_streamed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the centres that followed the streamed records the stored model, and show which refreshed shows moved."""
+    current, warehouse = _outdated(spark, data_dir, _store_streamed_centres)
+    return refresh.promote(current, warehouse, clusters.streamed_centres(warehouse))
+
+
+def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
+    current, warehouse = _outdated(spark, data_dir, _store_recommendations)
+    refresh.refresh_all(current, warehouse)
+    return warehouse
+
+
 def _outdated(
     spark: SparkSession, data_dir: str, store: Callable[[Sources, Warehouse], object]
 ) -> tuple[merge.Current, Warehouse]:
@@ -65,3 +91,13 @@ def _outdated(
 def _store_catalog(sources: Sources, warehouse: Warehouse) -> None:
     build.clean(sources, warehouse)
     build.build_catalog(warehouse)
+
+
+def _store_recommendations(sources: Sources, warehouse: Warehouse) -> None:
+    build.rebuild_all(sources, warehouse, seed=None)
+    recommend.current_recommendations(warehouse)
+
+
+def _store_streamed_centres(sources: Sources, warehouse: Warehouse) -> None:
+    store_repeatable_clusters(sources, warehouse)
+    clusters.follow_records(sources, warehouse).awaitTermination()

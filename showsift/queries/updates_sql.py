@@ -1,9 +1,9 @@
 """What the update queries return, in plain DuckDB SQL that rebuilds everything from the merged tables."""
 
-from showsift.queries import clustering_sql
+from showsift.queries import clustering_sql, similarity_sql
 from showsift.queries.cleaning_sql import CLEAN_SHOWS, DEDUP_SHOWS, SHOW_SUMMARIES
 from showsift.queries.clustering_sql import REPEATABLE_CENTRES, REPEATABLE_CLUSTERS, SHOW_FEATURES
-from showsift.queries.search_sql import SEARCH_CATALOG
+from showsift.queries.search_sql import DECADE_FACET, GENRE_FACET, SEARCH_ANSWERS, SEARCH_CATALOG
 
 _COLUMNS = """show_id name popularity number_of_seasons number_of_episodes eposide_run_time adult status_id type_id
     overview""".split()
@@ -103,3 +103,29 @@ SELECT show_id, old_cluster_id, cluster_id, coalesce(old_cluster_id <> cluster_i
 FROM (SELECT show_id, cluster_id AS old_cluster_id FROM ({REPEATABLE_CLUSTERS}))
 FULL JOIN ({clustering_sql.nearest(_REFRESHED_VECTORS, "retrained")}) USING (show_id)
 """
+
+_REFRESHED_CLUSTERS = f"""
+WITH refreshed AS ({_REFRESHED_FEATURES})
+SELECT refreshed.*, cluster_id
+FROM refreshed JOIN ({clustering_sql.nearest(_REFRESHED_VECTORS, f"({REPEATABLE_CENTRES})")}) USING (show_id)
+"""
+
+REFRESHED_RECOMMENDATIONS = similarity_sql.recommendations(_REFRESHED_CLUSTERS)
+
+SERVED_ANSWERS = f"""
+WITH placed AS ({_REFRESHED_CLUSTERS}), asked AS (SELECT DISTINCT * FROM app_requests)
+SELECT request_id, coalesce(rank, 0) AS rank, 'recommendations' AS source, show_id, name
+FROM asked LEFT JOIN (SELECT name AS title, min(show_id) AS seed_show_id FROM placed GROUP BY name) USING (title)
+LEFT JOIN ({similarity_sql.recommendations("FROM placed")}) USING (seed_show_id)
+WHERE tab = 'title'
+UNION ALL
+SELECT request_id, rank,
+       if(tab = 'search' AND note_min = 6 AND coalesce(votes_min, 10) = 10
+          AND (coalesce(genre, '') IN ('', 'Tous') OR genre IN (SELECT genre FROM ({_refreshed(GENRE_FACET)})))
+          AND (coalesce(decade, '') IN ('', 'Toutes')
+               OR decade IN (SELECT decade::VARCHAR FROM ({_refreshed(DECADE_FACET)})))
+          AND coalesce(seasons_min || '-' || seasons_max, '') IN ('', '1-1', '2-3', '4-7', '8-999'),
+          'search_grid', 'catalog'),
+       show_id, name
+FROM ({_refreshed(SEARCH_ANSWERS)}) JOIN asked USING (request_id)
+"""

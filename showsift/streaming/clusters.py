@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from showsift.errors import ShowsiftError
 from showsift.jobs.build import CLUSTERED, stored_model
 from showsift.operators import kmeans
 from showsift.operators.small_sides import KeySet
@@ -83,6 +84,15 @@ def centre_movements(warehouse: Warehouse) -> DataFrame:
     return warehouse.log(CENTRES).read_last().select("cluster_id", *columns)
 
 
+def streamed_centres(warehouse: Warehouse) -> np.ndarray:
+    """The centres after the latest batch of ``follow_records``, unless the model has been refitted since."""
+    rows, stored = sorted(warehouse.log(CENTRES).read_last().collect()), stored_model(warehouse).centres.tolist()
+    centres = [row.centre for row in rows]
+    if stored not in (centres, [row.saved_centre for row in rows]):
+        raise ShowsiftError("the streamed centres belong to an earlier model; let the training stream run again")
+    return np.array(centres)
+
+
 def _on_arrivals(
     sources: Sources,
     warehouse: Warehouse,

@@ -6,32 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from showsift.operators.reshape import union_all
+from showsift.operators.small_sides import KeySet
 from showsift.plans import cleaning
 from showsift.sources.inputs import Sources
+from showsift.sources.tables import Table
 from showsift.sources.warehouse import Warehouse
 from showsift.streaming.runner import Pace, start
 
-PREMIERES, DECADES = "premieres", "premiere_decades"
+PREMIERES, DATES, DECADES = "premieres", "premiere_dates", "premiere_decades"
 
 
 def track_premieres(sources: Sources, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Run the batch rule for premieres as a streaming aggregate, and store the shows that it updates.
 
     The state is one date per show. There is no watermark, because an earlier date counts whenever it comes.
+    The decades are summed from a count of shows per date, to which each batch applies just its own moves.
     """
-    table = warehouse[PREMIERES]
 
     def handle_batch(updated: DataFrame, _: int) -> None:
-        table.replace(updated)
-        warehouse[DECADES].supersede(_count_by_decade(table.read()))
+        _count_moves(warehouse[DATES], warehouse[PREMIERES], updated)
+        warehouse[PREMIERES].replace(updated)
+        warehouse[DECADES].supersede(_count_by_decade(warehouse[DATES].read()))
 
     air_dates = sources.stream("air_dates", pace.files_per_batch).where("date IS NOT NULL")
     return start(cleaning.premieres(air_dates), handle_batch, warehouse, "premieres", pace)
 
 
-def _count_by_decade(premieres: DataFrame) -> DataFrame:
-    return premieres.where("plausible").groupBy("decade").agg(
-        F.count("*").alias("show_count"),
+def _count_moves(dates: Table, premieres: Table, updated: DataFrame) -> None:
+    """Move the ``updated`` shows from the dates that ``premieres`` still has for them to their new ones.
+
+    The counts note the version of ``premieres`` that they are one batch ahead of. A replay either finds that
+    version and has nothing to do, or finds the shows already at their new dates and moves none.
+    """
+    ahead_of = {"premieres": premieres.version() if premieres.exists() else "none"}
+    if dates.notes() == ahead_of:
+        return
+    date = ["first_air_date", "decade", "plausible"]
+    tallies = [updated.selectExpr(*date, "1L AS show_count")]
+    if premieres.exists():
+        earlier = KeySet(updated.select("show_id")).select(premieres.read())
+        tallies += [dates.read(), earlier.selectExpr(*date, "-1L AS show_count")]
+    counts = union_all(tallies).groupBy(*date).agg(F.sum("show_count").alias("show_count"))
+    dates.supersede(counts.where("show_count > 0"), notes=ahead_of)
+
+
+def _count_by_decade(dates: DataFrame) -> DataFrame:
+    return dates.where("plausible").groupBy("decade").agg(
+        F.sum("show_count").alias("show_count"),
         F.min("first_air_date").alias("earliest_premiere"),
         F.max("first_air_date").alias("latest_premiere"),
     )

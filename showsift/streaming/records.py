@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from showsift.concurrency import run_together
 from showsift.plans import feed
 from showsift.sources.inputs import Sources
+from showsift.sources.records import table_of
 from showsift.sources.scratch import materialize
 from showsift.sources.warehouse import Warehouse
 from showsift.streaming.runner import Pace, start
@@ -27,6 +28,7 @@ def ingest_records(sources: Sources, warehouse: Warehouse, pace: Pace = Pace())
     A show counts for a day and verdict in the batch that first sights it there, so the counts of all
     batches can simply be added up.
     """
+    sightings = warehouse[SIGHTINGS]
 
     def count(records: DataFrame, batch_id: int) -> None:
         shows = materialize(records.groupBy(F.expr("date(exported_at) AS export_day"), "verdict", "show_id").count())
@@ -34,9 +36,10 @@ def ingest_records(sources: Sources, warehouse: Warehouse, pace: Pace = Pace())
         if batch_id:
             # Parquet statistics let the scan skip the history before this batch's first day.
             first_day = shows.agg(F.min("export_day")).first()[0]
-            seen = warehouse.log(SIGHTINGS).read(before_batch=batch_id).where(F.col("export_day") >= first_day)
-            unseen = unseen.join(seen, unseen.columns, "left_anti")
-        unseen = warehouse.log(SIGHTINGS).append(unseen, batch_id)
+            seen = sightings.read().where((F.col("batch_id") < batch_id) & (F.col("export_day") >= first_day))
+            unseen = materialize(unseen.join(seen, unseen.columns, "left_anti"))
+        this_batch = table_of(warehouse.spark, [(batch_id,)], "batch_id bigint")
+        sightings.replace(unseen.selectExpr(f"{batch_id}L AS batch_id", "*"), this_batch)
         new_shows = unseen.selectExpr(*_DAY, "0L AS record_count", "1L AS show_count")
         tallies = shows.selectExpr(*_DAY, "count AS record_count", "0L AS show_count").union(new_shows)
         warehouse.log(COUNTS).append(_add_up(tallies), batch_id)

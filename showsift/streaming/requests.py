@@ -5,13 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showsift.concurrency import run_together
 from showsift.jobs.build import CATALOG, stored_clusters
+from showsift.jobs.recommend import current_recommendations
 from showsift.operators.reshape import union_all
-from showsift.operators.small_sides import KeySet
 from showsift.plans import bulk_search, similarity
 from showsift.sources.inputs import Sources
 from showsift.sources.scratch import materialize
@@ -24,15 +23,12 @@ ANSWERS = "answers"
 def serve_requests(sources: Sources, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Append the answer to each request once; one that has none gets a row of rank 0.
 
-    The heavy work is done before the first batch: every title's recommendations, and the few shows
-    that can answer a search. A batch then shuffles nothing that grows with the catalog.
+    Titles are looked up in the stored recommendations, which are computed only if they are absent or out of
+    date. Searches go to the few shows that can answer one. A batch shuffles nothing that grows with the catalog.
     """
-    preparations = [partial(prepare, warehouse) for prepare in (_all_recommendations, _all_contenders)]
+    preparations = [partial(prepare, warehouse) for prepare in (current_recommendations, _all_contenders)]
     recommendations, contenders = run_together(warehouse.spark, preparations)
-
-    def answer_titles(requests: DataFrame) -> DataFrame:
-        asked = KeySet.of(requests.select(F.xxhash64("title").alias("title_hash")))
-        return similarity.answer_requests(requests, asked.select(recommendations))
+    answer_titles = partial(similarity.look_up_requests, clustered=stored_clusters(warehouse), stored=recommendations)
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
         kinds = [partial(answer_titles, requests), partial(bulk_search.answer_requests, requests, contenders)]
@@ -47,9 +43,3 @@ def serve_requests(sources: Sources, warehouse: Warehouse, pace: Pace = Pace())
 
 def _all_contenders(warehouse: Warehouse) -> DataFrame:
     return materialize(bulk_search.contenders(warehouse[CATALOG].read()))
-
-
-def _all_recommendations(warehouse: Warehouse) -> DataFrame:
-    clustered = stored_clusters(warehouse)
-    lists = similarity.neighbour_lists(clustered, similarity.title_seeds(clustered))
-    return materialize(lists.withColumn("title_hash", F.xxhash64("title")))

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showsift.functions.genres import genre_pieces, genres_within
-from showsift.jobs.merge import upsert_votes
 from showsift.operators.ranking import top_rows, top_titles
 from showsift.operators.small_sides import KeySet
-from showsift.plans import catalog, search, summaries
+from showsift.plans import catalog, feed, search, summaries
 from showsift.sources.inputs import Sources
 from showsift.sources.scratch import materialize
 from showsift.sources.warehouse import Warehouse
 from showsift.streaming.runner import Pace, start
 
-TOP_LISTS = "top_by_genre"
+TOP_LISTS, READINGS = "top_by_genre", "streamed_votes"
 RESERVE_ROWS = 500
 
 _COLUMNS = (*search.ANSWER_COLUMNS, "genres")
@@ -29,7 +28,11 @@ def track_top_lists(
     n: int = catalog.ANSWER_SIZE,
     reserve_rows: int = RESERVE_ROWS,
 ) -> StreamingQuery:
-    """Merge each batch of readings into the stored votes, and store the top lists that follow."""
+    """Store each show's latest reading as it arrives, and the top lists that follow.
+
+    The stream's state knows which reading is the latest, so a batch reads no stored votes. The readings
+    are kept apart from ``show_votes``, so a new full build loses none of them.
+    """
     shows = materialize(summaries.from_sources(sources, genres=True).select("show_id", "name", "adult", "genres"))
     leaders = Leaders(search.offered_genres(shows), n, reserve_rows)
 
@@ -37,15 +40,23 @@ def track_top_lists(
         return catalog.entries(shows.join(summaries.best_votes(sources.replacing(show_votes=votes)), "show_id"))
 
     def handle_batch(readings: DataFrame, _: int) -> None:
-        votes = upsert_votes(sources.replacing(vote_updates=readings), warehouse)
+        warehouse[READINGS].replace(readings)
         lists = None
         if leaders.reserve is not None:
-            lists = leaders.update(votes.named, entries(votes.named.select(shows), votes.named.select(votes.rows)))
+            named = KeySet(readings.select("show_id"))
+            lists = leaders.update(named, entries(named.select(shows), readings))
         if lists is None:
-            lists = leaders.rebuild(entries(shows, votes.rows))
+            lists = leaders.rebuild(entries(shows, current_votes(sources, warehouse)))
         warehouse[TOP_LISTS].supersede(lists.select("genre", "rank", *search.ANSWER_COLUMNS))
 
-    return start(sources.stream("vote_updates", pace.files_per_batch), handle_batch, warehouse, "top_lists", pace)
+    latest = feed.latest_readings(sources.stream("vote_updates", pace.files_per_batch))
+    return start(latest, handle_batch, warehouse, "top_lists", pace)
+
+
+def current_votes(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """The readings that the stream has stored, and the rows of ``show_votes`` for all other shows."""
+    readings = warehouse[READINGS].read()
+    return feed.initial_votes(sources["show_votes"]).join(readings, "show_id", "left_anti").unionByName(readings)
 
 
 class Leaders:

@@ -44,7 +44,7 @@ def test_stages_run_alone(run, sample_dir, built):
     assert "best_run:" in run("sweep", built, "--k", "2", "3", "--seed", "1")
 
 
-def test_answers(run, sample_dir, built):
+def test_answers(run, sample_dir, built, tmp_path):
     best_saga = f"SELECT name FROM ({search_sql.TOP_BY_GENRE}) WHERE genre = 'Saga' AND rank = 1"
     ((title,),) = run_sql(best_saga, sample_dir)[1]
     assert title in run("top", built, "--genre", "Saga", "-n", "1")
@@ -52,7 +52,8 @@ def test_answers(run, sample_dir, built):
     assert "|1 " not in run("search", built, "--length", "long", "--note-min", "11")
     assert "\n|2 " in run("similar", built, title, "-n", "2")
     assert "decade_clean" in run("similar", built, "No Such Title")
-    assert "Saga" in run("facets", built)
+    assert "Saga" in run("--save", str(tmp_path), "facets", built)
+    assert (tmp_path / "titles" / "_SUCCESS").exists()
 
 
 def test_a_ready_made_question(run, sample_dir, tmp_path):
@@ -60,8 +61,9 @@ def test_a_ready_made_question(run, sample_dir, tmp_path):
     assert (tmp_path / "nulls" / "_SUCCESS").exists()
 
 
-def test_upkeep(run, sample_dir, built):
+def test_upkeep(run, sample_dir, built, tmp_path):
     assert "changed" in run("refresh", sample_dir, built)
     assert "false" in run("retrain", sample_dir, built)
     assert "search_grid:" in run("precompute", built)
+    assert "search_catalog:" in run("export", built, str(tmp_path), "search_catalog")
     assert run("stream", sample_dir, built, "premieres") == ""

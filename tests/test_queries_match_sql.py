@@ -76,6 +76,9 @@ EXPECTED = {
     updates.refresh_search_catalog: updates_sql.CATALOG_CHANGES,
     updates.assign_new_shows: updates_sql.NEW_SHOW_CLUSTERS,
     updates.retrain_clusters: updates_sql.CLUSTER_MOVES,
+    updates.refresh_recommendations: updates_sql.REFRESHED_RECOMMENDATIONS,
+    updates.serve_stored_answers: updates_sql.SERVED_ANSWERS,
+    search.unanswered_requests: streams_sql.UNANSWERED_COUNTS,
     streams.stream_show_records: streams_sql.DAILY_RECORD_COUNTS,
     streams.stream_premiere_decades: streams_sql.PREMIERE_DECADES,
     streams.stream_top_by_genre: streams_sql.CURRENT_TOP_BY_GENRE,

@@ -10,7 +10,7 @@ from showsift.queries import updates_sql
 from showsift.queries.common import store_repeatable_clusters
 from showsift.sources.inputs import Sources
 from showsift.sources.tables import Table
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, show, stopping, write_tables
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, deliver, show, stopping, write_tables
 
 
 @pytest.fixture
@@ -63,9 +63,28 @@ def test_a_refresh_after_a_new_full_build_starts_from_the_new_sources(spark, tmp
         assert_same_rows(warehouse[build.CLEAN].read().select("name", "vote_count"), [(name, 20)])
 
 
-def test_retraining_stores_the_clusters_that_it_reports(sources, warehouse):
+def test_retraining_switches_model_and_clusters_together(sources, warehouse):
     store_repeatable_clusters(sources, warehouse)
-    moves = refresh.retrain(merge.apply_logs(sources, warehouse), warehouse)
+    current, centres = merge.apply_logs(sources, warehouse), build.stored_model(warehouse).centres
+    with stopping(Table, "supersede", build.CLUSTERED), pytest.raises(Stopped):
+        refresh.retrain(current, warehouse)
+    assert (build.stored_model(warehouse).centres == centres).all()
+    moves = refresh.retrain(current, warehouse)
+    assert (build.stored_model(warehouse).centres != centres).any()
     clustered = build.stored_clusters(warehouse)
     assert_same_rows(clustered.rows.select("show_id", "cluster_id"), moves.select("show_id", "cluster_id").dropna())
     assert_same_rows(build.stored_model(warehouse).assign(clustered).rows, clustered.rows)
+
+
+def test_a_new_refresh_that_changes_nothing_publishes_an_empty_list(spark, tmp_path, warehouse):
+    def changes() -> list[tuple]:
+        listed = refresh.refresh_all(merge.apply_logs(Sources(spark, folder), warehouse), warehouse)
+        return listed.select("show_id", "change").collect()
+
+    no_votes = (datetime(2025, 3, 1), 1, 0, 0.0)
+    folder = write_tables(tmp_path / "data", shows=[show(1)], show_votes=[(1, 20, 5.0)], vote_updates=[(1, *no_votes)])
+    build.clean(Sources(spark, folder), warehouse)
+    build.build_catalog(warehouse)
+    assert changes() == [(1, "removed")]
+    deliver(folder, "vote_updates", [(2, *no_votes)])
+    assert changes() == []

@@ -1,16 +1,18 @@
 """Streams end with the batch result, whatever the batches are and wherever they are stopped."""
 
 from datetime import datetime
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from showsift.jobs import build
+from showsift.jobs import build, merge, refresh
+from showsift.operators.neighbours import NeighbourJoin
 from showsift.plans.clustering import TrainingSet
 from showsift.queries import streams_sql
-from showsift.queries.common import features_of
+from showsift.queries.common import features_of, store_repeatable_clusters
 from showsift.sources.inputs import Sources
 from showsift.sources.tables import BatchLog, Table
 from showsift.sources.warehouse import Warehouse
@@ -18,6 +20,7 @@ from showsift.streaming import clusters, premieres, records, requests, top_lists
 from showsift.streaming.runner import Pace, start
 from tests.awkward_catalog import awkward_tables
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     assert_same_rows,
     deliver,
@@ -77,8 +80,9 @@ def test_show_records(rough_ride, warehouse, awkward_dir):
     assert "csv_record" in refused.columns and refused.where("verdict = 'ok'").isEmpty()
 
 
-def test_premieres(rough_ride, warehouse, awkward_dir):
-    rough_ride(premieres.track_premieres, "air_dates", warehouse, (Table, "supersede", premieres.DECADES))
+@pytest.mark.parametrize("write", [("replace", premieres.PREMIERES), ("supersede", premieres.DECADES)])
+def test_premieres(rough_ride, warehouse, awkward_dir, write):
+    rough_ride(premieres.track_premieres, "air_dates", warehouse, (Table, *write))
     assert_matches_sql(warehouse[premieres.DECADES].read(), streams_sql.PREMIERE_DECADES, awkward_dir)
 
 
@@ -109,8 +113,26 @@ def test_the_catalog_is_ranked_again_only_when_the_reserve_runs_out(spark, tmp_p
     assert len(rebuilds) == 2
 
 
-def test_requests(rough_ride, built, awkward_dir):
-    rough_ride(requests.serve_requests, "app_requests", built, (BatchLog, "append", requests.ANSWERS))
+def test_a_new_full_build_loses_no_streamed_reading(spark, tmp_path, warehouse):
+    folder = write_tables(
+        tmp_path / "data",
+        shows=[show(1, "Fallen"), show(2, "Steady")],
+        show_votes=[(1, 100, 9.0), (2, 100, 5.0)],
+        genres=[(1, 1), (2, 1)],
+        genre_types=[(1, "Saga")],
+    )
+    for show_id, rating in [(1, 1.0), (2, 6.0)]:
+        build.clean(Sources(spark, folder), warehouse)
+        deliver(folder, "vote_updates", [(show_id, datetime(2025, 3, 1), show_id, 100, rating)])
+        top_lists.track_top_lists(Sources(spark, folder), warehouse).awaitTermination()
+    listed = warehouse[top_lists.TOP_LISTS].read().select("rank", "name", "vote_average")
+    assert_same_rows(listed, [(1, "Steady", 6.0), (2, "Fallen", 1.0)])
+
+
+def test_requests_are_served_through_restarts_from_one_neighbour_join(rough_ride, built, awkward_dir):
+    with mock.patch.object(NeighbourJoin, "run", autospec=True, side_effect=NeighbourJoin.run) as join:
+        rough_ride(requests.serve_requests, "app_requests", built, (BatchLog, "append", requests.ANSWERS))
+    assert join.call_count == 1
     assert_matches_sql(built.log(requests.ANSWERS).read(), streams_sql.REQUEST_ANSWERS, awkward_dir)
 
 
@@ -143,3 +165,25 @@ def test_centres_start_anew_from_a_refitted_model(spark, tmp_path, warehouse):
         clusters.follow_records(Sources(spark, folder), warehouse, half_life=1).awaitTermination()
     figures = clusters.centre_movements(warehouse).select("cluster_id", "record_count", "weight", "drift").distinct()
     assert_same_rows(figures, [(0, 1, 1.5, 0.0), (1, 0, 0.5, 0.0)])
+
+
+def test_promoted_centres_become_the_model_once(spark, awkward_dir, warehouse):
+    def promote() -> list:
+        return sorted(refresh.promote(current, warehouse, clusters.streamed_centres(warehouse)).collect())
+
+    sources = Sources(spark, awkward_dir)
+    store_repeatable_clusters(sources, warehouse)
+    clusters.follow_records(sources, warehouse).awaitTermination()
+    current, old = merge.apply_logs(sources, warehouse), build.stored_model(warehouse)
+    with stopping(Table, "supersede", build.CLUSTERED), pytest.raises(Stopped):
+        promote()
+    moves, version = promote(), warehouse[build.CLUSTERED].version()
+    assert promote() == moves and warehouse[build.CLUSTERED].version() == version
+
+    new, shows = build.stored_model(warehouse), build.stored_clusters(warehouse).rows.orderBy("show_id").toArrow()
+    assert new.space == old.space and (new.centres == clusters.streamed_centres(warehouse)).all()
+    assert shows["cluster_id"].to_pylist() == [move.cluster_id for move in moves]
+    for model, found in ((old, [move[1:3] for move in moves]), (new, [move[3:5] for move in moves])):
+        distances = np.square(model.space.matrix(shows)[:, None] - model.centres).sum(axis=2)
+        assert np.allclose(found, np.column_stack([distances.argmin(axis=1), distances.min(axis=1)]))
+    assert all(move.moved == (move.old_cluster_id != move.cluster_id) for move in moves)
