@@ -44,9 +44,12 @@ def private_name() -> str:
 def map_texts(
     rows: DataFrame, make_reader: Callable[[], TextReader], columns: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """Replace ``text`` by the ``columns`` that a reader derives from it. Each task makes one reader."""
+    """Replace ``text`` by the ``columns`` that a reader derives from it. Each task makes one reader.
+
+    Bytes that are not UTF-8 reach it as replacement characters.
+    """
     added = StructType.fromDDL(columns)
-    rows = rows.drop(*added.names).withColumn("text", whole_text())
+    rows = rows.drop(*added.names).withColumn("text", F.make_valid_utf8(whole_text()))
     schema = StructType([*rows.drop("text").schema, *added])
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,7 +45,7 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, examples_per_language: int = 2_000) -> LanguageModel:
-    """Fit on ``text`` and ``lang``, taking about ``examples_per_language`` rows of each language by a hash.
+    """Fit on ``text`` and ``lang``, taking about ``examples_per_language`` documents of each language by a hash.
 
     Rows that lack either are ignored. Without any, the model knows no language.
     """
@@ -76,7 +76,8 @@ def trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _sample(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
     number = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")).cast("int") - 1
     size = F.get(F.lit(list(sizes.values())).cast("array<bigint>"), number)
-    return labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < per_language).select(number.alias("lang"), "text")
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < per_language)
+    return drawn.select(number.alias("lang"), F.make_valid_utf8("text").alias("text"))
 
 
 def _count_trigrams(examples: DataFrame, n_languages: int) -> np.ndarray:

@@ -47,7 +47,7 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Rates:
-    """Fitted rates, with each domain's ``targets`` and ``expected`` tokens. The two differ if a target is out of reach."""
+    """Fitted rates, with each domain's ``targets`` and ``expected`` tokens, which differ if out of reach."""
 
     steps: Sequence[Sequence[float]]
     max_rate: float

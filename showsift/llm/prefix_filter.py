@@ -62,7 +62,8 @@ def profile_block(block: Block, counts: pa.Table, width: int, threshold: Fractio
     n_shared = list_sums(frequencies > 1, offsets)
     n_shared[n_shared < least_overlap] = 0
     can_link = n_shared > 0
-    digests = [xxhash.xxh3_128_digest(hashes[slice(*span)]) if can else None for span, can in zip(pairwise(offsets), can_link)]
+    sets = np.split(hashes, offsets[1:-1])
+    digests = [xxhash.xxh3_128_digest(shingles) if can else None for shingles, can in zip(sets, can_link)]
 
     rows = np.repeat(np.arange(len(sizes)), sizes)
     shared = np.flatnonzero((frequencies > 1) & can_link[rows])

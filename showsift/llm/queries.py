@@ -47,12 +47,11 @@ def quality_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
     return fit_domain_classifier(docs, labels.selectExpr("doc_id", f"{domain} AS domain"), list(DOMAIN_WEIGHTS))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum in place of its ids."""
-    pieces = cut_examples(tokenize(docs.select("doc_id", "text"), production_vocabulary(tokenizer_dir)), DOCUMENT_LIMITS)
-    placed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), DOCUMENT_LIMITS)
-    doc_tokens = F.col("example_tokens").alias("doc_tokens")
-    return placed.select("doc_id", "start", "length", "ids_crc32", doc_tokens, "sequence_id", "offset")
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit ``DOCUMENT_LIMITS``, each with its ``ids`` and their checksum."""
+    examples = tokenize(docs.select("doc_id", "text"), production_vocabulary(tokenizer_dir))
+    figures = ["start", "length", "crc32(ids) AS ids_crc32", "example_tokens AS doc_tokens", "loss_tokens"]
+    return cut_examples(examples, DOCUMENT_LIMITS).selectExpr("doc_id", *figures, "ids")
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +84,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, cut and packed into sequences of 4,096 tokens: one row per piece."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum in place of its ids."""
+    pieces = document_pieces(read_table(spark, data_dir, "documents"))
+    return pack(pieces.drop("ids"), DOCUMENT_LIMITS).drop("loss_tokens")
 
 
 def packed_instructions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ ANCHOR_SHARE = 0.4
 
 
 class Symbols(NamedTuple):
-    """A parsed text. Symbol ``i`` covers the words ``bounds[i]:bounds[i + 1]`` and has the context ``low[i]:high[i]``."""
+    """A parsed text. Symbol ``i`` covers the words ``bounds[i]:bounds[i + 1]``, in the context ``low[i]:high[i]``."""
 
     names: np.ndarray
     bounds: np.ndarray

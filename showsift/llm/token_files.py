@@ -58,14 +58,13 @@ def write_token_files(
     with staged(tokenize(texts, vocabulary, dtype.itemsize)) as tokens:
         lengths = code_lengths(_count_ids(tokens, dtype, n_ids), max_code_bits)
         used = np.flatnonzero(lengths)
-        table_of(spark, zip(used.tolist(), lengths[used].tolist()), _CODE).write.parquet(filesystem.join(folder, "code"))
+        _write_small(table_of(spark, zip(used.tolist(), lengths[used].tolist()), _CODE), folder, "code")
         ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
         frames = _coded_frames(ordered, HuffmanCode(lengths), dtype, block_ids, frame_ids)
         frames.write.parquet(filesystem.join(folder, "frames"), compression="uncompressed")
     # One row per partition is all that is collected.
     sizes = dict(sorted(_table(spark, folder, "frames", _FRAMES).groupBy("part").agg(F.sum("n_ids")).collect()))
-    starts = table_of(spark, zip(sizes, accumulate(sizes.values(), initial=0)), _PARTS)
-    starts.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(filesystem.join(folder, "parts"))
+    _write_small(table_of(spark, zip(sizes, accumulate(sizes.values(), initial=0)), _PARTS), folder, "parts")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +95,11 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
             first, end = max(start - origin, 0), min(stop - origin, frame["n_ids"].as_py())
             yield pa.record_batch({"start": [origin + first], "ids": [_decoded(code, frame, first, end).tobytes()]})
 
+    # Naming the parts outright lets the scan skip the files of all others.
+    ends = [F.max(F.when(F.col("part_start") <= max(position, 0), F.col("part"))) for position in (start, stop)]
+    nearby = frames.where(F.col("part").between(*_table(spark, folder, "parts", _PARTS).agg(*ends).first()))
     touched = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_ids"), F.lit(stop))
-    return frames.where(touched).drop("doc_ids", "doc_lengths").mapInArrow(decode, "start bigint, ids binary")
+    return nearby.where(touched).drop("doc_ids", "doc_lengths").mapInArrow(decode, "start bigint, ids binary")
 
 
 def _count_ids(tokens: DataFrame, dtype: np.dtype, n_ids: int) -> np.ndarray:
@@ -155,6 +157,11 @@ def _open(spark: SparkSession, folder: str) -> tuple[HuffmanCode, DataFrame]:
     return code, frames.withColumn("start", F.col("part_start") + F.col("offset"))
 
 
+def _write_small(rows: DataFrame, folder: str, name: str) -> None:
+    writer = rows.coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(filesystem.join(folder, name))
+
+
 def _table(spark: SparkSession, folder: str, name: str, columns: str) -> DataFrame:
     return spark.read.schema(columns).parquet(filesystem.join(folder, name))
 

@@ -75,7 +75,7 @@ def tokenize(rows: DataFrame, vocabulary: Vocabulary, id_bytes: int = ID_BYTES)
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, about ten times as fast.
+    """Gives the ids that the tokenizer gives for whole texts, in a fraction of the time.
 
     If the tokenizer drops white space, a text's ids are those of its words, so each distinct word is
     encoded once. Plain words go straight to its model. A tokenizer for which these shortcuts don't

@@ -57,7 +57,8 @@ def awkward_corpus(seed: int = 0) -> list[tuple[int, str | None]]:
         lines = [rng.choice(shared) if rng.random() < 0.3 else prose(rng, rng.randint(1, 40)) for _ in range(5)]
         texts.append("\n".join(rng.choice([line, line, line.upper(), f" {line}\r"]) for line in lines))
     texts += [texts[0]] * 30 + [edited(rng, rng.choice(texts[:4]), rng.randint(1, 3)) for _ in range(40)]
-    texts += ["ho " * 12, "ho " * 13, "ho " * 200, "ho ha " * 50, prose(rng, 30_000) + "\n" + shared[-1], *ODD_TEXTS * 2]
+    texts += ["ho " * 12, "ho " * 13, "ho " * 200, "ho ha " * 50, prose(rng, 30_000) + "\n" + shared[-1]]
+    texts += ODD_TEXTS * 2
     ids = [-(2**63), 2**63 - 1, *rng.sample(range(10_000), len(texts) - 2)]
     return rng.sample(list(zip(ids, texts)), len(texts))
 

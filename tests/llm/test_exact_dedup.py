@@ -10,8 +10,8 @@ from tests.llm.corpus import documents
 from tests.support import assert_same_rows, settings
 
 LONG = "word " * 200_000
-ODD_ROWS = [(1, None), (2, ""), (3, " "), (4, "\r\n"), (5, "a \tb"), (5, "a \tb"), (6, "a b"), (7, "A b"), (None, "a b")]
-ODD_ROWS += [(8, LONG + "x"), (9, LONG + "y"), (10, LONG + " x")]
+ODD_ROWS = [(1, None), (2, ""), (3, " "), (4, "\r\n"), (5, "a \tb"), (5, "a \tb"), (6, "a b"), (7, "A b")]
+ODD_ROWS += [(None, "a b"), (8, LONG + "x"), (9, LONG + "y"), (10, LONG + " x")]
 
 
 def test_a_deep_tree_with_a_hot_text(spark):
@@ -19,8 +19,8 @@ def test_a_deep_tree_with_a_hot_text(spark):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         found = find_exact_duplicates(docs, fan_in=2, node_entries=200).drop("text_sha256").collect()
     texts = [-1 if n % 3 == 1 else n % 700 for n in range(3000)]
-    sizes = Counter(texts)
-    assert_same_rows(found, [(n, texts.index(text), sizes[text], texts.index(text) == n) for n, text in enumerate(texts)])
+    sizes, firsts = Counter(texts), list(map(texts.index, texts))
+    assert_same_rows(found, [(n, first, sizes[texts[n]], first == n) for n, first in enumerate(firsts)])
 
 
 def test_odd_rows(spark):

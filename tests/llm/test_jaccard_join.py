@@ -32,7 +32,11 @@ def drifting_copies(seed: int) -> list[tuple[int, str | None]]:
 
 @pytest.mark.parametrize(
     ("width", "threshold", "spreading"),
-    [(2, "0.85", {"max_rare": 1000}), (1, "0.9", {"max_rare": 1, "chunk_weight": 3000}), (5, "0.7", {"chunk_weight": 2000})],
+    [
+        (2, "0.85", {"max_rare": 1000}),
+        (1, "0.9", {"max_rare": 1, "chunk_weight": 3000}),
+        (5, "0.7", {"chunk_weight": 2000}),
+    ],
     ids=["by_pairs", "by_crowds", "by_both"],
 )
 def test_components_equal_those_of_all_pairs(spark, width, threshold, spreading):

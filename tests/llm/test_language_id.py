@@ -73,7 +73,7 @@ def test_accuracy_on_held_out_documents(spark, sample_dir):
 
 def test_what_a_page_says(spark):
     pages = [
-        ("HTTP://me@Shop.example.org.:80/a?b", "<HTML xml:lang='fr-CA'><nav>menu</nav>un<!-- <p> -->&amp;deux<script>x"),
+        ("HTTP://me@Shop.example.org.:80/a?b", "<HTML xml:lang='fr-CA'><nav>m</nav>un<!-- <p> -->&amp;deux<script>x"),
         ("no address", '<meta content="de" http-equiv="Content-Language"><p lang="es">1 < 2'),
         (None, None),
     ]

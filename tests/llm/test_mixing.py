@@ -41,7 +41,8 @@ def test_copies_follow_the_rates_and_a_scarce_domain_stops_at_the_highest_rate(s
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a b"), (1, "a b"), (None, "a b"), (2, None), (3, " "), (4, "a " * 199_994), (5, "a " * 99_999 + "MARK")]
+    rows = [(1, "a b"), (1, "a b"), (None, "a b"), (2, None), (3, " ")]
+    rows += [(4, "a " * 199_994), (5, "a " * 99_999 + "MARK")]
     docs = documents(spark, rows, ["rate", "copies", "posterior", "row_key", "tokens"])
     mixed = mix(docs, BY_KEYWORD, Recipe({"plain": 1, "marked": 1}))
     assert mixed.columns == docs.columns

@@ -81,10 +81,11 @@ def test_only_answers_bear_loss(spark, tmp_path, encode):
     # Made-up chat turns.
     turns = [(1, 0, "user", "a long question"), (1, 1, "assistant", "yes"), (1, 2, "user", "bye")]
     turns += [(2, 0, "assistant", None), (2, 0, "assistant", None), (3, None, None, "lost")]
-    folder = write_table(spark, tmp_path, "conversations", turns, "conv_id bigint, turn bigint, role string, text string")
+    columns = "conv_id bigint, turn bigint, role string, text string"
+    folder = write_table(spark, tmp_path, "conversations", turns, columns)
     pieces = queries.packed_instructions(spark, folder).select("conv_id", "length", "loss_tokens", "sequence_id")
     assert_same_rows(pieces, [(1, len(encode("a long question")) + 2, 2, 0), (2, 1, 1, 0)])
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert queries.packing_plan(documents(spark, [])).collect() == []
+    assert pack(queries.document_pieces(documents(spark, [])), Limits()).collect() == []

@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENT_COLUMNS, prose, write_table
+from tests.llm.corpus import DOCUMENT_COLUMNS, ids_of, prose, write_table
 
 LABEL_COLUMNS = "doc_id bigint, quality int, toxic int"
 FOOTER = "kalo mina tuke kalo mina tuke"
@@ -26,7 +26,9 @@ def test_every_stage_takes_effect_and_a_second_run_goes_on_from_the_tables(spark
     assert all(list(table[0].asDict()) == corpus_pipeline.DOCUMENT_COLUMNS for table in tables)
     assert [row.doc_id for row in tables[-1] if FOOTER in row.text] == [1] and len(tables[-1]) == len(kept[-1])
     assert all((row.lang, row.n_chars) == ("aa", len(row.text)) for row in tables[-1])
-    assert sum(piece.length for piece in pieces) == sum(len(encode(row.text)) for row in tables[-1])
+    for row in tables[-1]:
+        own = sorted((piece.start, piece.ids) for piece in pieces if piece.doc_id == row.doc_id)
+        assert ids_of(b"".join(ids for _, ids in own)) == encode(row.text)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == len(pieces)

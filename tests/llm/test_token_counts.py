@@ -34,6 +34,12 @@ def test_odd_rows(spark):
     assert_same_rows(counts, [(doc_id, "mine", *figures) for doc_id, *figures in expected])
 
 
+def test_bytes_that_are_not_text_are_an_unknown_word(spark):
+    # Deliberately corrupted text.
+    docs = spark.sql("SELECT string(X'6120FF') AS text")
+    assert_same_rows(count_tokens(docs, PieceCounter(["a"], [])), [(2, 2, 1)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert count_tokens(documents(spark, []), PieceCounter([], [])).collect() == []
 
