@@ -6,6 +6,9 @@ of their input are ignored, whatever their names. An empty input gives an empty
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +17,10 @@ from showsift.llm.language_id import keep_identified
 from showsift.llm.language_model import fit_language_model
 from showsift.llm.line_dedup import drop_repeated_lines
 from showsift.llm.mixing import Recipe, mix
-from showsift.llm.queries import DOMAIN_WEIGHTS, packing_plan, quality_classifier, read_table
-from showsift.sources import scratch
-from showsift.sources.warehouse import Warehouse
+from showsift.llm.packing import pack
+from showsift.llm.queries import DOCUMENT_LIMITS, DOMAIN_WEIGHTS, document_pieces, quality_classifier, read_table
+from showsift.session import build_session
+from showsift.sources import filesystem, scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -57,8 +61,11 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every row, repeated or not, in sequences of 4,096 tokens. A null text is just the end id."""
-    return packing_plan(docs)
+    """Tokenize, cut and pack into sequences of 4,096 tokens: one row per piece, with its ``ids`` and its place.
+
+    Every row is packed, also if it is repeated or has no id. A null text is just the end id.
+    """
+    return pack(document_pieces(docs), DOCUMENT_LIMITS)
 
 
 STAGES = [
@@ -76,10 +83,26 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     The tables go to ``output_dir``, by default a new folder in the cluster's shared scratch space. Stages that
     are already finished there are not run again, so a stopped run goes on where it was.
     """
-    warehouse = Warehouse(spark, output_dir or scratch.new_folder(spark))
+    output_dir = output_dir or scratch.new_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not warehouse[name].exists():
-            warehouse[name].write(stage(spark, docs, sf_dir))
-        docs = warehouse[name].read()
+        table = filesystem.join(output_dir, name)
+        if not filesystem.exists(spark, table):
+            draft = f"{table}.draft-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            filesystem.publish(spark, draft, table)
+        docs = spark.read.parquet(table)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="where each stage leaves its table")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data_dir, options.output_dir)
+    pieces.agg(F.count_distinct("sequence_id").alias("sequences"), F.sum("length").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -40,12 +40,18 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file, which appears whole or not at all."""
-    filesystem, path = resolve(spark, location)
-    draft = path.suffix(".draft")
-    with closing(filesystem.create(draft)) as stream:
+    draft = f"{location}.draft"
+    filesystem, path = resolve(spark, draft)
+    with closing(filesystem.create(path)) as stream:
         stream.write(text.encode())
-    if not filesystem.rename(draft, path):
-        raise OSError(f"could not create {location}")
+    publish(spark, draft, location)
+
+
+def publish(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    filesystem, path = resolve(spark, location)
+    if filesystem.exists(path) or not filesystem.rename(resolve(spark, draft)[1], path):
+        raise OSError(f"could not rename {draft} to {location}")
 
 
 def resolve(spark: SparkSession, location: str):
