@@ -20,7 +20,7 @@ from showsift.sources.inputs import Sources
 from showsift.sources.records import table_of
 from showsift.sources.scratch import materialize
 from showsift.sources.warehouse import Warehouse
-from showsift.streaming.runner import Pace, start
+from showsift.streaming.runner import Pace, delivered_once, start
 
 ASSIGNMENTS, CENTRES = "streamed_assignments", "streamed_centres"
 
@@ -108,6 +108,6 @@ def _on_arrivals(
         shows = cleaning.admit(records, KeySet.of(records.select("show_id")).select(contexts))
         handle_batch(features.encode(shows, model.vocabulary, "feed_id"), batch_id)
 
-    deliveries = sources.stream("show_feed", pace.files_per_batch).dropDuplicates(["feed_id"])
+    deliveries = delivered_once(sources.stream("show_feed", pace.files_per_batch))
     records = feed.accepted(feed.parse_records(deliveries)).select("feed_id", *cleaning.SHOW_COLUMNS)
     return start(records, encode_batch, warehouse, name, pace)

@@ -14,7 +14,7 @@ from showsift.sources.inputs import Sources
 from showsift.sources.records import table_of
 from showsift.sources.scratch import materialize
 from showsift.sources.warehouse import Warehouse
-from showsift.streaming.runner import Pace, start
+from showsift.streaming.runner import Pace, delivered_once, start
 
 ACCEPTED, REFUSED = "streamed_records", "quarantine/streamed_records"
 SIGHTINGS, COUNTS = "streamed_record_sightings", "streamed_record_counts"
@@ -52,7 +52,7 @@ def ingest_records(sources: Sources, warehouse: Warehouse, pace: Pace = Pace())
         ]
         run_together(warehouse.spark, writes)
 
-    deliveries = sources.stream("show_feed", pace.files_per_batch).dropDuplicates(["feed_id"])
+    deliveries = delivered_once(sources.stream("show_feed", pace.files_per_batch))
     return start(feed.parse_records(deliveries), handle_batch, warehouse, "show_records", pace)
 
 

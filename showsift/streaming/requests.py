@@ -15,7 +15,7 @@ from showsift.plans import bulk_search, similarity
 from showsift.sources.inputs import Sources
 from showsift.sources.scratch import materialize
 from showsift.sources.warehouse import Warehouse
-from showsift.streaming.runner import Pace, start
+from showsift.streaming.runner import Pace, delivered_once, start
 
 ANSWERS = "answers"
 
@@ -37,7 +37,7 @@ def serve_requests(sources: Sources, warehouse: Warehouse, pace: Pace = Pace())
         answers = requests.join(found, "request_id", "left").fillna(0, "rank")
         warehouse.log(ANSWERS).append(answers.select("request_id", "rank", "tab", "show_id", "name"), batch_id)
 
-    requests = sources.stream("app_requests", pace.files_per_batch).dropDuplicates(["request_id"])
+    requests = delivered_once(sources.stream("app_requests", pace.files_per_batch))
     return start(requests, handle_batch, warehouse, "app_requests", pace)
 
 

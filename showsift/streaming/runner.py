@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +35,19 @@ class Pace:
     files_per_batch: int | None = None
 
 
+def delivered_once(log: DataFrame) -> DataFrame:
+    """Each row of a streamed log once. Its first column identifies a delivery.
+
+    Spark sends all copies of an id to the task that holds its state, so each reading task drops its own first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[0].to_numpy(), return_index=True)[1])
+
+    return log.mapInArrow(thin_out, log.schema).dropDuplicates(log.columns[:1])
+
+
 def start(
     stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, pace: Pace
 ) -> StreamingQuery:

@@ -17,7 +17,7 @@ from showsift.sources.inputs import Sources
 from showsift.sources.tables import BatchLog, Table
 from showsift.sources.warehouse import Warehouse
 from showsift.streaming import clusters, premieres, records, requests, top_lists
-from showsift.streaming.runner import Pace, start
+from showsift.streaming.runner import Pace, delivered_once, start
 from tests.awkward_catalog import awkward_tables
 from tests.support import (
     Stopped,
@@ -71,6 +71,14 @@ def test_batches_are_handled_with_adaptive_execution_and_state_is_on_disk(spark,
     assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
 
 
+def test_a_flood_of_one_delivery_is_thinned_before_it_reaches_the_state(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "data", show_feed=[(n % 2, datetime(2025, 3, 1), "") for n in range(30_000)])
+    seen, stream = [], delivered_once(Sources(spark, folder).stream("show_feed"))
+    query = start(stream, lambda batch, _: seen.extend(batch.collect()), warehouse, "probe", Pace())
+    query.awaitTermination()
+    assert len(seen) == 2 and query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_show_records(rough_ride, warehouse, awkward_dir):
     rough_ride(records.ingest_records, "show_feed", warehouse, (BatchLog, "append", records.COUNTS))
     assert_matches_sql(records.daily_counts(warehouse), streams_sql.DAILY_RECORD_COUNTS, awkward_dir)
