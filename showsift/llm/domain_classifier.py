@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showsift.llm.frames import whole_text
+from showsift.llm.frames import computed_once, matrix_sql, whole_text
 
 # A token is a run of letters and digits, or a run of other visible characters.
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
@@ -38,7 +38,7 @@ class DomainClassifier:
         """
         rows = _with_features(docs.select(F.struct(*keys).alias("keys"), "text"))
         features = F.lit(list(self.feature_scores)).cast("array<string>")
-        gains = F.lit([list(scores) for scores in self.feature_scores.values()]).cast("array<array<double>>")
+        gains = F.expr(matrix_sql(self.feature_scores.values()))
 
         def add_feature(scores: Column, feature: Column) -> Column:
             return F.zip_with(scores, F.map_from_arrays(features, gains)[feature], lambda score, gain: score + gain)
@@ -46,7 +46,7 @@ class DomainClassifier:
         scores = F.aggregate(F.array_intersect("features", features), F.lit(list(self.base_scores)), add_feature)
         odds = F.transform("scores", lambda score: F.exp(score - F.array_max("scores")))
         total = sum(F.col("odds")[place] for place in range(len(self.domains)))
-        rows = rows.withColumn("scores", scores).withColumn("odds", odds)
+        rows = rows.withColumn("scores", computed_once(scores)).withColumn("odds", odds)
         return rows.select("keys.*", "n_tokens", F.transform("odds", lambda share: share / total).alias("posterior"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,17 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def matrix_sql(rows: Iterable[Sequence[float]]) -> str:
+    """SQL for a constant array of arrays of finite numbers. ``F.lit`` would call into the JVM for each of them."""
+    arrays = ", ".join(f"array({', '.join(f'{float(value)!r}D' for value in row)})" for row in rows)
+    return f"CAST(array({arrays}) AS array<array<double>>)"
+
+
+def computed_once(value: Column) -> Column:
+    """A column that later steps read, where Spark would copy its expression into each filter and loop that uses it."""
+    return F.explode(F.array(value))
+
+
 def private_name() -> str:
     """A name for a working column that none of the caller's columns has."""
     return f"_{uuid.uuid4().hex}"

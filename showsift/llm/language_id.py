@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showsift.llm.arrays import to_lists
-from showsift.llm.frames import map_texts, private_name, row_key, with_findings, with_group_totals
+from showsift.llm.frames import computed_once, map_texts, private_name, row_key, with_findings, with_group_totals
 from showsift.llm.language_model import UNDETERMINED, LanguageModel
 from showsift.operators.skew import lookup_join
 from showsift.sources.scratch import materialize
@@ -72,13 +72,15 @@ def identify_languages(
     known = known.withColumn("prior", prior).withColumn("prior", _normalized(F.col("prior")))
     for level in _LEVELS:
         known = known.withColumn("prior", _refined(F.col("prior"), F.col(f"{level}_votes")))
+    known = known.withColumn("prior", computed_once(F.col("prior")))
 
     def log_posterior(text: Column, place: Column) -> Column:
         wrong = (1 - reliability) / max(len(languages) - 1, 1)
         declaration = F.when(F.col("declared") == place, reliability).otherwise(wrong)
         return text + F.log(declaration * F.get("prior", place))
 
-    fused = known.withColumn("scores", F.transform("likelihoods", log_posterior))
+    scores = computed_once(F.transform("likelihoods", log_posterior))
+    fused = known.select("keys", "has_letters", "likelihoods", scores.alias("scores"))
     fused = fused.withColumn("posterior", _softmax(F.col("scores")))
     verdicts = fused.select(
         "keys",

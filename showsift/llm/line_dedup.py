@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showsift.llm.arrays import run_offsets
-from showsift.llm.frames import identified_texts, private_name, row_key, whole_text, with_findings, with_group_totals
+from showsift.llm.frames import (
+    computed_once,
+    identified_texts,
+    private_name,
+    row_key,
+    whole_text,
+    with_findings,
+    with_group_totals,
+)
 from showsift.llm.parcels import PARCELS, pack_parcels, unpack_parcels
 from showsift.operators.skew import lookup_join
 from showsift.operators.small_sides import fits_broadcast
@@ -123,7 +131,7 @@ def _merged(filters: np.ndarray) -> np.ndarray:
 
 def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
     found, lines = private_name(), private_name()
-    rows = with_findings(docs, drops, found).withColumn(lines, F.split(whole_text(), "\n"))
+    rows = with_findings(docs, drops, found).withColumn(lines, computed_once(F.split(whole_text(), "\n")))
     dropped = F.col(found)["positions"]
     remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     edited = F.array_join(F.transform(remaining, lambda position: F.get(lines, position)), "\n")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showsift.llm.domain_classifier import DomainClassifier
-from showsift.llm.frames import private_name, row_key, with_findings
+from showsift.llm.frames import matrix_sql, private_name, row_key, with_findings
 from showsift.sources.scratch import materialize
 
 POSTERIORS_PER_TASK = 100_000
@@ -54,8 +54,9 @@ class Rates:
     targets: Sequence[float]
     expected: Sequence[float]
 
-    def of(self, posterior: Column) -> Column:
-        return _replayed(posterior, self.steps, self.max_rate)
+    def of(self, posterior: str) -> Column:
+        """The rate of each row, from the column of its posterior."""
+        return F.expr(_replayed(posterior, self.steps, self.max_rate))
 
 
 def fit_rates(classified: DataFrame, domains: Sequence[str], recipe: Recipe) -> Rates:
@@ -66,17 +67,16 @@ def fit_rates(classified: DataFrame, domains: Sequence[str], recipe: Recipe) ->
     kinds = materialize(classified.groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens")))
     kinds = materialize(kinds.coalesce(kinds.count() // POSTERIORS_PER_TASK + 1))
 
-    def totals(rate: Column) -> list[float]:
-        drawn = kinds.select("posterior", (rate * F.col("n_tokens")).alias("drawn"))
-        sums = [F.sum(F.col("drawn") * F.col("posterior")[place]) for place in range(len(domains))]
-        return [total or 0.0 for total in drawn.agg(*sums).first()]
+    def totals(rate: str) -> list[float]:
+        sums = [f"coalesce(sum(drawn * posterior[{place}]), 0)" for place in range(len(domains))]
+        return list(kinds.selectExpr("posterior", f"{rate} * n_tokens AS drawn").selectExpr(*sums).first())
 
-    supply = totals(F.lit(1.0))
+    supply = totals("1D")
     targets = _targets([recipe.weights.get(domain, 0.0) for domain in domains], supply, recipe.total_tokens)
     steps, expected, allowed = [], [0.0] * len(domains), recipe.tolerance * sum(targets)
     while len(steps) < recipe.max_steps and _largest_gap(expected, targets) > allowed:
         steps.append([(want - got) / have if have else 0.0 for want, got, have in zip(targets, expected, supply)])
-        earlier, expected = expected, totals(_replayed(F.col("posterior"), steps, recipe.max_rate))
+        earlier, expected = expected, totals(_replayed("posterior", steps, recipe.max_rate))
         if _largest_gap(expected, earlier) < allowed / recipe.max_steps:
             break
     return Rates(steps, recipe.max_rate, targets, expected)
@@ -110,7 +110,7 @@ def _planned(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe, seed
         {
             "domain": F.element_at(F.lit(list(classifier.domains)), likeliest),
             # Rounding hides the order in which the totals were added up.
-            "rate": F.when(F.col("n_tokens") > 0, F.round(rates.of(F.col("posterior")), 9)).otherwise(0.0),
+            "rate": F.when(F.col("n_tokens") > 0, F.round(rates.of("posterior"), 9)).otherwise(0.0),
         }
     )
     return rated.withColumn("copies", F.floor(F.col("rate") + chance))
@@ -124,14 +124,12 @@ def _targets(weights: Sequence[float], supply: Sequence[float], total_tokens: fl
     return [share * total_tokens for share in shares]
 
 
-def _replayed(posterior: Column, steps: Sequence[Sequence[float]], max_rate: float) -> Column:
-    """A document's rate after the steps: each moves it along the gradient, and then back within its bounds."""
-
-    def take_step(rate: Column, step: Column) -> Column:
-        moved = sum((posterior[place] * step[place] for place in range(len(steps[0]))), rate)
-        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
-
-    return F.aggregate(F.lit([list(step) for step in steps]), F.lit(0.0), take_step) if steps else F.lit(0.0)
+def _replayed(posterior: str, steps: Sequence[Sequence[float]], max_rate: float) -> str:
+    """SQL for a document's rate after the steps: each moves it along the gradient, and then back within its bounds."""
+    if not steps:
+        return "0D"
+    moved = " + ".join(["rate", *[f"{posterior}[{place}] * step[{place}]" for place in range(len(steps[0]))]])
+    return f"aggregate({matrix_sql(steps)}, 0D, (rate, step) -> least(greatest({moved}, 0D), double('{max_rate}')))"
 
 
 def _largest_gap(first: Sequence[float], second: Sequence[float]) -> float:

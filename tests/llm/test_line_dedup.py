@@ -4,8 +4,9 @@ import pytest
 
 from showsift.llm.line_dedup import drop_repeated_lines, suspected_repeats
 from showsift.operators import small_sides
+from showsift.sources.scratch import materialize
 from tests.llm.corpus import documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 FOOTER = "All Rights Reserved É"
 
@@ -32,6 +33,11 @@ def test_odd_rows(spark, monkeypatch, broadcast_bytes):
     assert_same_rows(result.select("doc_id", "text", "n_lines", "n_dropped", "row_key"), expected)
 
 
+def test_a_filter_on_the_edited_text_does_not_split_it_again(spark):
+    docs = materialize(documents(spark, [(n, FOOTER) for n in range(3)]))
+    assert final_plan(drop_repeated_lines(docs).where("text != ''")).count("split(") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 

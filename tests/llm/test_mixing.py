@@ -23,7 +23,7 @@ def test_rates_meet_the_targets_as_plain_projected_gradient_descent_does(spark):
     tokens, posteriors = rng.integers(1, 1000, 400), rng.dirichlet([0.3, 0.1, 0.1], 400)
     rows = table_of(spark, zip(range(400), tokens, posteriors), "id int, n_tokens bigint, posterior array<double>")
     rates = fit_rates(rows, "abc", Recipe({"a": 3, "b": 14, "c": 3}, total_tokens=100_000, tolerance=0.005))
-    found = np.array([rate for _, rate in sorted(rows.select("id", rates.of(F.col("posterior"))).collect())])
+    found = np.array([rate for _, rate in sorted(rows.select("id", rates.of("posterior")).collect())])
     targets, plain = np.array([15_000, 70_000, 15_000]), np.zeros(400)
     for _ in rates.steps:
         misses = plain * tokens @ posteriors - targets
