@@ -70,7 +70,8 @@ def pack(pieces: DataFrame, limits: Limits, keys: Sequence[str] = ("doc_id",), s
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = 0
-        for batch in batches:
+        # Only a flood of rows with equal keys makes a shard so large that it is packed in portions.
+        for batch in _portions(batches, 4 * shard_pieces):
             batch = batch.sort_by(order)
             sequences, offsets = fill_sequences(batch["length"].to_numpy(), batch["loss_tokens"].to_numpy(), limits)
             numbers = batch["sequence_id"].to_numpy() + (opened + sequences) * n_shards
@@ -116,3 +117,15 @@ def build_sequences(placed: DataFrame, limits: Limits, pad_id: int = 0) -> DataF
     segments = F.transform("pieces", lambda piece: piece.dropFields("ids"))
     sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     return sequences.select("sequence_id", padded.alias("ids"), segments.alias("segments"))
+
+
+def _portions(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have ``min_rows`` rows or run out."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= min_rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)

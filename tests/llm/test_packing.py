@@ -12,7 +12,7 @@ from showsift.llm import queries
 from showsift.llm.packing import Limits, build_sequences, cut_examples, fill_sequences, pack
 from showsift.llm.tokenizing import tokenize
 from tests.llm.corpus import awkward_corpus, documents, ids_of, write_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def assert_gapless(pieces: list, max_tokens: int) -> None:
@@ -62,7 +62,9 @@ def test_odd_rows_come_back_out_of_the_built_sequences(spark, vocabulary, encode
     limits, examples = Limits(16, 3, 10), tokenize(documents(spark, rows, ["offset", "start", "other"]), vocabulary)
     pieces = cut_examples(examples, limits, prompt_tokens=F.col("doc_id") - 12)
     placed = pack(pieces, limits, shard_pieces=40)
-    assert_same_rows(pack(pieces.repartition(3), limits, shard_pieces=40), placed)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        placed_again = pack(pieces.repartition(3), limits, shard_pieces=40).collect()
+    assert_same_rows(placed_again, placed)
     sequences = {row.sequence_id: row for row in build_sequences(placed, limits, pad_id=7).collect()}
     found, losses = [], 0
     for piece in placed.collect():
