@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -69,3 +70,10 @@ def bounded_slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterat
     starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
     for first, end in pairwise(run_offsets(starts // max_bytes)):
         yield batch.slice(first, end - first)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses Python workers, which would else each stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

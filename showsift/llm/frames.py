@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showsift.llm.arrays import bounded_slices
+from showsift.llm.arrays import bounded_slices, release_memory
 from showsift.operators.skew import spread_width
 from showsift.operators.small_sides import broadcast_if_small
 from showsift.sources.scratch import materialize
@@ -69,6 +69,7 @@ def map_texts(
             for part in bounded_slices(batch, "text", slice_bytes):
                 read = read or make_reader()
                 yield pa.record_batch([*part.drop_columns(["text"]).columns, *read(part["text"])], schema.names)
+        release_memory()
 
     return rows.mapInArrow(read_all, schema)
 

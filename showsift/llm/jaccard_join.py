@@ -17,9 +17,11 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showsift.llm.arrays import release_memory
 from showsift.llm.blocks import Blocks
 from showsift.llm.components import connected_components
 from showsift.llm.frames import keep_representatives, with_group_totals
@@ -150,7 +152,12 @@ def _stray_tiles(members: DataFrame, links: DataFrame, chunk_weight: int) -> Dat
 
 def _verified(tiles: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """Fetch the sets of each tile's documents and link them."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        release_memory()
+        return link_tile(tile, threshold)
+
     length = "size(rare) + n_crowded AS prefix_length"
     sets = profiles.selectExpr("doc_id", "n_shingles", "matches", length, "centrality", "shared")
     grouped = tiles.join(sets, "doc_id").groupBy("pivot", "chunk", "visit")
-    return grouped.applyInArrow(lambda tile: link_tile(tile, threshold), TILE_LINKS)
+    return grouped.applyInArrow(link, TILE_LINKS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from showsift.llm.arrays import to_lists
 from showsift.llm.frames import computed_once, map_texts, private_name, row_key, with_findings, with_group_totals
-from showsift.llm.language_model import UNDETERMINED, LanguageModel
+from showsift.llm.language_model import SLICE_BYTES, UNDETERMINED, LanguageModel
 from showsift.operators.skew import lookup_join
 from showsift.sources.scratch import materialize
 
@@ -122,7 +122,7 @@ def _text_evidence(
         (F.nullif(F.array_position(F.lit(list(model.languages)), tag), F.lit(0)) - 1).cast("int").alias("declared"),
         "text",
     )
-    scored = map_texts(evidence, lambda: read, "likelihoods array<double>, has_letters boolean")
+    scored = map_texts(evidence, lambda: read, "likelihoods array<double>, has_letters boolean", SLICE_BYTES)
     return scored.withColumn("votes", F.when(F.col("has_letters"), _softmax(F.col("likelihoods"))))
 
 

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from showsift.errors import SourceError
 from showsift.llm.arrays import bounded_slices, from_binary, list_sums
-from showsift.llm.frames import SLICE_BYTES
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 BUCKET_BITS = 16
 
+# How much text is scored at once. Every byte becomes several numbers.
+SLICE_BYTES = 2**20
+
 # The share of trigrams that may be anything at all, in a known language and in an unknown one.
 KNOWN_NOISE, UNKNOWN_NOISE = 0.01, 0.7
 

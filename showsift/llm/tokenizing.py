@@ -23,10 +23,10 @@ from showsift.llm.frames import TextReader, map_texts
 from showsift.llm.words import Words
 
 ID_BYTES = 4
-MAX_CACHED_WORDS, MAX_CACHED_CHARS = 600_000, 32
+MAX_CACHED_WORDS, MAX_CACHED_CHARS = 400_000, 32
 
-# The more text is encoded at once, the smaller the share of its words that are distinct.
-SLICE_BYTES = 2**25
+# More text at once has a smaller share of distinct words, but needs buffers too large to be reused.
+SLICE_BYTES = 2**23
 
 # A plain word has Latin-1 letters, and then any marks that can start neither a contraction nor a special token.
 _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha() and letter not in "ªµº")
