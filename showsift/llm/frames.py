@@ -52,6 +52,11 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def plainly_named(rows: DataFrame, *keep: str) -> DataFrame:
+    """Name all columns but those to ``keep`` by their place. Spark's Arrow steps trip over names with dots."""
+    return rows.toDF(*[name if name in keep else f"_column_{place}" for place, name in enumerate(rows.columns)])
+
+
 def map_texts(
     rows: DataFrame, make_reader: Callable[[], TextReader], columns: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -61,6 +66,7 @@ def map_texts(
     """
     added = StructType.fromDDL(columns)
     rows = rows.drop(*added.names).withColumn("text", F.make_valid_utf8(whole_text()))
+    names, rows = [*rows.drop("text").columns, *added.names], plainly_named(rows, "text")
     schema = StructType([*rows.drop("text").schema, *added])
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +77,7 @@ def map_texts(
                 yield pa.record_batch([*part.drop_columns(["text"]).columns, *read(part["text"])], schema.names)
         release_memory()
 
-    return rows.mapInArrow(read_all, schema)
+    return rows.mapInArrow(read_all, schema).toDF(*names)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, column: str) -> DataFrame:

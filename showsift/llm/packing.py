@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showsift.llm.frames import plainly_named
 from showsift.llm.tokenizing import ID_BYTES
 from showsift.sources.scratch import materialize
 
@@ -79,8 +80,10 @@ def pack(pieces: DataFrame, limits: Limits, keys: Sequence[str] = ("doc_id",), s
             yield pa.record_batch([*batch.columns[:-1], numbers, offsets], [*batch.column_names, "offset"])
 
     # A shard's number is also that of its first sequence.
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(*keys, "start"), F.lit(n_shards)))
-    return dealt.groupBy("sequence_id").applyInArrow(pack_shard, StructType([*dealt.schema]).add("offset", "long"))
+    shard = F.pmod(F.xxhash64(*keys, "start"), F.lit(n_shards))
+    dealt = plainly_named(pieces, *dict(order)).withColumn("sequence_id", shard)
+    placed = dealt.groupBy("sequence_id").applyInArrow(pack_shard, StructType([*dealt.schema]).add("offset", "long"))
+    return placed.toDF(*pieces.columns, "sequence_id", "offset")
 
 
 def fill_sequences(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:

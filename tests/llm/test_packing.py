@@ -59,7 +59,7 @@ def test_the_pieces_of_all_documents(spark, corpus_dir, encode):
 
 def test_odd_rows_come_back_out_of_the_built_sequences(spark, vocabulary, encode):
     rows = [(None, "no id"), (1, None), *[(2, "again")] * 30, *[(n, "word " * n) for n in range(3, 40)]]
-    limits, examples = Limits(16, 3, 10), tokenize(documents(spark, rows, ["offset", "start", "other"]), vocabulary)
+    limits, examples = Limits(16, 3, 10), tokenize(documents(spark, rows, ["offset", "start", "a.b"]), vocabulary)
     pieces = cut_examples(examples, limits, prompt_tokens=F.col("doc_id") - 12)
     placed = pack(pieces, limits, shard_pieces=40)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
@@ -69,7 +69,7 @@ def test_odd_rows_come_back_out_of_the_built_sequences(spark, vocabulary, encode
     found, losses = [], 0
     for piece in placed.collect():
         ids = ids_of(sequences[piece.sequence_id].ids)[piece.offset :][: piece.length]
-        found += [(piece.doc_id, place, token, piece.other) for place, token in enumerate(ids, piece.start)]
+        found += [(piece.doc_id, place, token, piece["a.b"]) for place, token in enumerate(ids, piece.start)]
         losses += piece.loss_tokens
     assert_same_rows(found, [(n, *token, "mine") for n, text in rows for token in enumerate(encode(text))])
     assert losses == sum(min(len(encode(text)), 13) for _, text in rows)
