@@ -7,6 +7,7 @@ of their input are ignored, whatever their names. An empty input gives an empty
 from __future__ import annotations
 
 import argparse
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Each row is judged alone, also if it is repeated or its id, ``lang`` or ``source`` is null.
     """
+    _make_room_for_python(spark)
     model = fit_language_model(read_table(spark, data_dir, "documents"))
     return keep_identified(docs.select(DOCUMENT_COLUMNS), model, host=F.col("source"))
 
@@ -48,6 +50,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     A repeated row stays once. Rows without an id or without words all stay.
     """
+    _make_room_for_python(spark)
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), width=5, threshold=0.8)
 
 
@@ -65,9 +68,22 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Every row is packed, also if it is repeated or has no id. A null text is just the end id.
     """
+    _make_room_for_python(spark)
     return pack(document_pieces(docs), DOCUMENT_LIMITS)
 
 
+def _make_room_for_python(spark: SparkSession) -> None:
+    """Prepare the executors for a stage whose work is done in their Python workers, beside the JVM.
+
+    The operators take a few megabytes of text at a time, so the session's Arrow batches are cut to that.
+    A JVM keeps all the heap that earlier stages made it take until a full collection, so one is requested.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        slots = spark.sparkContext.defaultParallelism
+        spark.range(0, slots, 1, slots).selectExpr("java_method('java.lang.System', 'gc')").collect()
+
+
 STAGES = [
     ("language_id", identify_language),
     ("line_dedup", remove_boilerplate),
