@@ -25,7 +25,9 @@ from showsift.llm.arrays import release_memory
 from showsift.llm.blocks import Blocks
 from showsift.llm.components import connected_components
 from showsift.llm.frames import keep_representatives, with_group_totals
+from showsift.llm.link_counts import links_per_set
 from showsift.llm.prefix_filter import PROFILES, TILE_LINKS, is_similar, link_tile, profile_block, shingle_sets
+from showsift.operators.skew import lookup_join
 from showsift.sources.scratch import materialize, staged
 
 # What a document weighs in a chunk besides its shingles, which bounds the number of documents there.
@@ -36,7 +38,8 @@ DOCUMENT_WEIGHT = 256
 class NearDuplicates:
     """The result of a join.
 
-    ``documents`` has ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
+    ``documents`` has ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links,
+    and on request ``n_links``, the number of other rows that the row is linked with.
     ``links`` has ``doc_id``, a smaller ``other_id`` and their ``similarity``. It holds verified pairs that
     connect each component; further pairs between documents already known to be connected are not looked for.
     """
@@ -46,18 +49,25 @@ class NearDuplicates:
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, *, max_rare: int = 8, chunk_weight: int = 2**18
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    *,
+    count_links: bool = False,
+    max_rare: int = 8,
+    chunk_weight: int = 2**18,
 ) -> NearDuplicates:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are split at ASCII white space, with A to Z in lower case, and shingles are compared by 64-bit
     hashes. ``max_rare`` (holders of a rare shingle) and ``chunk_weight`` (shingles per chunk) only steer
-    how the work is spread.
+    how the work is spread. ``count_links`` adds each row's exact ``n_links``. Equal sets cost nothing more
+    then, but the number of tiles grows with the square of the different texts in a group of near copies.
 
     A text of fewer words is one shingle. Null and blank texts have none and link with nothing. A pair right
     at the threshold links. Every row gets a result; rows that share an id are one document with the links
-    of all its texts. Rows without an id are left out, other columns are ignored, and an empty table gives
-    no rows.
+    of all its texts, though ``n_links`` counts them one by one. Rows without an id are left out, other columns
+    are ignored, and an empty table gives no rows.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError(f"need width >= 1 and 0 < threshold <= 1, got {width} and {threshold}")
@@ -66,10 +76,15 @@ def jaccard_join(
     counts = blocks.count(lambda block: shingle_sets(block.texts, width)[0])
     profile = partial(profile_block, width=width, threshold=bound, max_rare=max_rare)
     with staged(blocks.read_with(counts, profile, PROFILES)) as profiles:
-        sizes = materialize(profiles.select("doc_id", "n_shingles"))
-        links = materialize(_links(profiles.where("n_shared > 0"), bound, chunk_weight))
+        sizes, linkable = profiles.select("doc_id", "n_shingles", "set_digest"), profiles.where("n_shared > 0")
+        if count_links:
+            counted = lookup_join(sizes, _link_counts(linkable, bound, chunk_weight), ["set_digest"], "doc_id")
+            sizes = counted.fillna(0, ["n_links"])
+        sizes = materialize(sizes.drop("set_digest"))
+        links = materialize(_links(linkable, bound, chunk_weight))
     documents = sizes.join(connected_components(links), "doc_id", "left")
-    return NearDuplicates(documents.withColumn("component_id", F.coalesce("component_id", "doc_id")), links)
+    columns = ["doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"]
+    return NearDuplicates(documents.selectExpr([*columns, "n_links"] if count_links else columns), links)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -84,10 +99,8 @@ def _links(profiles: DataFrame, threshold: Fraction, chunk_weight: int) -> DataF
     digests = profiles.select("doc_id", "set_digest")
     classes = materialize(with_group_totals(digests, "set_digest", {"other_id": F.min("doc_id")}, "doc_id"))
     distinct = profiles.join(classes.where("doc_id = other_id"), ["doc_id", "set_digest"], "left_semi")
-    prefixes = materialize(distinct.drop("set_digest", "shared"))
 
-    gatherings = _crowds(prefixes).unionByName(_candidate_lists(prefixes, threshold))
-    members = materialize(_chunked_buckets(gatherings, chunk_weight))
+    members = _bucket_members(distinct, threshold, chunk_weight)
     within_chunks = materialize(_verified(_chunk_tiles(members), profiles, threshold))
     across_chunks = _verified(_stray_tiles(members, within_chunks, chunk_weight), profiles, threshold)
 
@@ -97,6 +110,21 @@ def _links(profiles: DataFrame, threshold: Fraction, chunk_weight: int) -> DataF
     return links.groupBy(*ends).agg(F.max("similarity").alias("similarity"))
 
 
+def _link_counts(profiles: DataFrame, threshold: Fraction, chunk_weight: int) -> DataFrame:
+    """Let each distinct set stand for all its rows, under an id of its own. Equal sets have equal profiles."""
+    profile = [F.first(name).alias(name) for name in profiles.drop("doc_id", "set_digest").columns]
+    distinct = profiles.groupBy("set_digest").agg(F.count("*").alias("copies"), *profile)
+    with staged(distinct.withColumn("doc_id", F.xxhash64("set_digest"))) as sets:
+        return materialize(links_per_set(sets, _bucket_members(sets, threshold, chunk_weight), threshold))
+
+
+def _bucket_members(distinct: DataFrame, threshold: Fraction, chunk_weight: int) -> DataFrame:
+    """Deal distinct sets into chunked buckets, such that any two similar ones share a bucket."""
+    prefixes = materialize(distinct.drop("set_digest", "shared"))
+    gatherings = _crowds(prefixes).unionByName(_candidate_lists(prefixes, threshold))
+    return materialize(_chunked_buckets(gatherings, chunk_weight))
+
+
 def _crowds(prefixes: DataFrame) -> DataFrame:
     """The holders of each frequent prefix shingle. A linked pair with no rare shingle in common meets in one."""
     return prefixes.select(F.explode("crowded").alias("gathering"), "doc_id", "n_shared", "centrality")

@@ -116,6 +116,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_table(spark, data_dir, "documents"), width=3, threshold=0.9).documents
 
 
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many others share four fifths of each document's 5-word shingles, which tells templates from loose chains."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), width=5, threshold=0.8, count_links=True).documents
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words, greedy word pieces and unknown words of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")

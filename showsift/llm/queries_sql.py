@@ -42,21 +42,33 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
-NEAR_DUPLICATES = f"""
+
+def _linked_documents(width: int, percent: int) -> str:
+    """Defines ``links`` between documents that share ``percent`` of their shingles, and their ``components``."""
+    shingle = ", ".join(f"lead(word, {ahead}) OVER text" for ahead in range(width))
+    return f"""
 WITH RECURSIVE words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
     FROM (SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '{_WORD}') AS words FROM documents)),
 shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
-    FROM words WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 2, 1)),
+    SELECT DISTINCT doc_id, concat_ws(' ', {shingle}) AS shingle FROM words
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - {width - 1}, 1)),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 sized AS (FROM shingles JOIN sizes USING (doc_id)),
 links AS (
     SELECT a.doc_id, b.doc_id AS other_id FROM sized AS a JOIN sized AS b USING (shingle) WHERE a.doc_id <> b.doc_id
     GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
-    HAVING 100 * count(*) >= 90 * (a.n_shingles + b.n_shingles - count(*))),
+    HAVING 100 * count(*) >= {percent} * (a.n_shingles + b.n_shingles - count(*))),
 reached(doc_id, other_id) AS (
     SELECT doc_id, doc_id FROM documents
-    UNION SELECT reached.doc_id, links.other_id FROM reached JOIN links ON reached.other_id = links.doc_id)
-SELECT doc_id, n_shingles, min(other_id) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+    UNION SELECT reached.doc_id, links.other_id FROM reached JOIN links ON reached.other_id = links.doc_id),
+components AS (
+    SELECT doc_id, n_shingles, min(other_id) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL)"""
+
+
+NEAR_DUPLICATES = f"{_linked_documents(width=3, percent=90)} FROM components"
+
+NEAR_DUPLICATE_LINKS = f"""{_linked_documents(width=5, percent=80)}
+SELECT doc_id, n_shingles, component_id, count(other_id) AS n_links
+FROM components LEFT JOIN links USING (doc_id) GROUP BY ALL
 """

@@ -1,6 +1,7 @@
 """The join finds the components that a comparison of all pairs finds, by whichever way the pairs meet."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -39,15 +40,16 @@ def drifting_copies(seed: int) -> list[tuple[int, str | None]]:
     ],
     ids=["by_pairs", "by_crowds", "by_both"],
 )
-def test_components_equal_those_of_all_pairs(spark, width, threshold, spreading):
+def test_components_and_link_counts_equal_those_of_all_pairs(spark, width, threshold, spreading):
     rows = drifting_copies(width)
     sets = {doc_id: shingles_of(text, width) for doc_id, text in rows}
-    components = {doc_id: {doc_id} for doc_id in sets}
+    components, n_links = {doc_id: {doc_id} for doc_id in sets}, Counter()
     for a, b in combinations(filter(sets.get, sets), 2):
         if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(threshold):
             components.update(dict.fromkeys(merged := components[a] | components[b], merged))
-    found = jaccard_join(documents(spark, rows), width, float(threshold), **spreading)
-    assert_same_rows(found.documents, [(doc_id, len(sets[doc_id]), min(components[doc_id])) for doc_id in sets])
+            n_links.update([a, b])
+    found = jaccard_join(documents(spark, rows), width, float(threshold), count_links=True, **spreading)
+    assert_same_rows(found.documents, [(n, len(sets[n]), min(components[n]), n_links[n]) for n in sets])
     for a, b, similarity in found.links.collect():
         assert a > b and similarity == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= float(threshold)
 
@@ -64,6 +66,20 @@ def test_a_huge_group_of_near_copies_is_verified_once_in_small_tiles(spark, monk
     assert max(sizes) < 200 and sum(sizes) < 3100
 
 
+def test_links_are_counted_across_the_chunks_of_a_huge_group_and_among_odd_rows(spark):
+    original, long = prose(random.Random(0), 100), " ".join(map(str, range(100_000)))
+    copies = [(n, f"{original} copy{n % 1000}") for n in range(10, 3010)]
+    odd = [(1, long), (1, long), (1, long[1000:]), (2, long[1000:]), (None, long), (3, None), (4, ""), (5, "alone")]
+    docs = documents(spark, copies + odd, ["n_links", "copies", "set_digest"])
+    found = jaccard_join(docs, count_links=True, chunk_weight=50_000).documents.select("doc_id", "n_links")
+    assert_same_rows(found, [(1, 3)] * 3 + [(2, 3), (3, 0), (4, 0), (5, 0)] + [(n, 2999) for n, _ in copies])
+
+
+def test_an_empty_table_has_no_links_to_count(spark):
+    found = jaccard_join(documents(spark, []), count_links=True).documents
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"] and found.collect() == []
+
+
 def test_a_prefix_grows_until_its_next_shingle_is_too_frequent():
     frequencies = np.array([[2] * 100, [2] * 13 + [10_000] * 87, [2] * 11 + [10_000] * 89]).ravel()
     assert cheapest_matches(frequencies, np.arange(4) * 100, spare=np.full(3, 10)).tolist() == [MAX_MATCHES, 3, 1]

@@ -10,6 +10,7 @@ EXPECTED = {
     queries.exact_duplicates: queries_sql.EXACT_DUPLICATES,
     queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
     queries.near_duplicates: queries_sql.NEAR_DUPLICATES,
+    queries.near_duplicate_links: queries_sql.NEAR_DUPLICATE_LINKS,
 }
 
 
