@@ -24,6 +24,10 @@ SLICE_BYTES = 2**20
 # The share of trigrams that may be anything at all, in a known language and in an unknown one.
 KNOWN_NOISE, UNKNOWN_NOISE = 0.01, 0.7
 
+# The share of a language's trigrams that are borrowed from all known languages, in quotations and loan words.
+# Without it, a text that is half one known language and half another would pass for an unknown one.
+BORROWED = 0.2
+
 # Bytes of ASCII letters and of all other scripts count; ASCII digits, marks and spaces become 0.
 _LETTERS = np.array([byte if byte >= 128 or chr(byte).isalpha() else 0 for byte in range(256)], np.uint32)
 
@@ -57,7 +61,8 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = 2_000)
         raise SourceError(f"lang holds more than {MAX_LANGUAGES} languages")
     counts = _count_trigrams(_sample(labelled, sizes, examples_per_language), len(sizes))
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    familiar = np.vstack([shares, shares.sum(axis=0) / max(len(sizes), 1)])
+    pooled = shares.sum(axis=0) / max(len(sizes), 1)
+    familiar = np.vstack([(1 - BORROWED) * shares + BORROWED * pooled, pooled])
     noise = np.array([KNOWN_NOISE] * len(sizes) + [UNKNOWN_NOISE])[:, None]
     probabilities = (1 - noise) * familiar + noise / 2**BUCKET_BITS
     return LanguageModel((*sizes, UNDETERMINED), np.log(probabilities).astype(np.float32))

@@ -47,6 +47,14 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text_but_no_clear_one(spark,
     assert [row for row in found if row.lang != row.wanted or row.accepted == (row.lang == "und")] == []
 
 
+def test_a_text_with_long_quotations_keeps_its_main_language_but_an_unknown_one_goes(spark, model):
+    rng = random.Random(3)
+    quoting = " ".join(prose(rng, 200, lang)[:size] for lang, size in [("bb", 500), ("aa", 300), ("fr", 300)])
+    unknown = " ".join("".join(rng.choices(["wy", "dz", "pro", "gy", "vb", "ke"], k=3)) for _ in range(100))
+    kept = keep_identified(documents(spark, [(1, quoting), (2, unknown)]), model)
+    assert_same_rows(kept.select("doc_id", "lang"), [(1, "bb")])
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(2)
     text, turning = prose(rng, 20, "bb"), prose(rng, 20_000, "aa") + " " + prose(rng, 100_000, "fr")
