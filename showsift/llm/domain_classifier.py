@@ -1,6 +1,8 @@
 """Telling from a labelled table how far each document belongs to each domain, in Spark SQL alone.
 
-The model is naive Bayes on the presence of a few telling features: terms, and how repetitive a text is.
+Later domains outrank earlier ones. Each is told from all those before it by a naive Bayes model of its own, on
+the presence of telling features: terms, and how repetitive a text is. However many signs of an earlier domain
+a text shows, they cannot outvote those of a later one.
 """
 
 from __future__ import annotations
@@ -13,23 +15,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showsift.llm.frames import computed_once, matrix_sql, whole_text
+from showsift.sources.scratch import materialize
 
 # A token is a run of letters and digits, or a run of other visible characters.
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 
-# A feature must go with the domains beyond chance, and set some domain apart from the largest by this factor.
-# Weaker ones, such as frequent words, mostly repeat each other, and naive Bayes would count them all.
-MIN_CHI_SQUARED = 50.0
+# A feature must go with a domain beyond chance, even among a million terms, and be this many times as common
+# on one side. Weaker ones, such as frequent words, mostly repeat each other, and naive Bayes would count them all.
+MIN_CHI_SQUARED = 30.0
 MIN_LIFT = 10
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The log score of each domain for a text without features, and what each feature adds to it."""
+    """For each domain but the first, its log odds against those before it, and what each feature adds to them.
+
+    A text of ``k`` times the ``usual_tokens`` is ``k`` times as likely to have a rare feature by accident, so
+    the feature counts for that much less there.
+    """
 
     domains: tuple[str, ...]
     base_scores: Sequence[float]
     feature_scores: Mapping[str, Sequence[float]]
+    usual_tokens: float = math.inf
 
     def classify(self, docs: DataFrame, keys: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
         """One row per row with its ``keys``, ``n_tokens`` and ``posterior``, an array in the order of ``domains``.
@@ -37,42 +45,49 @@ class DomainClassifier:
         This is a scan without a shuffle. Null and blank texts have no tokens and no features.
         """
         rows = _with_features(docs.select(F.struct(*keys).alias("keys"), "text"))
-        features = F.lit(list(self.feature_scores)).cast("array<string>")
-        gains = F.expr(matrix_sql(self.feature_scores.values()))
+        chances = F.transform(self._log_odds(), lambda score: 1 / (1 + F.exp(-score)))
+        claims = [F.lit(1.0), *[F.col("chances")[place] for place in range(len(self.base_scores))]]
+        shares = [math.prod([1 - later for later in claims[at + 1 :]], start=claim) for at, claim in enumerate(claims)]
+        rows = rows.withColumn("chances", computed_once(chances))
+        return rows.select("keys.*", "n_tokens", F.array(*shares).alias("posterior"))
 
-        def add_feature(scores: Column, feature: Column) -> Column:
-            return F.zip_with(scores, F.map_from_arrays(features, gains)[feature], lambda score, gain: score + gain)
+    def _log_odds(self) -> Column:
+        known, table = [F.lit(feature) for feature in self.feature_scores], matrix_sql(self.feature_scores.values())
+        gains = F.map_from_arrays(F.array(known).cast("array<string>"), F.expr(table))
+        # Rounding keeps the distinct posteriors few, and documents that share one are mixed as one.
+        dilution = F.rint(4 * F.log(F.greatest(F.col("n_tokens") / self.usual_tokens, F.lit(1.0)))) / 4
 
-        scores = F.aggregate(F.array_intersect("features", features), F.lit(list(self.base_scores)), add_feature)
-        odds = F.transform("scores", lambda score: F.exp(score - F.array_max("scores")))
-        total = sum(F.col("odds")[place] for place in range(len(self.domains)))
-        rows = rows.withColumn("scores", computed_once(scores)).withColumn("odds", odds)
-        return rows.select("keys.*", "n_tokens", F.transform("odds", lambda share: share / total).alias("posterior"))
+        def add_gain(score: Column, gain: Column) -> Column:
+            return score + F.least(gain, F.greatest(gain - dilution, F.lit(0.0)))
+
+        found = F.filter("features", lambda feature: feature.isin(known))
+        start = F.lit(list(self.base_scores)).cast("array<double>")
+        return F.aggregate(found, start, lambda scores, feature: F.zip_with(scores, gains[feature], add_gain))
 
 
 def fit_domain_classifier(
-    docs: DataFrame, labels: DataFrame, domains: Sequence[str], max_examples: int = 10_000, max_features: int = 256
+    docs: DataFrame, labels: DataFrame, domains: Sequence[str], max_examples: int = 10_000, max_features: int = 1024
 ) -> DomainClassifier:
     """Fit on the documents to which ``labels`` (``doc_id``, ``domain``) gives one of the ``domains``.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Labels that are null,
-    of another domain or of no document are ignored. A domain without examples is never predicted; without
-    any examples at all, everything belongs to the first domain.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and each domain gets
+    at most ``max_features``. Labels that are null, of another domain or of no document are ignored. A domain
+    without examples is never predicted; without any examples at all, everything belongs to the first domain.
     """
     usable = labels.select("doc_id", "domain").where(F.col("domain").isin(list(domains)))
     present = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "domain").limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = _with_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    # Every example also has the empty feature, so that one pass counts the examples too.
+    sightings = examples.select("domain", "n_tokens", F.explode_outer(F.array_append("features", "")).alias("feature"))
     per_domain = F.array(*[F.count_if(F.col("domain") == domain) for domain in domains]).alias("counts")
-    sizes = examples.agg(per_domain).first().counts
-    if not any(sizes):
-        return DomainClassifier(tuple(domains), [0.0] + [-math.inf] * (len(domains) - 1), {})
+    counted = materialize(sightings.where("feature IS NOT NULL").groupBy("feature").agg(per_domain, F.avg("n_tokens")))
+    _, sizes, usual_tokens = counted.where("feature = ''").first() or ("", [0] * len(domains), 1)
 
-    sightings = _with_features(examples).select("domain", F.explode_outer("features").alias("feature")).dropna()
-    ranked = sightings.groupBy("feature").agg(per_domain).withColumn("chi_squared", _chi_squared(sizes))
-    telling = ranked.where((F.col("chi_squared") >= MIN_CHI_SQUARED) & _stands_out(sizes))
-    chosen_rows = telling.orderBy(F.desc("chi_squared"), "feature").take(max_features)
-    return _naive_bayes(domains, sizes, {row.feature: row.counts for row in chosen_rows})
+    models = [_naive_bayes(counted, sizes, place, max_features) for place in range(1, len(domains))]
+    features = sorted({feature for _, gains in models for feature in gains})
+    feature_scores = {feature: [gains.get(feature, 0.0) for _, gains in models] for feature in features}
+    return DomainClassifier(tuple(domains), [base for base, _ in models], feature_scores, max(usual_tokens, 1))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -83,24 +98,24 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", F.array_append("terms", variety))
 
 
-def _chi_squared(sizes: Sequence[int]) -> Column:
-    """Pearson's statistic for a feature being as common in one domain as in another."""
-    share = sum(F.col("counts")[place] for place in range(len(sizes))) / sum(sizes)
-    squares = sum((F.col("counts")[place] - share * size) ** 2 / size for place, size in enumerate(sizes) if size)
-    return F.try_divide(squares, share * (1 - share))
-
-
-def _stands_out(sizes: Sequence[int]) -> Column:
-    shares = F.array(*[F.col("counts")[place] / size for place, size in enumerate(sizes) if size])
-    usual = F.col("counts")[sizes.index(max(sizes))] / max(sizes)
-    return (F.array_max(shares) >= MIN_LIFT * usual) | (usual >= MIN_LIFT * F.array_min(shares))
-
-
-def _naive_bayes(domains: Sequence[str], sizes: Sequence[int], counts: Mapping[str, Sequence[int]]) -> DomainClassifier:
-    base_scores, feature_scores = [math.log(size) if size else -math.inf for size in sizes], {}
-    for feature, seen in counts.items():
-        # Each domain gets one more example, which has the feature as often as all examples do.
-        chances = [(count + sum(seen) / sum(sizes)) / (size + 1) for count, size in zip(seen, sizes)]
-        base_scores = [score + math.log(1 - chance) for score, chance in zip(base_scores, chances)]
-        feature_scores[feature] = [math.log(chance / (1 - chance)) for chance in chances]
-    return DomainClassifier(tuple(domains), base_scores, feature_scores)
+def _naive_bayes(
+    counted: DataFrame, sizes: Sequence[int], place: int, max_features: int
+) -> tuple[float, dict[str, float]]:
+    """The log odds of one domain against all before it for a text without features, and each feature's gain."""
+    n_own, n_others = sizes[place], sum(sizes[:place])
+    if not n_own or not n_others:
+        return (math.inf if n_own else -math.inf), {}
+    own, others = F.col("counts")[place], sum(F.col("counts")[earlier] for earlier in range(place))
+    shares, overall = (own / n_own, others / n_others), (own + others) / (n_own + n_others)
+    chi_squared = F.try_divide((shares[0] - shares[1]) ** 2, overall * (1 - overall) * (1 / n_own + 1 / n_others))
+    telling = counted.where((chi_squared >= MIN_CHI_SQUARED) & (F.greatest(*shares) >= MIN_LIFT * F.least(*shares)))
+    # Each side gets one more example, which has the feature as often as all examples do.
+    chances = (own + overall) / (n_own + 1), (others + overall) / (n_others + 1)
+    ranked = telling.orderBy(chi_squared.desc(), "feature").select("feature", *chances)
+
+    base, gains = math.log(n_own / n_others), {}
+    for feature, own_chance, other_chance in ranked.take(max_features):
+        if_absent = math.log((1 - own_chance) / (1 - other_chance))
+        base += if_absent
+        gains[feature] = math.log(own_chance / other_chance) - if_absent
+    return base, gains

@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, final_plan
 
 LABELS = "doc_id bigint, domain string"
-BY_KEYWORD = DomainClassifier(("plain", "marked"), [0.0, -50.0], {"mark": [0.0, 100.0]})
+BY_KEYWORD = DomainClassifier(("plain", "marked"), [-50.0], {"mark": [100.0]})
 
 
 def test_rates_meet_the_targets_as_plain_projected_gradient_descent_does(spark):
@@ -67,6 +67,25 @@ def test_the_classifier_is_right_on_held_out_documents(spark):
     assert len(beliefs) == 200 and np.mean(beliefs) > 0.97
 
 
+def test_many_signs_of_an_earlier_domain_do_not_outvote_a_later_one(spark):
+    rng, noise = random.Random(0), " ".join(mark * size for mark in "#$%&*" for size in range(2, 8))
+    # "grumblewort" is a made-up insult.
+    endings = {"prose": "", "junk": noise, "rude": "grumblewort"}
+    domains = ["prose", "prose", "junk", "rude"] * 50
+    docs = documents(spark, [(n, f"{prose(rng, 80)} {endings[domain]}") for n, domain in enumerate(domains)])
+    noisy = documents(spark, [(n, f"{prose(rng, 80)} {noise} grumblewort") for n in range(200, 210)])
+    labels = table_of(spark, enumerate(domains + ["rude"] * 5), LABELS)
+    classified = fit_domain_classifier(docs.union(noisy), labels, list(endings)).classify(noisy)
+    assert min(row.posterior[2] for row in classified.collect()) > 0.99
+
+
+def test_a_stray_term_counts_for_less_in_a_long_text(spark):
+    classifier = DomainClassifier(("plain", "marked"), [-3.0], {"mark": [6.0]}, usual_tokens=100)
+    docs = documents(spark, [(n, "a " * (n - 1) + "mark") for n in (1, 100, 2000, 200_000)])
+    marked = [row.posterior[1] for row in sorted(classifier.classify(docs).collect())]
+    assert marked == pytest.approx([0.953, 0.953, 0.5, 0.047], abs=0.001)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "a b")])
     ignorant = fit_domain_classifier(docs, table_of(spark, [], LABELS), ["plain", "marked"])
