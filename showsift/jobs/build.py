@@ -64,14 +64,15 @@ def profile(sources: Sources, warehouse: Warehouse) -> Reports:
     """Store the reports on the raw shows and on ``shows_clean``."""
     stored = warehouse[CLEAN].read()
     rows = stored.withColumn("row_count", F.lit(1))
+    distributions = profiling.distributions(rows, ["genre_name", "status_name"])
     reports = {
         "null_counts": null_counts(sources["shows"]),
         "deduplication": profiling.deduplication_counts(sources["shows"]),
         "numeric_summary": profiling.numeric_summary(rows, summaries.from_clean(stored)),
         "most_popular": profiling.most_popular(rows),
-        "genre_distribution": profiling.label_distribution(rows, "genre_name"),
-        "status_distribution": profiling.label_distribution(rows, "status_name"),
-        "decade_distribution": profiling.decade_distribution(rows),
+        "genre_distribution": distributions["genre_name"],
+        "status_distribution": distributions["status_name"],
+        "decade_distribution": distributions["decade"],
     }
     return publish(warehouse, reports)
 

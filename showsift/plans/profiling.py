@@ -7,17 +7,18 @@ many of its rows each stands for. So they serve both the stored table, where tha
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showsift.functions.genres import NO_GENRE
 from showsift.operators import statistics
-from showsift.operators.ranking import Columns, first_rows, number_few, top_rows
+from showsift.operators.ranking import first_rows, number_few, top_rows
 from showsift.operators.reshape import stack
 from showsift.plans import catalog, cleaning, features
 from showsift.sources.inputs import Sources
+from showsift.sources.scratch import materialize
 
 NUMERIC_COLUMNS = (
     "popularity",
@@ -94,12 +95,26 @@ def most_popular(rows: DataFrame, n: int = POPULAR_ROWS) -> DataFrame:
 
 def label_distribution(rows: DataFrame, label: str) -> DataFrame:
     """Cleaned rows and distinct shows per value of a lookup's ``label``, largest first."""
-    return _distribution(rows, label, [F.desc("row_count"), F.asc_nulls_last(label)])
+    return _largest_first(rows.groupBy(label).agg(*_row_and_show_counts()), label)
 
 
 def decade_distribution(rows: DataFrame) -> DataFrame:
     """Cleaned rows and distinct shows per decade, in time order after the undated."""
-    return _distribution(rows, "decade", [F.asc_nulls_first("decade")])
+    return _in_time_order(rows.groupBy("decade").agg(*_row_and_show_counts()))
+
+
+def distributions(rows: DataFrame, labels: Sequence[str]) -> dict[str, DataFrame]:
+    """The distributions of several ``labels`` and of ``decade``, by column, from a single pass over the rows."""
+    columns = [*labels, "decade"]
+    subject = F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in columns]).alias("subject")
+    groups = rows.groupingSets([[column] for column in columns], *columns)
+    counts = materialize(groups.agg(subject, *_row_and_show_counts()))
+
+    def counts_of(column: str) -> DataFrame:
+        return counts.where(F.col("subject") == column).select(column, "row_count", "show_count")
+
+    by_label = {label: _largest_first(counts_of(label), label) for label in labels}
+    return {**by_label, "decade": _in_time_order(counts_of("decade"))}
 
 
 def join_fanout(sources: Sources) -> DataFrame:
@@ -119,7 +134,13 @@ def distinct_counts_by_genre(rows: DataFrame) -> DataFrame:
     )
 
 
-def _distribution(rows: DataFrame, column: str, order: Columns) -> DataFrame:
-    shows = F.count_distinct("show_id").alias("show_count")
-    counts = rows.groupBy(column).agg(F.sum("row_count").alias("row_count"), shows)
-    return number_few(counts, order, "position")
+def _row_and_show_counts() -> list[Column]:
+    return [F.sum("row_count").alias("row_count"), F.count_distinct("show_id").alias("show_count")]
+
+
+def _largest_first(counts: DataFrame, label: str) -> DataFrame:
+    return number_few(counts, [F.desc("row_count"), F.asc_nulls_last(label)], "position")
+
+
+def _in_time_order(counts: DataFrame) -> DataFrame:
+    return number_few(counts, [F.asc_nulls_first("decade")], "position")
