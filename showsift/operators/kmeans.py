@@ -24,22 +24,38 @@ TOLERANCE = 1e-9
 
 Trial = tuple[int, int]
 
+# A seeded fit ends once no centre moves further than this.
+_SETTLED = 1e-4
+
+# From this value of k * k * width on, each iteration of MLlib collects the distances of all pairs of centres.
+_MANY_CENTRE_PAIRS = 1_000_000
+
+_BLOCK_DISTANCES = 2**16
+
 _ASSIGNMENT = StructType().add("cluster_id", IntegerType()).add("squared_distance", DoubleType())
 
 
 def fit_seeded(
     points: DataFrame, space: VectorSpace, trials: Sequence[Trial], on_fitted: Callable[[Trial], object]
 ) -> list[np.ndarray]:
-    """The centres that MLlib finds from a random start, for each ``(k, seed)``.
+    """The centres that Lloyd's algorithm finds from MLlib's random start, for each ``(k, seed)``.
 
-    The fits run side by side, and each calls ``on_fitted`` as it ends.
+    The fits run side by side, and each calls ``on_fitted`` as it ends. With many centres, MLlib only picks
+    the start: what its iterations collect grows with the square of k, though one sum per centre is enough.
     """
-    instances = materialize(points.select(array_to_vector(space.vector()).alias("features"), "weight"))
+    instances = materialize(points.select(array_to_vector(space.vector()).alias("features"), "weight", *space.columns))
+
+    def by_mllib(k: int, seed: int, iterations: int) -> np.ndarray:
+        model = KMeans(k=k, seed=seed, maxIter=iterations, tol=_SETTLED, weightCol="weight").fit(instances)
+        return np.array(model.clusterCenters())
 
     def fit(k: int, seed: int) -> np.ndarray:
-        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight").fit(instances)
+        if k * k * space.width < _MANY_CENTRE_PAIRS:
+            centres = by_mllib(k, seed, MAX_ITERATIONS)
+        else:
+            centres = _settle(instances.drop("features"), space, by_mllib(k, seed, 0))
         on_fitted((k, seed))
-        return np.array(model.clusterCenters())
+        return centres
 
     return run_together(points.sparkSession, [partial(fit, k, seed) for k, seed in trials])
 
@@ -57,12 +73,17 @@ def fit_from(points: DataFrame, space: VectorSpace, centres: np.ndarray) -> np.n
     return centres
 
 
-def cluster_sums(points: DataFrame, space: VectorSpace, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each centre, the total weight and the weighted sum of the points nearest to it."""
+def cluster_sums(
+    points: DataFrame,
+    space: VectorSpace,
+    centres: np.ndarray,
+    label: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda vectors, centres: nearest(vectors, centres)[0],
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each centre, the total weight and the weighted sum of the points that ``label`` finds nearest to it."""
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         vectors, weights = space.matrix(batch), batch["weight"].to_numpy()[:, None]
-        return sum_by_label(nearest(vectors, centres)[0], np.hstack([weights, weights * vectors]), len(centres))
+        return sum_by_label(label(vectors, centres), np.hstack([weights, weights * vectors]), len(centres))
 
     totals = total_over(points, measure, (len(centres), space.width + 1))
     return totals[:, 0], totals[:, 1:]
@@ -95,3 +116,24 @@ def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One row per vector and one column per centre. Differences are taken first, to keep small ones exact."""
     gaps = (vectors - centre for centre in centres)
     return np.column_stack([np.einsum("ij,ij->i", gap, gap) for gap in gaps])
+
+
+def _settle(points: DataFrame, space: VectorSpace, centres: np.ndarray) -> np.ndarray:
+    """Like ``fit_from``, but rounding and stopping as MLlib does, since rounding decides its ties."""
+    for _ in range(MAX_ITERATIONS):
+        weights, sums = cluster_sums(points, space, centres, _strictly_nearest)
+        earlier, centres, used = centres, centres.copy(), weights > 0
+        centres[used] = sums[used] * (1 / weights[used, None])
+        if np.linalg.norm(centres - earlier, axis=1).max() <= _SETTLED:
+            break
+    return centres
+
+
+def _strictly_nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each vector's nearest centre without any tolerance, by squares that are added up axis by axis."""
+    axes, step = np.ascontiguousarray(centres.T), max(_BLOCK_DISTANCES // len(centres), 1)
+
+    def label(block: np.ndarray) -> np.ndarray:
+        return sum(np.square(values[:, None] - axis) for values, axis in zip(block.T, axes)).argmin(axis=1)
+
+    return np.concatenate([label(vectors[start : start + step]) for start in range(0, len(vectors), step)])

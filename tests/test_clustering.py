@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from showsift import concurrency
 from showsift.jobs import experiments
+from showsift.operators import kmeans
 from showsift.operators.silhouette import GroupingScore, GroupScore
 from showsift.plans import cluster_count, selection
 from showsift.plans.clustering import ClusterModel, TrainingSet
@@ -148,6 +149,22 @@ def test_a_huge_catalog_gets_more_than_a_hundred_clusters(spark):
     assert (rows[-1].is_chosen, rows[-1].pairs_per_show, rows[-1].score) == (True, 10**6, pytest.approx(0, abs=1e-6))
 
 
+def test_many_centres_equal_those_of_mllib_without_a_task_per_centre(spark, monkeypatch):
+    decades = np.random.default_rng(0).integers(0, 500, 3000).tolist()
+    training = TrainingSet.of(tiny_features(spark, *zip(decades, ["01", "10", "11"] * 1000)))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "many centres")
+    try:
+        model = training.fit(450, seed=1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many centres"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < sum(stage.numTasks for stage in stages if stage) < 100
+    monkeypatch.setattr(kmeans, "_MANY_CENTRE_PAIRS", np.inf)
+    assert model.centres == pytest.approx(training.fit(450, seed=1).centres, abs=1e-12)
+
+
 def test_each_run_is_stamped_as_its_own_fit_ends(spark, monkeypatch):
     monkeypatch.setattr(concurrency, "MAX_CONCURRENT_ACTIONS", 1)
     training = TrainingSet.of(tiny_features(spark, *[(decade, "10") for decade in range(9)]))
