@@ -30,8 +30,8 @@ def genres_within(text: Column, genres: Sequence[str]) -> Column:
 
 def genre_flags(names: Column | str, vocabulary: Sequence[str]) -> Column:
     """One digit per vocabulary genre: 1 if ``names`` has it, else 0."""
-    digits = F.transform(_array_of(vocabulary), lambda genre: F.when(F.array_contains(names, genre), "1"))
-    return F.array_join(digits, "", null_replacement="0")
+    # Spelled out per genre, because Spark interprets a lambda where it would compile these.
+    return F.concat_ws("", *[F.when(F.array_contains(names, genre), "1").otherwise("0") for genre in vocabulary])
 
 
 def flag_sql(position: int) -> str:

@@ -19,6 +19,7 @@ from showsift.plans import catalog, cleaning, cluster_reports, features, profili
 from showsift.plans.clustering import DEFAULT_K, DEFAULT_SEED, ClusterModel, TrainingSet
 from showsift.plans.features import Features
 from showsift.sources.inputs import Sources
+from showsift.sources.scratch import materialize
 from showsift.sources.tables import Layout
 from showsift.sources.warehouse import Warehouse
 
@@ -37,9 +38,10 @@ Reports = dict[str, DataFrame]
 
 
 def rebuild_all(sources: Sources, warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT_SEED) -> None:
-    """Run all three stages."""
-    clean(sources, warehouse)
-    run_together(warehouse.spark, [partial(cluster, warehouse, k, seed), partial(build_catalog, warehouse)])
+    """Run all three stages. The stored ``shows_clean`` is summarized once for the last two."""
+    summarized = materialize(summaries.from_clean(clean(sources, warehouse)))
+    stages = [partial(cluster, warehouse, k, seed, summarized), partial(build_catalog, warehouse, summarized)]
+    run_together(warehouse.spark, stages)
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -84,12 +86,16 @@ def build_features(summarized: DataFrame, warehouse: Warehouse) -> Reports:
     return publish(warehouse, {"eligibility": profiling.eligibility_counts(shows)})
 
 
-def cluster(warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT_SEED) -> Reports:
+def cluster(
+    warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT_SEED, summarized: DataFrame | None = None
+) -> Reports:
     """Cluster the stored ``shows_clean``; store ``shows_clustered``, the model and reports on both.
 
     Without a seed, the fit starts from the commonest vectors and involves no randomness.
+    A caller that has ``summarized`` the stored table already can pass that on.
     """
-    summarized = features.inputs(summaries.from_clean(warehouse[CLEAN].read()))
+    if summarized is None:
+        summarized = features.inputs(summaries.from_clean(warehouse[CLEAN].read()))
     shows = features.build(summarized)
     training = TrainingSet.of(shows)
     model = training.fit(k, seed)
@@ -105,9 +111,10 @@ def cluster(warehouse: Warehouse, k: int = DEFAULT_K, seed: int | None = DEFAULT
     return run_together(warehouse.spark, [report, partial(store_clusters, warehouse, model, shows)])[0]
 
 
-def build_catalog(warehouse: Warehouse) -> DataFrame:
-    """Fold the stored ``shows_clean`` into ``search_catalog``."""
-    return warehouse.store(CATALOG, catalog.fold(warehouse[CLEAN].read()), CATALOG_LAYOUT)
+def build_catalog(warehouse: Warehouse, summarized: DataFrame | None = None) -> DataFrame:
+    """Fold the stored ``shows_clean``, which the caller may have ``summarized`` already, into ``search_catalog``."""
+    entries = catalog.fold(warehouse[CLEAN].read()) if summarized is None else catalog.stored_entries(summarized)
+    return warehouse.store(CATALOG, entries, CATALOG_LAYOUT)
 
 
 def store_clusters(warehouse: Warehouse, model: ClusterModel, shows: Features, *, beside_old: bool = False) -> None:
@@ -119,7 +126,9 @@ def store_clusters(warehouse: Warehouse, model: ClusterModel, shows: Features, *
     model_table, table = f"{MODELS}/{uuid.uuid4().hex}", warehouse[CLUSTERED]
     warehouse[model_table].write(model.to_table(warehouse.spark))
     write = table.supersede if beside_old else table.write
-    write(model.assign(shows).with_genre_columns(), CLUSTERED_LAYOUT, {"model": model_table})
+    # Without this, every task would leave a small file in every cluster's folder. Large clusters are still split.
+    gathered = model.assign(shows).rows.hint("rebalance", "cluster_id")
+    write(shows.with_rows(gathered).with_genre_columns(), CLUSTERED_LAYOUT, {"model": model_table})
 
 
 def stored_features(warehouse: Warehouse) -> Features:

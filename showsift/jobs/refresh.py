@@ -41,8 +41,9 @@ class Changed:
 def refresh_all(current: Current, warehouse: Warehouse) -> DataFrame:
     """Bring every built table to the state of the logs, and list what changed in the catalog."""
     changed = refresh_clean(current, warehouse)
+    summarized = _summarize(warehouse, changed)
     steps = [refresh_catalog, refresh_clusters] if warehouse[build.CLUSTERED].exists() else [refresh_catalog]
-    changes, *_ = run_together(warehouse.spark, [partial(step, warehouse, changed) for step in steps])
+    changes, *_ = run_together(warehouse.spark, [partial(step, warehouse, changed, summarized) for step in steps])
     recommend.update_precomputed(warehouse)
     return changes
 
@@ -56,15 +57,16 @@ def refresh_clean(current: Current, warehouse: Warehouse) -> Changed:
     return Changed(shows, log_state)
 
 
-def refresh_catalog(warehouse: Warehouse, changed: Changed) -> DataFrame:
+def refresh_catalog(warehouse: Warehouse, changed: Changed, summarized: DataFrame | None = None) -> DataFrame:
     """Bring the catalog entries of the ``changed`` shows in line with ``shows_clean``, and list what differs.
 
     The list is stored before the catalog is touched, with a note of the logs and the build that it is for.
     A repeat of that refresh keeps it. Any other refresh replaces it, be it by an empty one.
+    A caller that has ``summarized`` the changed shows already can pass that on.
     """
     table, published = warehouse[build.CATALOG], warehouse[CATALOG_CHANGES]
     stored = materialize(changed.shows.select(table.read()))
-    entries = materialize(catalog.fold(changed.shows.select(warehouse[build.CLEAN].read())))
+    entries = catalog.stored_entries(_summarize(warehouse, changed) if summarized is None else summarized)
     occasion = {"logs": changed.log_state, "build": table.generation()}
     if published.notes() != occasion:
         published.write(catalog.changes(stored, entries), notes=occasion)
@@ -72,10 +74,11 @@ def refresh_catalog(warehouse: Warehouse, changed: Changed) -> DataFrame:
     return published.read()
 
 
-def refresh_clusters(warehouse: Warehouse, changed: Changed) -> None:
+def refresh_clusters(warehouse: Warehouse, changed: Changed, summarized: DataFrame | None = None) -> None:
     """Add, update and remove the ``changed`` shows in ``shows_clustered``. The stored model stays as it is."""
     model, table = build.stored_model(warehouse), warehouse[build.CLUSTERED]
-    summarized = summaries.from_clean(changed.shows.select(warehouse[build.CLEAN].read()))
+    if summarized is None:
+        summarized = _summarize(warehouse, changed)
     placed = materialize(model.assign(features.encode(summarized, model.vocabulary)).with_genre_columns())
     _replace_differing(table, changed.shows.select(table.read()), placed)
 
@@ -114,6 +117,10 @@ def promote(current: Current, warehouse: Warehouse, centres: np.ndarray) -> Data
     return table.read()
 
 
+def _summarize(warehouse: Warehouse, changed: Changed) -> DataFrame:
+    return materialize(summaries.from_clean(changed.shows.select(warehouse[build.CLEAN].read())))
+
+
 def _current_features(current: Current, model: ClusterModel) -> Features:
     shows = features.encode(summaries.from_sources(current.sources, genres=True), model.vocabulary)
     return shows.with_rows(materialize(shows.rows))

@@ -29,9 +29,13 @@ class Tiling:
     max_titles_aside: int = 16
 
     def slices_and_shards(self, load: Load) -> tuple[int, int]:
-        """Each slice needs its own copy of a shard, so slices grow with the shards to keep copying cheap."""
+        """Each slice needs its own copy of a shard, so slices grow with the shards to keep copying cheap.
+
+        A slice holds up to twice the rows of an ordinary cell, and half those of a much larger shard.
+        """
         shards = max(math.ceil(load.candidates / self.tile_candidates), 1)
-        return math.ceil(load.queries / max(self.tile_queries, load.candidates / shards / 2)), shards
+        held = load.candidates / shards
+        return math.ceil(load.queries / max(self.tile_queries, 2 * min(held, self.cell_candidates), held / 2)), shards
 
 
 def deal_into_tiles(

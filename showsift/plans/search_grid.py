@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showsift.functions.genres import genres_within
@@ -30,8 +30,14 @@ _TOP_NOTCH = TOP_RATING * NOTCHES_PER_POINT
 
 
 def top_lists(catalog: DataFrame, n: int = ANSWER_SIZE) -> DataFrame:
-    """The ``n`` best titles for every genre, decade and length, with the sliders at their defaults."""
-    matches = _choices(catalog.where(F.col("vote_average") >= DEFAULT_RATING), offered_genres(catalog))
+    """The ``n`` best titles for every genre, decade and length, with the sliders at their defaults.
+
+    Shows of equal genres, decade and length match the same choices, so only their ``n`` best titles are sent there.
+    """
+    passing = catalog.where((F.col("vote_average") >= DEFAULT_RATING) & (F.col("vote_count") >= MIN_VOTES))
+    kinds = passing.withColumn("length_preset", _length_preset())
+    finalists = top_titles(kinds, ["genres", "decade", "length_preset"], best_first(), n).drop("rank")
+    matches = _choices(finalists, offered_genres(catalog))
     return top_titles(matches, _CHOICE, best_first(), n).select(*_CHOICE, "rank", "show_id", "name", "vote_quality")
 
 
@@ -83,19 +89,24 @@ def match_counts(catalog: DataFrame) -> DataFrame:
 
 def _choices(catalog: DataFrame, genres: Sequence[str]) -> DataFrame:
     """One row for each show with enough votes and each choice that it matches."""
-    lengths = " ".join(
-        f"WHEN number_of_seasons BETWEEN {low} AND {high} THEN '{preset}'"
-        for preset, (low, high) in LENGTH_PRESETS.items()
-    )
     return (
         catalog.where(f"vote_count >= {MIN_VOTES}")
         .withColumn("genre", F.explode(F.array_union(genres_within(F.col("genres"), genres), F.lit([ANY_GENRE]))))
         .withColumn("decade", F.expr(f"explode(array(string(decade), '{ANY_DECADE}'))"))
-        .withColumn("length_preset", F.expr(f"explode(array(CASE {lengths} END, '{ANY_LENGTH}'))"))
+        .withColumn("length_preset", F.explode(F.array(_length_preset(), F.lit(ANY_LENGTH))))
         .dropna(subset=_CHOICE)
     )
 
 
+def _length_preset() -> Column:
+    """The preset that a show's seasons fall into, if any."""
+    lengths = " ".join(
+        f"WHEN number_of_seasons BETWEEN {low} AND {high} THEN '{preset}'"
+        for preset, (low, high) in LENGTH_PRESETS.items()
+    )
+    return F.expr(f"CASE {lengths} END")
+
+
 def _whole_grid(catalog: DataFrame, genres: Sequence[str]) -> DataFrame:
     """Every choice and notch. Cleaning admits 13 decades, so the set of them stays small."""
     return (

@@ -90,16 +90,17 @@ def affected_seeds(stored: DataFrame, clustered: Features, changed: KeySet, n: i
     """The ``show_id`` of each seed whose ``stored`` recommendations may differ now that some shows have ``changed``.
 
     Those are the changed shows, the seeds that list one, and the seeds to which one is now at least as
-    similar as the last of a full list. Finding these takes a search among the changed shows alone.
+    similar as the last of a full list. Only seeds of neither of the first two kinds take a search to tell,
+    and that is among the changed shows alone.
     """
-    listing = changed.select(stored).selectExpr("seed_show_id AS show_id")
+    certain = KeySet.of(changed.keys.union(changed.select(stored).select("seed_show_id")))
     challengers = clustered.with_rows(materialize(_candidates(changed.select(clustered.rows))))
     contested = [row.cluster_id for row in challengers.rows.select("cluster_id").distinct().collect()]
-    others = changed.exclude(clustered.rows.where(F.col("cluster_id").isin(contested)))
+    others = certain.exclude(clustered.rows.where(F.col("cluster_id").isin(contested)))
     challenges = ranked(neighbour_lists(challengers, others, 1), "seed_show_id")
     floors = stored.where(F.col("rank") == n).selectExpr("seed_show_id", "similarity AS floor")
     beaten = challenges.join(floors, "seed_show_id", "left").where("floor IS NULL OR similarity >= floor")
-    return changed.keys.union(listing).union(beaten.select("seed_show_id"))
+    return certain.keys.union(beaten.select("seed_show_id"))
 
 
 def look_up_requests(requests: DataFrame, clustered: Features, stored: DataFrame) -> DataFrame:
